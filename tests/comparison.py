@@ -30,8 +30,8 @@ def defined(name: str, folder: str) -> pa.Table:
 def to_arrow(rows: DataFrame) -> pa.Table:
     """The rows, with times as UTC clock readings like those of DuckDB."""
     table = rows.toArrow()
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(fields))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def to_pandas(rows: DataFrame) -> pd.DataFrame:

@@ -9,12 +9,18 @@ from wakeline import schemas
 from wakeline.delivery_period import DeliveryPeriod
 from wakeline.plans.bronze import to_bronze
 from wakeline.plans.silver import silver_columns, to_silver
+from wakeline.session import FORMAT_SETTING, SILVER_SETTING
+from wakeline.storage.table import DEFAULT_FORMAT, Table
 from wakeline.tracks.fixes import to_fixes
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables below `folder`, each a Parquet file or folder named `<table>.parquet`."""
+    """The tables below `folder`, each a Parquet file or folder named `<table>.parquet`.
+
+    Silver rows are cleaned from the reports as they are needed, unless the session's
+    `spark.wakeline.silver` names a stored silver table to read instead.
+    """
 
     spark: SparkSession
     folder: str
@@ -61,15 +67,22 @@ class Dataset:
 
     def silver(self) -> DataFrame:
         """The silver rows in full."""
-        return to_silver(self.bronze())
+        stored = self._stored_silver()
+        return to_silver(self.bronze()) if stored is None else stored
 
     def silver_with(self, *columns: str) -> DataFrame:
         """The key and the named columns of the silver rows."""
-        return silver_columns(self.loads(), columns)
+        stored = self._stored_silver()
+        return silver_columns(self.loads(), columns) if stored is None else stored.select(*schemas.REPORT_KEY, *columns)
 
     def fixes(self, *columns: str) -> DataFrame:
         """One position per vessel and second, with the named columns of its silver row."""
-        return to_fixes(self.loads(), columns)
+        return to_fixes(self.loads() if self._stored_silver() is None else self.silver_with(*columns), columns)
+
+    def _stored_silver(self) -> DataFrame | None:
+        path = self.spark.conf.get(SILVER_SETTING, None)
+        table_format = self.spark.conf.get(FORMAT_SETTING, DEFAULT_FORMAT)
+        return Table(self.spark, path, schemas.SILVER, table_format).read() if path else None
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

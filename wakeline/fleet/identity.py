@@ -7,6 +7,7 @@ from wakeline.functions.keys import is_well_formed_imo
 from wakeline.functions.times import epoch_day
 from wakeline.operators.components import connected_components
 from wakeline.operators.dedup import first_per_key
+from wakeline.operators.joins import Lookup
 from wakeline.operators.sequences import with_neighbours, with_running_total
 from wakeline.schemas import VESSEL_DESCRIPTION
 from wakeline.storage.scratch import materialize
@@ -18,10 +19,11 @@ def description_history(silver: DataFrame) -> DataFrame:
     Reports without a name carry no details and are ignored. `valid_to` is exclusive, and null for
     the current version. Going back to an earlier description starts a new version.
     """
-    described = silver.where("name IS NOT NULL").select("mmsi", "timestamp", *VESSEL_DESCRIPTION)
-    per_second = first_per_key(described, ["timestamp", "mmsi"], VESSEL_DESCRIPTION)
+    named = silver.where("name IS NOT NULL").select("mmsi", "timestamp", *VESSEL_DESCRIPTION)
+    per_second = first_per_key(named, ["timestamp", "mmsi"], VESSEL_DESCRIPTION)
+    described = per_second.withColumn("details", F.struct(*VESSEL_DESCRIPTION))
     changes = materialize(
-        with_neighbours(per_second.select("mmsi", "timestamp", F.struct(*VESSEL_DESCRIPTION).alias("details")), ["mmsi"], ["details"])
+        with_neighbours(described, ["mmsi"], ["details"])
         .where("details IS DISTINCT FROM previous.details")
         .select("mmsi", "timestamp", "details.*")
     )
@@ -37,10 +39,16 @@ def identity_groups(silver: DataFrame) -> DataFrame:
     sightings = silver.select("mmsi", "imo").distinct()
     claims = materialize(sightings.withColumn("imo", F.when(is_well_formed_imo(imo), imo)))
     # Linking every sender of a hull number to its least sender connects them without forming pairs.
-    least_senders = claims.groupBy("imo").agg(F.min("mmsi").alias("b"))
-    links = claims.join(least_senders, "imo").selectExpr("mmsi AS a", "b")
-    members = claims.join(connected_components(links).toDF("mmsi", "component"), "mmsi", "left").withColumn(
-        "group_id", F.coalesce("component", "mmsi")
+    valid_claims = claims.dropna()
+    least_senders = Lookup(valid_claims.groupBy("imo").agg(F.min("mmsi").alias("b")), "imo")
+    components = connected_components(least_senders.join_to(valid_claims).selectExpr("mmsi AS a", "b"))
+    members = materialize(
+        Lookup(components.toDF("mmsi", "component"), "mmsi")
+        .join_to(claims, "left")
+        .selectExpr("mmsi", "imo", "coalesce(component, mmsi) AS group_id")
     )
-    groups = members.groupBy("group_id").agg(F.count_distinct("mmsi").alias("n_mmsi"), F.count_distinct("imo").alias("n_imo"))
-    return members.select("mmsi", "group_id").distinct().join(groups, "group_id").select("mmsi", *groups.columns)
+    groups = members.groupBy("group_id").agg(
+        F.count_distinct("mmsi").alias("n_mmsi"), F.count_distinct("imo").alias("n_imo")
+    )
+    vessels = members.select("mmsi", "group_id").distinct()
+    return Lookup(groups, "group_id").join_to(vessels).select("mmsi", *groups.columns)

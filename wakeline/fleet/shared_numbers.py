@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.functions.geo import distance_nm, position, travel
 from wakeline.functions.measures import has_position, valid_or_null
 from wakeline.functions.text import strip_padding
 from wakeline.functions.times import HOUR_SECONDS, seconds_between
 from wakeline.operators.components import connected_components
+from wakeline.operators.dedup import first_per_key
+from wakeline.operators.joins import Lookup
 from wakeline.operators.proximity import nearby_pairs
 from wakeline.operators.sequences import with_neighbours
 from wakeline.schemas import REPORT_KEY
 from wakeline.storage.scratch import materialize
-from wakeline.tracks.fixes import FIX, MAX_KNOTS, knots
+from wakeline.tracks.fixes import FIX, MAX_KNOTS, knots_between
 
 # A sender is more than one boat if it jumps this often; one boat's bad positions are much rarer.
 MIN_JUMPS = 6
 MIN_JUMP_SHARE = 0.05
+MIN_SWAPS = 3
 
 # How far apart two reports may be to be joined by motion, and how far the second may then be from
 # where the first was heading: a fixed allowance, plus a share of the distance run.
@@ -43,48 +47,50 @@ def split_shared_numbers(silver: DataFrame) -> DataFrame:
             _tidied("name").alias("name"),
         )
     )
-    shared = materialize(_several_boats(reports, ["mmsi"]))
-    on_shared = materialize(reports.join(shared, "mmsi", "semi"))
-    shared_callsigns = _several_boats(on_shared.dropna(subset="callsign"), ["mmsi", "callsign"])
-    by_callsign = F.concat(F.col("mmsi").cast("string"), F.lit("/"), "callsign")
-    by_report = F.concat_ws("#", "mmsi", F.hex(F.xxhash64(*REPORT_KEY)))
-    labelled = materialize(
-        on_shared.join(shared_callsigns.withColumn("is_shared", F.lit(True)), ["mmsi", "callsign"], "left")
+    marked = _shared_senders(reports, ["mmsi"]).join_to(reports, "left")
+    alone = marked.where("is_shared IS NULL").selectExpr(*FIX, "string(mmsi) AS track_id", "'mmsi' AS evidence")
+    return alone.unionByName(_tell_apart(marked.where("is_shared").drop("is_shared")))
+
+
+def _tell_apart(reports: DataFrame) -> DataFrame:
+    """A trusted callsign's reports are one node of a graph, and each other, loose report is its own."""
+    node = F.when(F.col("is_loose"), F.xxhash64(*REPORT_KEY)).otherwise(F.xxhash64("mmsi", "callsign"))
+    nodes = materialize(
+        _shared_senders(reports.dropna(subset="callsign"), ["mmsi", "callsign"])
+        .join_to(reports, "left")
         .withColumn("is_loose", F.expr("callsign IS NULL OR is_shared IS NOT NULL"))
-        .withColumn("node", F.struct("is_loose", F.when(F.col("is_loose"), by_report).otherwise(by_callsign).alias("id")))
+        .withColumn("node", node)
         .drop("is_shared")
     )
-    # A component is named by its least node, which is the one with a callsign if it has any.
-    tracks = labelled.join(connected_components(_motion_links(labelled)), "node", "left").select(
+    boats = Lookup(materialize(connected_components(_motion_links(nodes))), "node")
+    return boats.join_to(nodes, "left").select(
         *FIX,
-        F.coalesce("component.id", "node.id").alias("track_id"),
+        F.concat_ws("-", "mmsi", F.hex(F.coalesce("component", "node"))).alias("track_id"),
         F.when(F.col("is_loose"), "motion").otherwise("callsign").alias("evidence"),
     )
-    unshared = reports.join(shared, "mmsi", "anti").selectExpr(*FIX, "string(mmsi) AS track_id", "'mmsi' AS evidence")
-    return unshared.unionByName(tracks)
 
 
 def _tidied(text: str) -> Column:
     return F.nullif(F.upper(strip_padding(text)), F.lit(""))
 
 
-def _several_boats(reports: DataFrame, sender: list[str]) -> DataFrame:
-    """The senders that jump about too often to be one boat, or that change callsign as they jump."""
-    place = F.struct("latitude", "longitude", "callsign")
-    seconds = reports.groupBy(*sender, "timestamp").agg(F.min(place).alias("least"), F.max(place).alias("greatest"))
-    miles = distance_nm(position("previous.greatest"), position("least"))
-    is_jump = knots(miles, seconds_between("previous.timestamp", "timestamp")) > MAX_KNOTS
-    return (
-        with_neighbours(seconds, sender, ["greatest"])
+def _shared_senders(reports: DataFrame, sender: list[str]) -> Lookup:
+    """Marks as `is_shared` the senders that jump too often to be one boat, or swap callsigns as they jump."""
+    details = ["latitude", "longitude", "callsign"]
+    per_second = first_per_key(reports, ["timestamp", *sender], details)
+    is_jump = knots_between("previous", None) > MAX_KNOTS
+    shared = (
+        with_neighbours(per_second, sender, details)
         .groupBy(sender)
         .agg(
             F.count("*").alias("n_seconds"),
             F.count_if(is_jump).alias("n_jumps"),
-            F.count_if(is_jump & F.expr("least.callsign <> previous.greatest.callsign")).alias("n_swaps"),
+            F.count_if(is_jump & F.expr("callsign <> previous.callsign")).alias("n_swaps"),
         )
-        .where(f"n_jumps >= greatest({MIN_JUMPS}, n_seconds * {MIN_JUMP_SHARE}) OR n_swaps >= 3")
-        .select(sender)
+        .where(f"n_jumps >= greatest({MIN_JUMPS}, n_seconds * {MIN_JUMP_SHARE}) OR n_swaps >= {MIN_SWAPS}")
+        .select(*sender, F.lit(True).alias("is_shared"))
     )
+    return Lookup(materialize(shared), *sender)
 
 
 def _motion_links(reports: DataFrame) -> DataFrame:
@@ -100,11 +106,12 @@ def _motion_links(reports: DataFrame) -> DataFrame:
     seconds = seconds_between("b.timestamp", "a.timestamp")
     run = F.coalesce("b.sog", "a.sog", F.lit(0.0)) * seconds / HOUR_SECONDS
     expected = travel(position("b"), F.coalesce("b.cog", "a.cog"), run)
-    miss = F.coalesce(distance_nm(expected, position("a")), F.abs(F.col("distance_nm") - F.abs(run)))
+    miss = F.coalesce(distance_nm(position(), position("a")), F.abs(F.col("distance_nm") - F.abs(run)))
     staleness = F.abs(seconds) / LINK_SECONDS * MISS_ALLOWANCE_NM
     return (
         nearby_pairs(reports.where("is_loose"), reports, LINK_NM, LINK_SECONDS, may_follow, cell_reaches=2)
-        .withColumn("miss", miss)
+        .withColumns(expected._asdict())
+        .withColumn("miss", computed_once(miss))
         .where(F.col("miss") <= F.abs(run) * MISS_SHARE + MISS_ALLOWANCE_NM)
         .groupBy(F.col("a.node").alias("a"))
         .agg(F.min(F.struct((F.col("miss") + staleness).alias("cost"), "b.node"))["node"].alias("b"))

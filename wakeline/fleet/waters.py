@@ -7,6 +7,7 @@ from wakeline.functions.geo import position
 from wakeline.functions.grid import Grid
 from wakeline.functions.measures import is_still
 from wakeline.operators.components import connected_components
+from wakeline.operators.joins import Lookup
 from wakeline.operators.similarity import most_similar
 from wakeline.storage.scratch import materialize
 
@@ -28,7 +29,8 @@ def find_stopping_areas(fixes: DataFrame, min_vessels: int = 2) -> DataFrame:
     grid, here = BERTH_GRID, position()
     cell = grid.pack(grid.index(here.latitude), grid.wrap(grid.index(here.longitude)))
     stays = materialize(fixes.where(is_still()).select(cell.alias("cell"), "mmsi").distinct())
-    busy = materialize(stays.groupBy("cell").agg(F.count("*").alias("n_vessels")).where(F.col("n_vessels") >= min_vessels))
+    crowding = stays.groupBy("cell").agg(F.count("*").alias("n_vessels"))
+    busy = materialize(crowding.where(F.col("n_vessels") >= min_vessels))
 
     cell_y, cell_x = grid.unpack(F.col("cell"))
     step = F.col("step")
@@ -37,16 +39,17 @@ def find_stopping_areas(fixes: DataFrame, min_vessels: int = 2) -> DataFrame:
         .select(F.col("cell").alias("a"), grid.pack(cell_y + step[0], grid.wrap(cell_x + step[1])).alias("b"))
         .join(busy.selectExpr("cell AS b"), "b", "semi")
     )
-    cells = busy.join(connected_components(touching).toDF("cell", "area"), "cell", "left").withColumn(
-        "area", F.coalesce("area", "cell")
-    )
-    areas = (
-        stays.join(cells, "cell")
+    joined_up = connected_components(touching).toDF("cell", "area")
+    cells = materialize(busy.join(joined_up, "cell", "left").withColumn("area", F.coalesce("area", "cell")))
+    sizes = (
+        Lookup(cells, "cell")
+        .join_to(stays)
         .groupBy("area")
         .agg(F.count_distinct("cell").alias("area_cells"), F.count_distinct("mmsi").alias("area_vessels"))
     )
+    sized = Lookup(materialize(sizes), "area").join_to(cells)
     area_y, area_x = grid.unpack(F.col("area"))
-    return cells.join(areas, "area").select(
+    return sized.select(
         cell_y.alias("cell_y"),
         cell_x.alias("cell_x"),
         "n_vessels",
@@ -62,10 +65,11 @@ def find_similar_routes(fixes: DataFrame, min_cells: int = 10, min_similarity: f
 
     The search is approximate, but the `similarity` given is the pair's exact Jaccard index.
     """
+    tile = FOOTPRINT_GRID.tile(F.col("cell"), _FOOTPRINT_TILE_CELLS)
     footprints = (
-        fixes.select("mmsi", FOOTPRINT_GRID.cell_id(position()).alias("cell"))
+        fixes.select(F.col("mmsi").alias("set_id"), FOOTPRINT_GRID.cell_id(position()).alias("cell"))
         .distinct()
-        .groupBy(F.col("mmsi").alias("set_id"), FOOTPRINT_GRID.tile(F.col("cell"), _FOOTPRINT_TILE_CELLS).alias("chunk"))
+        .groupBy("set_id", tile.alias("chunk"))
         .agg(F.collect_list("cell").alias("items"))
     )
     return most_similar(footprints, min_cells, min_similarity).toDF("mmsi", "n_cells", "similar_mmsi", "similarity")

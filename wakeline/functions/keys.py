@@ -25,7 +25,10 @@ def vessel_id() -> Column:
 
 def date_id(time: Column | str) -> Column:
     """The UTC second as `yyyyMMddHHmmss`."""
-    return F.translate(utc_clock(time).cast("string"), "-: ", "")
+    digits = utc_clock(time).cast("string")
+    for separator in "- :":
+        digits = F.replace(digits, F.lit(separator))
+    return digits
 
 
 def is_well_formed_imo(imo: Column) -> Column:

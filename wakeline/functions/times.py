@@ -12,12 +12,14 @@ ETA_PATTERN = "dd/MM/yyyy HH:mm"
 
 
 def parse_utc(text: Column | str, pattern: str) -> Column:
-    """Read `text` strictly by a fixed-width pattern; anything else is null.
+    """Read `text` strictly by a fixed-width pattern, which may end in an `[optional]` part.
 
-    The length check turns away signed and five-digit years, which the pattern alone lets through.
+    Anything else is null. The width check turns away signed and five-digit years, which the pattern
+    alone lets through.
     """
-    zoned = F.concat(text, F.lit("Z"))
-    return F.when(F.length(text) == len(pattern), F.try_to_timestamp(zoned, F.lit(pattern + "X")))
+    required, _, optional = pattern.removesuffix("]").partition("[")
+    has_width = F.length(text).isin(len(required), len(required + optional))
+    return F.when(has_width, F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X")))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

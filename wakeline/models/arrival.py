@@ -8,7 +8,7 @@ from wakeline.functions.geo import bearing, distance_nm, position, wrap_degrees
 from wakeline.functions.measures import UNDER_WAY_FROM_KNOTS, valid_or_null
 from wakeline.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from wakeline.models.training import SEED, feature_array, is_held_out, training_set, with_vector
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import Lookup
 from wakeline.ports.voyages import on_voyages
 from wakeline.storage.scratch import materialize
 from wakeline.tracks.fixes import is_sailed, with_legs
@@ -29,7 +29,8 @@ def predict_arrivals(fixes: DataFrame, voyages: DataFrame, ports: DataFrame) ->
     if n_training := labelled.count():
         tree = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=30, seed=SEED)
         model = tree.fit(training_set(labelled, ["mmsi", "timestamp"], n_training))
-        predicted = model.transform(with_vector(examples)).withColumn("predicted_seconds", F.expr("first_guess * exp(prediction)"))
+        corrected = F.expr("first_guess * exp(prediction)")
+        predicted = model.transform(with_vector(examples)).withColumn("predicted_seconds", corrected)
     else:
         predicted = examples.withColumn("predicted_seconds", F.lit(0.0))
     return predicted.select("mmsi", "timestamp", "to_port_id", "remaining_seconds", "held_out", "predicted_seconds")
@@ -37,7 +38,7 @@ def predict_arrivals(fixes: DataFrame, voyages: DataFrame, ports: DataFrame) ->
 
 def _describe_fixes(fixes: DataFrame, voyages: DataFrame, ports: DataFrame) -> DataFrame:
     goals = ports.selectExpr("port_id AS to_port_id", "struct(latitude, longitude, radius_nm) AS goal")
-    bound_for = voyages.join(broadcast_if_small(goals, row_bytes=56), "to_port_id")
+    bound_for = Lookup(goals, "to_port_id").join_to(voyages)
     speed = F.coalesce(valid_or_null("sog"), F.when(is_sailed(), F.col("leg_knots")))
     miles_to_go = F.greatest(distance_nm(position(), position("goal")) - F.col("goal.radius_nm"), F.lit(0.0))
     pace = F.when(F.col("speed") >= UNDER_WAY_FROM_KNOTS, F.col("speed")).otherwise(_ASSUMED_KNOTS)

@@ -1,15 +1,11 @@
-"""Typical ways in which vessels spend a day, and the days that depart from what is normal."""
+"""Typical ways in which vessels spend a day, such as lying idle, working slowly or shuttling."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import position
-from wakeline.functions.grid import Grid
-from wakeline.functions.measures import STILL_BELOW_KNOTS, is_still, is_under_way, is_valid
-from wakeline.functions.ship_types import ship_category
+from wakeline.functions.measures import is_still, is_valid
 from wakeline.models.training import SEED, training_set, with_vector
-from wakeline.operators.joins import broadcast_if_small
 from wakeline.plans.silver import with_report_date
 from wakeline.storage.scratch import materialize
 
@@ -19,15 +15,6 @@ _TRAITS = ("mean_sog", "stddev_sog", "still_share")
 # A spread below this is floating-point noise in a trait that is really constant.
 _NO_SPREAD = 1e-9
 
-_AREA_GRID = Grid(8)
-_SPEED_BAND_EDGES = (STILL_BELOW_KNOTS, 2, 5, 9, 14, 20, 28, 40)
-_N_SECTORS = 8
-_N_MANNERS = (len(_SPEED_BAND_EDGES) + 1) * (_N_SECTORS + 1)
-
-# In every area, a category's habits at large count as much as this many vessels seen there.
-_PRIOR_VESSELS = 2.0
-_UNUSUAL_BELOW = 0.005
-
 
 def cluster_days(fixes: DataFrame, n_clusters: int = 6, min_fixes: int = 10) -> DataFrame:
     """Each vessel-day's speed traits and its k-means cluster, in a space where they weigh equally."""
@@ -43,64 +30,15 @@ def cluster_days(fixes: DataFrame, n_clusters: int = 6, min_fixes: int = 10) ->
         .where(F.col("n_fixes") >= min_fixes)
         .drop("n_fixes")
     )
-    n_days, *scales = days.agg(F.count("*"), *(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in _TRAITS)).first()
-    scaled = [(F.col(trait) - mean) / spread for trait, (mean, spread) in zip(_TRAITS, scales) if n_days and spread > _NO_SPREAD]
+    moments = [F.array(F.avg(trait), F.stddev_pop(trait)) for trait in _TRAITS]
+    n_days, *scales = days.agg(F.count("*"), *moments).first()
+    scaled = [
+        (F.col(trait) - mean) / spread
+        for trait, (mean, spread) in zip(_TRAITS, scales)
+        if n_days and spread > _NO_SPREAD
+    ]
     if not scaled:
         return days.withColumn("cluster_id", F.lit(0))
     examples = days.withColumn("features", F.array(*scaled))
     k_means = KMeans(k=n_clusters, maxIter=40, tol=1e-3, seed=SEED, predictionCol="cluster_id")
     return k_means.fit(training_set(examples, _VESSEL_DAY, n_days)).transform(with_vector(examples)).drop("features")
-
-
-def score_anomalies(fixes: DataFrame) -> DataFrame:
-    """How far each vessel-day departs from what other vessels of its category do in the same areas.
-
-    A *manner* is a speed band and a course sector. A fix's surprise is the negative binary logarithm
-    of its manner's share in its area. `anomaly_score` is the day's mean surprise, `unusual_share` the
-    share of fixes in a very rare manner, and `latitude` and `longitude` mark the most surprising area.
-    """
-    context = ["cell", "category"]
-    visits = materialize(
-        with_report_date(fixes.where(is_valid("sog")))
-        .groupBy(*_VESSEL_DAY, _AREA_GRID.cell_id(position()).alias("cell"), ship_category().alias("category"), _manner().alias("manner"))
-        .agg(F.count("*").alias("n_fixes"))
-        # Each vessel has one vote per area, however much it sends, which it splits among its manners.
-        .withColumn("vote", F.col("n_fixes") / F.sum("n_fixes").over(Window.partitionBy("mmsi", *context)))
-        .withColumn("own_votes", F.sum("vote").over(Window.partitionBy("mmsi", *context, "manner")))
-    )
-    local = (
-        visits.groupBy(*context, "manner")
-        .agg(F.sum("vote").alias("votes"))
-        .withColumn("n_vessels", F.sum("votes").over(Window.partitionBy(context)))
-    )
-    all_votes = F.sum("votes").over(Window.partitionBy("category"))
-    at_large = (
-        visits.groupBy("category", "manner")
-        .agg(F.sum("vote").alias("votes"))
-        .select("category", "manner", ((F.col("votes") + 1 / _N_MANNERS) / (all_votes + 1)).alias("prior"))
-    )
-    # A vessel's own vote is left out, so it cannot make its own habits normal.
-    others_votes = F.greatest(F.expr("votes - own_votes"), F.lit(0.0))
-    share = (others_votes + F.col("prior") * _PRIOR_VESSELS) / (F.col("n_vessels") - 1 + _PRIOR_VESSELS)
-    worst = _AREA_GRID.centre(F.col("worst.cell"))
-    return (
-        visits.join(local, [*context, "manner"])
-        .join(broadcast_if_small(at_large, row_bytes=48), ["category", "manner"])
-        .withColumns({"surprise": -F.log2(share), "is_unusual": share < _UNUSUAL_BELOW})
-        .groupBy(_VESSEL_DAY)
-        .agg(
-            F.sum("n_fixes").alias("n_fixes"),
-            F.expr("sum(n_fixes * surprise) / sum(n_fixes) AS anomaly_score"),
-            F.expr("sum(if(is_unusual, n_fixes, 0)) / sum(n_fixes) AS unusual_share"),
-            F.max(F.struct(F.round("surprise", 9), "cell")).alias("worst"),
-        )
-        .withColumns(worst._asdict())
-        .drop("worst")
-    )
-
-
-def _manner() -> Column:
-    """Speed band and course sector as one number. The course of a vessel that barely moves is noise."""
-    band = sum((F.col("sog") >= edge).cast("int") for edge in _SPEED_BAND_EDGES)
-    sector = F.when(is_under_way() & is_valid("cog"), F.floor(F.col("cog") * _N_SECTORS / 360)).otherwise(_N_SECTORS)
-    return band * (_N_SECTORS + 1) + sector

@@ -1,17 +1,15 @@
 """Telling from its movement when a fishing vessel is fishing, whatever status it sends."""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import distance_nm, position, wrap_degrees
+from wakeline.functions.geo import wrap_degrees
 from wakeline.functions.measures import valid_or_null
 from wakeline.functions.ship_types import ship_category
-from wakeline.functions.times import seconds_between
 from wakeline.models.training import SEED, feature_array, is_held_out, training_set, with_vector
 from wakeline.storage.scratch import materialize
-from wakeline.tracks.fixes import knots, with_legs
+from wakeline.tracks.fixes import knots_between, with_legs
 
 FISHING_STATUS = "engaged in fishing"
 OTHER_STATUSES = ("under way using engine", "moored", "at anchor")
@@ -20,12 +18,13 @@ OTHER_STATUSES = ("under way using engine", "moored", "at anchor")
 def score_fishing(fixes: DataFrame) -> DataFrame:
     """For every fix of a fishing vessel, what its status says and a score from its movement alone."""
     examples = materialize(_describe_fixes(fixes.where(ship_category() == "Fishing")))
-    labelled = examples.where("is_fishing IS NOT NULL AND NOT held_out").withColumn("label", F.expr("double(is_fishing)"))
+    labelled = examples.where("is_fishing IS NOT NULL AND NOT held_out").selectExpr("*", "double(is_fishing) AS label")
     class_sizes = [n_rows for _, n_rows in labelled.groupBy("label").count().collect()]
     if len(class_sizes) == 2:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=5, seed=SEED)
+        # On labels of 0 and 1, each leaf's mean is the share of its fixes that were fishing.
+        forest = RandomForestRegressor(numTrees=20, maxDepth=6, minInstancesPerNode=5, seed=SEED)
         model = forest.fit(training_set(labelled, ["mmsi", "timestamp"], sum(class_sizes)))
-        scored = model.transform(with_vector(examples)).withColumn("fishing_score", vector_to_array("probability")[1])
+        scored = model.transform(with_vector(examples)).withColumnRenamed("prediction", "fishing_score")
     else:
         scored = examples.withColumn("fishing_score", F.lit(0.5))
     return scored.select("mmsi", "timestamp", "is_fishing", "held_out", "fishing_score")
@@ -34,9 +33,8 @@ def score_fishing(fixes: DataFrame) -> DataFrame:
 def _describe_fixes(fixes: DataFrame) -> DataFrame:
     """Towing gear shows as a slow, steady speed, frequent turns and little headway."""
     status = F.col("navigational_status")
-    headway = knots(distance_nm(position("previous"), position("next")), seconds_between("previous.timestamp", "next.timestamp"))
     turns = [F.abs(wrap_degrees(F.expr(f"cog - {side}.cog"))) for side in ("previous", "next")]
-    features = ["sog", "previous.sog", "next.sog", "leg_knots", headway, *turns, F.abs("rot")]
+    features = ["sog", "previous.sog", "next.sog", "leg_knots", knots_between("previous", "next"), *turns, F.abs("rot")]
     measured = fixes.withColumns({name: valid_or_null(name) for name in ("sog", "cog")})
     return with_legs(measured, carry=["sog", "cog"]).select(
         "mmsi",

@@ -1,6 +1,6 @@
 """Predicting where a moving vessel will be a quarter of an hour later."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import bearing, distance_nm, position, travel, wrap_degrees
@@ -8,7 +8,7 @@ from wakeline.functions.grid import Grid
 from wakeline.functions.measures import is_under_way, is_valid
 from wakeline.functions.times import HOUR_SECONDS, seconds_between
 from wakeline.models.training import is_held_out
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import Lookup
 from wakeline.operators.sequences import asof_join
 from wakeline.storage.scratch import materialize
 from wakeline.tracks.fixes import FIX
@@ -21,8 +21,7 @@ _SPEED_BAND_KNOTS = 4
 _MIN_EXAMPLES = 8
 
 # What is learned for a speed everywhere, and for a speed and course in one place.
-_GENERAL = ["speed_band"]
-_LOCAL = ["cell", "sector", "speed_band"]
+_SITUATIONS = {"general": ["speed_band"], "local": ["cell", "sector", "speed_band"]}
 
 
 def predict_positions(fixes: DataFrame) -> DataFrame:
@@ -44,26 +43,23 @@ def predict_positions(fixes: DataFrame) -> DataFrame:
         }
     )
     training = examples.where("NOT held_out")
+    for name, keys in _SITUATIONS.items():
+        examples = _learn_corrections(training, keys, name).join_to(examples, "left")
 
-    def correction(name: str, neutral: float) -> Column:
-        return F.coalesce(f"local.{name}", f"general.{name}", F.lit(neutral))
-
-    predicted = travel(position(), F.col("cog") + correction("turn", 0.0), F.col("reckoned_nm") * correction("reach", 1.0))
-    return (
-        examples.join(_corrections(training, _GENERAL, "general"), _GENERAL, "left")
-        .join(_corrections(training, _LOCAL, "local"), _LOCAL, "left")
-        .select(
-            "mmsi",
-            "timestamp",
-            F.col("target.timestamp").alias("target_time"),
-            "held_out",
-            predicted.latitude.alias("predicted_latitude"),
-            predicted.longitude.alias("predicted_longitude"),
-        )
+    turn = F.coalesce("local.turn", "general.turn", F.lit(0.0))
+    reach = F.coalesce("local.reach", "general.reach", F.lit(1.0))
+    predicted = travel(position(), F.col("cog") + turn, F.col("reckoned_nm") * reach)
+    return examples.select(
+        "mmsi",
+        "timestamp",
+        F.col("target.timestamp").alias("target_time"),
+        "held_out",
+        predicted.latitude.alias("predicted_latitude"),
+        predicted.longitude.alias("predicted_longitude"),
     )
 
 
-def _corrections(training: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _learn_corrections(training: DataFrame, keys: list[str], name: str) -> Lookup:
     outcomes = {
         "turn": wrap_degrees(bearing(position(), position("target")) - F.col("cog")),
         "reach": distance_nm(position(), position("target")) / F.col("reckoned_nm"),
@@ -71,4 +67,4 @@ def _corrections(training: DataFrame, keys: list[str], name: str) -> DataFrame:
     medians = F.struct(*(F.percentile_approx(outcome, 0.5, 1_000).alias(field) for field, outcome in outcomes.items()))
     learned = training.groupBy(keys).agg(medians.alias(name), F.count("*").alias("n_examples"))
     supported = learned.where(F.col("n_examples") >= _MIN_EXAMPLES).drop("n_examples")
-    return broadcast_if_small(materialize(supported), row_bytes=64)
+    return Lookup(materialize(supported), *keys)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.dataset import Dataset
+from wakeline.models.anomalies import score_anomalies
 from wakeline.models.arrival import predict_arrivals
-from wakeline.models.behaviour import cluster_days, score_anomalies
+from wakeline.models.behaviour import cluster_days
 from wakeline.models.fishing import score_fishing
 from wakeline.models.positions import predict_positions
 from wakeline.models.ship_category import predict_categories

@@ -10,12 +10,13 @@ from wakeline.models.training import SEED, feature_array, is_held_out, training_
 from wakeline.storage.scratch import materialize
 
 _CLASSES = sorted(CATEGORIES)
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": _CLASSES}}
 
 
 def predict_categories(silver: DataFrame) -> DataFrame:
     """Per vessel, the category that it states most often, if any, and the one that a forest predicts."""
     vessels = materialize(_describe_vessels(silver))
-    labelled = vessels.where("label IS NOT NULL AND NOT held_out")
+    labelled = vessels.where("label IS NOT NULL AND NOT held_out").withMetadata("label", _LABEL_METADATA)
     if n_training := labelled.count():
         forest = RandomForestClassifier(numTrees=40, maxDepth=8, minInstancesPerNode=2, seed=SEED)
         model = forest.fit(training_set(labelled, ["mmsi"], n_training))
@@ -23,7 +24,10 @@ def predict_categories(silver: DataFrame) -> DataFrame:
     else:
         predicted = vessels.withColumn("prediction", F.lit(_CLASSES.index(OTHER)))
     return predicted.select(
-        "mmsi", _class_name("label").alias("known_category"), "held_out", _class_name("prediction").alias("predicted_category")
+        "mmsi",
+        _class_name("label").alias("known_category"),
+        "held_out",
+        _class_name("prediction").alias("predicted_category"),
     )
 
 

@@ -22,17 +22,15 @@ def forecast_traffic(silver: DataFrame, period: DeliveryPeriod) -> DataFrame:
     first_date, last_date = period.bounds()
     end = (F.unix_date(last_date) + 1) * 24
     start, test_start = F.unix_date(first_date) * 24, end - WEEK_HOURS
-    keys = ["hour_no", "ship_type_category"]
-    counts = silver.groupBy(time_slot("timestamp", HOUR_SECONDS).alias("hour_no"), ship_category().alias(keys[1])).agg(
-        F.count_distinct("mmsi").alias("n_vessels")
-    )
+    keys = {"hour_no": time_slot("timestamp", HOUR_SECONDS), "ship_type_category": ship_category()}
+    counts = silver.withColumns(keys).groupBy(*keys).agg(F.count_distinct("mmsi").alias("n_vessels"))
     hour_no = F.col("hour_no")
     teaches = (hour_no < test_start) & (F.sum("n_vessels").over(Window.partitionBy("hour_no")) > 0)
     hours = (
         silver.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.sequence(F.least(start, test_start), end - 1)).alias("hour_no"))
         .withColumn("ship_type_category", F.explode(F.lit(list(CATEGORIES))))
-        .join(counts, keys, "left")
+        .join(counts, list(keys), "left")
         .fillna({"n_vessels": 0})
         .withColumn("observed", F.when(teaches, F.col("n_vessels")))
     )
@@ -47,5 +45,6 @@ def forecast_traffic(silver: DataFrame, period: DeliveryPeriod) -> DataFrame:
     return (
         hours.withColumn("forecast_vessels", level * factor(F.pmod(hour_no, 24)) * factor(is_weekend))
         .where(hour_no >= test_start)
-        .select(F.timestamp_seconds(hour_no.cast("long") * HOUR_SECONDS).alias("hour_start"), keys[1], "n_vessels", "forecast_vessels")
+        .withColumn("hour_start", F.timestamp_seconds(hour_no.cast("long") * HOUR_SECONDS))
+        .select("hour_start", "ship_type_category", "n_vessels", "forecast_vessels")
     )

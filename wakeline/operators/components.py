@@ -1,54 +1,74 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020),
+with a combining step that joins up each batch of edges before anything is shuffled.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialize
 
+# Executors get this module's functions with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges `(a, b)`: each linked `node`, and the least node of its `component`.
+    """For undirected edges between numbers `a` and `b`: each linked `node`, and its `component`'s least.
 
-    In each pass every node merges into whichever of itself and its neighbours has the least hash.
-    That removes a constant share of the nodes whatever the shape, so even a long chain takes only
-    logarithmically many passes. A hub is only ever aggregated or joined, never gathered in a task.
+    In each pass every node merges into the node with the least hash that it is known to reach. That
+    removes a constant share of the nodes whatever the shape, so even a long chain takes only
+    logarithmically many passes. A hub is only ever aggregated or looked up, never gathered in a task.
     """
     remaining = materialize(_tidy(edges))
     merges = []
-    for step in count():
-        merges.append(_choose_targets(remaining, step))
-        remaining = materialize(_tidy(_contract(remaining, merges[-1])))
-        if remaining.isEmpty():
-            break
+    while not merges or not remaining.isEmpty():
+        merges.append(materialize(_choose_targets(remaining, seed=len(merges))))
+        remaining = materialize(_tidy(_contract(remaining, Lookup(merges[-1], "node"))))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.selectExpr("node AS target", "target AS final")
-        labels = earlier.join(later, "target", "left").selectExpr("node", "coalesce(final, target) AS target")
-    labels = materialize(labels)
+        followed = Lookup(labels.toDF("target", "final"), "target").join_to(earlier, "left")
+        labels = materialize(followed.selectExpr("node", "coalesce(final, target) AS target"))
     least = labels.groupBy("target").agg(F.min("node").alias("component"))
-    return labels.join(least, "target").select("node", "component")
+    return Lookup(least, "target").join_to(labels).select("node", "component")
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
-    choices = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*choices).alias("choice"))
+        edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .sortWithinPartitions("a")
+        .mapInPandas(_leaders_per_batch, "node long, leader long, rank long")
         .groupBy("node")
-        .agg(F.min("choice")["node"].alias("target"))
+        .agg(F.min_by("leader", "rank").alias("target"))
     )
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _leaders_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of a batch, the node of least rank that the batch's edges connect it to."""
+    for edges in batches:
+        ranks, first, ends = np.unique(edges[["rank_a", "rank_b"]], return_index=True, return_inverse=True)
+        nodes, ends = edges[["a", "b"]].to_numpy().ravel()[first], ends.reshape(-1, 2)
+        leaders, before = np.arange(len(nodes)), None
+        while not np.array_equal(leaders, before):
+            before, linked = leaders.copy(), leaders[ends]
+            np.minimum.at(leaders, linked.max(axis=1), linked.min(axis=1))
+            leaders = leaders[leaders]
+        yield pd.DataFrame({"node": nodes, "leader": nodes[leaders], "rank": ranks[leaders]})
+
+
+def _contract(edges: DataFrame, targets: Lookup) -> DataFrame:
     for end in "ab":
-        edges = edges.join(targets.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
+        edges = targets.join_to(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("target", end)
     return edges

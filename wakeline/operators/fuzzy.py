@@ -16,7 +16,9 @@ def join_within_edits(texts: DataFrame, text: str, terms: DataFrame, term: str,
     n_pieces = max_edits + 1
     shifts = range(-max_edits, max_edits + 1)
     # Moving a piece takes edits before it, and the rest of the change in length takes edits after it.
-    alignments = [[growth, shift] for growth in shifts for shift in shifts if abs(shift) + abs(growth - shift) <= max_edits]
+    alignments = [
+        [growth, shift] for growth in shifts for shift in shifts if abs(shift) + abs(growth - shift) <= max_edits
+    ]
 
     def with_pieces(rows: DataFrame, column: str, term_length: Column, shift: Column) -> DataFrame:
         start, end = (F.floor(F.col("_length") * (F.col("_piece_no") + step) / n_pieces) for step in (0, 1))

@@ -4,40 +4,79 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+LOOKUPS_PER_TASK = 1_000_000
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Mark `rows` for broadcast if they measure under the limit; otherwise they join by shuffle."""
-    n_bytes = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if n_bytes <= BROADCAST_LIMIT_BYTES else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure `rows`, and say whether they are small enough to send to every executor."""
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on `keys` with nulls equal. The keys appear once, as in a join by column names."""
-    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    joined = left.join(renamed, [F.equal_null(key, f"_right_{key}") for key in keys], how)
-    if how in ("full", "right"):
-        joined = joined.withColumns({key: F.coalesce(key, f"_right_{key}") for key in keys})
-    return joined.drop(*(f"_right_{key}" for key in keys))
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    """A value takes one word, plus its contents if its size varies."""
+    if isinstance(kind, T.StructType):
+        return 8 + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        contents = F.aggregate(value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        contents = F.octet_length(value)
+    else:
+        return 8
+    return 8 + F.coalesce(contents, F.lit(0))
+
+
+class Lookup:
+    """A table with one row per key, for joining to rows of which very many may share a key.
+
+    It is measured once. If small, it is broadcast; otherwise the join shuffles and salts crowded
+    keys. Measuring reads the table, so materialize one that is costly to compute.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str):
+        self._table, self._keys = table, list(keys)
+        self._is_small = fits_broadcast(table)
 
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows` with the table's columns, by an `inner` or `left` join."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return join_splitting_crowds(rows, self._table, self._keys, LOOKUPS_PER_TASK, how)
 
-def join_splitting_crowds(left: DataFrame, right: DataFrame, keys: Sequence[str], crowd: int) -> DataFrame:
-    """Inner join on numeric `keys`, in which no task gets over about `crowd` left rows of one key.
+
+def join_splitting_crowds(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowd: int, how: str = "inner"
+) -> DataFrame:
+    """An `inner` or `left` join in which no task gets over about `crowd` left rows of one key.
 
     The left rows of a crowded key are salted and its right rows repeated for each salt. Spark's own
-    skew handling goes by bytes, and so misses a key that is small to read but has many matches.
+    skew handling goes by bytes, so it misses a key that is small to read but has many matches, and
+    it leaves alone a join that directly follows an aggregation. `left` is read twice.
     """
     keys = list(keys)
     sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / crowd).alias("_n_salts"))
     crowds = materialize(sizes.where("_n_salts > 1"))
     if crowds.isEmpty():
-        return left.join(right, keys)
-    crowds = broadcast_if_small(crowds, 8 * (len(keys) + 2))
+        return left.join(right, keys, how)
+    if fits_broadcast(crowds):
+        crowds = F.broadcast(crowds)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(rows, crowds, keys, "left").withColumn("_salt", salt).drop("_n_salts")
+
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = left.join(crowds, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), n_salts))
-    repeated = right.join(crowds, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("_n_salts").join(repeated.drop("_n_salts"), [*keys, "_salt"]).drop("_salt")
+    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), n_salts))
+    repeated = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An `inner`, `left` or `anti` join on `keys` with nulls equal. The keys appear once."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    joined = left.join(renamed, [F.equal_null(key, f"_right_{key}") for key in keys], how)
+    return joined.drop(*(f"_right_{key}" for key in keys))

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialize
 
 # Executors get this module's functions with the task, so they need not have the package installed.
@@ -26,20 +27,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14)
     Convergence takes some 200 steps. A network whose counted edges fit in a few megabytes, as that
     between ports does, takes them in one task; a larger one takes a join for each.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    outgoing = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source")
     share = F.col("weight") * damping / F.col("outgoing")
-    shares = materialize(edges.join(outgoing, "source").select("source", "target", share.alias("share")))
+    shares = outgoing.join_to(edges).select("source", "target", share.alias("share"))
     n_steps = math.ceil(math.log(tolerance, damping))
-    if shares.count() > MAX_EDGES_IN_ONE_TASK:
-        return _iterate_by_joins(shares, n_steps)
-    return shares.groupBy().applyInPandas(lambda network: _iterate_in_memory(network, n_steps), "node long, score double")
+    if edges.count() > MAX_EDGES_IN_ONE_TASK:
+        return _iterate_by_joins(materialize(shares), n_steps)
+    return shares.groupBy().applyInPandas(lambda rows: _iterate_in_memory(rows, n_steps), "node long, score double")
 
 
 def _iterate_by_joins(shares: DataFrame, n_steps: int) -> DataFrame:
     base = materialize(shares.selectExpr("explode(array(source, target)) AS node", "1D AS score").distinct())
     scores = base
     for _ in range(n_steps):
-        received = shares.join(scores, F.expr("source = node")).selectExpr("target AS node", "score * share AS score")
+        senders = Lookup(scores.withColumnRenamed("node", "source"), "source")
+        received = senders.join_to(shares).selectExpr("target AS node", "score * share AS score")
         scores = materialize(base.unionByName(received).groupBy("node").agg(F.sum("score").alias("score")))
     return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).first()[0])
 

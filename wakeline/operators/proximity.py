@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.functions.geo import NM_PER_DEGREE, circle_bounds, distance_nm, position
 from wakeline.functions.times import add_seconds, seconds_between, time_slot
 from wakeline.operators.joins import join_splitting_crowds
@@ -59,6 +60,6 @@ def nearby_pairs(
     return (
         join_splitting_crowds(residents, visitors, _CELL, crowd)
         .where(condition & (F.abs(seconds_between("a.timestamp", "b.timestamp")) <= max_seconds))
-        .select("a", "b", distance_nm(position("a"), position("b")).alias("distance_nm"))
+        .select("a", "b", computed_once(distance_nm(position("a"), position("b"))).alias("distance_nm"))
         .where(F.col("distance_nm") <= max_nm)
     )

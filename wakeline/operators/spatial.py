@@ -5,44 +5,33 @@ cell, and an exact test decides among them. While that index is small, the point
 """
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import NM_PER_DEGREE, Position, circle_bounds, distance_nm, position
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import Lookup
+from wakeline.storage.scratch import materialize
 
 BOX = ("south", "north", "west", "east")
 
-# An index of this many entries, each a few numbers, is a few megabytes to broadcast.
-MAX_BROADCAST_ENTRIES = 200_000
+# The cell sizes to choose from, and how large an index may grow for the sake of a finer one.
 _CELL_DEGREES = (1 / 16, 1 / 4, 1.0, 4.0, 20.0)
+_FREE_ENTRIES = 200_000
+_ENTRIES_PER_SHAPE = 16
 
 
-@dataclass(frozen=True)
 class BoxIndex:
-    """Shapes by the grid cells that their bounding boxes touch. The grid closes at longitude 180."""
+    """Shapes with the `BOX` columns, by the cells that their boxes touch. The grid closes at longitude 180."""
 
-    cell_degrees: float
-    shapes_by_cell: DataFrame
-
-    @classmethod
-    def build(cls, shapes: DataFrame) -> "BoxIndex":
-        """Index shapes that consist of the `BOX` columns and other numbers.
-
-        The grid is the finest whose index may be broadcast. If none may, it joins by shuffle.
-        """
-        sizes = shapes.agg(*(F.sum(_n_cells(degrees)) for degrees in _CELL_DEGREES)).first()
-        fitting = [degrees for degrees, size in zip(_CELL_DEGREES, sizes) if (size or 0) <= MAX_BROADCAST_ENTRIES]
-        degrees = fitting[0] if fitting else _CELL_DEGREES[0]
-        index = _with_box_cells(shapes, degrees).groupBy("cell").agg(F.collect_list(F.struct(shapes.columns)).alias("shapes"))
-        return cls(degrees, F.broadcast(index) if fitting else index)
+    def __init__(self, shapes: DataFrame):
+        self._side = _finest_cell(shapes)
+        listed = F.collect_list(F.struct(shapes.columns)).alias("shapes")
+        self._shapes_by_cell = Lookup(self._in_cells(shapes).groupBy("cell").agg(listed), "cell")
 
     def around_points(self, points: DataFrame) -> DataFrame:
-        """Add `shapes`: those whose box may hold the row's position, or null if there are none."""
-        located = points.withColumn("cell", _cell_at(position(), self.cell_degrees))
-        return located.join(self.shapes_by_cell, "cell", "left").drop("cell")
+        """Add `shapes`: those whose box may hold the row's valid position, or null if there are none."""
+        return self._shapes_by_cell.join_to(points.withColumn("cell", self._cell_at(position())), "left").drop("cell")
 
     def overlapping(self, boxes: DataFrame) -> DataFrame:
         """Pair rows that have the `BOX` columns with each `shape` whose box overlaps theirs.
@@ -51,43 +40,95 @@ class BoxIndex:
         """
         corner = Position(F.greatest("south", "shape.south"), F.greatest("west", "shape.west"))
         return (
-            _with_box_cells(boxes, self.cell_degrees)
-            .join(self.shapes_by_cell, "cell")
+            self._shapes_by_cell.join_to(self._in_cells(boxes))
             .withColumn("shape", F.explode("shapes"))
             .where("south <= shape.north AND shape.south <= north AND west <= shape.east AND shape.west <= east")
-            .where(F.col("cell") == _cell_at(corner, self.cell_degrees))
+            .where(F.col("cell") == self._cell_at(corner))
             .drop("cell", "shapes")
         )
 
+    def _in_cells(self, boxes: DataFrame) -> DataFrame:
+        south, north, west, east = (F.floor(F.col(edge) / self._side) for edge in BOX)
+        return (
+            boxes.withColumn("_row", F.explode(F.sequence(south, north)))
+            .withColumn("_column", F.explode(F.sequence(west, F.least(east, west + (self._n_columns - 1)))))
+            .withColumn("cell", self._cell_id(F.col("_row"), F.col("_column")))
+            .drop("_row", "_column")
+        )
 
-def _cell_ranges(degrees: float) -> tuple[Column, Column, Column, Column]:
-    south, north, west, east = (F.floor(F.col(edge) / degrees) for edge in BOX)
-    return south, north, west, F.least(east, west + (round(360 / degrees) - 1))
+    def _cell_at(self, place: Position) -> Column:
+        return self._cell_id(*(F.floor(degrees / self._side) for degrees in place))
 
+    def _cell_id(self, row: Column, column: Column) -> Column:
+        return F.shiftleft(row, 16).bitwiseOR(F.pmod(column, self._n_columns))
 
-def _n_cells(degrees: float) -> Column:
-    south, north, west, east = _cell_ranges(degrees)
-    return (north - south + 1) * (east - west + 1)
+    @property
+    def _n_columns(self) -> int:
+        return round(360 / self._side)
 
 
-def _cell_id(row: Column, column: Column, degrees: float) -> Column:
-    n_columns = round(360 / degrees)
-    return row * n_columns + F.pmod(column, n_columns)
+def _finest_cell(shapes: DataFrame) -> float:
+    """The smallest cell size at which listing the shapes stays within the budget of entries."""
+    height, width = F.expr("north - south"), F.expr("east - west")
+    n_shapes, area, extent = shapes.agg(F.count("*"), F.sum(height * width), F.sum(height + width)).first()
+    budget = max(_FREE_ENTRIES, _ENTRIES_PER_SHAPE * n_shapes)
+    for side in _CELL_DEGREES:
+        if not n_shapes or area / side**2 + extent / side + n_shapes <= budget:
+            return side
+    return _CELL_DEGREES[-1]
 
 
-def _cell_at(place: Position, degrees: float) -> Column:
-    row, column = (F.floor(axis / degrees).try_cast("short").cast("long") for axis in place)
-    return _cell_id(row, column, degrees)
+class PolygonIndex:
+    """Polygons whose `corners` are joined by straight lines in the longitude-latitude plane.
 
+    Each is cut into as many latitude bands as it has corners, so that a point is tested against the
+    few edges of its band, however long the outline is.
+    """
+
+    def __init__(self, polygons: DataFrame, id_column: str):
+        bounded = polygons.withColumns(
+            {
+                "south": F.array_min("corners.latitude"),
+                "north": F.array_max("corners.latitude"),
+                "west": F.array_min("corners.longitude"),
+                "east": F.array_max("corners.longitude"),
+                "n_bands": F.size("corners"),
+            }
+        ).where("south < north")
+        shapes = bounded.drop("corners")
+        outline = F.expr("transform(corners, (corner, i) -> struct(corner AS a, corners[(i + 1) % n_bands] AS b))")
+        edges_by_band = (
+            bounded.select(id_column, F.struct(shapes.columns).alias("shape"), F.inline(outline))
+            .withColumn("_band", F.explode(F.sequence(_band("a.latitude"), _band("b.latitude"))))
+            .groupBy(id_column, "_band")
+            .agg(F.collect_list(F.struct("a", "b")).alias("_edges"))
+        )
+        self._details = [f"shape.{name}" for name in polygons.drop("corners").columns]
+        self._boxes = BoxIndex(shapes)
+        self._edges = Lookup(materialize(edges_by_band), id_column, "_band")
+
+    def enclosing(self, points: DataFrame) -> DataFrame:
+        """One row per point and polygon that holds it by the even-odd rule, with the polygon's columns."""
+        in_box = (
+            self._boxes.around_points(points)
+            .withColumn("shape", F.explode("shapes"))
+            .where("latitude BETWEEN shape.south AND shape.north AND longitude BETWEEN shape.west AND shape.east")
+            .select(*points.columns, *self._details, _band("latitude").alias("_band"))
+        )
+        n_crossings = F.size(F.filter("_edges", _lies_due_east))
+        return self._edges.join_to(in_box).where(n_crossings % 2 == 1).drop("_band", "_edges")
 
-def _with_box_cells(boxes: DataFrame, degrees: float) -> DataFrame:
-    south, north, west, east = _cell_ranges(degrees)
-    return (
-        boxes.withColumn("_row", F.explode(F.sequence(south, north)))
-        .withColumn("_column", F.explode(F.sequence(west, east)))
-        .withColumn("cell", _cell_id(F.col("_row"), F.col("_column"), degrees))
-        .drop("_row", "_column")
-    )
+
+def _band(latitude: str) -> Column:
+    return F.floor(F.expr(f"try_divide({latitude} - shape.south, shape.north - shape.south) * shape.n_bands"))
+
+
+def _lies_due_east(edge: Column) -> Column:
+    """Whether a ray eastwards from the row's position crosses the edge."""
+    a, b, here = position(edge["a"]), position(edge["b"]), position()
+    spans_latitude = (a.latitude > here.latitude) != (b.latitude > here.latitude)
+    share = F.try_divide(here.latitude - a.latitude, b.latitude - a.latitude)
+    return spans_latitude & (here.longitude < a.longitude + (b.longitude - a.longitude) * share)
 
 
 def with_enclosing_circle(points: DataFrame, circles: DataFrame, id_column: str) -> DataFrame:
@@ -102,7 +143,7 @@ def with_enclosing_circle(points: DataFrame, circles: DataFrame, id_column: str)
     )
     measured = F.transform("shapes", lambda shape: _measure(shape, id_column, "radius_nm"))
     nearest = F.array_min(F.filter(measured, lambda circle: circle["distance"] <= circle["radius_nm"]))
-    return BoxIndex.build(shapes).around_points(points).withColumn(id_column, nearest[id_column]).drop("shapes")
+    return BoxIndex(shapes).around_points(points).withColumn(id_column, nearest[id_column]).drop("shapes")
 
 
 def with_nearest_site(points: DataFrame, sites: DataFrame, id_column: str, distance_column: str) -> DataFrame:
@@ -112,25 +153,23 @@ def with_nearest_site(points: DataFrame, sites: DataFrame, id_column: str, dista
     cell diagonal of the nearest. Sites are thinned out by that rule for large cells, then for the
     smaller cells inside them, and a point is measured against those that remain for its cell.
     """
-    candidates = sites.select(id_column, "latitude", "longitude", F.lit(-90).alias("_south"), F.lit(-180).alias("_west"))
-    height, width = 180, 360
-    for side in (30, 6):
-        candidates = _thin_out(candidates, height, width, side)
-        height = width = side
-    site = F.struct(id_column, "latitude", "longitude")
-    index = candidates.groupBy("_south", "_west").agg(F.collect_list(site).alias("_sites"))
+    large, small = 30, 6
+    site = F.struct(id_column, "latitude", "longitude").alias("_site")
+    whole_globe = sites.select(site, F.lit(-90).alias("_south"), F.lit(-180).alias("_west"))
+    candidates = _thin_out(_thin_out(whole_globe, 180, 360, large), large, large, small)
+    index = candidates.groupBy("_south", "_west").agg(F.collect_list("_site").alias("_sites"))
 
     latitude, longitude = position()
     corner = {
-        "_south": F.least(F.floor(latitude / side) * side, F.lit(90 - side)),
-        "_west": F.least(F.floor(longitude / side) * side, F.lit(180 - side)),
+        "_south": F.least(F.floor(latitude / small) * small, F.lit(90 - small)),
+        "_west": F.least(F.floor(longitude / small) * small, F.lit(180 - small)),
     }
     return (
-        points.withColumns(corner)
-        .join(broadcast_if_small(index, F.size("_sites") * 40), list(corner), "left")
+        Lookup(materialize(index), *corner)
+        .join_to(points.withColumns(corner), "left")
         .withColumn("_nearest", F.array_min(F.transform("_sites", lambda other: _measure(other, id_column))))
         .withColumns({id_column: F.col("_nearest")[id_column], distance_column: F.col("_nearest.distance")})
-        .drop(*corner, "_sites", "_nearest")
+        .select(*points.columns, id_column, distance_column)
     )
 
 
@@ -141,7 +180,7 @@ def _thin_out(candidates: DataFrame, height: int, width: int, side: int) -> Data
     return (
         candidates.withColumn("_south", F.explode(F.sequence(south, south + (height - side), F.lit(side))))
         .withColumn("_west", F.explode(F.sequence(west, west + (width - side), F.lit(side))))
-        .withColumn("_distance", distance_nm(Position(south + side / 2, west + side / 2), position()))
+        .withColumn("_distance", distance_nm(Position(south + side / 2, west + side / 2), position("_site")))
         .withColumn("_behind", F.col("_distance") - nearest)
         .where(F.col("_behind") <= math.hypot(side, side) * NM_PER_DEGREE)
     )
@@ -151,69 +190,3 @@ def _measure(shape: Column, *fields: str) -> Column:
     """A struct that sorts shapes by the `distance` from the row's position, then by `fields`."""
     distance = distance_nm(position(), position(shape)).alias("distance")
     return F.struct(distance, *(shape[field].alias(field) for field in fields))
-
-
-@dataclass(frozen=True)
-class PolygonIndex:
-    """Polygons whose `corners` are joined by straight lines in the longitude-latitude plane.
-
-    Each is cut into as many latitude bands as it has corners, so that a point is tested against the
-    few edges of its band, however long the outline is.
-    """
-
-    id_column: str
-    details: list[str]
-    boxes: BoxIndex
-    edges_by_band: DataFrame
-
-    @classmethod
-    def build(cls, polygons: DataFrame, id_column: str) -> "PolygonIndex":
-        """Index polygons whose columns, apart from `corners`, are numbers."""
-        bounded = polygons.withColumns(
-            {
-                "south": F.array_min("corners.latitude"),
-                "north": F.array_max("corners.latitude"),
-                "west": F.array_min("corners.longitude"),
-                "east": F.array_max("corners.longitude"),
-                "n_bands": F.size("corners"),
-            }
-        ).where("south < north")
-        shapes = bounded.drop("corners")
-        edges = _edges_by_band(bounded.withColumn("shape", F.struct(shapes.columns)), id_column)
-        details = polygons.drop("corners").columns
-        return cls(id_column, details, BoxIndex.build(shapes), broadcast_if_small(edges, F.size("_edges") * 80))
-
-    def enclosing(self, points: DataFrame) -> DataFrame:
-        """One row per point and polygon that holds it by the even-odd rule, with the polygon's columns."""
-        details = [f"shape.{name}" for name in self.details]
-        return (
-            self.boxes.around_points(points)
-            .withColumn("shape", F.explode("shapes"))
-            .where("latitude BETWEEN shape.south AND shape.north AND longitude BETWEEN shape.west AND shape.east")
-            .select(*points.columns, *details, _band(F.col("latitude")).alias("_band"))
-            .join(self.edges_by_band, [self.id_column, "_band"])
-            .where(F.size(F.filter("_edges", _lies_due_east)) % 2 == 1)
-            .drop("_band", "_edges")
-        )
-
-
-def _band(latitude: Column) -> Column:
-    return F.floor((latitude - F.col("shape.south")) * F.expr("shape.n_bands / (shape.north - shape.south)"))
-
-
-def _edges_by_band(polygons: DataFrame, id_column: str) -> DataFrame:
-    outline = F.expr("transform(corners, (corner, i) -> struct(corner AS a, corners[(i + 1) % size(corners)] AS b))")
-    return (
-        polygons.select(id_column, "shape", F.inline(outline))
-        .withColumn("_band", F.explode(F.sequence(_band(F.col("a.latitude")), _band(F.col("b.latitude")))))
-        .groupBy(id_column, "_band")
-        .agg(F.collect_list(F.struct("a", "b")).alias("_edges"))
-    )
-
-
-def _lies_due_east(edge: Column) -> Column:
-    """Whether a ray eastwards from the row's position crosses the edge."""
-    a, b, here = position(edge["a"]), position(edge["b"]), position()
-    spans_latitude = (a.latitude > here.latitude) != (b.latitude > here.latitude)
-    share = F.try_divide(here.latitude - a.latitude, b.latitude - a.latitude)
-    return spans_latitude & (here.longitude < a.longitude + (b.longitude - a.longitude) * share)

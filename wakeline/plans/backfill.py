@@ -1,12 +1,12 @@
 """Laying many loads out at once, as they would lie had they been appended day by day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.dedup import first_per_key
 from wakeline.plans.incremental import LOADED_SILVER
 from wakeline.plans.silver import identified, to_silver, with_report_date
-from wakeline.schemas import REPORT_KEY
+from wakeline.schemas import REPORT_DETAILS, REPORT_KEY
 from wakeline.storage.compaction import tasks_per_value
 from wakeline.storage.table import Table
 
@@ -15,9 +15,9 @@ ROWS_PER_TASK = 500_000
 
 def store_silver_by_load(loads: DataFrame, path: str) -> Table:
     """Store silver by report date, each row in a file of the first load that delivered its report."""
-    sizes = loads.groupBy("load_date").agg(F.ceil(F.count("*") / ROWS_PER_TASK))
+    sizes = loads.groupBy(F.col("load_date").cast("string")).agg(F.ceil(F.count("*") / ROWS_PER_TASK))
     table = Table(loads.sparkSession, path, LOADED_SILVER, partition_by="report_date")
-    first_loads = identified(loads).groupBy(*REPORT_KEY).agg(F.min("load_date").alias("load_date"))
-    silver = join_null_safe(to_silver(loads.drop("load_date")), first_loads, REPORT_KEY, "inner")
+    per_load = first_per_key(identified(loads), [*REPORT_KEY, "load_date"], REPORT_DETAILS)
+    silver = to_silver(per_load.withColumn("load_date", F.min("load_date").over(Window.partitionBy(*REPORT_KEY))))
     table.overwrite(with_report_date(silver), tasks_per_value("load_date", dict(sizes.collect()), REPORT_KEY))
     return table

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.functions.times import REPORT_TIME_PATTERN, parse_utc
 from wakeline.schemas import BRONZE
 from wakeline.sources.feed_csv import read_feed
@@ -10,7 +11,7 @@ from wakeline.storage.table import DEFAULT_FORMAT, Table
 
 def to_bronze(feed: DataFrame) -> DataFrame:
     """Parse the report time. An unreadable time becomes null; no row is dropped."""
-    return feed.withColumn("timestamp", parse_utc("timestamp", REPORT_TIME_PATTERN))
+    return feed.withColumn("timestamp", computed_once(parse_utc("timestamp", REPORT_TIME_PATTERN)))
 
 
 def build_bronze(spark: SparkSession, raw_path: str, bronze_path: str, table_format: str = DEFAULT_FORMAT) -> Table:

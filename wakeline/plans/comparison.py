@@ -1,10 +1,14 @@
-"""Matching two sets of silver rows by report key: two feeds, or two versions of one table."""
+"""Matching two sets of silver rows by report key: two feeds, or two versions of one table.
 
-from pyspark.sql import DataFrame
+Each set has one row per key. They are stacked and met in a window of at most two rows, because a
+join with nulls equal would shuffle again what cleaning has just partitioned by that key.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from wakeline.functions.text import names_where
-from wakeline.operators.joins import join_null_safe
 from wakeline.schemas import REPORT_KEY, SILVER, STRING, declare
 
 COMBINED_SILVER = declare(SILVER, heard_by=STRING)
@@ -14,27 +18,29 @@ _VALUES = [name for name in SILVER.names if name not in REPORT_KEY]
 
 def combine_feeds(main: DataFrame, second: DataFrame) -> DataFrame:
     """Every report of either network, with `heard_by`. Where both heard it, the main row stands whole."""
-    heard_by = F.when(F.isnull("second"), "main").when(F.isnull("main"), "second").otherwise("both")
+    both, same_key = _stacked(main, second)
+    heard_by = F.when(F.col("is_second"), "second").when(F.col("is_paired"), "both").otherwise("main")
     return (
-        _side_by_side(main=main, second=second)
-        .withColumns({"chosen": F.coalesce("main", "second"), "heard_by": heard_by})
-        .select(*REPORT_KEY, "chosen.*", "heard_by")
-        .select(COMBINED_SILVER.names)
+        both.withColumn("is_paired", F.count("*").over(same_key) == 2)
+        .where("NOT (is_second AND is_paired)")
+        .select(*SILVER.names, heard_by.alias("heard_by"))
     )
 
 
 def diff_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """The reports `added`, `removed` or `changed` between two versions, and which columns changed."""
-    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    differing = names_where({name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in _VALUES})
+    both, same_key = _stacked(old, new)
+    kind = F.when(F.col("is_paired"), "changed").when(F.col("is_second"), "added").otherwise("removed")
+    differing = names_where({name: ~F.equal_null(name, f"old.{name}") for name in _VALUES})
     return (
-        _side_by_side(old=old, new=new)
-        .where(~F.equal_null("old", "new"))
-        .select(*REPORT_KEY, kind.alias("change_kind"), F.when(kind == "changed", differing).alias("changed_columns"))
+        both.withColumn("old", F.lag(F.struct(*_VALUES)).over(same_key.orderBy("is_second")))
+        .withColumn("is_paired", F.count("*").over(same_key) == 2)
+        .where(~F.col("is_paired") | (F.col("old") != F.struct(*_VALUES)))
+        .select(*REPORT_KEY, kind.alias("change_kind"), F.when(F.col("is_paired"), differing).alias("changed_columns"))
     )
 
 
-def _side_by_side(**sides: DataFrame) -> DataFrame:
-    """One row per key, with a struct for each side that is null where that side lacks the key."""
-    left, right = (rows.select(*REPORT_KEY, F.struct(*_VALUES).alias(name)) for name, rows in sides.items())
-    return join_null_safe(left, right, REPORT_KEY, "full")
+def _stacked(first: DataFrame, second: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    upper = first.select(*SILVER.names, F.lit(False).alias("is_second"))
+    lower = second.select(*SILVER.names, F.lit(True).alias("is_second"))
+    return upper.unionByName(lower), Window.partitionBy(*REPORT_KEY)

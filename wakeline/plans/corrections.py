@@ -8,7 +8,7 @@ from wakeline.operators.dedup import first_per_key
 from wakeline.operators.joins import join_null_safe
 from wakeline.plans.silver import with_report_date
 from wakeline.schemas import CORRECTIONS, DATE, LONG, REPORT_KEY, SILVER, declare
-from wakeline.storage.scratch import cached
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
 
 AMENDABLE = ("draught", "destination")
@@ -36,7 +36,8 @@ def latest_notices(notices: DataFrame) -> DataFrame:
 
 def corrected(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Stored rows less the retracted ones, and with each amendment in place of any earlier one."""
-    notices = latest.select(*REPORT_KEY, F.struct("correction_kind", "issued_at", "correction_id", *AMENDABLE).alias("notice"))
+    notice = F.struct("correction_kind", "issued_at", "correction_id", *AMENDABLE)
+    notices = latest.select(*REPORT_KEY, notice.alias("notice"))
     is_outdated = F.expr("(notice.issued_at, notice.correction_id) <= (issued_at, correction_id)")
     changes = {name: F.coalesce(f"notice.{name}", name) for name in ("correction_id", "issued_at")}
     for name in AMENDABLE:
@@ -72,7 +73,7 @@ class CorrectedSilver:
     def apply(self, corrections: DataFrame) -> None:
         """Update and delete reports, rewriting only the dates that a notice names."""
         notices = read_notices(corrections)
-        with cached(latest_notices(notices.dropna(subset=["mmsi", "timestamp"]))) as latest:
+        with materialized(latest_notices(notices.dropna(subset=["mmsi", "timestamp"]))) as latest:
             dates = partition_values(latest, "report_date")
             stored = self.table.read_for_update(dates)
             strays = join_null_safe(notices.distinct(), stored.select(*REPORT_KEY), REPORT_KEY, "anti")

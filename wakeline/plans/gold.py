@@ -24,6 +24,7 @@ class GoldTable(NamedTuple):
 
 
 FACT_TABLE = "fact_ship_movements"
+KEYED_FACT_TABLE = "fact_with_keys"
 GOLD_MODEL = {
     "dim_ship_type_category": GoldTable(schemas.DIM_SHIP_TYPE_CATEGORY, dimensions.dim_ship_type_category),
     "dim_ship_type": GoldTable(schemas.DIM_SHIP_TYPE, dimensions.dim_ship_type),
@@ -72,6 +73,15 @@ def build_fact(spark: SparkSession, silver_path: str, gold_path: str, table_form
     return write_gold(silver, gold_path, [FACT_TABLE], table_format)[FACT_TABLE]
 
 
+def build_keyed_fact(
+    spark: SparkSession, silver_path: str, gold_path: str, table_format: str = DEFAULT_FORMAT
+) -> Table:
+    """Replace the optional fact that carries dimension keys. It lies beside the five and is not exported."""
+    table = Table(spark, (Location(spark, gold_path) / KEYED_FACT_TABLE).uri, schemas.KEYED_FACT, table_format)
+    table.overwrite(fact.keyed_fact(Table(spark, silver_path, schemas.SILVER, table_format).read()))
+    return table
+
+
 def export_gold(spark: SparkSession, gold_path: str, table_format: str = DEFAULT_FORMAT) -> dict[str, Table]:
     """Copy the gold tables unchanged to plain Parquet. If one is missing, nothing is written."""
     contents = {name: table.read() for name, table in gold_tables(spark, gold_path, table_format).items()}
@@ -110,12 +120,14 @@ def column_manifest(tables: dict[str, Table]) -> DataFrame:
     """Every column of each stored table, with its place and how many of the rows fill it."""
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        filled = (
-            F.struct(F.lit(column).alias("column_name"), F.lit(place).alias("column_no"), F.count(column).alias("n_filled"))
-            for place, column in enumerate(rows.columns, start=1)
+        names = F.lit(rows.columns)
+        totals = rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, rows.columns)).alias("counts"))
+        return totals.select("n_rows", F.posexplode("counts").alias("place", "n_filled")).select(
+            F.lit(name).alias("table_name"),
+            F.get(names, "place").alias("column_name"),
+            (F.col("place") + 1).alias("column_no"),
+            "n_rows",
+            "n_filled",
         )
-        totals = rows.agg(F.count("*").alias("n_rows"), F.array(*filled).alias("columns"))
-        return totals.select(F.lit(name).alias("table_name"), "n_rows", F.inline("columns"))
 
-    manifest = reduce(DataFrame.unionByName, (describe(name, table.read()) for name, table in tables.items()))
-    return manifest.select("table_name", "column_name", "column_no", "n_rows", "n_filled")
+    return reduce(DataFrame.unionByName, (describe(name, table.read()) for name, table in tables.items()))

@@ -12,7 +12,7 @@ from wakeline.operators.joins import join_null_safe
 from wakeline.operators.ranking import number_rows
 from wakeline.plans.silver import identified, to_silver, with_report_date
 from wakeline.schemas import DATE, FACT, FEED, LONG, REPORT_KEY, SILVER, TIMESTAMP, VESSEL_DESCRIPTION, declare
-from wakeline.storage.scratch import cached, materialize
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table, keep_layout, partition_values
 
 LOADED_SILVER = declare(SILVER, load_date=DATE, report_date=DATE)
@@ -38,7 +38,7 @@ class MergedSilver:
 
     def take_in(self, load: DataFrame) -> None:
         """Upsert a load, rewriting only the dates that it reports on. Loads may come in any order."""
-        with cached(self._cleaned(load)) as changes:
+        with materialized(self._cleaned(load)) as changes:
             self.table.merge(changes, self._latest)
 
     @staticmethod
@@ -68,13 +68,12 @@ class FactLog:
         an append would leave gaps. The files of other loads are not touched.
         """
         stored = self.table.read_for_update()
-        with cached(self._movements(load)) as movements:
+        with materialized(self._movements(load)) as movements:
             same_dates = stored.where(F.col("report_date").isin(partition_values(movements, "report_date")))
             unseen = join_null_safe(movements, same_dates.select(*REPORT_KEY), REPORT_KEY, "anti")
-            new = materialize(unseen)
+            new = self._numbered(unseen, after=stored.count())
         if not new.isEmpty():
-            last_id = stored.agg(F.max("movement_id")).first()[0] or 0
-            self.table.merge(self._numbered(new, after=last_id), DataFrame.unionByName)
+            self.table.merge(new, DataFrame.unionByName)
 
     @staticmethod
     def _movements(loads: DataFrame) -> DataFrame:
@@ -107,8 +106,9 @@ class CurrentVessels:
     @staticmethod
     def _sightings(loads: DataFrame) -> DataFrame:
         time = F.col("timestamp")
-        as_of = {f"{name}_as_of": F.when(F.isnotnull(name), time) for name in VESSEL_DESCRIPTION}
-        return identified(loads).withColumns(as_of | {"first_seen": time, "last_seen": time}).select(CURRENT_VESSELS.names)
+        times = {f"{name}_as_of": F.when(F.isnotnull(name), time) for name in VESSEL_DESCRIPTION}
+        times |= {"first_seen": time, "last_seen": time}
+        return identified(loads).withColumns(times).select(CURRENT_VESSELS.names)
 
     @staticmethod
     def _latest(sightings: DataFrame) -> DataFrame:

@@ -15,15 +15,13 @@ from wakeline.plans.fact import keyed_fact
 from wakeline.plans.refresh import Lakehouse, refresh, refresh_stages
 from wakeline.plans.silver import identified, to_silver
 from wakeline.schemas import FEED, REPORT_KEY, SILVER, VESSEL_DESCRIPTION
+from wakeline.session import FORMAT_SETTING, ROOT_SETTING
 from wakeline.sources.line_archive import parse_lines, restore_files
 from wakeline.storage.compaction import compact, files_per_partition
 from wakeline.storage.files import Location
 from wakeline.storage.scratch import materialize, scratch_folder
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 
-ROOT_SETTING = "spark.wakeline.root"
-FORMAT_SETTING = "spark.wakeline.format"
-
 _DIMENSION_IDS = {
     "dim_ship_type_category": "ship_type_category_id",
     "dim_ship_type": "ship_type_id",

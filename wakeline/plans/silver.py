@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.functions.text import clean_label
 from wakeline.functions.times import ETA_PATTERN, parse_utc, utc_date
@@ -31,9 +30,11 @@ def deciding_details(columns: Sequence[str]) -> tuple[str, ...]:
 
 
 def clean(reports: DataFrame, eta_pattern: str = ETA_PATTERN) -> DataFrame:
-    """Normalise the three labels and add `eta_ts`, the ETA as a timestamp where it is readable."""
-    labels = {name: clean_label(name) for name in LABELS}
-    return reports.withColumns(labels | {"eta_ts": parse_utc("eta", eta_pattern)})
+    """Normalise whichever labels `reports` has, and add `eta_ts`, the readable ETA, if it has `eta`."""
+    cleaned = {name: clean_label(name) for name in LABELS if name in reports.columns}
+    if "eta" in reports.columns:
+        cleaned["eta_ts"] = parse_utc("eta", eta_pattern)
+    return reports.withColumns(cleaned)
 
 
 def to_silver(bronze: DataFrame, prefer: Sequence = (), eta_pattern: str = ETA_PATTERN) -> DataFrame:

@@ -23,7 +23,8 @@ def find_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     return (
         collapse_runs(located, ["mmsi"], ["port_id"], F.expr("port_id <=> previous.port_id"))
         .where(F.isnotnull("port_id") & (seconds_between("first_time", "last_time") >= MIN_CALL_SECONDS))
-        .selectExpr("mmsi", "first_time AS arrival", "last_time AS departure", "port_id", "n_rows AS n_fixes", "is_last AS is_open")
+        .select("mmsi", "first_time", "last_time", "port_id", "n_rows", "is_last")
+        .toDF("mmsi", "arrival", "departure", "port_id", "n_fixes", "is_open")
     )
 
 
@@ -42,7 +43,8 @@ def peak_occupancy(calls: DataFrame, period: DeliveryPeriod) -> DataFrame:
         calls.where((utc_date("arrival") <= last) & (utc_date("departure") >= first))
         .withColumn("report_date", F.explode(dates))
         .withColumn("change", F.explode(F.lit([1, -1])))
-        .groupBy("port_id", "report_date", F.when(comes, F.greatest("arrival", midnight)).otherwise(leaves_at).alias("time"))
+        .withColumn("time", F.when(comes, F.greatest("arrival", midnight)).otherwise(leaves_at))
+        .groupBy("port_id", "report_date", "time")
         .agg(
             F.sum("change").alias("change"),
             F.count_if(comes).alias("n_calls"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Position, distance_nm, interpolate, position, wrap_degrees
 from wakeline.functions.grid import Grid
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import Lookup
 from wakeline.operators.shortest_paths import shortest_distances
 from wakeline.ports.voyages import ROUTE, on_voyages
 from wakeline.storage.scratch import materialize
@@ -55,7 +55,7 @@ def lanes(
     """
     for end, column in zip(("origin", "goal"), ROUTE):
         places = ports.select(F.col("port_id").alias(column), F.struct("latitude", "longitude").alias(end))
-        voyages = voyages.join(broadcast_if_small(places, row_bytes=48), column)
+        voyages = Lookup(places, column).join_to(voyages)
     legs = on_voyages(with_legs(fixes).where(is_sailed()), voyages).where("timestamp > departure")
     passings = materialize(_gate_passings(legs, n_points))
 
@@ -67,7 +67,8 @@ def lanes(
     )
     centres = passings.groupBy(gate).agg(middle.alias("centre"), F.count("*").alias("n_voyages"))
     return (
-        passings.join(centres.where(F.col("n_voyages") >= min_voyages), gate)
+        Lookup(materialize(centres.where(F.col("n_voyages") >= min_voyages)), *gate)
+        .join_to(passings)
         .groupBy(*gate, "centre", "n_voyages")
         .agg((F.percentile_approx(distance_nm(position("centre"), position()), 0.9) * 2).alias("width_nm"))
         .select(*gate, "centre.*", "width_nm", "n_voyages")

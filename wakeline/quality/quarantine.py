@@ -1,16 +1,12 @@
 """Setting aside the raw lines that ingestion would silently damage or drop."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.concurrency import run_together
 from wakeline.plans.bronze import to_bronze
 from wakeline.schemas import BRONZE, FEED, LONG, STRING, declare
 from wakeline.sources.feed_csv import CSV_DIALECT
 from wakeline.sources.line_archive import parse_lines
-from wakeline.storage.scratch import cached
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 
 ACCEPTED = declare(BRONZE, file_name=STRING, line_no=LONG)
@@ -30,14 +26,12 @@ def quarantine_lines(
     quarantined = Table(spark, quarantine_path, QUARANTINED, table_format)
     is_faulty = F.expr("is_damaged OR timestamp IS NULL OR mmsi IS NULL")
     parsed = to_bronze(parse_lines(lines)).withColumn("line_text", F.when(is_faulty, F.col("line_text")))
-    with cached(parsed):
-        run_together(
-            spark,
-            [
-                partial(accepted.overwrite, parsed.where(~is_faulty).select(ACCEPTED.names)),
-                partial(quarantined.overwrite, _diagnosed(parsed.where(is_faulty))),
-            ],
-        )
+    parsed.persist()
+    try:
+        accepted.overwrite(parsed.where(~is_faulty).select(ACCEPTED.names))
+        quarantined.overwrite(_diagnosed(parsed.where(is_faulty)))
+    finally:
+        parsed.unpersist()
     return accepted, quarantined
 
 

@@ -84,10 +84,10 @@ def leading_destinations(silver: DataFrame, places: int = 10) -> DataFrame:
     """The destinations that most vessels declare, per week and category."""
     group = ["week_start", "ship_type_category"]
     ranking = Window.partitionBy(group).orderBy(F.desc("n_vessels"), F.desc("n_reports"), "destination")
-    declared = {"week_start": F.trunc(utc_date("timestamp"), "week"), "destination": F.lower(strip_padding("destination"))}
     return (
         with_category(silver)
-        .withColumns(declared)
+        .withColumn("week_start", F.trunc(utc_date("timestamp"), "week"))
+        .withColumn("destination", F.lower(strip_padding("destination")))
         .where("destination NOT IN ('', 'unknown')")
         .groupBy(*group, "destination")
         .agg(F.count_distinct("mmsi").alias("n_vessels"), F.count("*").alias("n_reports"))

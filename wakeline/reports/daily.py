@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from wakeline.delivery_period import DeliveryPeriod
 from wakeline.functions.ship_types import CATEGORIES, OTHER, ship_category
 from wakeline.operators.dedup import first_per_key
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import Lookup
 from wakeline.plans.silver import identified, with_report_date
 from wakeline.schemas import REPORT_KEY
-
-_TYPE_LOOKUP_ROW_BYTES = 128
+from wakeline.storage.scratch import materialize
 
 
 def traffic_by_category(
@@ -26,10 +25,12 @@ def traffic_by_category(
     categories = dim_ship_type.join(dim_category, "ship_type_category_id", "left").select(
         "ship_type_id", "ship_type_category"
     )
+    vessel_days = fact.groupBy(day_id, "ship_type_id", "vessel_id").agg(
+        F.count("*").alias("n_reports"), F.max("sog").alias("max_sog")
+    )
     return (
-        fact.groupBy(day_id, "ship_type_id", "vessel_id")
-        .agg(F.count("*").alias("n_reports"), F.max("sog").alias("max_sog"))
-        .join(broadcast_if_small(categories, _TYPE_LOOKUP_ROW_BYTES), "ship_type_id", "left")
+        Lookup(materialize(categories), "ship_type_id")
+        .join_to(vessel_days, "left")
         .fillna({"ship_type_category": OTHER})
         .groupBy("day_id", "ship_type_category")
         .agg(

@@ -12,7 +12,8 @@ from wakeline.storage.table import Table
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports, vessels and top speed per day and ship category, from the gold model."""
-    silver = materialize(Dataset(spark, data_dir).silver_with("sog", "imo", "name", "ship_type").drop("latitude", "longitude"))
+    reports = Dataset(spark, data_dir).silver_with("sog", "imo", "name", "ship_type")
+    silver = materialize(reports.drop("latitude", "longitude"))
     return daily.traffic_by_category(
         with_dimension_keys(silver),
         dimensions.dim_time(silver),
@@ -82,7 +83,8 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches per sea area, and estimate seven-day distinct vessels from them alone."""
-    summaries = Table(spark, f"{scratch_folder(spark, 'areas')}/summaries", senders.AREA_SUMMARIES, partition_by="report_date")
+    path = f"{scratch_folder(spark, 'areas')}/summaries"
+    summaries = Table(spark, path, senders.AREA_SUMMARIES, partition_by="report_date")
     summaries.overwrite(senders.summarize_areas(Dataset(spark, data_dir).bronze()))
     return senders.rolling_vessels(summaries.read())
 

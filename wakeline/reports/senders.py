@@ -6,7 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from wakeline.functions.grid import Grid
 from wakeline.functions.measures import has_position
-from wakeline.operators.joins import broadcast_if_small
+from wakeline.operators.joins import Lookup
 from wakeline.plans.silver import identified, with_report_date
 from wakeline.schemas import DATE, INT, LONG, declare
 from wakeline.storage.scratch import materialize
@@ -54,7 +54,8 @@ def heavy_senders(reports: DataFrame, one_in: int = 500) -> DataFrame:
     )
     loads = senders.groupBy("load_date").agg(F.sum("est_rows").alias("load_rows"))
     return (
-        senders.join(broadcast_if_small(loads, row_bytes=24), "load_date")
+        Lookup(loads, "load_date")
+        .join_to(senders)
         .where(F.col("est_rows") * one_in >= F.col("load_rows"))
         .select("load_date", "mmsi", "load_rows", "est_rows")
     )

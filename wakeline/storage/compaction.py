@@ -19,7 +19,7 @@ def files_per_partition(table: Table) -> DataFrame:
     return listing.groupBy(partition).agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
 
 
-def tasks_per_value(column: str, n_tasks: Mapping[object, int], spread_by: Sequence[str]) -> Layout:
+def tasks_per_value(column: str, n_tasks: Mapping[str, int], spread_by: Sequence[str]) -> Layout:
     """A layout that gives each value of `column` its own `n_tasks[value]` writing tasks.
 
     A value's rows are dealt to its tasks by a hash of `spread_by`, so a retried task gets the same
@@ -31,14 +31,14 @@ def tasks_per_value(column: str, n_tasks: Mapping[object, int], spread_by: Seque
     def layout(rows: DataFrame) -> DataFrame:
         if not counts:
             return rows
-        place = F.array_position(F.lit(list(n_tasks)), F.col(column)).cast("int")
+        place = F.array_position(F.lit(list(n_tasks)), F.col(column).cast("string")).cast("int")
         share = F.pmod(F.hash(*spread_by), F.element_at(F.lit(counts), place))
         return rows.repartitionById(starts[-1], F.element_at(F.lit(starts), place) + share)
 
     return layout
 
 
-def compact(table: Table, key: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> list:
+def compact(table: Table, key: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for, and return them.
 
     `key` identifies a row. No row changes, and a compaction that stops halfway loses none: the next
@@ -49,7 +49,7 @@ def compact(table: Table, key: Sequence[str], target_bytes: int = TARGET_FILE_BY
     table.recover()
     wanted = F.greatest(F.ceil(F.col("n_bytes") / target_bytes), F.lit(1))
     scattered = files_per_partition(table).where(F.col("n_files") > wanted)
-    n_files = dict(scattered.select(table.partition_by, wanted).collect())
+    n_files = dict(scattered.select(F.col(table.partition_by).cast("string"), wanted).collect())
     if n_files:
         layout = tasks_per_value(table.partition_by, n_files, key)
         table.rewrite(table.read_for_update(n_files), n_files, layout)

@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = WorkFolder(Location(spark, shared_folder(spark)), f"wakeline-{purpose}")
+    folder = _new_folder(spark, purpose)
     folder.remove_on_exit()
     return folder.uri
 
@@ -34,17 +34,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint does. Unlike a checkpoint it lets each later step read
     only its own columns, and it tells the optimizer the real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the actions inside the block. Lost blocks are computed again."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize `rows` for the length of a block, so that a long-running job leaves nothing behind."""
+    folder = _new_folder(rows.sparkSession, "rows")
     try:
-        yield rows
+        yield _written(rows, folder.uri)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    return WorkFolder(Location(spark, shared_folder(spark)), f"wakeline-{purpose}")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -52,9 +52,13 @@ def keep_layout(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct values of a partition column, such as a date: one for each folder."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def partition_values(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values of a partition column: one for each folder, and spelled as in its name.
+
+    They travel as text because a wrong clock can give a date that Python cannot hold.
+    """
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return sorted(value for (value,) in values.collect())
 
 
 @dataclass(frozen=True)
@@ -81,14 +85,14 @@ class Table:
             reader = reader.schema(self.schema)
         return reader.load(self.path).select(self.schema.names)
 
-    def read_partitions(self, partitions: Collection | None) -> DataFrame:
+    def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         """The rows of `partitions`, or all rows for `None`. A table not yet written has no rows."""
         stored = self.read() if self.exists() else self._no_rows()
         if partitions is None:
             return stored
         return stored.where(F.col(self.partition_by).isin(list(partitions)))
 
-    def read_for_update(self, partitions: Collection | None = None) -> DataFrame:
+    def read_for_update(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that a change starts from, once any unfinished earlier change is complete."""
         self.recover()
         return self.read_partitions(partitions)
@@ -115,7 +119,7 @@ class Table:
         touched = partition_values(changes, self.partition_by) if self.partition_by else None
         self.rewrite(combine(self.read_for_update(touched), changes), touched)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection | None, layout: Layout | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str] | None, layout: Layout | None = None) -> None:
         """Replace `partitions` (the table, if it has none) with rows that were made from them.
 
         Overwriting files is not atomic, and the old rows are gone once it starts. So the new rows
@@ -144,13 +148,13 @@ class Table:
     def _staged_rows(self, change: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((change / "rows").uri)
 
-    def _emptied(self, change: Location, partitions: Collection | None) -> list[str]:
+    def _emptied(self, change: Location, partitions: Collection[str] | None) -> list[str]:
         if self.partition_by is None:
             return []
         filled = set(partition_values(self._staged_rows(change), self.partition_by))
         if strays := filled.difference(partitions):
             raise ValueError(f"Rows for {self.path} fall outside the partitions to rewrite: {strays}")
-        return sorted(str(value) for value in partitions if value not in filled)
+        return sorted(set(partitions) - filled)
 
     def _apply(self, change: Location, layout: Layout | None = None) -> None:
         rows = self._staged_rows(change)

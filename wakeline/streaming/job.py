@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wakeline.operators.joins import join_null_safe
-from wakeline.storage.scratch import cached
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
 
 
@@ -30,9 +30,9 @@ class StreamingJob(ABC):
         return stream.writeStream.foreachBatch(self.take_in).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def append_unseen(table: Table, rows: DataFrame, key: tuple[str, ...]) -> list:
+def append_unseen(table: Table, rows: DataFrame, key: tuple[str, ...]) -> list[str]:
     """Append the rows whose key is not stored yet, and return the partitions that were looked at."""
-    with cached(rows):
-        partitions = partition_values(rows, table.partition_by)
-        table.append(join_null_safe(rows, table.read_for_update(partitions).select(*key), key, "anti"))
+    with materialized(rows) as offered:
+        partitions = partition_values(offered, table.partition_by)
+        table.append(join_null_safe(offered, table.read_for_update(partitions).select(*key), key, "anti"))
     return partitions

@@ -10,7 +10,7 @@ from wakeline.operators.dedup import first_per_key
 from wakeline.operators.spatial import PolygonIndex
 from wakeline.plans.silver import identified, with_report_date
 from wakeline.schemas import DATE, DOUBLE, LONG, REPORT_KEY, STRING, TIMESTAMP, declare
-from wakeline.storage.scratch import cached
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 from wakeline.streaming.job import StreamingJob, append_unseen
 
@@ -61,19 +61,21 @@ class LatestPositions(StreamingJob):
 class SpeedingAlerts(StreamingJob):
     """One alert per vessel, zone and hour in which it exceeded the zone's speed limit."""
 
-    schema = declare(zone_id=LONG, mmsi=LONG, hour_start=TIMESTAMP, first_time=TIMESTAMP, max_sog=DOUBLE, report_date=DATE)
+    schema = declare(
+        zone_id=LONG, mmsi=LONG, hour_start=TIMESTAMP, first_time=TIMESTAMP, max_sog=DOUBLE, report_date=DATE
+    )
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame, table_format: str = DEFAULT_FORMAT):
         super().__init__(spark, path, table_format)
         limited = zones.where("speed_limit_kn IS NOT NULL").select("zone_id", "speed_limit_kn", "corners")
-        self._zones = PolygonIndex.build(limited, "zone_id")
+        self._zones = PolygonIndex(limited, "zone_id")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         reports = identified(batch).where(has_position() & is_valid("sog")).select(*REPORT_KEY, "sog")
         offences = with_report_date(self._zones.enclosing(reports).where("speed_limit_kn < sog")).withColumns(
             {"hour_start": hour_start("timestamp"), "first_time": F.col("timestamp"), "max_sog": F.col("sog")}
         )
-        with cached(self._one_per_hour(offences)) as alerts:
+        with materialized(self._one_per_hour(offences)) as alerts:
             self.table.merge(alerts, lambda stored, new: self._one_per_hour(stored.unionByName(new)))
 
     @staticmethod

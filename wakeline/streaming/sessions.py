@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import add_seconds, seconds_between, time_slot, utc_date
 from wakeline.plans.silver import identified
 from wakeline.schemas import DATE, LONG, TIMESTAMP, declare
-from wakeline.storage.scratch import cached
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import partition_values
 from wakeline.streaming.job import StreamingJob
 
@@ -20,11 +20,13 @@ class ReportingSessions(StreamingJob):
     the id of the batch, and a batch that finds its own id has been applied already.
     """
 
-    schema = declare(mmsi=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, n_rows=LONG, batch_id=LONG, end_date=DATE)
+    schema = declare(
+        mmsi=LONG, session_start=TIMESTAMP, session_end=TIMESTAMP, n_rows=LONG, batch_id=LONG, end_date=DATE
+    )
     partition_by = "end_date"
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(session_pieces(batch)) as pieces:
+        with materialized(session_pieces(batch)) as pieces:
             touched = self._dates_in_reach(pieces)
             stored = self.table.read_for_update(touched)
             if touched and stored.where(F.col("batch_id") == batch_id).isEmpty():
@@ -40,7 +42,7 @@ class ReportingSessions(StreamingJob):
         first = utc_date(add_seconds("session_start", -SESSION_GAP_SECONDS))
         last = utc_date(add_seconds("session_end", SESSION_GAP_SECONDS))
         recent = self.table.read_for_update().where(F.col("end_date") >= F.date_sub(F.lit(min(dates)), 1))
-        near = recent.where(F.exists(F.lit(dates), lambda date: date.between(first, last)))
+        near = recent.where(F.exists(F.lit(dates).cast("array<date>"), lambda date: date.between(first, last)))
         return {*dates, *partition_values(near, "end_date")}
 
 
@@ -49,7 +51,11 @@ def session_pieces(reports: DataFrame) -> DataFrame:
     return (
         identified(reports)
         .groupBy("mmsi", time_slot("timestamp", SESSION_GAP_SECONDS).alias("slot"))
-        .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.count("*").alias("n_rows"))
+        .agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.count("*").alias("n_rows"),
+        )
         .drop("slot")
     )
 

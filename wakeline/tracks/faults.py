@@ -9,7 +9,7 @@ from wakeline.functions.measures import is_under_way
 from wakeline.functions.times import seconds_between, time_slot
 from wakeline.operators.sequences import with_neighbours
 from wakeline.storage.scratch import materialize
-from wakeline.tracks.fixes import FIX, MAX_KNOTS, MAX_LEG_SECONDS, knots, with_legs
+from wakeline.tracks.fixes import FIX, MAX_KNOTS, MAX_LEG_SECONDS, knots_between, with_legs
 
 
 def silences_under_way(fixes: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def silences_under_way(fixes: DataFrame) -> DataFrame:
     located = materialize(fixes).withColumns(
         {"cell": Grid(1).cell_id(position()), "slot": time_slot("timestamp", MAX_LEG_SECONDS)}
     )
-    slots = located.groupBy("cell", "slot").agg(F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+    slots = located.groupBy("cell", "slot").agg(
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
+    )
     heard = with_neighbours(slots, ["cell"], order="first_time").selectExpr(
         "cell", "slot", "last_time AS last_in_slot", "next.first_time AS first_after_slot"
     )
@@ -44,11 +46,10 @@ def silences_under_way(fixes: DataFrame) -> DataFrame:
 
 def spikes(fixes: DataFrame) -> DataFrame:
     """The fixes that no vessel could reach or leave, between two that fit together."""
-    after = position("next")
     speeds = {
         "knots_in": F.col("leg_knots"),
-        "knots_out": knots(distance_nm(position(), after), seconds_between("timestamp", "next.timestamp")),
-        "knots_direct": knots(distance_nm(position("previous"), after), seconds_between("previous.timestamp", "next.timestamp")),
+        "knots_out": knots_between(None, "next"),
+        "knots_direct": knots_between("previous", "next"),
     }
     return (
         with_legs(fixes)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.functions.geo import distance_nm, position
 from wakeline.functions.measures import has_position
 from wakeline.functions.times import HOUR_SECONDS, seconds_between
@@ -38,17 +39,18 @@ def with_legs(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     The structs `previous` and `next` hold the adjacent fixes' time, position and `carry` columns.
     """
-    linked = with_neighbours(fixes, ["mmsi"], ["latitude", "longitude", *carry])
-    leg = {
-        "leg_seconds": seconds_between("previous.timestamp", "timestamp"),
-        "leg_nm": distance_nm(position("previous"), position()),
-    }
-    return linked.withColumns(leg).withColumn("leg_knots", knots(F.col("leg_nm"), F.col("leg_seconds")))
-
-
-def knots(miles: Column, seconds: Column) -> Column:
-    """The speed at which `miles` take `seconds`."""
-    return miles * HOUR_SECONDS / seconds
+    return (
+        with_neighbours(fixes, ["mmsi"], ["latitude", "longitude", *carry])
+        .withColumn("leg_seconds", seconds_between("previous.timestamp", "timestamp"))
+        .withColumn("leg_nm", computed_once(distance_nm(position("previous"), position())))
+        .withColumn("leg_knots", F.col("leg_nm") * HOUR_SECONDS / F.col("leg_seconds"))
+    )
+
+
+def knots_between(earlier: str | None, later: str | None) -> Column:
+    """The speed from one fix to another, each a struct column or `None` for the row itself."""
+    times = (f"{fix}.timestamp" if fix else "timestamp" for fix in (earlier, later))
+    return distance_nm(position(earlier), position(later)) * HOUR_SECONDS / seconds_between(*times)
 
 
 def is_silence() -> Column:

@@ -16,7 +16,7 @@ def visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     Each fix knows the time of the one before it, so only the fixes inside zones need be followed.
     """
     tracked = with_neighbours(fixes, ["mmsi"]).select(*FIX, F.col("previous.timestamp").alias("fix_before"))
-    inside = PolygonIndex.build(zones.select("zone_id", "corners"), "zone_id").enclosing(tracked)
+    inside = PolygonIndex(zones.select("zone_id", "corners"), "zone_id").enclosing(tracked)
     stayed = F.expr("fix_before = previous.last_time") & follows_without_silence()
     return collapse_runs(inside, ["mmsi", "zone_id"], ["fix_before"], stayed).selectExpr(
         "zone_id", "mmsi", "first_time", "last_time", "n_rows AS n_fixes"
@@ -34,7 +34,7 @@ def crossings(fixes: DataFrame, passages: DataFrame) -> DataFrame:
         "struct(latitude_b AS latitude, longitude_b AS longitude) AS b",
     )
     legs = _flattened(with_legs(fixes).where(is_sailed()))
-    pairs = BoxIndex.build(_with_box(lines, "a", "b")).overlapping(_with_box(legs, "start", "finish"))
+    pairs = BoxIndex(_with_box(lines, "a", "b")).overlapping(_with_box(legs, "start", "finish"))
 
     a, b, start, finish = (position(name) for name in ("shape.a", "shape.b", "start", "finish"))
     starts_left = _turn(a, b, start) > 0

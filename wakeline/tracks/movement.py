@@ -63,7 +63,8 @@ def stops(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     episodes = (
         collapse_runs(with_speed, ["mmsi"], ["is_still", "latitude", "longitude"], same_state)
         .where(F.col("is_still") & (seconds_between("first_time", "last_time") >= MIN_STOP_SECONDS))
-        .selectExpr("mmsi", "first_time AS start_time", "last_time AS end_time", "n_rows AS n_fixes", "latitude", "longitude")
+        .withColumnsRenamed({"first_time": "start_time", "last_time": "end_time", "n_rows": "n_fixes"})
+        .select("mmsi", "start_time", "end_time", "n_fixes", "latitude", "longitude")
     )
     return with_nearest_site(episodes, ports, "port_id", "port_nm")
 
