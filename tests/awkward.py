@@ -95,7 +95,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     for row in chance.choices(reports, k=len(reports) // 6):
         copy = _spoiled(chance, row) if chance.random() < 0.6 else row
         reports.append(copy | {"load_date": row["load_date"] + datetime.timedelta(chance.choice([0, 0, 1, 2, 8]))})
-    reports += _far_from_any_port()
+    reports += _far_from_any_port() + _waiting_for_a_berth()
     chance.shuffle(reports)
     return write_dataset(
         folder,
@@ -150,6 +150,11 @@ def _far_from_any_port() -> list[dict]:
     ]
 
 
+def _waiting_for_a_berth() -> list[dict]:
+    outside = [report(second, 200, 0.2, -0.06, sog=0.0) for second in (80_000, 81_800, 83_601, 85_401)]
+    return outside + [report(second, 200, 0.05, -0.06, sog=0.0) for second in (90_000, 91_800)]
+
+
 def _wrapped(degrees: float) -> float:
     return (degrees + 180) % 360 - 180
 

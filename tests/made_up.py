@@ -53,7 +53,7 @@ def port(port_id: int, latitude: float, longitude: float, radius_nm: float = 1.0
 def zone(zone_id: int, corners: Iterable[tuple[float, float]], speed_limit_kn: float | None = None) -> dict:
     """A sea zone with corners given as latitude and longitude."""
     outline = [{"latitude": latitude, "longitude": longitude} for latitude, longitude in corners]
-    return {"zone_id": zone_id, "speed_limit_kn": speed_limit_kn, "corners": outline}
+    return {"zone_id": zone_id, "zone_kind": "protected", "speed_limit_kn": speed_limit_kn, "corners": outline}
 
 
 def csv_line(row: dict) -> str:

@@ -39,7 +39,7 @@ def test_gold_reads_only_its_columns_and_the_fact_takes_no_shuffle(spark, tmp_pa
     assert "ReadSchema: struct<timestamp:timestamp>" in plan_of(dimensions.dim_time(silver))
 
 
-@pytest.mark.parametrize("name", ["position_spikes", "stop_episodes", "zone_visits", "passage_counts", "port_calls"])
+@pytest.mark.parametrize("name", ["track_resample", "position_spikes", "draught_changes", "passage_counts"])
 def test_track_queries_scan_and_parse_the_reports_once_without_python(spark, awkward_data, plan_of, name):
     rows = named_queries()[name](spark, awkward_data)
     rows.toArrow()

@@ -10,6 +10,7 @@ from wakeline.delivery_period import DeliveryPeriod
 from wakeline.plans.bronze import to_bronze
 from wakeline.plans.silver import silver_columns, to_silver
 from wakeline.session import FORMAT_SETTING, SILVER_SETTING
+from wakeline.sources.line_archive import parse_lines
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 from wakeline.tracks.fixes import to_fixes
 
@@ -65,6 +66,10 @@ class Dataset:
         """The reports as bronze rows."""
         return self.loads().drop("load_date")
 
+    def second_bronze(self) -> DataFrame:
+        """The second network's lines as bronze rows."""
+        return to_bronze(parse_lines(self.csv_lines()).select(schemas.FEED.names))
+
     def silver(self) -> DataFrame:
         """The silver rows in full."""
         stored = self._stored_silver()

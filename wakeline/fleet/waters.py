@@ -7,7 +7,7 @@ from wakeline.functions.geo import position
 from wakeline.functions.grid import Grid
 from wakeline.functions.measures import is_still
 from wakeline.operators.components import connected_components
-from wakeline.operators.joins import Lookup
+from wakeline.operators.joins import Lookup, shuffled
 from wakeline.operators.similarity import most_similar
 from wakeline.storage.scratch import materialize
 
@@ -37,9 +37,9 @@ def find_stopping_areas(fixes: DataFrame, min_vessels: int = 2) -> DataFrame:
     touching = (
         busy.withColumn("step", F.explode(F.lit(_NEIGHBOUR_STEPS)))
         .select(F.col("cell").alias("a"), grid.pack(cell_y + step[0], grid.wrap(cell_x + step[1])).alias("b"))
-        .join(busy.selectExpr("cell AS b"), "b", "semi")
+        .join(shuffled(busy.selectExpr("cell AS b")), "b", "semi")
     )
-    joined_up = connected_components(touching).toDF("cell", "area")
+    joined_up = shuffled(connected_components(touching).toDF("cell", "area"))
     cells = materialize(busy.join(joined_up, "cell", "left").withColumn("area", F.coalesce("area", "cell")))
     sizes = (
         Lookup(cells, "cell")

@@ -25,10 +25,15 @@ MEASURES = {
 STILL_BELOW_KNOTS = 0.5
 UNDER_WAY_FROM_KNOTS = 2.0
 
+# The speeds at which gear is towed or hauled, and the cleaned status that a crew should then set.
+FISHING_KNOTS = (1.0, 5.0)
+FISHING_STATUS = "engaged in fishing"
+
 
 def is_valid(field: str) -> Column:
-    """Whether the row's `field` lies in its valid range."""
-    return F.col(field).between(MEASURES[field].low, MEASURES[field].high)
+    """Whether a measured field, such as `sog` or `previous.sog`, lies in its valid range."""
+    measure = MEASURES[field.rpartition(".")[2]]
+    return F.col(field).between(measure.low, measure.high)
 
 
 def valid_or_null(field: str) -> Column:

@@ -9,9 +9,9 @@ from wakeline.functions.measures import UNDER_WAY_FROM_KNOTS, valid_or_null
 from wakeline.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
 from wakeline.models.training import SEED, feature_array, is_held_out, training_set, with_vector
 from wakeline.operators.joins import Lookup
-from wakeline.ports.voyages import on_voyages
+from wakeline.ports.voyages import voyage_legs
 from wakeline.storage.scratch import materialize
-from wakeline.tracks.fixes import is_sailed, with_legs
+from wakeline.tracks.fixes import is_sailed
 
 _ASSUMED_KNOTS = 10.0
 _BERTHING_SECONDS = 120.0
@@ -45,8 +45,8 @@ def _describe_fixes(fixes: DataFrame, voyages: DataFrame, ports: DataFrame) -> D
     off_course = F.abs(wrap_degrees(valid_or_null("cog") - bearing(position(), position("goal"))))
     features = ["miles_to_go", "speed", "leg_knots", off_course, seconds_between("departure", "timestamp"), "length"]
     return (
-        on_voyages(with_legs(fixes), bound_for)
-        .where("departure < timestamp AND timestamp < arrival")
+        voyage_legs(fixes, bound_for)
+        .where("timestamp < arrival")
         .withColumns({"speed": speed, "miles_to_go": miles_to_go})
         .select(
             "mmsi",

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import wrap_degrees
-from wakeline.functions.measures import valid_or_null
+from wakeline.functions.measures import FISHING_STATUS, valid_or_null
 from wakeline.functions.ship_types import ship_category
 from wakeline.models.training import SEED, feature_array, is_held_out, training_set, with_vector
 from wakeline.storage.scratch import materialize
 from wakeline.tracks.fixes import knots_between, with_legs
 
-FISHING_STATUS = "engaged in fishing"
 OTHER_STATUSES = ("under way using engine", "moored", "at anchor")
 
 

@@ -6,6 +6,8 @@ It uses the partition filter of Li, Deng, Wang and Feng, "Pass-Join" (2011).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.joins import Lookup
+
 
 def join_within_edits(texts: DataFrame, text: str, terms: DataFrame, term: str, max_edits: int) -> DataFrame:
     """Every distinct pair of rows whose `text` is within `max_edits` of the `term`, with `edits`.
@@ -32,10 +34,11 @@ def join_within_edits(texts: DataFrame, text: str, terms: DataFrame, term: str,
     aligned = texts.withColumn("_alignment", F.explode(F.lit(alignments)))
     probes = with_pieces(aligned, text, F.length(text) - growth, shift)
     pieces = with_pieces(terms, term, F.length(term), F.lit(0))
+    # A longer text cannot be within reach of any term.
     longest = terms.agg(F.max(F.length(term))).first()[0] or 0
     return (
-        probes.where(F.length(text) <= longest + max_edits)
-        .join(pieces, ["_length", "_piece_no", "_piece"])
+        Lookup(pieces, "_length", "_piece_no", "_piece")
+        .join_to(probes.where(F.length(text) <= longest + max_edits))
         .select(*texts.columns, *terms.columns, F.levenshtein(text, term).alias("edits"))
         .where(F.col("edits") <= max_edits)
         .distinct()

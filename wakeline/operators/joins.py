@@ -1,4 +1,8 @@
-"""Join helpers: null-safe keys, checked broadcasts and crowded keys."""
+"""Join helpers: measured broadcasts, crowded keys and null-safe keys.
+
+Left to itself, Spark broadcasts whatever it estimates as small from compressed file sizes, which can
+be off by a factor of twenty. So a join with a table that grows says here how it is to be done.
+"""
 
 from collections.abc import Sequence
 
@@ -12,6 +16,16 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 LOOKUPS_PER_TASK = 1_000_000
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between two growing tables, so that neither is ever broadcast."""
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it measures small enough, and else for a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else shuffled(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`, and say whether they are small enough to send to every executor."""
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
@@ -32,7 +46,7 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
 
 
 class Lookup:
-    """A table with one row per key, for joining to rows of which very many may share a key.
+    """A table with few rows per key, for joining to rows of which very many may share a key.
 
     It is measured once. If small, it is broadcast; otherwise the join shuffles and salts crowded
     keys. Measuring reads the table, so materialize one that is costly to compute.
@@ -62,17 +76,17 @@ def join_splitting_crowds(
     sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / crowd).alias("_n_salts"))
     crowds = materialize(sizes.where("_n_salts > 1"))
     if crowds.isEmpty():
-        return left.join(right, keys, how)
-    if fits_broadcast(crowds):
-        crowds = F.broadcast(crowds)
+        return left.join(shuffled(right), keys, how)
+    crowds = broadcast_if_small(crowds)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return join_null_safe(rows, crowds, keys, "left").withColumn("_salt", salt).drop("_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), n_salts))
+    # The partition id spreads even identical rows, and stays the same when a task is run again.
+    dealt = salted(left, F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), n_salts))
     repeated = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Global row numbers and exact quantiles, without a sort in a single task."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import join_null_safe, shuffled
 from wakeline.storage.scratch import materialize
 
 
@@ -26,7 +27,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     for index, first_id, n_rows in ranges:
         shifts[index] = start - first_id
         start += n_rows
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
+    # One literal for all ranges: a list would be sent to the JVM number by number.
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
     return ranged.withColumn(name, F.col(name) + shift).drop("_range")
 
 
@@ -52,7 +54,7 @@ def exact_quantiles(
         }
     )
     in_range = Window.partitionBy(*keys, "_range").orderBy(value)
-    ranked = join_null_safe(ranged, sizes, [*keys, "_range"], "inner").withColumn(
+    ranked = join_null_safe(ranged, shuffled(sizes), [*keys, "_range"], "inner").withColumn(
         "_up_to", F.col("_before") + F.sum("_n").over(in_range)
     )
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import DAY_SECONDS, epoch_day
+from wakeline.operators.joins import shuffled
+from wakeline.storage.scratch import materialize
 
 
 def with_neighbours(
@@ -60,7 +62,7 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], carry: Sequence[str], co
         F.expr("timestamp AS last_time"),
         F.expr("1 AS n_rows"),
     )
-    pieces = _join_pieces(single_rows, [*keys, "_slice"], carry, continues).drop("_slice")
+    pieces = materialize(_join_pieces(single_rows, [*keys, "_slice"], carry, continues).drop("_slice"))
     mended = _join_pieces(pieces.where("is_first OR is_last"), keys, carry, F.col("is_first") & continues)
     return pieces.where("NOT (is_first OR is_last)").unionByName(mended)
 
@@ -105,7 +107,7 @@ def with_running_total(
         .select(*keys, "_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_before"))
     )
     return (
-        sliced.join(brought_forward, [*keys, "_slice"])
+        sliced.join(shuffled(brought_forward), [*keys, "_slice"])
         .withColumn(name, F.col("_before") + F.sum(amount).over(so_far))
         .drop("_slice", "_before")
     )

@@ -9,6 +9,7 @@ those neighbours avoids the all-pairs buckets of banded LSH, which swell when ma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.joins import shuffled
 from wakeline.operators.ranking import number_rows
 from wakeline.storage.scratch import materialize
 
@@ -20,12 +21,12 @@ def most_similar(chunks: DataFrame, min_size: int, min_similarity: float, n_tree
     """Per `set_id` of `n_items`, the best `partner` found and their exact `similarity`.
 
     Sets come in chunks of bounded size: `set_id`, `chunk` and an array of distinct `items`, where
-    an item belongs to the same chunk in every set. No set is ever held whole.
+    an item belongs to the same chunk in every set. No row ever holds a whole set.
     """
     chunks = materialize(chunks)
     sizes = chunks.groupBy("set_id").agg(F.sum(F.size("items")).alias("n_items"))
     sizes = sizes.where(F.col("n_items") >= min_size)
-    pairs = _neighbours_in_trees(chunks.join(sizes, "set_id"), n_trees).where(
+    pairs = _neighbours_in_trees(_spread(chunks).join(shuffled(sizes), "set_id"), n_trees).where(
         F.least("a.n_items", "b.n_items") >= F.greatest("a.n_items", "b.n_items") * min_similarity
     )
     both_ways = F.expr("inline(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))")
@@ -39,13 +40,17 @@ def most_similar(chunks: DataFrame, min_size: int, min_similarity: float, n_tree
     )
 
 
+def _spread(chunks: DataFrame) -> DataFrame:
+    """Labelling is heavy work on few bytes, so the number of tasks is fixed before Spark can merge them."""
+    return chunks.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id")
+
+
 def _neighbours_in_trees(chunks: DataFrame, n_trees: int) -> DataFrame:
     def least(hashes: Column) -> Column:
         return F.slice(F.sort_array(hashes), 1, LABEL_LENGTH)
 
     labels = (
-        chunks.repartition("set_id")
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))
+        chunks.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))
         .withColumn("hashes", least(F.transform("items", lambda item: F.hash("tree", item))))
         .groupBy("set_id", "n_items", "tree")
         .agg(least(F.flatten(F.collect_list("hashes"))).alias("label"))
@@ -53,7 +58,7 @@ def _neighbours_in_trees(chunks: DataFrame, n_trees: int) -> DataFrame:
     ranked = number_rows(labels, ["tree", "label", "set_id"], "place")
     this = ranked.selectExpr("tree", "place", "struct(set_id, n_items) AS this")
     following = ranked.selectExpr("tree", "place - 1 AS place", "struct(set_id, n_items) AS following")
-    pairs = this.join(following, ["tree", "place"])
+    pairs = this.join(shuffled(following), ["tree", "place"])
     return pairs.selectExpr("least(this, following) AS a", "greatest(this, following) AS b").distinct()
 
 
@@ -62,8 +67,8 @@ def _with_similarity(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
     of_b = chunks.selectExpr("set_id AS id_b", "chunk", "items AS items_b")
     return (
         pairs.selectExpr("*", "a.set_id AS id_a", "b.set_id AS id_b")
-        .join(of_a, "id_a")
-        .join(of_b, ["id_b", "chunk"])
+        .join(shuffled(of_a), "id_a")
+        .join(shuffled(of_b), ["id_b", "chunk"])
         .groupBy("a", "b")
         .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("n_shared"))
         .withColumn("similarity", F.expr("n_shared / (a.n_items + b.n_items - n_shared)"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import REPORT_TIME_PATTERN, parse_utc
 from wakeline.operators.dedup import first_per_key
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import broadcast_if_small, join_null_safe, shuffled
 from wakeline.plans.silver import with_report_date
 from wakeline.schemas import CORRECTIONS, DATE, LONG, REPORT_KEY, SILVER, declare
 from wakeline.storage.scratch import materialized
@@ -45,7 +45,7 @@ def corrected(stored: DataFrame, latest: DataFrame) -> DataFrame:
         changes[name] = F.when(F.isnull("notice"), F.col(name)).otherwise(F.coalesce(f"notice.{name}", reported))
         changes[f"reported_{name}"] = F.when(F.isnotnull(changes["correction_id"]), reported)
     return (
-        join_null_safe(stored, notices, REPORT_KEY, "left")
+        join_null_safe(stored, broadcast_if_small(notices), REPORT_KEY, "left")
         .withColumn("notice", F.when(~is_outdated, F.col("notice")))
         .where("notice.correction_kind IS DISTINCT FROM 'retract'")
         .withColumns(changes)
@@ -76,6 +76,6 @@ class CorrectedSilver:
         with materialized(latest_notices(notices.dropna(subset=["mmsi", "timestamp"]))) as latest:
             dates = partition_values(latest, "report_date")
             stored = self.table.read_for_update(dates)
-            strays = join_null_safe(notices.distinct(), stored.select(*REPORT_KEY), REPORT_KEY, "anti")
+            strays = join_null_safe(notices.distinct(), shuffled(stored.select(*REPORT_KEY)), REPORT_KEY, "anti")
             self.unmatched.overwrite(strays.withColumn("timestamp", F.col("timestamp_text")).select(CORRECTIONS.names))
             self.table.rewrite(corrected(stored, latest), dates)

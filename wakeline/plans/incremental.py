@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import first_per_key
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import join_null_safe, shuffled
 from wakeline.operators.ranking import number_rows
 from wakeline.plans.silver import identified, to_silver, with_report_date
 from wakeline.schemas import DATE, FACT, FEED, LONG, REPORT_KEY, SILVER, TIMESTAMP, VESSEL_DESCRIPTION, declare
@@ -70,7 +70,7 @@ class FactLog:
         stored = self.table.read_for_update()
         with materialized(self._movements(load)) as movements:
             same_dates = stored.where(F.col("report_date").isin(partition_values(movements, "report_date")))
-            unseen = join_null_safe(movements, same_dates.select(*REPORT_KEY), REPORT_KEY, "anti")
+            unseen = join_null_safe(movements, shuffled(same_dates.select(*REPORT_KEY)), REPORT_KEY, "anti")
             new = self._numbered(unseen, after=stored.count())
         if not new.isEmpty():
             self.table.merge(new, DataFrame.unionByName)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.dataset import Dataset
+from wakeline.operators.joins import Lookup
 from wakeline.plans import dimensions, gold
 from wakeline.plans.backfill import store_silver_by_load
-from wakeline.plans.bronze import build_bronze, to_bronze
+from wakeline.plans.bronze import build_bronze
 from wakeline.plans.comparison import COMBINED_SILVER, combine_feeds
 from wakeline.plans.corrections import AMENDABLE, CorrectedSilver
 from wakeline.plans.fact import keyed_fact
 from wakeline.plans.refresh import Lakehouse, refresh, refresh_stages
 from wakeline.plans.silver import identified, to_silver
-from wakeline.schemas import FEED, REPORT_KEY, SILVER, VESSEL_DESCRIPTION
+from wakeline.schemas import REPORT_KEY, SILVER, VESSEL_DESCRIPTION
 from wakeline.session import FORMAT_SETTING, ROOT_SETTING
-from wakeline.sources.line_archive import parse_lines, restore_files
+from wakeline.sources.line_archive import restore_files
 from wakeline.storage.compaction import compact, files_per_partition
 from wakeline.storage.files import Location
 from wakeline.storage.scratch import materialize, scratch_folder
@@ -96,7 +97,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = gold.exported_tables(spark, lake.gold_path)
     fact = exports[gold.FACT_TABLE].read()
     seconds = exports["dim_time"].read().select(F.col("base_date_time").alias("timestamp"), "date_id")
-    return fact.join(seconds, "timestamp", "left").select(*fact.columns, "date_id")
+    return Lookup(seconds, "timestamp").join_to(fact, "left").select(*fact.columns, "date_id")
 
 
 def object_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +128,8 @@ def object_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one silver table for both receiver networks, and return it."""
     data = Dataset(spark, data_dir)
-    second = to_silver(to_bronze(parse_lines(data.csv_lines()).select(FEED.names)))
     combined = Table(spark, _scratch_lake(spark).silver_path, COMBINED_SILVER)
-    combined.overwrite(combine_feeds(data.silver(), second))
+    combined.overwrite(combine_feeds(data.silver(), to_silver(data.second_bronze())))
     return combined.read()
 
 

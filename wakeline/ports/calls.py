@@ -11,6 +11,7 @@ from wakeline.operators.spatial import with_enclosing_circle
 MIN_CALL_SECONDS = 900
 MIN_NOTICE_SECONDS = 1_800
 ON_TIME_SECONDS = 1_800
+MAX_APPROACH_SECONDS = 21_600
 
 
 def find_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
@@ -28,6 +29,11 @@ def find_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     )
 
 
+def outside_ports(places: DataFrame, ports: DataFrame) -> DataFrame:
+    """The rows whose position is beyond the reach of every port."""
+    return with_enclosing_circle(places, ports, "port_id").where("port_id IS NULL").drop("port_id")
+
+
 def peak_occupancy(calls: DataFrame, period: DeliveryPeriod) -> DataFrame:
     """Per port and day, the calls in progress and the first second at which most of them overlap.
 
@@ -74,3 +80,26 @@ def declared_arrivals(calls: DataFrame, fixes: DataFrame) -> DataFrame:
         .withColumn("error_seconds", seconds_between("eta_ts", "arrival"))
         .withColumn("on_time", F.abs("error_seconds") <= ON_TIME_SECONDS)
     )
+
+
+def waiting_times(calls: DataFrame, offshore_stops: DataFrame) -> DataFrame:
+    """Per port and day, how many arrivals had first lain waiting outside, and for how long.
+
+    A stop is a wait if the vessel's next call begins within six hours of its end. Several waits
+    before one call add up.
+    """
+    waits = offshore_stops.withColumn("seconds", seconds_between("start_time", "end_time"))
+    arrivals = calls.selectExpr("mmsi", "arrival AS timestamp", "port_id")
+    before_calls = asof_join(waits, arrivals, ["mmsi"], "end_time", (0, MAX_APPROACH_SECONDS), "call")
+    return (
+        arrivals.unionByName(before_calls.select("mmsi", "call.*", "seconds"), allowMissingColumns=True)
+        .groupBy(arrivals.columns)
+        .agg(F.sum("seconds").alias("seconds"))
+        .groupBy("port_id", utc_date("timestamp").alias("report_date"))
+        .agg(
+            F.count("*").alias("n_arrivals"),
+            F.count("seconds").alias("n_waited"),
+            F.avg("seconds").alias("mean_wait_seconds"),
+            F.max("seconds").alias("max_wait_seconds"),
+        )
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.text import strip_padding
 from wakeline.operators.fuzzy import join_within_edits
+from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialize
 
 
@@ -33,10 +34,10 @@ def match_destinations(silver: DataFrame, ports: DataFrame, max_edits: int = 2)
         .agg(F.min(F.struct("edits", "port_id")).alias("by_name"))
     )
     kind = F.when(F.isnotnull("by_code"), "code").when(F.isnotnull("by_name"), "name").otherwise("none")
+    coded = Lookup(by_code, "code").join_to(destinations.withColumn("code", F.replace("text", F.lit(" "))), "left")
     return (
-        destinations.withColumn("code", F.translate("text", " ", ""))
-        .join(by_code, "code", "left")
-        .join(by_name, "text", "left")
+        Lookup(materialize(by_name), "text")
+        .join_to(coded, "left")
         .withColumns({"match_kind": kind, "match": F.coalesce("by_code", "by_name")})
         .select("destination", "n_reports", "match_kind", "match.port_id", "match.edits")
     )

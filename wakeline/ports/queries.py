@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.dataset import Dataset
-from wakeline.ports.calls import declared_arrivals, find_calls, peak_occupancy
+from wakeline.ports.calls import declared_arrivals, find_calls, outside_ports, peak_occupancy, waiting_times
 from wakeline.ports.destinations import match_destinations
 from wakeline.ports.routes import lanes, route_distances
 from wakeline.ports.voyages import find_voyages, flows, measure_voyages, rank_ports
 from wakeline.storage.scratch import materialize
+from wakeline.tracks.movement import stops
 
 
 def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,13 @@ def port_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_occupancy(port_calls(spark, data_dir), Dataset(spark, data_dir).period())
 
 
+def port_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vessels lay waiting outside before they entered each port, and for how long, per day."""
+    data = Dataset(spark, data_dir)
+    fixes = materialize(data.fixes("sog"))
+    return waiting_times(find_calls(fixes, data.ports()), outside_ports(stops(fixes), data.ports()))
+
+
 def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrival times that crews declared, beside the arrivals that followed."""
     data = Dataset(spark, data_dir)

@@ -7,7 +7,7 @@ from wakeline.functions.geo import Position, distance_nm, interpolate, position,
 from wakeline.functions.grid import Grid
 from wakeline.operators.joins import Lookup
 from wakeline.operators.shortest_paths import shortest_distances
-from wakeline.ports.voyages import ROUTE, on_voyages
+from wakeline.ports.voyages import ROUTE, voyage_legs
 from wakeline.storage.scratch import materialize
 from wakeline.tracks.fixes import is_sailed, with_legs
 
@@ -56,25 +56,28 @@ def lanes(
     for end, column in zip(("origin", "goal"), ROUTE):
         places = ports.select(F.col("port_id").alias(column), F.struct("latitude", "longitude").alias(end))
         voyages = Lookup(places, column).join_to(voyages)
-    legs = on_voyages(with_legs(fixes).where(is_sailed()), voyages).where("timestamp > departure")
-    passings = materialize(_gate_passings(legs, n_points))
+    passings = materialize(_gate_passings(voyage_legs(fixes, voyages).where(is_sailed()), n_points))
 
     gate = [*ROUTE, "point_no"]
     east_of_origin = wrap_degrees(F.expr("longitude - origin.longitude"))
     middle = F.struct(
-        F.percentile_approx("latitude", 0.5).alias("latitude"),
-        wrap_degrees(F.min("origin.longitude") + F.percentile_approx(east_of_origin, 0.5)).alias("longitude"),
+        _quantile(F.col("latitude"), 0.5).alias("latitude"),
+        wrap_degrees(F.min("origin.longitude") + _quantile(east_of_origin, 0.5)).alias("longitude"),
     )
     centres = passings.groupBy(gate).agg(middle.alias("centre"), F.count("*").alias("n_voyages"))
     return (
         Lookup(materialize(centres.where(F.col("n_voyages") >= min_voyages)), *gate)
         .join_to(passings)
         .groupBy(*gate, "centre", "n_voyages")
-        .agg((F.percentile_approx(distance_nm(position("centre"), position()), 0.9) * 2).alias("width_nm"))
+        .agg((_quantile(distance_nm(position("centre"), position()), 0.9) * 2).alias("width_nm"))
         .select(*gate, "centre.*", "width_nm", "n_voyages")
     )
 
 
+def _quantile(value: Column, share: float) -> Column:
+    return F.percentile_approx(value, share, accuracy=500)
+
+
 def _gate_passings(legs: DataFrame, n_points: int) -> DataFrame:
     def progress(place: Position) -> Column:
         behind, ahead = distance_nm(position("origin"), place), distance_nm(place, position("goal"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.measures import valid_or_null
 from wakeline.functions.times import epoch_day, seconds_between
+from wakeline.operators.joins import shuffled
 from wakeline.operators.pagerank import pagerank
 from wakeline.operators.ranking import exact_quantiles
 from wakeline.operators.sequences import with_neighbours
 from wakeline.storage.scratch import materialize
-from wakeline.tracks.fixes import is_sailed, with_legs
+from wakeline.tracks.fixes import FIX, is_sailed, with_legs
 
 ROUTE = ("from_port_id", "to_port_id")
 VOYAGE = ("mmsi", "departure", "arrival", *ROUTE)
@@ -17,45 +18,48 @@ VOYAGE = ("mmsi", "departure", "arrival", *ROUTE)
 
 def find_voyages(calls: DataFrame) -> DataFrame:
     """One row per voyage, with the `VOYAGE` columns."""
-    return (
-        with_neighbours(materialize(calls), ["mmsi"], ["port_id"], order="arrival")
+    return materialize(
+        with_neighbours(calls, ["mmsi"], ["port_id"], order="arrival")
         .where("port_id <> next.port_id")
         .selectExpr("mmsi", "departure", "next.arrival", "port_id AS from_port_id", "next.port_id AS to_port_id")
     )
 
 
-def on_voyages(fixes: DataFrame, voyages: DataFrame) -> DataFrame:
-    """The fixes from a departure to the next arrival, both included, each with its voyage's columns.
+def voyage_legs(fixes: DataFrame, voyages: DataFrame) -> DataFrame:
+    """The legs from each departure to the next arrival, with the columns of their voyage and last fix.
 
-    The join is by vessel and day, so that a fix meets only the few voyages of its own day.
+    The join is by vessel and day, so that a fix meets only the few voyages of its own day, and the
+    legs are formed without another shuffle. `previous` has all the columns of the leg's first fix.
     """
     by_day = voyages.withColumn("day", F.explode(F.sequence(epoch_day("departure"), epoch_day("arrival"))))
-    return (
+    under_way = (
         fixes.withColumn("day", epoch_day("timestamp"))
-        .join(by_day, ["mmsi", "day"])
+        .join(shuffled(by_day), ["mmsi", "day"])
         .where("timestamp BETWEEN departure AND arrival")
-        .drop("day")
     )
+    details = fixes.drop(*FIX).columns
+    return with_legs(under_way, details, slice_by=F.col("day")).where("timestamp > departure").drop("day")
 
 
 def measure_voyages(voyages: DataFrame, fixes: DataFrame) -> DataFrame:
     """Each voyage with the distance and time over which it was tracked, and its deepest draught."""
-    counts = is_sailed() & F.expr("timestamp > departure")
+    sailed = is_sailed()
+    deepest = F.greatest(valid_or_null("draught"), valid_or_null("previous.draught"))
     return (
-        on_voyages(with_legs(fixes), voyages)
+        voyage_legs(fixes, voyages)
         .groupBy(*VOYAGE)
         .agg(
-            F.count("*").alias("n_fixes"),
-            F.sum(F.when(counts, F.col("leg_nm")).otherwise(0.0)).alias("sailed_nm"),
-            F.sum(F.when(counts, F.col("leg_seconds")).otherwise(0)).alias("tracked_seconds"),
-            F.max(valid_or_null("draught")).alias("max_draught"),
+            (F.count("*") + 1).alias("n_fixes"),
+            F.sum(F.when(sailed, F.col("leg_nm")).otherwise(0.0)).alias("sailed_nm"),
+            F.sum(F.when(sailed, F.col("leg_seconds")).otherwise(0)).alias("tracked_seconds"),
+            F.max(deepest).alias("max_draught"),
         )
     )
 
 
 def flows(voyages: DataFrame) -> DataFrame:
     """The origin-destination matrix, with exact median passage times."""
-    timed = materialize(voyages.select("mmsi", *ROUTE, seconds_between("departure", "arrival").alias("seconds")))
+    timed = voyages.withColumn("seconds", seconds_between("departure", "arrival"))
     from_origin = F.sum("n_voyages").over(Window.partitionBy("from_port_id"))
     return (
         timed.groupBy(*ROUTE)

@@ -5,9 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.grid import Grid
 from wakeline.functions.keys import is_well_formed_imo
-from wakeline.functions.measures import MEASURES, is_valid
-from wakeline.plans.silver import with_report_date
+from wakeline.functions.measures import MEASURES, has_position, is_valid
+from wakeline.functions.times import hour_start
+from wakeline.operators.joins import shuffled
+from wakeline.plans.silver import identified, with_report_date
+from wakeline.schemas import REPORT_KEY
 
 
 def audit_value_ranges(silver: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def audit_hull_numbers(silver: DataFrame, register: DataFrame) -> DataFrame:
     )
     registered = register.select("imo", F.lit(True).alias("registered")).distinct()
     return (
-        hulls.join(registered, "imo", "left")
+        hulls.join(shuffled(registered), "imo", "left")
         .fillna({"registered": False})
         .withColumn("well_formed", is_well_formed_imo(F.col("imo")))
         .where("NOT well_formed OR NOT registered OR n_mmsi > 1")
@@ -56,6 +60,33 @@ def audit_hull_numbers(silver: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def audit_coverage(main: DataFrame, second: DataFrame, cells_per_degree: int = 4) -> DataFrame:
+    """Per cell, the vessel-hours that each network heard, and an estimate of all there really were.
+
+    The two networks are taken as independent samples of the same traffic: the less they overlap, the
+    more both have missed. That is Chapman's capture-recapture estimate.
+    """
+    heard = (
+        main.select(*REPORT_KEY, F.lit(True).alias("by_main"))
+        .unionByName(second.select(*REPORT_KEY, F.lit(False).alias("by_main")))
+        .where(has_position())
+        .withColumns(Grid(cells_per_degree).cell_columns())
+    )
+    return (
+        identified(heard)
+        .groupBy("cell_y", "cell_x", "mmsi", hour_start("timestamp"))
+        .agg(F.expr("bool_or(by_main) AS by_main"), F.expr("bool_or(NOT by_main) AS by_second"))
+        .groupBy("cell_y", "cell_x")
+        .agg(
+            F.count_if("by_main").alias("n_main"),
+            F.count_if("by_second").alias("n_second"),
+            F.count_if(F.expr("by_main AND by_second")).alias("n_both"),
+        )
+        .withColumn("est_vessel_hours", F.expr("(n_main + 1) / (n_both + 1) * (n_second + 1) - 1"))
+        .withColumn("main_coverage", F.expr("n_main / est_vessel_hours"))
+    )
+
+
 def audit_links(links: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """For each shared column and its child and parent table: null keys, orphans and repeated keys.
 

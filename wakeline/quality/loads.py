@@ -2,13 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wakeline.delivery_period import DeliveryPeriod
 from wakeline.functions.text import names_where
 from wakeline.functions.times import seconds_between, time_slot, utc_date
+from wakeline.operators.joins import Lookup
 from wakeline.operators.sequences import with_neighbours
 from wakeline.plans.silver import identified
 from wakeline.schemas import DOUBLE, FEED, LONG, REPORT_DETAILS, REPORT_KEY, STRING
+from wakeline.storage.scratch import materialize
 
 OUTAGE_SECONDS = 600
 
@@ -16,7 +19,6 @@ OUTAGE_SECONDS = 600
 def reconcile_loads(loads: DataFrame) -> DataFrame:
     """Account for every row of each load: dropped, delivered before, repeated or kept, and how late."""
     copies = loads.groupBy("load_date", *REPORT_KEY).agg(F.count("*").alias("n_copies"))
-    # Dropped rows are not compared across loads, but there is no harm in ranking them as well.
     first_load = F.min("load_date").over(Window.partitionBy(*REPORT_KEY))
     fate = (
         F.when(F.isnull("timestamp"), "bad_time")
@@ -57,7 +59,7 @@ def profile_columns(reports: DataFrame) -> DataFrame:
     )
 
 
-def _profile(reports: DataFrame, kind, number: Column, length: Column) -> DataFrame:
+def _profile(reports: DataFrame, kind: DataType, number: Column, length: Column) -> DataFrame:
     """Profile all columns of one type together, so that no value has to be turned into text."""
     columns = [field.name for field in FEED if field.dataType == kind]
     return (
@@ -77,8 +79,14 @@ def _profile(reports: DataFrame, kind, number: Column, length: Column) -> DataFr
 
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
-    """The reports whose copies disagree, so that keeping one of them throws information away."""
-    variants = identified(bronze).groupBy(*REPORT_KEY, *REPORT_DETAILS).agg(F.count("*").alias("n_copies"))
+    """The reports whose copies disagree, so that keeping one of them throws information away.
+
+    Most reports come once. Counting keys first leaves only the few others to be compared in full.
+    """
+    reports = identified(bronze).withColumn("key", F.struct(*REPORT_KEY))
+    repeated = materialize(reports.groupBy("key").count().where("count > 1").select("key"))
+    copies = Lookup(repeated, "key").join_to(reports)
+    variants = copies.groupBy(*REPORT_KEY, *REPORT_DETAILS).agg(F.count("*").alias("n_copies"))
     differing = {
         name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in REPORT_DETAILS
     }

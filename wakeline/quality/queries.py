@@ -40,6 +40,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.find_outages(data.bronze(), data.period())
 
 
+def network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each sea area's traffic the main network hears, going by its overlap with the second."""
+    data = Dataset(spark, data_dir)
+    return audits.audit_coverage(data.bronze(), data.second_bronze())
+
+
 def value_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unavailable and impossible measurements that silver lets through, per day."""
     return audits.audit_value_ranges(Dataset(spark, data_dir).silver_with("sog", "cog", "heading", "draught"))

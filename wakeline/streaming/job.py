@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import join_null_safe, shuffled
 from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
 
@@ -34,5 +34,6 @@ def append_unseen(table: Table, rows: DataFrame, key: tuple[str, ...]) -> list[s
     """Append the rows whose key is not stored yet, and return the partitions that were looked at."""
     with materialized(rows) as offered:
         partitions = partition_values(offered, table.partition_by)
-        table.append(join_null_safe(offered, table.read_for_update(partitions).select(*key), key, "anti"))
+        seen = table.read_for_update(partitions).select(*key)
+        table.append(join_null_safe(offered, shuffled(seen), key, "anti"))
     return partitions

@@ -7,6 +7,7 @@ from wakeline.functions.geo import distance_nm, position
 from wakeline.functions.grid import Grid
 from wakeline.functions.measures import is_under_way
 from wakeline.functions.times import seconds_between, time_slot
+from wakeline.operators.joins import shuffled
 from wakeline.operators.sequences import with_neighbours
 from wakeline.storage.scratch import materialize
 from wakeline.tracks.fixes import FIX, MAX_KNOTS, MAX_LEG_SECONDS, knots_between, with_legs
@@ -31,7 +32,7 @@ def silences_under_way(fixes: DataFrame) -> DataFrame:
     return (
         with_neighbours(located, ["mmsi"], ["latitude", "longitude"])
         .where(is_under_way() & (seconds_between("timestamp", "next.timestamp") > MAX_LEG_SECONDS))
-        .join(heard, ["cell", "slot"], "left")
+        .join(shuffled(heard), ["cell", "slot"], "left")
         .select(
             "mmsi",
             F.col("timestamp").alias("gap_start"),

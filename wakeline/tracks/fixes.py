@@ -34,13 +34,13 @@ def to_fixes(reports: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return clean(chosen).select(*FIX, *columns)
 
 
-def with_legs(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def with_legs(fixes: DataFrame, carry: Sequence[str] = (), slice_by: Column | None = None) -> DataFrame:
     """Add `leg_seconds`, `leg_nm` and `leg_knots` of the leg that ends at each fix; null at the first.
 
     The structs `previous` and `next` hold the adjacent fixes' time, position and `carry` columns.
     """
     return (
-        with_neighbours(fixes, ["mmsi"], ["latitude", "longitude", *carry])
+        with_neighbours(fixes, ["mmsi"], ["latitude", "longitude", *carry], slice_by=slice_by)
         .withColumn("leg_seconds", seconds_between("previous.timestamp", "timestamp"))
         .withColumn("leg_nm", computed_once(distance_nm(position("previous"), position())))
         .withColumn("leg_knots", F.col("leg_nm") * HOUR_SECONDS / F.col("leg_seconds"))

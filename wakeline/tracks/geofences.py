@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Position, position
-from wakeline.functions.times import utc_date
+from wakeline.functions.measures import FISHING_KNOTS, FISHING_STATUS
+from wakeline.functions.ship_types import ship_category
+from wakeline.functions.times import seconds_between, utc_date
 from wakeline.operators.sequences import collapse_runs, with_neighbours
 from wakeline.operators.spatial import BoxIndex, PolygonIndex
-from wakeline.tracks.fixes import FIX, follows_without_silence, is_sailed, with_legs
+from wakeline.tracks.fixes import FIX, MAX_LEG_SECONDS, follows_without_silence, is_sailed, with_legs
 
 
 def visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -23,6 +25,24 @@ def visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def fishing_effort(fixes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone, fishing vessel and day: its seconds at fishing speed, and how many it declared as fishing.
+
+    A fix stands for the time until the vessel's next, unless a silence follows.
+    """
+    timed = with_neighbours(fixes, ["mmsi"]).withColumn("seconds", seconds_between("timestamp", "next.timestamp"))
+    working = timed.where(
+        (ship_category() == "Fishing") & F.col("sog").between(*FISHING_KNOTS) & (F.col("seconds") <= MAX_LEG_SECONDS)
+    )
+    declared = F.when(F.col("navigational_status") == FISHING_STATUS, F.col("seconds")).otherwise(0)
+    return (
+        PolygonIndex(zones.select("zone_id", "corners"), "zone_id")
+        .enclosing(working)
+        .groupBy("zone_id", "mmsi", utc_date("timestamp").alias("report_date"))
+        .agg(F.sum("seconds").alias("effort_seconds"), F.sum(declared).alias("declared_seconds"))
+    )
+
+
 def crossings(fixes: DataFrame, passages: DataFrame) -> DataFrame:
     """How many sailed legs and vessels cross each counting line, per day and direction.
 

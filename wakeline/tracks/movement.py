@@ -7,7 +7,6 @@ from wakeline.functions.geo import interpolate, position
 from wakeline.functions.measures import is_still, is_valid
 from wakeline.functions.times import DAY_SECONDS, seconds_between, time_slot, utc_date
 from wakeline.operators.sequences import collapse_runs, with_neighbours
-from wakeline.operators.spatial import with_nearest_site
 from wakeline.tracks.fixes import FIX, MAX_LEG_SECONDS, follows_without_silence, is_sailed, is_silence, with_legs
 
 MIN_STOP_SECONDS = 1_800
@@ -56,17 +55,16 @@ def resample(fixes: DataFrame, tick_seconds: int = 600) -> DataFrame:
     )
 
 
-def stops(fixes: DataFrame, ports: DataFrame) -> DataFrame:
-    """Where and for how long vessels lay still, and the port nearest to where each stop began."""
+def stops(fixes: DataFrame) -> DataFrame:
+    """Where and for how long vessels lay still. Fixes without a valid speed are passed over."""
     with_speed = fixes.where(is_valid("sog")).withColumn("is_still", is_still())
     same_state = F.expr("is_still = previous.is_still") & follows_without_silence()
-    episodes = (
+    return (
         collapse_runs(with_speed, ["mmsi"], ["is_still", "latitude", "longitude"], same_state)
         .where(F.col("is_still") & (seconds_between("first_time", "last_time") >= MIN_STOP_SECONDS))
         .withColumnsRenamed({"first_time": "start_time", "last_time": "end_time", "n_rows": "n_fixes"})
         .select("mmsi", "start_time", "end_time", "n_fixes", "latitude", "longitude")
     )
-    return with_nearest_site(episodes, ports, "port_id", "port_nm")
 
 
 def time_in_status(fixes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.dataset import Dataset
+from wakeline.operators.spatial import with_nearest_site
 from wakeline.tracks import faults, geofences, movement
 from wakeline.tracks.encounters import encounters
 from wakeline.tracks.fixes import FIX, with_legs
@@ -27,7 +28,7 @@ def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and for how long vessels lay still, and how far from a port."""
     data = Dataset(spark, data_dir)
-    return movement.stops(data.fixes("sog"), data.ports())
+    return with_nearest_site(movement.stops(data.fixes("sog")), data.ports(), "port_id", "port_nm")
 
 
 def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +62,13 @@ def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return geofences.visits(data.fixes(), data.zones())
 
 
+def protected_zone_fishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that fishing vessels spent at fishing speed inside protected zones, per day."""
+    data = Dataset(spark, data_dir)
+    protected = data.zones().where("zone_kind = 'protected'")
+    return geofences.fishing_effort(data.fixes("navigational_status", "sog", "ship_type"), protected)
+
+
 def passage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crossings of each counting line, per day and direction."""
     data = Dataset(spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.functions.times import epoch_day
+from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialize
 from wakeline.tracks.fixes import FIX, MAX_LEG_SECONDS
 
@@ -40,7 +41,8 @@ def simplify(fixes: DataFrame, tolerance_nm: float = 0.05, fixes_per_part: int =
         .where("part > 0")
     )
     parts = (
-        dated.join(later_parts, ["mmsi", "day"], "left")
+        Lookup(materialize(later_parts), "mmsi", "day")
+        .join_to(dated, "left")
         .selectExpr("mmsi", "coalesce(part, 0) AS part", "unix_seconds(timestamp) AS second", "latitude", "longitude")
         .repartition("mmsi", "part")
         .sortWithinPartitions("mmsi", "second")
