@@ -20,6 +20,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Tests run each piece of generated code briefly, so optimising it further only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -55,7 +57,7 @@ def empty_data(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["small_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
 def any_data(request) -> str:
     """Each kind of dataset in turn."""
     return request.getfixturevalue(request.param)

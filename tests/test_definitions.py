@@ -1,16 +1,30 @@
 """Every query that has a SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparison import DEFINITIONS, assert_same_rows, defined
+from tests.comparison import DEFINITIONS, assert_same_rows, defined, to_arrow
 from wakeline.cli import named_queries
 
 DEFINED_QUERIES = {name: query for name, query in named_queries().items() if name in DEFINITIONS}
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, any_data):
+    """The selected queries, started side by side: on small data, one alone leaves most cores idle."""
+
+    def answer(name: str):
+        return to_arrow(DEFINED_QUERIES[name](spark, any_data))
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "answers" in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(answer, name) for name in DEFINED_QUERIES if name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINED_QUERIES)
-def test_query_matches_its_definition(spark, any_data, name):
-    assert_same_rows(DEFINED_QUERIES[name](spark, any_data), defined(name, any_data))
+def test_query_matches_its_definition(answers, any_data, name):
+    assert_same_rows(answers[name].result(), defined(name, any_data))
 
 
 @pytest.mark.parametrize("name", DEFINED_QUERIES)

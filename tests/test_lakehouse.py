@@ -22,7 +22,7 @@ from wakeline.session import FORMAT_SETTING, ROOT_SETTING, SILVER_SETTING, Objec
 from wakeline.sources.feed_csv import read_feed
 from wakeline.sources.line_archive import restore_files
 from wakeline.storage.releases import Releases
-from wakeline.storage.table import MissingTableError
+from wakeline.storage.table import MissingTableError, SchemaMismatchError
 
 
 def raw_file(folder: Path, *lines: str) -> str:
@@ -151,6 +151,12 @@ def test_store_settings_come_from_the_environment_and_stay_out_of_logs():
         ObjectStore("https://store.example", access_key="made-up-user")
 
 
+def test_gold_is_not_built_from_a_table_that_is_not_silver(spark, tmp_path):
+    bronze_of(spark, [report()]).write.parquet(str(tmp_path / "bronze"))
+    with pytest.raises(SchemaMismatchError, match="eta_ts is missing"):
+        gold.build_fact(spark, str(tmp_path / "bronze"), str(tmp_path / "gold"))
+
+
 def test_nothing_is_exported_while_a_gold_table_is_missing(spark, tmp_path):
     gold.write_gold(to_silver(bronze_of(spark, [report()])), str(tmp_path), gold.DIMENSION_TABLES)
     with pytest.raises(MissingTableError, match=gold.FACT_TABLE):

@@ -28,7 +28,7 @@ def test_every_positioned_report_is_on_one_track(spark, request, dataset):
     assert_same_rows(tracks.select(*REPORT_KEY), data.silver_with().where(has_position()))
 
 
-def test_boats_are_told_apart_by_callsign_or_else_by_motion(spark):
+def test_boats_are_told_apart_by_identity_or_else_by_motion(spark):
     def boat(label: str, mmsi: int, latitude: float, longitude: float, course: float, callsigns: list) -> list[dict]:
         north, east = math.cos(math.radians(course)) / 100, math.sin(math.radians(course)) / 100
         return [
@@ -43,11 +43,12 @@ def test_boats_are_told_apart_by_callsign_or_else_by_motion(spark):
         *boat("c", 8, 1.0, 50.0, 90.0, ["DEFAULT"]),
         *boat("d", 8, 1.0, 60.0, 90.0, ["DEFAULT"]),
         *boat("e", 1, 0.0, 0.0, 90.0, ["QE", "QF"]),
+        *(report(days * 86_400, 8, float(days), name="NO CALLSIGN", destination="f") for days in (1, 2, 3)),
     ]
     silver = to_silver(bronze_of(spark, reports))
     tracks = to_pandas(split_shared_numbers(silver).join(silver, list(REPORT_KEY)))
     assert agreement(tracks, "track_id", "destination") == agreement(tracks, "destination", "track_id") == 1
-    assert set(tracks.query("destination == 'a'").evidence) == {"callsign", "motion"}
+    assert set(tracks.query("destination == 'a'").evidence) == {"identity", "motion"}
     assert set(tracks.query("destination == 'e'").evidence) == {"mmsi"}
 
 

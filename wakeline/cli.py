@@ -16,7 +16,7 @@ from wakeline.plans.bronze import build_bronze, to_bronze
 from wakeline.plans.corrections import CorrectedSilver
 from wakeline.plans.incremental import CurrentVessels, FactLog, MergedSilver
 from wakeline.plans.refresh import RETRY_DELAY_SECONDS, Lakehouse, RefreshJournal, refresh, refresh_stages, resume
-from wakeline.plans.silver import build_silver
+from wakeline.plans.silver import build_silver, read_silver
 from wakeline.ports import queries as ports
 from wakeline.quality import queries as quality
 from wakeline.quality.quarantine import quarantine_lines
@@ -92,7 +92,7 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Build a numbered version of gold and switch readers to it at once."""
-    silver = Table(spark, options.silver, schemas.SILVER, options.format).read()
+    silver = read_silver(spark, options.silver, options.format)
     gold.publish_gold(silver, Releases(spark, options.releases), options.version, options.format)
 
 
@@ -106,7 +106,7 @@ def _correct(spark: SparkSession, options: Options) -> None:
     """Apply retractions and amendments to a corrected copy of silver, made on first use."""
     corrected = CorrectedSilver(spark, options.table, options.unmatched, options.format)
     if not corrected.table.exists():
-        corrected.start(Table(spark, options.silver, schemas.SILVER, options.format).read())
+        corrected.start(read_silver(spark, options.silver, options.format))
     corrected.apply(spark.read.schema(schemas.CORRECTIONS).parquet(options.notices))
 
 

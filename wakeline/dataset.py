@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 from wakeline import schemas
 from wakeline.delivery_period import DeliveryPeriod
 from wakeline.plans.bronze import to_bronze
-from wakeline.plans.silver import silver_columns, to_silver
+from wakeline.plans.silver import read_silver, silver_columns, to_silver
 from wakeline.session import FORMAT_SETTING, SILVER_SETTING
 from wakeline.sources.line_archive import parse_lines
-from wakeline.storage.table import DEFAULT_FORMAT, Table
+from wakeline.storage.table import DEFAULT_FORMAT
 from wakeline.tracks.fixes import to_fixes
 
 
@@ -82,12 +82,13 @@ class Dataset:
 
     def fixes(self, *columns: str) -> DataFrame:
         """One position per vessel and second, with the named columns of its silver row."""
-        return to_fixes(self.loads() if self._stored_silver() is None else self.silver_with(*columns), columns)
+        stored = self._stored_silver()
+        return to_fixes(self.loads() if stored is None else stored.select(*schemas.REPORT_KEY, *columns), columns)
 
     def _stored_silver(self) -> DataFrame | None:
         path = self.spark.conf.get(SILVER_SETTING, None)
         table_format = self.spark.conf.get(FORMAT_SETTING, DEFAULT_FORMAT)
-        return Table(self.spark, path, schemas.SILVER, table_format).read() if path else None
+        return read_silver(self.spark, path, table_format) if path else None
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

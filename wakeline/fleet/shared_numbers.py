@@ -34,8 +34,9 @@ def split_shared_numbers(silver: DataFrame) -> DataFrame:
     """Give every positioned report a `track_id` that stands for one boat, and say by what `evidence`.
 
     * `mmsi`: the number's reports make one possible track, so it is not shared.
-    * `callsign`: the number is shared, but the reports with this callsign make one possible track.
-    * `motion`: the callsign is missing or shared too. The report joins the track that was heading
+    * `identity`: the number is shared, but the reports with this callsign, or else with this name,
+      make one possible track.
+    * `motion`: the identity is missing or shared too. The report joins the track that was heading
       for its position, or starts a new one.
     """
     reports = materialize(
@@ -53,12 +54,13 @@ def split_shared_numbers(silver: DataFrame) -> DataFrame:
 
 
 def _tell_apart(reports: DataFrame) -> DataFrame:
-    """A trusted callsign's reports are one node of a graph, and each other, loose report is its own."""
-    node = F.when(F.col("is_loose"), F.xxhash64(*REPORT_KEY)).otherwise(F.xxhash64("mmsi", "callsign"))
+    """A trusted identity's reports are one node of a graph, and each other, loose report is its own."""
+    reports = _with_identity(reports)
+    node = F.when(F.col("is_loose"), F.xxhash64(*REPORT_KEY)).otherwise(F.xxhash64("mmsi", "identity"))
     nodes = materialize(
-        _shared_senders(reports.dropna(subset="callsign"), ["mmsi", "callsign"])
+        _shared_senders(reports.dropna(subset="identity"), ["mmsi", "identity"])
         .join_to(reports, "left")
-        .withColumn("is_loose", F.expr("callsign IS NULL OR is_shared IS NOT NULL"))
+        .withColumn("is_loose", F.expr("identity IS NULL OR is_shared IS NOT NULL"))
         .withColumn("node", node)
         .drop("is_shared")
     )
@@ -66,7 +68,7 @@ def _tell_apart(reports: DataFrame) -> DataFrame:
     return boats.join_to(nodes, "left").select(
         *FIX,
         F.concat_ws("-", "mmsi", F.hex(F.coalesce("component", "node"))).alias("track_id"),
-        F.when(F.col("is_loose"), "motion").otherwise("callsign").alias("evidence"),
+        F.when(F.col("is_loose"), "motion").otherwise("identity").alias("evidence"),
     )
 
 
@@ -74,6 +76,17 @@ def _tidied(text: str) -> Column:
     return F.nullif(F.upper(strip_padding(text)), F.lit(""))
 
 
+def _with_identity(reports: DataFrame) -> DataFrame:
+    """Add `identity`: the callsign, else the one callsign ever sent with this name, else the name."""
+    usual = (
+        reports.dropna(subset=["name", "callsign"])
+        .groupBy("mmsi", "name")
+        .agg(F.expr("if(min(callsign) = max(callsign), min(callsign), NULL) AS usual_callsign"))
+    )
+    named = Lookup(materialize(usual), "mmsi", "name").join_to(reports, "left")
+    return named.withColumn("identity", F.coalesce("callsign", "usual_callsign", "name")).drop("usual_callsign")
+
+
 def _shared_senders(reports: DataFrame, sender: list[str]) -> Lookup:
     """Marks as `is_shared` the senders that jump too often to be one boat, or swap callsigns as they jump."""
     details = ["latitude", "longitude", "callsign"]
@@ -96,8 +109,8 @@ def _shared_senders(reports: DataFrame, sender: list[str]) -> Lookup:
 def _motion_links(reports: DataFrame) -> DataFrame:
     """Link each loose report to the one report that predicts its position best.
 
-    That is an earlier loose report or any with a trusted callsign. With one link each and none
-    leading back, the links form trees, so two trusted callsigns are never joined.
+    That is an earlier loose report or any with a trusted identity. With one link each and none
+    leading back, the links form trees, so two trusted identities are never joined.
     """
     may_follow = F.expr(
         """a.mmsi = b.mmsi AND (b.timestamp < a.timestamp OR NOT b.is_loose)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.storage.scratch import materialize
+from wakeline.storage.table import partition_values
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LABEL = ("origin", "node", "region")
-_LABELS_SCHEMA = "origin long, node long, region long, distance double"
+_LABELS = "origin long, node long, region long, distance double, is_new boolean"
 
 # Two routes of equal length differ in their last bits; that is no improvement worth passing on.
 _NEGLIGIBLE = 1e-10
@@ -24,21 +24,21 @@ def shortest_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The `distance` from each `origin` to every `node` that it can reach.
 
     `links` are directed: `node`, `region`, `to_node`, `to_region`, `length`. `origins` have `node`
-    and `region`. A region must hold a bounded number of nodes. In each step, tasks carry all new
-    distances right across their regions, and a shuffle hands them on over the borders. So the number
-    of steps follows the borders that a route crosses, not its links.
+    and `region`. Regions must be bounded in number and in nodes, as the tiles of a map are. In each
+    step, tasks carry all new distances right across their regions, and a shuffle hands them on over
+    the borders. So the number of steps follows the borders that a route crosses, not its links.
     """
     links = materialize(links)
     labels = materialize(
         origins.distinct().selectExpr("node AS origin", "node", "region", "0D AS distance", "true AS is_new")
     )
-    while not labels.where("is_new").isEmpty():
-        active = labels.where("is_new").select("region", "origin").distinct()
+    while regions := partition_values(labels.where("is_new"), "region"):
+        is_active = F.col("region").isin(regions)
         found = (
-            labels.join(active, ["region", "origin"], "semi")
+            labels.where(is_active)
             .groupBy("region")
-            .cogroup(links.join(active, "region", "semi").groupBy("region"))
-            .applyInPandas(_cross_region, f"{_LABELS_SCHEMA}, is_new boolean")
+            .cogroup(links.where(is_active).groupBy("region"))
+            .applyInPandas(_cross_region, _LABELS)
         )
         labels = materialize(_best_labels(labels, found))
     return labels.select("origin", "node", "distance")
@@ -50,7 +50,7 @@ def _best_labels(known: DataFrame, found: DataFrame) -> DataFrame:
     return (
         known.withColumn("is_new", F.lit(False))
         .unionByName(found)
-        .groupBy(*_LABEL)
+        .groupBy("origin", "node", "region")
         .agg(
             F.min("distance").alias("distance"),
             F.coalesce(F.min("distance") < followed_up - _NEGLIGIBLE, F.lit(True)).alias("is_new"),

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wakeline import schemas
 from wakeline.concurrency import run_together
 from wakeline.plans import dimensions, fact
+from wakeline.plans.silver import read_silver
 from wakeline.storage.files import Location
 from wakeline.storage.releases import Releases
 from wakeline.storage.table import DEFAULT_FORMAT, Table
@@ -63,13 +64,13 @@ def build_dimensions(
     spark: SparkSession, silver_path: str, gold_path: str, table_format: str = DEFAULT_FORMAT
 ) -> dict[str, Table]:
     """Replace the four dimensions with those of the stored silver table."""
-    silver = Table(spark, silver_path, schemas.SILVER, table_format).read()
+    silver = read_silver(spark, silver_path, table_format)
     return write_gold(silver, gold_path, DIMENSION_TABLES, table_format)
 
 
 def build_fact(spark: SparkSession, silver_path: str, gold_path: str, table_format: str = DEFAULT_FORMAT) -> Table:
     """Replace the movement fact with that of the stored silver table."""
-    silver = Table(spark, silver_path, schemas.SILVER, table_format).read()
+    silver = read_silver(spark, silver_path, table_format)
     return write_gold(silver, gold_path, [FACT_TABLE], table_format)[FACT_TABLE]
 
 
@@ -78,7 +79,7 @@ def build_keyed_fact(
 ) -> Table:
     """Replace the optional fact that carries dimension keys. It lies beside the five and is not exported."""
     table = Table(spark, (Location(spark, gold_path) / KEYED_FACT_TABLE).uri, schemas.KEYED_FACT, table_format)
-    table.overwrite(fact.keyed_fact(Table(spark, silver_path, schemas.SILVER, table_format).read()))
+    table.overwrite(fact.keyed_fact(read_silver(spark, silver_path, table_format)))
     return table
 
 

@@ -57,10 +57,15 @@ def with_report_date(reports: DataFrame) -> DataFrame:
     return reports.withColumn("report_date", utc_date("timestamp"))
 
 
+def read_silver(spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> DataFrame:
+    """The rows of any stored silver table: rebuilt, merged, corrected or streamed."""
+    return Table(spark, path, SILVER, table_format).read_checked()
+
+
 def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, table_format: str = DEFAULT_FORMAT
 ) -> Table:
     """Replace the silver table with the cleaned contents of the bronze table."""
     silver = Table(spark, silver_path, SILVER, table_format)
-    silver.overwrite(to_silver(Table(spark, bronze_path, BRONZE, table_format).read()))
+    silver.overwrite(to_silver(Table(spark, bronze_path, BRONZE, table_format).read_checked()))
     return silver

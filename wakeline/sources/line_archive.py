@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import computed_once
 from wakeline.schemas import FEED, STRING, declare
 from wakeline.sources.feed_csv import CSV_DIALECT
 
@@ -18,14 +19,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cells = F.from_csv("line_text", declare(FEED, damaged_text=STRING).toDDL(), options)
     return (
         lines.where("line_no <> 1 AND trim(line_text) <> ''")
-        .select("*", F.inline(F.array(cells)))
+        .withColumn("cells", computed_once(cells))
+        .select(*lines.columns, "cells.*")
         .withColumn("is_damaged", F.isnotnull("damaged_text"))
         .drop("damaged_text")
     )
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived files back as CSV, each to `folder/file_name=<name>/`, for ingestion to read.
+    """Add archived files to a folder as CSV, each in `folder/file_name=<name>/`, for ingestion to read.
 
     Lines keep their text and order. A long file is cut into parts, so that many tasks can write it.
     The CSV reader drops the first line of a file that is not blank, so every part that would lack

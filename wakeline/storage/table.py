@@ -15,9 +15,11 @@ DEFAULT_FORMAT = "parquet"
 # Formats that are folders of files with no log of their own. Others carry their schema with them.
 PLAIN_FORMATS = ("parquet", "orc")
 
+# Marker files of a staged change: it is written in full, and a later run has applied it.
 _READY = "ready"
 _APPLIED = "applied"
 
+# Arranges rows in tasks before a partitioned write. Each task writes one file per partition.
 Layout = Callable[[DataFrame], DataFrame]
 
 
@@ -26,12 +28,12 @@ class MissingTableError(FileNotFoundError):
 
 
 class SchemaMismatchError(ValueError):
-    """Rows were offered to a table that declares other columns. `columns` names the offenders."""
+    """Rows do not have the columns that their table declares. `columns` names the offenders."""
 
     def __init__(self, path: str, faults: dict[str, str]):
         self.columns = sorted(faults)
         details = "; ".join(f"{name} {faults[name]}" for name in self.columns)
-        super().__init__(f"Refused to write {path}: {details}")
+        super().__init__(f"Rows do not fit the table {path}: {details}")
 
 
 def schema_faults(offered: StructType, declared: StructType) -> dict[str, str]:
@@ -48,7 +50,7 @@ def schema_faults(offered: StructType, declared: StructType) -> dict[str, str]:
 
 
 def keep_layout(rows: DataFrame) -> DataFrame:
-    """The layout for rows that all go to one partition: they need no shuffle."""
+    """The layout for rows that already lie together by partition, and so need no shuffle."""
     return rows
 
 
@@ -85,6 +87,18 @@ class Table:
             reader = reader.schema(self.schema)
         return reader.load(self.path).select(self.schema.names)
 
+    def read_checked(self) -> DataFrame:
+        """The rows of a table that another job wrote. It may have further columns, but may lack none.
+
+        Reading under the declared schema would quietly fill a missing column with nulls.
+        """
+        declared = self.read()
+        stored = self.spark.read.load(self.path, self.table_format).schema
+        relevant = StructType([field for field in stored if field.name in self.schema.names])
+        if faults := schema_faults(relevant, self.schema):
+            raise SchemaMismatchError(self.path, faults)
+        return declared
+
     def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         """The rows of `partitions`, or all rows for `None`. A table not yet written has no rows."""
         stored = self.read() if self.exists() else self._no_rows()
@@ -99,20 +113,15 @@ class Table:
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the table with rows that come from elsewhere."""
-        rows = self._checked(rows)
-        self.recover()
-        self._writer(rows, layout).save(self.path, mode="overwrite", partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving the stored files alone."""
-        rows = self._checked(rows)
-        self.recover()
-        self._writer(rows).save(self.path, mode="append")
+        self._replace(self._admitted(rows), layout, "static")
 
     def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that `rows` fall into, with rows that come from elsewhere."""
-        writer = self._writer(self._checked(rows), layout)
-        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._replace(self._admitted(rows), layout, "dynamic")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving the stored files alone."""
+        self._writer(self._admitted(rows)).save(self.path, mode="append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` fall into as `combine(stored rows, changes)`."""
@@ -125,7 +134,7 @@ class Table:
         Overwriting files is not atomic, and the old rows are gone once it starts. So the new rows
         are first written in full beside the table, from where `recover` can finish the job.
         """
-        rows = self._checked(rows)
+        rows = self._admitted(rows)
         change = WorkFolder(self._staging, "change")
         rows.write.parquet((change / "rows").uri)
         (change / "emptied.json").create(json.dumps(self._emptied(change, partitions)))
@@ -157,11 +166,7 @@ class Table:
         return sorted(set(partitions) - filled)
 
     def _apply(self, change: Location, layout: Layout | None = None) -> None:
-        rows = self._staged_rows(change)
-        if self.partition_by is None or not self.exists():
-            self._writer(rows, layout).save(self.path, mode="overwrite", partitionOverwriteMode="static")
-            return
-        self.overwrite_partitions(rows, layout)
+        self._replace(self._staged_rows(change), layout, "dynamic" if self.partition_by and self.exists() else "static")
         for value in json.loads((change / "emptied.json").read_text()):
             self._empty_partition(value)
 
@@ -178,11 +183,16 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _checked(self, rows: DataFrame) -> DataFrame:
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        """What every write begins with: check the rows, then finish any earlier change."""
         if faults := schema_faults(rows.schema, self.schema):
             raise SchemaMismatchError(self.path, faults)
+        self.recover()
         return rows.select(self.schema.names)
 
+    def _replace(self, rows: DataFrame, layout: Layout | None, extent: str) -> None:
+        self._writer(rows, layout).save(self.path, mode="overwrite", partitionOverwriteMode=extent)
+
     def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write.format(self.table_format)

@@ -29,7 +29,7 @@ def to_fixes(reports: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     `columns` come from that position's silver row. `reports` may be silver or bronze: choosing the
     position and choosing among its copies is one step, which saves a shuffle.
     """
-    order = ["latitude", "longitude", *deciding_details(columns)]
+    order = ["latitude", "longitude", *(name for name in deciding_details(columns) if name in reports.columns)]
     chosen = first_per_key(identified(reports).where(has_position()), ["timestamp", "mmsi"], order)
     return clean(chosen).select(*FIX, *columns)
 
