@@ -28,6 +28,7 @@ SEAS = {
     "pole": [port(8, 89.99, 10.0, 1.5), port(9, 89.9, -150.0, 1.0), port(10, 89.88, 170.0, 1.0)],
 }
 UNVISITED_PORTS = [port(11, -90.0, 0.0, 2.5), port(12, -30.0, 60.0, 0.0), port(13, -31.0, 180.0, -1.0, port_name="")]
+UNVISITED_PORTS += [port(14, 0.0, 0.0, math.nan)]
 
 ZONES = [
     zone(1, [(-0.1, -0.1), (-0.1, 0.1), (0.1, 0.1), (-0.013, 0.002), (0.1, -0.1)], 8.0),

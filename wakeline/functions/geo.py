@@ -36,7 +36,7 @@ def distance_nm(a: Position, b: Position) -> Column:
     east = F.radians(wrap_degrees(b.longitude - a.longitude))
     narrowing = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
     haversine = F.pow(F.sin(north / 2), 2) + narrowing * F.pow(F.sin(east / 2), 2)
-    half_arc = F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    half_arc = F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0))))
     return F.when(F.isnotnull(north + east), half_arc * (2 * EARTH_RADIUS_NM))
 
 

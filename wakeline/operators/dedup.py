@@ -17,3 +17,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     ranking = [F.asc_nulls_last(item) if isinstance(item, str) else item for item in order]
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def first_unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """`first_per_key`, for the keys that `seen` lacks.
+
+    The seen keys compete with the rows and always win, so one shuffle does the work of two.
+    """
+    markers = seen.select(*keys, F.lit(True).alias("_is_seen"))
+    winners = first_per_key(rows.unionByName(markers, allowMissingColumns=True), keys, ["_is_seen", *order])
+    return winners.where("_is_seen IS NULL").drop("_is_seen")

@@ -137,7 +137,7 @@ def with_enclosing_circle(points: DataFrame, circles: DataFrame, id_column: str)
     Circles have a position and `radius_nm`. Ties go to the least id.
     """
     shapes = (
-        circles.where("radius_nm >= 0")
+        circles.where("radius_nm >= 0 AND NOT isnan(radius_nm)")
         .select(id_column, "latitude", "longitude", "radius_nm")
         .withColumns(circle_bounds(position(), F.col("radius_nm")))
     )

@@ -7,12 +7,10 @@ so a job that stopped halfway is simply run once more.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.dedup import first_per_key
-from wakeline.operators.joins import join_null_safe, shuffled
+from wakeline.operators.dedup import first_per_key, first_unseen
 from wakeline.operators.ranking import number_rows
-from wakeline.plans.silver import identified, to_silver, with_report_date
+from wakeline.plans.silver import deciding_details, identified, to_silver, with_report_date
 from wakeline.schemas import DATE, FACT, FEED, LONG, REPORT_KEY, SILVER, TIMESTAMP, VESSEL_DESCRIPTION, declare
-from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table, keep_layout, partition_values
 
 LOADED_SILVER = declare(SILVER, load_date=DATE, report_date=DATE)
@@ -26,6 +24,10 @@ CURRENT_VESSELS = declare(
 )
 
 
+def _report_dates(load: DataFrame) -> list[str]:
+    return partition_values(with_report_date(identified(load)), "report_date")
+
+
 class MergedSilver:
     """Silver by report date, in which a redelivered report replaces the stored one."""
 
@@ -38,8 +40,8 @@ class MergedSilver:
 
     def take_in(self, load: DataFrame) -> None:
         """Upsert a load, rewriting only the dates that it reports on. Loads may come in any order."""
-        with materialized(self._cleaned(load)) as changes:
-            self.table.merge(changes, self._latest)
+        dates = _report_dates(load)
+        self.table.rewrite(self._latest(self.table.read_for_update(dates), self._cleaned(load)), dates)
 
     @staticmethod
     def _cleaned(loads: DataFrame) -> DataFrame:
@@ -54,12 +56,15 @@ class MergedSilver:
 class FactLog:
     """A movement fact that only grows, numbered without gaps by load and report key."""
 
+    _EARLIEST_COPY = ("load_date", *deciding_details(FACT.names))
+
     def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT):
         self.table = Table(spark, path, FACT_LOG, table_format, partition_by="load_date")
 
     def start(self, loads: DataFrame) -> None:
         """Replace the table with the reports of any number of loads, numbered from 1."""
-        self.table.overwrite(self._numbered(self._movements(loads), after=0), keep_layout)
+        earliest = first_per_key(identified(loads), REPORT_KEY, self._EARLIEST_COPY)
+        self.table.overwrite(self._numbered(earliest, after=0), keep_layout)
 
     def take_in(self, load: DataFrame) -> None:
         """Append the reports not yet stored, under ids above all stored ones.
@@ -68,20 +73,15 @@ class FactLog:
         an append would leave gaps. The files of other loads are not touched.
         """
         stored = self.table.read_for_update()
-        with materialized(self._movements(load)) as movements:
-            same_dates = stored.where(F.col("report_date").isin(partition_values(movements, "report_date")))
-            unseen = join_null_safe(movements, shuffled(same_dates.select(*REPORT_KEY)), REPORT_KEY, "anti")
-            new = self._numbered(unseen, after=stored.count())
+        same_dates = stored.where(F.col("report_date").isin(_report_dates(load)))
+        unseen = first_unseen(identified(load), same_dates, REPORT_KEY, self._EARLIEST_COPY)
+        new = self._numbered(unseen, after=stored.count())
         if not new.isEmpty():
             self.table.merge(new, DataFrame.unionByName)
 
     @staticmethod
-    def _movements(loads: DataFrame) -> DataFrame:
-        earliest = with_report_date(to_silver(loads, prefer=["load_date"]))
-        return earliest.select([name for name in FACT_LOG.names if name != "movement_id"])
-
-    @staticmethod
-    def _numbered(movements: DataFrame, after: int) -> DataFrame:
+    def _numbered(reports: DataFrame, after: int) -> DataFrame:
+        movements = with_report_date(reports).select([name for name in FACT_LOG.names if name != "movement_id"])
         return number_rows(movements, ["load_date", *REPORT_KEY], "movement_id", start=after + 1)
 
 

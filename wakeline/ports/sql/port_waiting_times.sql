@@ -7,7 +7,7 @@ WITH offshore AS (
             pow(sin(radians(ports.latitude - stop.latitude) / 2), 2)
             + cos(radians(stop.latitude)) * cos(radians(ports.latitude))
             * pow(sin(radians(ports.longitude - stop.longitude) / 2), 2)
-        ))) <= radius_nm
+        ))) <= radius_nm AND NOT isnan(radius_nm)
     )
 ),
 waits AS (

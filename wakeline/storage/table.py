@@ -181,7 +181,7 @@ class Table:
             self._no_rows().drop(self.partition_by).write.save(folder.uri, self.table_format, "overwrite")
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.range(0).drop("id").to(self.schema)
 
     def _admitted(self, rows: DataFrame) -> DataFrame:
         """What every write begins with: check the rows, then finish any earlier change."""

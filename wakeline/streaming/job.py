@@ -1,13 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wakeline.operators.joins import join_null_safe, shuffled
-from wakeline.storage.scratch import materialized
+from wakeline.operators.dedup import first_unseen
 from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
 
 
@@ -30,10 +30,8 @@ class StreamingJob(ABC):
         return stream.writeStream.foreachBatch(self.take_in).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-def append_unseen(table: Table, rows: DataFrame, key: tuple[str, ...]) -> list[str]:
-    """Append the rows whose key is not stored yet, and return the partitions that were looked at."""
-    with materialized(rows) as offered:
-        partitions = partition_values(offered, table.partition_by)
-        seen = table.read_for_update(partitions).select(*key)
-        table.append(join_null_safe(offered, shuffled(seen), key, "anti"))
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> list[str]:
+    """Append the first row by `order` of each key not stored yet; return the partitions that `rows` touch."""
+    partitions = partition_values(rows, table.partition_by)
+    table.append(first_unseen(rows, table.read_for_update(partitions), key, order))
     return partitions

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.plans.silver import to_silver, with_report_date
-from wakeline.schemas import BRONZE, DATE, LONG, REPORT_KEY, SILVER, STRING, declare
+from wakeline.plans.silver import clean, identified, with_report_date
+from wakeline.schemas import BRONZE, DATE, LONG, REPORT_DETAILS, REPORT_KEY, SILVER, STRING, declare
 from wakeline.storage.table import keep_layout
 from wakeline.streaming.job import StreamingJob, append_unseen
 
@@ -40,4 +40,4 @@ class SilverStream(StreamingJob):
     schema = declare(SILVER, report_date=DATE)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.table, with_report_date(to_silver(batch)), REPORT_KEY)
+        append_unseen(self.table, with_report_date(clean(identified(batch))), REPORT_KEY, REPORT_DETAILS)

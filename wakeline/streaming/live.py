@@ -34,7 +34,7 @@ class HourlyTraffic(StreamingJob):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         key = (*REPORT_KEY, "ship_type_category")
-        reports = identified(batch).withColumn("ship_type_category", ship_category()).select(*key).distinct()
+        reports = identified(batch).withColumn("ship_type_category", ship_category()).select(*key)
         dates = append_unseen(self._counted, with_report_date(reports), key)
         self.table.overwrite_partitions(
             self._counted.read_partitions(dates)
