@@ -23,13 +23,17 @@ def shuffled(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark one side of a join for broadcast if it measures small enough, and else for a shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else shuffled(rows)
+    return F.broadcast(rows) if measure_bytes(rows) <= BROADCAST_LIMIT_BYTES else shuffled(rows)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows`, and say whether they are small enough to send to every executor."""
-    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+def measure_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of `rows`, found by reading them."""
+    return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The uncompressed size of each row."""
+    return F.lit(sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema))
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
@@ -49,12 +53,13 @@ class Lookup:
     """A table with few rows per key, for joining to rows of which very many may share a key.
 
     It is measured once. If small, it is broadcast; otherwise the join shuffles and salts crowded
-    keys. Measuring reads the table, so materialize one that is costly to compute.
+    keys. Measuring reads the table, so materialize one that is costly to compute, or give a proven
+    bound on its size as `max_bytes`.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, max_bytes: float | None = None):
         self._table, self._keys = table, list(keys)
-        self._is_small = fits_broadcast(table)
+        self._is_small = (measure_bytes(table) if max_bytes is None else max_bytes) <= BROADCAST_LIMIT_BYTES
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """`rows` with the table's columns, by an `inner` or `left` join."""

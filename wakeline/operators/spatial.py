@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import NM_PER_DEGREE, Position, circle_bounds, distance_nm, position
-from wakeline.operators.joins import Lookup
+from wakeline.operators.joins import Lookup, row_bytes
 from wakeline.storage.scratch import materialize
 
 BOX = ("south", "north", "west", "east")
@@ -19,15 +19,16 @@ BOX = ("south", "north", "west", "east")
 _CELL_DEGREES = (1 / 16, 1 / 4, 1.0, 4.0, 20.0)
 _FREE_ENTRIES = 200_000
 _ENTRIES_PER_SHAPE = 16
+_ENTRY_OVERHEAD_BYTES = 24
 
 
 class BoxIndex:
     """Shapes with the `BOX` columns, by the cells that their boxes touch. The grid closes at longitude 180."""
 
     def __init__(self, shapes: DataFrame):
-        self._side = _finest_cell(shapes)
+        self._side, max_bytes = _choose_grid(shapes)
         listed = F.collect_list(F.struct(shapes.columns)).alias("shapes")
-        self._shapes_by_cell = Lookup(self._in_cells(shapes).groupBy("cell").agg(listed), "cell")
+        self._shapes_by_cell = Lookup(self._in_cells(shapes).groupBy("cell").agg(listed), "cell", max_bytes=max_bytes)
 
     def around_points(self, points: DataFrame) -> DataFrame:
         """Add `shapes`: those whose box may hold the row's valid position, or null if there are none."""
@@ -67,15 +68,18 @@ class BoxIndex:
         return round(360 / self._side)
 
 
-def _finest_cell(shapes: DataFrame) -> float:
-    """The smallest cell size at which listing the shapes stays within the budget of entries."""
+def _choose_grid(shapes: DataFrame) -> tuple[float, float]:
+    """The smallest cell size whose index stays within the budget of entries, and a bound on its bytes.
+
+    A box touches at most two more rows, and two more columns, than its height and width would fill.
+    """
     height, width = F.expr("north - south"), F.expr("east - west")
-    n_shapes, area, extent = shapes.agg(F.count("*"), F.sum(height * width), F.sum(height + width)).first()
+    totals = shapes.agg(F.count("*"), F.sum(height * width), F.sum(height + width), F.max(row_bytes(shapes))).first()
+    n_shapes, area, extent, shape_bytes = (total or 0 for total in totals)
+    max_entries = {side: area / side**2 + 2 * extent / side + 4 * n_shapes for side in _CELL_DEGREES}
     budget = max(_FREE_ENTRIES, _ENTRIES_PER_SHAPE * n_shapes)
-    for side in _CELL_DEGREES:
-        if not n_shapes or area / side**2 + extent / side + n_shapes <= budget:
-            return side
-    return _CELL_DEGREES[-1]
+    side = min((side for side in _CELL_DEGREES if max_entries[side] <= budget), default=max(_CELL_DEGREES))
+    return side, max_entries[side] * (shape_bytes + _ENTRY_OVERHEAD_BYTES)
 
 
 class PolygonIndex:

@@ -21,3 +21,19 @@ def store_silver_by_load(loads: DataFrame, path: str) -> Table:
     silver = to_silver(per_load.withColumn("load_date", F.min("load_date").over(Window.partitionBy(*REPORT_KEY))))
     table.overwrite(with_report_date(silver), tasks_per_value("load_date", dict(sizes.collect()), REPORT_KEY))
     return table
+
+
+def date_contents(silver: DataFrame) -> DataFrame:
+    """What each date of such a table holds: its loads, rows, vessels and the times that they span."""
+    return (
+        silver.groupBy("report_date", "load_date", "mmsi")
+        .agg(F.count("*").alias("n_rows"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .groupBy("report_date")
+        .agg(
+            F.count_distinct("load_date").alias("n_loads"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count_distinct("mmsi").alias("n_vessels"),
+            F.min("first").alias("first_time"),
+            F.max("last").alias("last_time"),
+        )
+    )

@@ -1,11 +1,10 @@
 """Storing, exporting and publishing the five tables of the gold model."""
 
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline import schemas
@@ -85,9 +84,9 @@ def build_keyed_fact(
 
 def export_gold(spark: SparkSession, gold_path: str, table_format: str = DEFAULT_FORMAT) -> dict[str, Table]:
     """Copy the gold tables unchanged to plain Parquet. If one is missing, nothing is written."""
-    contents = {name: table.read() for name, table in gold_tables(spark, gold_path, table_format).items()}
-    copies = exported_tables(spark, gold_path)
-    run_together(spark, [partial(copies[name].overwrite, rows) for name, rows in contents.items()])
+    originals, copies = gold_tables(spark, gold_path, table_format), exported_tables(spark, gold_path)
+    contents = run_together(spark, [table.read_checked for table in originals.values()])
+    run_together(spark, [partial(copy.overwrite, rows) for copy, rows in zip(copies.values(), contents)])
     return copies
 
 
@@ -106,29 +105,3 @@ def open_published_gold(releases: Releases, table_format: str = DEFAULT_FORMAT)
     """The current version and its tables, which stay as they are whatever is published later."""
     version = releases.current()
     return version, gold_tables(releases.spark, releases.folder(version), table_format)
-
-
-def row_counts(tables: dict[str, Table]) -> DataFrame:
-    """`table_name` and `n_rows` of each stored table."""
-    counts = (
-        table.read().agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
-
-
-def column_manifest(tables: dict[str, Table]) -> DataFrame:
-    """Every column of each stored table, with its place and how many of the rows fill it."""
-
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        names = F.lit(rows.columns)
-        totals = rows.agg(F.count("*").alias("n_rows"), F.array(*map(F.count, rows.columns)).alias("counts"))
-        return totals.select("n_rows", F.posexplode("counts").alias("place", "n_filled")).select(
-            F.lit(name).alias("table_name"),
-            F.get(names, "place").alias("column_name"),
-            (F.col("place") + 1).alias("column_no"),
-            "n_rows",
-            "n_filled",
-        )
-
-    return reduce(DataFrame.unionByName, (describe(name, table.read()) for name, table in tables.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.dataset import Dataset
 from wakeline.operators.joins import Lookup
 from wakeline.plans import dimensions, gold
-from wakeline.plans.backfill import store_silver_by_load
+from wakeline.plans.backfill import date_contents, store_silver_by_load
 from wakeline.plans.bronze import build_bronze
 from wakeline.plans.comparison import COMBINED_SILVER, combine_feeds
 from wakeline.plans.corrections import AMENDABLE, CorrectedSilver
@@ -19,7 +19,7 @@ from wakeline.schemas import REPORT_KEY, SILVER, VESSEL_DESCRIPTION
 from wakeline.session import FORMAT_SETTING, ROOT_SETTING
 from wakeline.sources.line_archive import restore_files
 from wakeline.storage.compaction import compact, files_per_partition
-from wakeline.storage.files import Location
+from wakeline.storage.inventory import column_manifest, placements
 from wakeline.storage.scratch import materialize, scratch_folder
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 
@@ -87,7 +87,7 @@ def gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and export the gold tables, and return a manifest of the exported columns."""
     lake = _scratch_lake(spark)
     gold.write_gold(_stored_silver(spark, data_dir, lake).read(), lake.gold_path)
-    return gold.column_manifest(gold.export_gold(spark, lake.gold_path))
+    return column_manifest(gold.export_gold(spark, lake.gold_path))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +112,7 @@ def object_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_path = _raw_files(spark, data_dir)
     refresh(spark, raw_path, lake)
     tables = {name: table for stage in refresh_stages(spark, raw_path, lake) for name, table in stage.outputs.items()}
-    inventory = (
-        gold.row_counts({name: table}).withColumns(
-            {
-                "file_system": F.lit(Location(spark, table.path).scheme()),
-                "table_format": F.lit(table.table_format),
-                "path": F.lit(table.path.removeprefix(root)),
-            }
-        )
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.unionByName, inventory)
+    return placements(tables, root)
 
 
 def silver_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,17 +138,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     before = materialize(files_per_partition(table).selectExpr("report_date", "n_files AS files_before"))
     compact(table, REPORT_KEY)
     after = files_per_partition(table).selectExpr("report_date", "n_files AS files_after")
-    per_vessel = table.read().groupBy("report_date", "load_date", "mmsi").agg(
-        F.count("*").alias("n_rows"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")
-    )
-    contents = per_vessel.groupBy("report_date").agg(
-        F.count_distinct("load_date").alias("n_loads"),
-        F.sum("n_rows").alias("n_rows"),
-        F.count_distinct("mmsi").alias("n_vessels"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
-    return contents.join(before, "report_date").join(after, "report_date")
+    return date_contents(table.read()).join(before, "report_date").join(after, "report_date")
 
 
 def _scratch_lake(spark: SparkSession) -> Lakehouse:

@@ -15,6 +15,7 @@ from wakeline.plans.bronze import build_bronze
 from wakeline.plans.silver import build_silver
 from wakeline.schemas import BRONZE, SILVER
 from wakeline.storage.files import Location
+from wakeline.storage.inventory import row_counts
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 
 RETRY_DELAY_SECONDS = 300.0
@@ -146,7 +147,7 @@ def resume(
 def stage_summary(stages: Sequence[Stage], journal: RefreshJournal) -> DataFrame:
     """For each stage of a completed refresh: its attempts, the run that finished it and what it stores."""
     summaries = (
-        gold.row_counts(stage.outputs).agg(
+        row_counts(stage.outputs).agg(
             F.lit(stage.name).alias("stage"),
             F.lit(journal.n_attempts(stage.name)).alias("n_attempts"),
             F.lit(journal.finished_in_run(stage.name)).alias("finished_in_run"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import Position, distance_nm, interpolate, position, wrap_degrees
 from wakeline.functions.grid import Grid
-from wakeline.operators.joins import Lookup
+from wakeline.operators.joins import Lookup, broadcast_if_small
 from wakeline.operators.shortest_paths import shortest_distances
 from wakeline.ports.voyages import ROUTE, voyage_legs
 from wakeline.storage.scratch import materialize
@@ -35,6 +35,7 @@ def route_distances(fixes: DataFrame, ports: DataFrame, region_side: int = REGIO
     )
     berths = ports.select("port_id", ROUTE_GRID.cell_id(position()).alias("node"))
     distances = shortest_distances(links, berths.select("node", ROUTE_GRID.tile(node, region_side).alias("region")))
+    berths = broadcast_if_small(berths)
     # Both directions take their length from one search, so the table is symmetric to the last bit.
     return (
         distances.join(berths.toDF("a", "origin"), "origin")

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,11 +28,17 @@ class Location:
         return file_system.getUri().getScheme()
 
     def names(self) -> list[str]:
-        """The sorted names of what the folder holds; none if there is no such folder."""
+        """The sorted names of what a small folder holds."""
+        return sorted(self.iter_names())
+
+    def iter_names(self) -> Iterator[str]:
+        """The names in the folder, fetched as they are asked for. Those starting with a dot are hidden."""
         file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        if file_system.exists(path):
+            entries = file_system.listStatusIterator(path)
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith("."):
+                    yield name
 
     def read_text(self) -> str:
         """The content of a small file."""

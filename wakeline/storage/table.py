@@ -75,8 +75,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has been committed here. What a failed write leaves behind is no table."""
-        names = Location(self.spark, self.path).names()
-        return any(not name.startswith((".", "_temporary")) for name in names)
+        return any(name != "_temporary" for name in Location(self.spark, self.path).iter_names())
 
     def read(self) -> DataFrame:
         """The stored rows."""
