@@ -38,6 +38,12 @@ def test_the_layers_are_built_one_by_one_or_together(run, count, tmp_path):
     run("correct --silver ~/silver --notices ~/notices --table ~/corrected --unmatched ~/unmatched")
     assert count("corrected") == 1
 
+    run("snapshot --silver ~/silver --snapshots ~/snapshots --load-id 1")
+    run("snapshot --silver ~/corrected --snapshots ~/snapshots --load-id 2")
+    run("diff --snapshots ~/snapshots --between 1 5 --output ~/changes")
+    run("combine --main ~/corrected --second ~/silver --table ~/combined")
+    assert (count("changes"), count("combined")) == (1, 2)
+
 
 def test_loads_are_merged_streamed_and_compacted(run, count, tmp_path):
     for second in (1, 2):

@@ -105,11 +105,26 @@ def test_clusters_are_tight_and_settled(spark, large_data):
     assert (squares.argmin(axis=1) == own).mean() >= 0.9
 
 
+def one_voyage(spark, mmsi: int):
+    """The silver rows of a fishing boat that sails from one port to the next, and the two ports."""
+    steps = [(10.0, "Moored"), (10.0, None), (10.1, "Engaged in fishing"), (10.2, None), (10.2, None)]
+    reports = [
+        report(1_000 * step, mmsi, latitude, ship_type="30", sog=21.6, cog=0.0, navigational_status=status)
+        for step, (latitude, status) in enumerate(steps)
+    ]
+    return to_silver(bronze_of(spark, reports)), frame(spark, [port(1, 10.0, 20.0), port(2, 10.2, 20.0)], PORTS)
+
+
+def test_models_learn_what_they_can_from_a_single_example(spark):
+    silver, ports = one_voyage(spark, mmsi=1)
+    assert predict_categories(silver).first().predicted_category == "Fishing"
+    assert score_fishing(silver).where("fishing_score BETWEEN 0 AND 1").count() == 5
+    arrival = predict_arrivals(silver, find_voyages(find_calls(silver, ports)), ports).first()
+    assert arrival.predicted_seconds == pytest.approx(1_000)
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
-    places = [10.0, 10.0, 10.1, 10.2, 10.2]
-    reports = [report(1_000 * step, 5, place, ship_type="30", sog=21.6, cog=0.0) for step, place in enumerate(places)]
-    silver = to_silver(bronze_of(spark, reports))
-    ports = frame(spark, [port(1, 10.0, 20.0), port(2, 10.2, 20.0)], PORTS)
+    silver, ports = one_voyage(spark, mmsi=5)
     assert predict_categories(silver).first()[1:] == ("Fishing", True, "Other")
     assert {row.fishing_score for row in score_fishing(silver).collect()} == {0.5}
     assert predict_arrivals(silver, find_voyages(find_calls(silver, ports)), ports).first().predicted_seconds == 0

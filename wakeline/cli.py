@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline import schemas
 from wakeline.fleet import queries as fleet
 from wakeline.models import queries as models
-from wakeline.plans import gold
+from wakeline.plans import gold, refresh
 from wakeline.plans import queries as plans
 from wakeline.plans.bronze import build_bronze, to_bronze
+from wakeline.plans.comparison import COMBINED_SILVER, combine_feeds, diff_versions
 from wakeline.plans.corrections import CorrectedSilver
 from wakeline.plans.incremental import CurrentVessels, FactLog, MergedSilver
-from wakeline.plans.refresh import RETRY_DELAY_SECONDS, Lakehouse, RefreshJournal, refresh, refresh_stages, resume
 from wakeline.plans.silver import build_silver, read_silver
 from wakeline.ports import queries as ports
 from wakeline.quality import queries as quality
@@ -24,6 +24,7 @@ from wakeline.reports import queries as reports
 from wakeline.session import ObjectStore, build_session
 from wakeline.storage.compaction import compact
 from wakeline.storage.releases import Releases
+from wakeline.storage.snapshots import Snapshots
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 from wakeline.streaming.layers import BronzeStream, SilverStream
 from wakeline.streaming.live import HourlyTraffic, LatestPositions, SpeedingAlerts
@@ -82,12 +83,14 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Run those five jobs in order."""
-    lake = Lakehouse(options.root, options.format)
+    lake = refresh.Lakehouse(options.root, options.format)
     if options.refresh_id is None:
-        refresh(spark, options.raw, lake)
+        refresh.refresh(spark, options.raw, lake)
     else:
-        journal = RefreshJournal(spark, lake.journal_path(options.refresh_id))
-        resume(refresh_stages(spark, options.raw, lake), journal, retry_delay=options.retry_delay)
+        stages = refresh.refresh_stages(spark, options.raw, lake)
+        journal = refresh.RefreshJournal(spark, lake.journal_path(options.refresh_id))
+        refresh.resume(stages, journal, retry_delay=options.retry_delay)
+        refresh.stage_summary(stages, journal).show()
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -96,6 +99,24 @@ def _publish(spark: SparkSession, options: Options) -> None:
     gold.publish_gold(silver, Releases(spark, options.releases), options.version, options.format)
 
 
+def _snapshot(spark: SparkSession, options: Options) -> None:
+    """Keep the present state of silver under a load id."""
+    silver = read_silver(spark, options.silver, options.format)
+    Snapshots(spark, options.snapshots, schemas.SILVER).write(silver, options.load_id)
+
+
+def _diff(spark: SparkSession, options: Options) -> None:
+    """Write to a new folder what changed in silver between two load ids."""
+    snapshots = Snapshots(spark, options.snapshots, schemas.SILVER)
+    diff_versions(*map(snapshots.read_as_of, options.between)).write.save(options.output, options.format)
+
+
+def _combine(spark: SparkSession, options: Options) -> None:
+    """Replace the table that combines the silver tables of two receiver networks."""
+    feeds = (read_silver(spark, path, options.format) for path in (options.main, options.second))
+    Table(spark, options.table, COMBINED_SILVER, options.format).overwrite(combine_feeds(*feeds))
+
+
 def _load(spark: SparkSession, options: Options) -> None:
     """Take a daily load of Parquet reports into a table that is kept up to date."""
     load = to_bronze(spark.read.schema(schemas.LOADED_FEED).parquet(options.reports))
@@ -158,8 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(_export, "gold")
     daily = command(_refresh, "raw", "root")
     daily.add_argument("--refresh-id", help="retry failed stages, and resume if run again with this id")
-    daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, metavar="SECONDS")
+    daily.add_argument("--retry-delay", type=float, default=refresh.RETRY_DELAY_SECONDS, metavar="SECONDS")
     command(_publish, "silver", "releases").add_argument("--version", type=int, required=True)
+    command(_snapshot, "silver", "snapshots").add_argument("--load-id", type=int, required=True)
+    command(_diff, "snapshots", "output").add_argument("--between", type=int, nargs=2, required=True, metavar="ID")
+    command(_combine, "main", "second", "table")
     command(_load, "reports", "table").add_argument("kind", choices=INCREMENTAL_TABLES)
     command(_correct, "silver", "notices", "table", "unmatched")
     command(_compact, "table")
