@@ -89,9 +89,9 @@ def bronze_of(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:
 
 
 def write_parquet(file: Path, rows: Iterable[dict], schema: StructType) -> None:
-    """Store rows as one Parquet file."""
+    """Store rows as one Parquet file. Its statistics would leave out NaN and so hide it from DuckDB."""
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), file)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), file, write_statistics=False)
 
 
 def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:

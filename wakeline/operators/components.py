@@ -29,9 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining = materialize(_tidy(edges))
     merges = []
-    while not merges or not remaining.isEmpty():
+    while not remaining.isEmpty():
         merges.append(materialize(_choose_targets(remaining, seed=len(merges))))
         remaining = materialize(_tidy(_contract(remaining, Lookup(merges[-1], "node"))))
+    if not merges:
+        return remaining.toDF("node", "component")
 
     labels = merges.pop()
     for earlier in reversed(merges):

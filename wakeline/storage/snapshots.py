@@ -39,5 +39,5 @@ class Snapshots:
 
     def read_as_of(self, load_id: int) -> DataFrame:
         """The latest snapshot at or before `load_id`, with its own `load_id`; no rows if there is none."""
-        earlier = [stored for stored in self.load_ids() if stored <= load_id]
+        earlier = [str(stored) for stored in self.load_ids() if stored <= load_id]
         return self._table.read_partitions(earlier[-1:])

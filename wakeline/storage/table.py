@@ -100,10 +100,18 @@ class Table:
 
     def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         """The rows of `partitions`, or all rows for `None`. A table not yet written has no rows."""
-        stored = self.read() if self.exists() else self._no_rows()
+        if not self.exists():
+            return self._no_rows()
         if partitions is None:
-            return stored
-        return stored.where(F.col(self.partition_by).isin(list(partitions)))
+            return self.read()
+        if self.table_format not in PLAIN_FORMATS:
+            return self.read().where(F.col(self.partition_by).isin(list(partitions)))
+        # A filter would have Spark list every file of the table before it prunes.
+        folders = [folder.uri for folder in map(self._partition_folder, partitions) if folder.exists()]
+        if not folders:
+            return self._no_rows()
+        stored = self.spark.read.load(folders, self.table_format, self.schema, basePath=self.path)
+        return stored.select(self.schema.names)
 
     def read_for_update(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that a change starts from, once any unfinished earlier change is complete."""
@@ -175,10 +183,13 @@ class Table:
             condition = f"{self.partition_by} = '{value}'"
             self._writer(self._no_rows()).save(self.path, mode="overwrite", replaceWhere=condition)
             return
-        folder = Location(self.spark, self.path) / f"{self.partition_by}={value}"
+        folder = self._partition_folder(value)
         if folder.exists():
             self._no_rows().drop(self.partition_by).write.save(folder.uri, self.table_format, "overwrite")
 
+    def _partition_folder(self, value: str) -> Location:
+        return Location(self.spark, self.path) / f"{self.partition_by}={value}"
+
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).drop("id").to(self.schema)
 
