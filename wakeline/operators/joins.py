@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wakeline.functions.names import column_named, unused_name
 from wakeline.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -77,25 +78,26 @@ def join_splitting_crowds(
     skew handling goes by bytes, so it misses a key that is small to read but has many matches, and
     it leaves alone a join that directly follows an aggregation. `left` is read twice.
     """
-    keys = list(keys)
-    sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / crowd).alias("_n_salts"))
-    crowds = materialize(sizes.where("_n_salts > 1"))
+    keys, n_salts, salt = list(keys), unused_name(left, "_n_salts"), unused_name(left, "_salt")
+    sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / crowd).alias(n_salts))
+    crowds = materialize(sizes.where(F.col(n_salts) > 1))
     if crowds.isEmpty():
         return left.join(shuffled(right), keys, how)
     crowds = broadcast_if_small(crowds)
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(rows, crowds, keys, "left").withColumn("_salt", salt).drop("_n_salts")
+    def salted(rows: DataFrame, salts: Column) -> DataFrame:
+        return join_null_safe(rows, crowds, keys, "left").withColumn(salt, salts).drop(n_salts)
 
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    n_ways = F.coalesce(n_salts, F.lit(1))
+    hashable = [column_named(name) for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition id spreads even identical rows, and stays the same when a task is run again.
-    dealt = salted(left, F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), n_salts))
-    repeated = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(shuffled(repeated), [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(left, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_ways))
+    repeated = salted(right, F.explode(F.sequence(F.lit(0), n_ways - 1)))
+    return dealt.join(shuffled(repeated), [*keys, salt], how).drop(salt)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An `inner`, `left` or `anti` join on `keys` with nulls equal. The keys appear once."""
+    """An `inner`, `left`, `semi` or `anti` join on `keys` with nulls equal. The keys appear once."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     joined = left.join(renamed, [F.equal_null(key, f"_right_{key}") for key in keys], how)
     return joined.drop(*(f"_right_{key}" for key in keys))
