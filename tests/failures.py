@@ -1,23 +1,30 @@
 """Failures at the worst possible moment."""
 
+from pathlib import Path
 from unittest.mock import patch
 
-from wakeline.storage.table import Table, partition_values
+from wakeline.storage.files import Location
 
 
 class Crash(Exception):
     """Stands for the application dying."""
 
 
-def crashing_rewrites():
-    """A context in which a rewrite dies after clearing the old rows, before the new ones are in place."""
+def crashing_rewrites(after_moves: int = 0):
+    """A context in which a write dies once old rows are set aside, with only `after_moves` new folders in place."""
+    move_to, moves_left = Location.move_to, iter(range(after_moves))
 
-    def clear_and_crash(table: Table, change, layout=None):
-        if table.partition_by is None:
-            table._no_rows().write.parquet(table.path, mode="overwrite")
-        else:
-            for value in partition_values(table._staged_rows(change), table.partition_by):
-                table._empty_partition(value)
-        raise Crash
+    def move_or_crash(source: Location, target: Location):
+        if ".staging/" in source.uri and next(moves_left, None) is None:
+            raise Crash
+        move_to(source, target)
 
-    return patch.object(Table, "_apply", clear_and_crash)
+    return patch.object(Location, "move_to", move_or_crash)
+
+
+def ruin_files(folder: str, pattern: str) -> None:
+    """Corrupt the matching data files on purpose, so that any job that opens one fails."""
+    files = list(Path(folder).glob(f"{pattern}/part-*"))
+    assert files
+    for file in files:
+        file.write_bytes(b"ruined for the test")

@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.failures import Crash, crashing_rewrites
 from wakeline.schemas import DATE, LONG, STRING, declare
 from wakeline.storage.compaction import compact, files_per_partition
-from wakeline.storage.scratch import materialize, shared_folder
+from wakeline.storage.scratch import LoopState, materialize, shared_folder
 from wakeline.storage.snapshots import EmptySnapshotError, Snapshots
 from wakeline.storage.table import MissingTableError, SchemaMismatchError, Table
 
@@ -82,18 +82,31 @@ def test_a_rewrite_cannot_clobber_a_partition_it_did_not_read(spark, table):
     assert ids(table.read_for_update()) == [1, 2, 3, 4]
 
 
-def test_a_rewrite_that_fails_while_computing_changes_nothing(table):
+@pytest.mark.parametrize("partitions", [None, ["2024-03-01", "2024-03-02"]])
+def test_a_replacement_that_fails_while_computing_changes_nothing(table, partitions):
+    failing = table.read().withColumn("note", F.when(F.col("id") == 4, F.raise_error("lost")).otherwise("new"))
     with pytest.raises(PySparkException):
-        table.rewrite(table.read().withColumn("note", F.raise_error("lost").cast("string")), ["2024-03-01"])
-    assert ids(table.read_for_update()) == [1, 2, 3, 4]
+        table.rewrite(failing, partitions)
+    assert ids(table.read().where("note <> 'new'")) == [1, 2, 3, 4]
+    assert not list(Path(f"{table.path}.staging").iterdir())
 
 
-def test_a_rewrite_that_stops_after_clearing_old_rows_is_finished_once(spark, table):
-    with crashing_rewrites(), pytest.raises(Crash):
-        table.merge(numbered(spark, 5, 5), DataFrame.unionByName)
-    assert ids(table.read()) == [3, 4]
-    table.append(numbered(spark, 6, 6))
-    assert ids(table.read_for_update()) == [1, 2, 3, 4, 5, 6]
+@pytest.mark.parametrize(("is_whole", "after_moves"), [(True, 0), (False, 0), (False, 1)])
+def test_a_replacement_that_stops_while_switching_is_read_whole_and_finished_once(spark, table, is_whole, after_moves):
+    new = numbered(spark, 5, 5).union(numbered(spark, 6, 6, "2024-03-03"))
+    with crashing_rewrites(after_moves), pytest.raises(Crash):
+        table.rewrite(new, None if is_whole else ["2024-03-01", "2024-03-02", "2024-03-03"])
+    assert ids(table.read_checked()) == [5, 6]
+    assert table.partitions() == ["2024-03-01", "2024-03-03"]
+    assert ids(table.read_partitions(["2024-03-02", "2024-03-03"])) == [6]
+    table.append(numbered(spark, 7, 7))
+    assert ids(table.read_for_update()) == ids(spark.read.parquet(table.path)) == [5, 6, 7]
+
+
+def test_replaced_rows_are_set_aside_and_never_deleted(spark, table):
+    table.overwrite(numbered(spark, 9, 9))
+    (replaced,) = Path(f"{table.path}.replaced").iterdir()
+    assert ids(spark.read.parquet(str(replaced))) == [1, 2, 3, 4]
 
 
 def test_compaction_aims_at_the_target_size_and_spares_tidy_partitions(spark, table):
@@ -114,8 +127,16 @@ def test_a_compaction_that_stops_halfway_loses_nothing(spark, table):
     table.append(numbered(spark, 5, 5))
     with crashing_rewrites(), pytest.raises(Crash):
         compact(table, ["id"])
-    compact(table, ["id"])
     assert ids(table.read()) == [1, 2, 3, 4, 5]
+    assert compact(table, ["id"]) == []
+    assert ids(table.read()) == [1, 2, 3, 4, 5]
+
+
+def test_compaction_splits_an_oversized_file(spark, table):
+    table.overwrite(numbered(spark, 1, 8_000))
+    (file,) = files_of(table, "2024-03-01")
+    assert compact(table, ["id"], target_bytes=file.stat().st_size // 4 + 1) == ["2024-03-01"]
+    assert (len(files_of(table, "2024-03-01")), table.read().count()) == (4, 8_000)
 
 
 def test_snapshots_are_read_as_of_a_load_and_replaced_one_at_a_time(spark, tmp_path):
@@ -133,6 +154,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_loop_keeps_only_its_latest_rows(spark):
+    state = LoopState(spark.range(3))
+    first_files = [Path(file.removeprefix("file://")) for file in state.rows.inputFiles()]
+    assert all(file.exists() for file in first_files)
+    state.advance(state.rows.selectExpr("id + 1 AS id"))
+    assert ids(state.rows) == [1, 2, 3]
+    assert not any(file.exists() for file in first_files)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,4 @@
-"""Merging the small files that frequent loads leave in a partitioned table."""
+"""Bringing the files of a partitioned table to an even size: frequent loads leave many small ones."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -12,11 +12,13 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def files_per_partition(table: Table) -> DataFrame:
-    """Each partition's `n_files` and `n_bytes`, from the listing alone: no file is opened."""
+    """Each partition's `n_files`, `n_bytes` and `largest_file`, from the listing alone: no file is opened."""
     listing = table.spark.read.format("binaryFile").load(table.path, recursiveFileLookup=True)
     value = F.regexp_extract("path", f"/{table.partition_by}=([^/]+)/[^/]+$", 1)
     partition = value.cast(table.schema[table.partition_by].dataType).alias(table.partition_by)
-    return listing.groupBy(partition).agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+    return listing.groupBy(partition).agg(
+        F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"), F.max("length").alias("largest_file")
+    )
 
 
 def tasks_per_value(column: str, n_tasks: Mapping[str, int], spread_by: Sequence[str]) -> Layout:
@@ -39,17 +41,16 @@ def tasks_per_value(column: str, n_tasks: Mapping[str, int], spread_by: Sequence
 
 
 def compact(table: Table, key: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions that have more files than their size calls for, and return them.
+    """Rewrite the partitions with more files than their size calls for, or one of twice the target; return them.
 
-    `key` identifies a row. No row changes, and a compaction that stops halfway loses none: the next
-    write to the table finishes it.
+    `key` identifies a row. No row changes, and readers get all of them even if this stops halfway.
     """
     if table.table_format not in PLAIN_FORMATS:
         raise ValueError(f"Tables in {table.table_format} format are compacted by their own command")
     table.recover()
     wanted = F.greatest(F.ceil(F.col("n_bytes") / target_bytes), F.lit(1))
-    scattered = files_per_partition(table).where(F.col("n_files") > wanted)
-    n_files = dict(scattered.select(F.col(table.partition_by).cast("string"), wanted).collect())
+    uneven = files_per_partition(table).where((F.col("n_files") > wanted) | (F.col("largest_file") > 2 * target_bytes))
+    n_files = dict(uneven.select(F.col(table.partition_by).cast("string"), wanted).collect())
     if n_files:
         layout = tasks_per_value(table.partition_by, n_files, key)
         table.rewrite(table.read_for_update(n_files), n_files, layout)

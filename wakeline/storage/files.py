@@ -1,31 +1,36 @@
-"""Folder listings and small marker files, on any file system that Spark can reach."""
+"""Folder listings, moves and small marker files, on any file system that Spark can reach."""
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder, addressed by a Hadoop URI such as `s3a://bucket/gold` or `/data/gold`."""
 
-    spark: SparkSession
-    uri: str
+    def __init__(self, spark: SparkSession, uri: str, parent: "Location | None" = None):
+        self.spark, self.uri, self._parent = spark, uri, parent
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}", self)
+
+    def beside(self, suffix: str) -> "Location":
+        """The location next to this one whose name is longer by `suffix`."""
+        return Location(self.spark, self.uri.rstrip("/") + suffix, self)
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
-        file_system, path = self._resolve()
-        return file_system.exists(path)
+        return self._file_system.exists(self._path)
+
+    def matches_anything(self) -> bool:
+        """Whether anything is stored here, if the URI is taken as a glob pattern."""
+        return bool(self._file_system.globStatus(self._path))
 
     def scheme(self) -> str:
         """The kind of file system, such as `s3a`, `hdfs` or `file`."""
-        file_system, _ = self._resolve()
-        return file_system.getUri().getScheme()
+        return self._file_system.getUri().getScheme()
 
     def names(self) -> list[str]:
         """The sorted names of what a small folder holds."""
@@ -33,17 +38,15 @@ class Location:
 
     def iter_names(self) -> Iterator[str]:
         """The names in the folder, fetched as they are asked for. Those starting with a dot are hidden."""
-        file_system, path = self._resolve()
-        if file_system.exists(path):
-            entries = file_system.listStatusIterator(path)
+        if self.exists():
+            entries = self._file_system.listStatusIterator(self._path)
             while entries.hasNext():
                 if not (name := entries.next().getPath().getName()).startswith("."):
                     yield name
 
     def read_text(self) -> str:
         """The content of a small file."""
-        file_system, path = self._resolve()
-        stream = file_system.open(path)
+        stream = self._file_system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -51,33 +54,46 @@ class Location:
 
     def create(self, text: str = "") -> None:
         """Write a small file. Fails if the file is already there."""
-        file_system, path = self._resolve()
-        stream = file_system.create(path, False)
+        stream = self._file_system.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+    def move_to(self, target: "Location") -> None:
+        """Give this folder the place `target`, which must be free and on the same file system."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+    @cached_property
+    def _path_class(self):
+        return self._parent._path_class if self._parent else getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _path(self):
+        return self._path_class(self.uri)
+
+    @cached_property
+    def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
 
 class WorkFolder(Location):
     """A folder that this application made under a random name: the only kind it ever removes."""
 
     def __init__(self, parent: Location, purpose: str):
-        super().__init__(parent.spark, (parent / f"{purpose}-{uuid.uuid4().hex}").uri)
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
+        super().__init__(parent.spark, (parent / self.name).uri, parent)
+        self._file_system.mkdirs(self._path)
 
     def remove(self, first: str | None = None) -> None:
         """Remove the folder, beginning with its file `first` if one is named."""
         for target in ([self / first] if first else []) + [self]:
-            file_system, path = target._resolve()
-            file_system.delete(path, True)
+            self._file_system.delete(target._path, True)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
-        file_system, path = self._resolve()
-        file_system.deleteOnExit(path)
+        self._file_system.deleteOnExit(self._path)

@@ -47,6 +47,27 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class LoopState:
+    """The rows that a loop carries from step to step. Only the latest version takes up space."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = None
+        self.advance(rows)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Materialize the next version, which may be made from `self.rows`, and release the one before."""
+        folder = _new_folder(rows.sparkSession, "rows")
+        folder.remove_on_exit()
+        self.rows = _written(rows, folder.uri)
+        self.release()
+        self._folder = folder
+
+    def release(self) -> None:
+        """Remove the rows now instead of when the application ends."""
+        if self._folder:
+            self._folder.remove()
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return WorkFolder(Location(spark, shared_folder(spark)), f"wakeline-{purpose}")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.schemas import LONG, declare
-from wakeline.storage.files import Location
 from wakeline.storage.table import Table, keep_layout
 
 
@@ -17,25 +16,20 @@ class Snapshots:
     """The versions of one table, each a Parquet partition of its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._folder = Location(spark, path)
         self._table = Table(spark, path, declare(schema, load_id=LONG), partition_by="load_id")
 
     def write(self, rows: DataFrame, load_id: int) -> None:
         """Store `rows` as the snapshot `load_id`, replacing that snapshot and no other.
 
-        Writing no rows touches no file, so emptiness shows without computing `rows` twice.
+        Writing no rows replaces no partition, so emptiness shows without computing `rows` twice.
         """
-        partition = self._folder / f"load_id={load_id}"
-        files_before = partition.names()
         labelled = rows.withColumn("load_id", F.lit(load_id).cast(LONG))
-        self._table.overwrite_partitions(labelled, layout=keep_layout)
-        if partition.names() == files_before:
+        if not self._table.overwrite_partitions(labelled, layout=keep_layout):
             raise EmptySnapshotError(f"Snapshot {load_id} of {self._table.path} would be empty")
 
     def load_ids(self) -> list[int]:
         """The stored snapshots, oldest first."""
-        folders = (name.partition("=") for name in self._folder.names())
-        return sorted(int(value) for column, _, value in folders if column == "load_id")
+        return sorted(map(int, self._table.partitions()))
 
     def read_as_of(self, load_id: int) -> DataFrame:
         """The latest snapshot at or before `load_id`, with its own `load_id`; no rows if there is none."""

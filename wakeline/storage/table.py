@@ -1,24 +1,21 @@
 """A stored table with a declared schema, which every write is checked against."""
 
-import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.storage.files import Location, WorkFolder
+from wakeline.storage.files import Location
+from wakeline.storage.staging import Change
 
 DEFAULT_FORMAT = "parquet"
 
-# Formats that are folders of files with no log of their own. Others carry their schema with them.
+# Formats that are mere folders of files. Others carry their schema with them, and replace rows safely themselves.
 PLAIN_FORMATS = ("parquet", "orc")
 
-# Marker files of a staged change: it is written in full, and a later run has applied it.
-_READY = "ready"
-_APPLIED = "applied"
-
 # Arranges rows in tasks before a partitioned write. Each task writes one file per partition.
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -65,26 +62,38 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`, optionally partitioned by one date or integer column. One writer at a time."""
+    """A table at `path`, optionally partitioned by a date or integer column, and within that by another.
+
+    It has one writer at a time. A replacing write that fails leaves readers all of the old rows, or all
+    of the new ones if it got as far as having written them (see `staging`).
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     table_format: str = DEFAULT_FORMAT
     partition_by: str | None = None
+    subpartition_by: str | None = None
 
     def exists(self) -> bool:
         """Whether a write has been committed here. What a failed write leaves behind is no table."""
-        return any(name != "_temporary" for name in Location(self.spark, self.path).iter_names())
+        return any(name != "_temporary" for name in self._folder.iter_names()) or bool(self._unfinished())
+
+    def partitions(self) -> list[str]:
+        """The stored partitions, sorted as text."""
+        if not self._is_plain:
+            return partition_values(self.read_partitions(None), self.partition_by)
+        change = self._unfinished()
+        if change is None:
+            return self._partitions_in(self._folder)
+        named = {*self._partitions_in(change.root_for()), *self._partitions_in(change.rows)}
+        return sorted(value for value in named if change.root_for(self._folder_name(value)))
 
     def read(self) -> DataFrame:
         """The stored rows."""
         if not self.exists():
             raise MissingTableError(f"No table at {self.path}")
-        reader = self.spark.read.format(self.table_format)
-        if self.table_format in PLAIN_FORMATS:
-            reader = reader.schema(self.schema)
-        return reader.load(self.path).select(self.schema.names)
+        return self._load(self._sources(None))
 
     def read_checked(self) -> DataFrame:
         """The rows of a table that another job wrote. It may have further columns, but may lack none.
@@ -92,10 +101,13 @@ class Table:
         Reading under the declared schema would quietly fill a missing column with nulls.
         """
         declared = self.read()
-        stored = self.spark.read.load(self.path, self.table_format).schema
-        relevant = StructType([field for field in stored if field.name in self.schema.names])
-        if faults := schema_faults(relevant, self.schema):
-            raise SchemaMismatchError(self.path, faults)
+        for root, folders in self._sources(None).items():
+            # A partitioned table without rows has no file that could disagree.
+            if any(not name.startswith("_") for name in folders[0].iter_names()):
+                stored = self._open(root, folders, schema=None).schema
+                relevant = StructType([field for field in stored if field.name in self.schema.names])
+                if faults := schema_faults(relevant, self.schema):
+                    raise SchemaMismatchError(self.path, faults)
         return declared
 
     def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
@@ -104,31 +116,45 @@ class Table:
             return self._no_rows()
         if partitions is None:
             return self.read()
-        if self.table_format not in PLAIN_FORMATS:
+        if not self._is_plain:
             return self.read().where(F.col(self.partition_by).isin(list(partitions)))
         # A filter would have Spark list every file of the table before it prunes.
-        folders = [folder.uri for folder in map(self._partition_folder, partitions) if folder.exists()]
-        if not folders:
-            return self._no_rows()
-        stored = self.spark.read.load(folders, self.table_format, self.schema, basePath=self.path)
-        return stored.select(self.schema.names)
+        return self._load(self._sources(map(self._folder_name, partitions)))
 
     def read_for_update(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows that a change starts from, once any unfinished earlier change is complete."""
         self.recover()
         return self.read_partitions(partitions)
 
-    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the table with rows that come from elsewhere."""
-        self._replace(self._admitted(rows), layout, "static")
+    def read_subpartitions_for_update(self, values: Collection[str]) -> DataFrame:
+        """Likewise the rows of these subpartitions of all partitions. No other file is listed."""
+        self.recover()
+        if not self._is_plain:
+            return self.read_partitions(None).where(F.col(self.subpartition_by).isin(list(values)))
+        pattern = self._folder / self._folder_name("*") / f"{self.subpartition_by}={{{','.join(values)}}}"
+        return self._load({self.path: [pattern]} if values and pattern.matches_anything() else {})
 
-    def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the partitions that `rows` fall into, with rows that come from elsewhere."""
-        self._replace(self._admitted(rows), layout, "dynamic")
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Replace the table."""
+        writer = self._writer(rows, layout)
+        if not self._is_plain:
+            writer.save(self.path, mode="overwrite", partitionOverwriteMode="static")
+            return
+        with Change.begin(self._folder) as change:
+            writer.save(change.rows.uri)
+            change.commit()
+
+    def overwrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> list[str]:
+        """Replace the partitions that `rows` fall into, and return them."""
+        if not self._is_plain:
+            filled = partition_values(rows, self.partition_by)
+            self.rewrite(rows, filled, layout)
+            return filled
+        return self._replace_partitions(self._writer(rows, layout), None)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored files alone."""
-        self._writer(self._admitted(rows)).save(self.path, mode="append")
+        self._writer(rows).save(self.path, mode="append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that `changes` fall into as `combine(stored rows, changes)`."""
@@ -136,76 +162,84 @@ class Table:
         self.rewrite(combine(self.read_for_update(touched), changes), touched)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str] | None, layout: Layout | None = None) -> None:
-        """Replace `partitions` (the table, if it has none) with rows that were made from them.
-
-        Overwriting files is not atomic, and the old rows are gone once it starts. So the new rows
-        are first written in full beside the table, from where `recover` can finish the job.
-        """
-        rows = self._admitted(rows)
-        change = WorkFolder(self._staging, "change")
-        rows.write.parquet((change / "rows").uri)
-        (change / "emptied.json").create(json.dumps(self._emptied(change, partitions)))
-        (change / _READY).create()
-        self._apply(change, layout)
-        change.remove(first=_READY)
+        """Replace exactly `partitions` (the table, for `None`), also those for which there are no rows."""
+        if partitions is None:
+            self.overwrite(rows, layout)
+        elif self._is_plain:
+            self._replace_partitions(self._writer(rows, layout), partitions)
+        else:
+            condition = " OR ".join(f"{self.partition_by} = '{value}'" for value in partitions) or "false"
+            self._writer(rows, layout).save(self.path, mode="overwrite", replaceWhere=condition)
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped halfway. Its folder is marked and left where it is."""
-        for name in self._staging.names():
-            change = self._staging / name
-            if (change / _READY).exists() and not (change / _APPLIED).exists():
-                self._apply(change)
-                (change / _APPLIED).create()
+        """Complete a change that stopped while its folders were being moved."""
+        if change := self._unfinished():
+            change.finish()
 
-    @property
-    def _staging(self) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}.staging")
-
-    def _staged_rows(self, change: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((change / "rows").uri)
-
-    def _emptied(self, change: Location, partitions: Collection[str] | None) -> list[str]:
-        if self.partition_by is None:
-            return []
-        filled = set(partition_values(self._staged_rows(change), self.partition_by))
-        if strays := filled.difference(partitions):
-            raise ValueError(f"Rows for {self.path} fall outside the partitions to rewrite: {strays}")
-        return sorted(set(partitions) - filled)
-
-    def _apply(self, change: Location, layout: Layout | None = None) -> None:
-        self._replace(self._staged_rows(change), layout, "dynamic" if self.partition_by and self.exists() else "static")
-        for value in json.loads((change / "emptied.json").read_text()):
-            self._empty_partition(value)
-
-    def _empty_partition(self, value: str) -> None:
-        """Dynamic overwrite passes over a partition that gets no rows, so it is replaced on its own."""
-        if self.table_format not in PLAIN_FORMATS:
-            condition = f"{self.partition_by} = '{value}'"
-            self._writer(self._no_rows()).save(self.path, mode="overwrite", replaceWhere=condition)
-            return
-        folder = self._partition_folder(value)
-        if folder.exists():
-            self._no_rows().drop(self.partition_by).write.save(folder.uri, self.table_format, "overwrite")
+    @cached_property
+    def _folder(self) -> Location:
+        return Location(self.spark, self.path)
 
-    def _partition_folder(self, value: str) -> Location:
-        return Location(self.spark, self.path) / f"{self.partition_by}={value}"
+    @property
+    def _is_plain(self) -> bool:
+        return self.table_format in PLAIN_FORMATS
+
+    def _unfinished(self) -> Change | None:
+        return Change.unfinished(self._folder)
+
+    def _folder_name(self, partition: str) -> str:
+        return f"{self.partition_by}={partition}"
+
+    def _partitions_in(self, folder: Location) -> list[str]:
+        prefix = self._folder_name("")
+        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+
+    def _sources(self, names: Iterable[str] | None) -> dict[str, list[Location]]:
+        """Where the subfolders `names`, or all rows, lie just now, by the root folder that they are below."""
+        change = self._unfinished()
+        if names is None:
+            if change is None or change.extent()[0] is None:
+                root = change.root_for() if change else self._folder
+                return {root.uri: [root]}
+            names = {name for name in self._folder.names() + change.rows.names() if not name.startswith("_")}
+        sources = {}
+        for name in names:
+            root = change.root_for(name) if change else self._folder
+            if root and (root / name).exists():
+                sources.setdefault(root.uri, []).append(root / name)
+        return sources
+
+    def _open(self, root: str, folders: list[Location], schema: StructType | None) -> DataFrame:
+        if not self._is_plain:
+            return self.spark.read.load(root, self.table_format)
+        return self.spark.read.load([folder.uri for folder in folders], self.table_format, schema, basePath=root)
+
+    def _load(self, sources: dict[str, list[Location]]) -> DataFrame:
+        parts = [self._open(root, folders, self.schema).select(self.schema.names) for root, folders in sources.items()]
+        return reduce(DataFrame.union, parts) if parts else self._no_rows()
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).drop("id").to(self.schema)
 
-    def _admitted(self, rows: DataFrame) -> DataFrame:
-        """What every write begins with: check the rows, then finish any earlier change."""
+    def _replace_partitions(self, writer: DataFrameWriter, partitions: Collection[str] | None) -> list[str]:
+        with Change.begin(self._folder) as change:
+            writer.save(change.rows.uri)
+            filled = self._partitions_in(change.rows)
+            due = set(filled if partitions is None else partitions)
+            if strays := set(filled) - due:
+                raise ValueError(f"Rows for {self.path} fall outside the partitions to rewrite: {strays}")
+            change.commit(*([self._folder_name(value) for value in values] for values in (filled, due - set(filled))))
+        return filled
+
+    def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
+        """What every write begins with: check the rows, finish any earlier change, and lay the rows out."""
         if faults := schema_faults(rows.schema, self.schema):
             raise SchemaMismatchError(self.path, faults)
         self.recover()
-        return rows.select(self.schema.names)
-
-    def _replace(self, rows: DataFrame, layout: Layout | None, extent: str) -> None:
-        self._writer(rows, layout).save(self.path, mode="overwrite", partitionOverwriteMode=extent)
-
-    def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
-        if self.partition_by is None:
+        rows = rows.select(self.schema.names)
+        levels = [name for name in (self.partition_by, self.subpartition_by) if name]
+        if not levels:
             return rows.write.format(self.table_format)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        arranged = layout(rows) if layout else rows.hint("rebalance", self.partition_by)
-        return arranged.write.format(self.table_format).partitionBy(self.partition_by)
+        arranged = layout(rows) if layout else rows.hint("rebalance", *levels)
+        return arranged.write.format(self.table_format).partitionBy(levels)
