@@ -8,4 +8,4 @@ SELECT
         FOR cell IN regexp_extract_all(',' || line_text, ',("[^"]*"|[^,]*)', 1)
     ] AS cells
 FROM ais_csv_lines
-WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+WHERE line_no <> 1 AND regexp_matches(line_text, '[^\x00-\x20]')

@@ -7,6 +7,7 @@ from wakeline.plans.bronze import to_bronze
 from wakeline.schemas import BRONZE, FEED, LONG, STRING, declare
 from wakeline.sources.feed_csv import CSV_DIALECT
 from wakeline.sources.line_archive import parse_lines
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 
 ACCEPTED = declare(BRONZE, file_name=STRING, line_no=LONG)
@@ -26,12 +27,9 @@ def quarantine_lines(
     quarantined = Table(spark, quarantine_path, QUARANTINED, table_format)
     is_faulty = F.expr("is_damaged OR timestamp IS NULL OR mmsi IS NULL")
     parsed = to_bronze(parse_lines(lines)).withColumn("line_text", F.when(is_faulty, F.col("line_text")))
-    parsed.persist()
-    try:
+    with materialized(parsed) as parsed:
         accepted.overwrite(parsed.where(~is_faulty).select(ACCEPTED.names))
         quarantined.overwrite(_diagnosed(parsed.where(is_faulty)))
-    finally:
-        parsed.unpersist()
     return accepted, quarantined
 
 

@@ -1,11 +1,24 @@
-"""The raw feed: CSV files with a header line, whose cells bind to the declared columns by position.
+"""The raw feed: CSV files whose cells bind to the declared columns by position.
 
-A damaged line still gives a row. Missing and unreadable cells are null, and extra cells are dropped.
+Line 1 of a file is its header, whatever it holds, and a line without a character above the space is
+blank. Every other line gives a row, even if damaged: missing and unreadable cells are null, and extra
+cells are dropped. Files, streams and the line archive are all read by `parse_data_lines`.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wakeline.functions.evaluation import computed_once
+from wakeline.schemas import FEED, STRING, declare
 
-from wakeline.schemas import FEED
+# Executors get this module's functions with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cells may be double-quoted, with quotes inside them doubled.
 CSV_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
@@ -13,4 +26,40 @@ CSV_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The reports of one CSV file, or of all files below a folder."""
-    return spark.read.csv(path, schema=FEED, header=True, recursiveFileLookup=True, **CSV_DIALECT)
+    return parse_files(spark.read.text(path, recursiveFileLookup=True)).select(FEED.names)
+
+
+def parse_files(text: DataFrame) -> DataFrame:
+    """`parse_data_lines` for a batch or stream that comes straight from Spark's text reader.
+
+    Spark's CSV reader would take the first report for the header where line 1 is blank, and no built-in
+    function can tell a file's first line. So one number per line, and none of the text, passes through Python.
+    """
+    file_if_first_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    is_header = F.arrow_udf(_starts_file, "boolean").asNondeterministic()(F.coalesce(file_if_first_split, F.lit(0)))
+    lines = text.withColumn("is_header", is_header).where("NOT is_header").drop("is_header")
+    return parse_data_lines(lines.withColumnRenamed("value", "line_text"))
+
+
+def parse_data_lines(lines: DataFrame) -> DataFrame:
+    """The `lines` whose `line_text` is not blank, with the feed's columns added.
+
+    Also adds `is_damaged`, true where cells were missing, extra or unreadable.
+    """
+    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "damaged_text"}
+    cells = F.from_csv("line_text", declare(FEED, damaged_text=STRING).toDDL(), options)
+    return (
+        lines.where(F.col("line_text").rlike(r"[^\x00-\x20]"))
+        .withColumn("cells", computed_once(cells))
+        .select(*lines.columns, "cells.*")
+        .withColumn("is_damaged", F.isnotnull("damaged_text"))
+        .drop("damaged_text")
+    )
+
+
+def _starts_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    last = 0
+    for batch in batches:
+        files = np.concatenate([[last], batch.to_numpy()])
+        yield pa.array((files[1:] != 0) & (files[1:] != files[:-1]))
+        last = files[-1]

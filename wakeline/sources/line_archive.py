@@ -1,50 +1,22 @@
 """The line archive: delivered CSV files kept as a table of `file_name`, `line_no` and `line_text`."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wakeline.functions.evaluation import computed_once
-from wakeline.schemas import FEED, STRING, declare
-from wakeline.sources.feed_csv import CSV_DIALECT
-
-LINES_PER_PART = 100_000
+from wakeline.sources.feed_csv import parse_data_lines
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Read archived lines as ingestion reads their files, which skips headers and blank lines.
-
-    Adds the feed's columns and `is_damaged`, true where cells were missing, extra or unreadable.
-    """
-    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "damaged_text"}
-    cells = F.from_csv("line_text", declare(FEED, damaged_text=STRING).toDDL(), options)
-    return (
-        lines.where("line_no <> 1 AND trim(line_text) <> ''")
-        .withColumn("cells", computed_once(cells))
-        .select(*lines.columns, "cells.*")
-        .withColumn("is_damaged", F.isnotnull("damaged_text"))
-        .drop("damaged_text")
-    )
+    """Read archived lines just as ingestion reads their files (see `parse_data_lines`)."""
+    return parse_data_lines(lines.where("line_no <> 1"))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add archived files to a folder as CSV, each in `folder/file_name=<name>/`, for ingestion to read.
-
-    Lines keep their text and order. A long file is cut into parts, so that many tasks can write it.
-    The CSV reader drops the first line of a file that is not blank, so every part that would lack
-    a header is given one.
-    """
-    parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    headers = (
-        parts.where("part <> 0 OR (line_no = 1 AND trim(line_text) = '')")
-        .groupBy("file_name", "part")
-        .agg((F.min("line_no") - 1).alias("line_no"), F.lit(",".join(FEED.names)).alias("line_text"))
-    )
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Add archived files to a folder, each line for line as one file in `folder/file_name=<name>/`."""
     (
-        parts.unionByName(headers)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .drop("line_no")
+        lines.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line_text")
         .write.mode("append")
-        .partitionBy("file_name", "part")
+        .partitionBy("file_name")
         .text(folder)
     )

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wakeline.plans.bronze import to_bronze
-from wakeline.schemas import FEED, LOADED_FEED, LONG, STRING, declare
-from wakeline.sources.feed_csv import CSV_DIALECT
+from wakeline.schemas import FEED, LOADED_FEED, STRING, declare
+from wakeline.sources.feed_csv import parse_files
 
 
 def landed_reports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -17,16 +17,19 @@ def landed_reports(spark: SparkSession, folder: str, files_per_batch: int | None
 
 def landed_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The reports of raw CSV files, each with its `file_name`."""
-    feed = _reader(spark, FEED, files_per_batch).csv(folder, header=True, **CSV_DIALECT)
+    text = _reader(spark, declare(value=STRING), files_per_batch).text(folder)
     encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return to_bronze(feed.withColumn("file_name", F.url_decode(encoded_name)))
+    return _named_reports(text.withColumn("file_name", F.url_decode(encoded_name)))
 
 
 def restored_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The reports of files that `restore_files` puts back, each with its archived `file_name`."""
-    schema = declare(FEED, file_name=STRING, part=LONG)
-    feed = _reader(spark, schema, files_per_batch).csv(folder, header=True, **CSV_DIALECT)
-    return to_bronze(feed.drop("part").fillna({"file_name": ""}))
+    text = _reader(spark, declare(value=STRING, file_name=STRING), files_per_batch).text(folder)
+    return _named_reports(text).fillna({"file_name": ""})
+
+
+def _named_reports(text: DataFrame) -> DataFrame:
+    return to_bronze(parse_files(text).select(*FEED.names, "file_name"))
 
 
 def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
