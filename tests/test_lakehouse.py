@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,12 +16,20 @@ from wakeline.cli import named_queries
 from wakeline.dataset import Dataset
 from wakeline.plans import gold, queries
 from wakeline.plans.comparison import diff_versions
-from wakeline.plans.refresh import Lakehouse, RefreshJournal, refresh, refresh_stages, resume, stage_summary
-from wakeline.plans.silver import silver_columns, to_silver
-from wakeline.schemas import CSV_LINES, FACT, KEYED_FACT, REPORT_KEY
-from wakeline.session import FORMAT_SETTING, ROOT_SETTING, SILVER_SETTING, ObjectStore
+from wakeline.plans.refresh import (
+    Lakehouse,
+    RefreshJournal,
+    StageFailedError,
+    refresh,
+    refresh_stages,
+    resume,
+    stage_summary,
+)
+from wakeline.plans.silver import silver_columns, to_silver, write_silver
+from wakeline.schemas import CSV_LINES, FACT, FEED, KEYED_FACT, REPORT_KEY
+from wakeline.session import FORMAT_SETTING, ROOT_SETTING, ObjectStore
 from wakeline.sources.feed_csv import read_feed
-from wakeline.sources.line_archive import restore_files
+from wakeline.sources.line_archive import parse_lines, restore_files
 from wakeline.storage.releases import Releases
 from wakeline.storage.table import MissingTableError, SchemaMismatchError
 
@@ -54,9 +63,18 @@ def test_archived_files_come_back_line_for_line(spark, tmp_path):
     (file,) = (tmp_path / "whole").rglob("part-*.txt")
     assert file.read_text(encoding="utf-8").splitlines() == ["head", *lines]
 
-    restore_files(archive, str(tmp_path / "parts"), lines_per_part=10)
-    assert len(list((tmp_path / "parts").rglob("part-*.txt"))) == 3
-    assert_same_rows(read_feed(spark, str(tmp_path / "parts")), read_feed(spark, str(tmp_path / "whole")))
+
+@pytest.mark.parametrize("split_bytes", ["128m", "100"])
+def test_line_1_is_the_header_and_blank_lines_are_skipped_in_files_and_archive_alike(spark, tmp_path, split_bytes):
+    lines = [csv_line(report(1)), "\t", csv_line(report(2)), " \x01", "", csv_line(report(3))]
+    files = [archived(f"{number}.csv", lines, header) for number, header in enumerate(["a,b", "\t", "", " ", lines[0]])]
+    archive = frame(spark, [row for file in files for row in file], CSV_LINES)
+    restore_files(archive, str(tmp_path))
+    settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "2"}
+    with configured(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        rows = to_arrow(read_feed(spark, str(tmp_path)))
+    assert rows.num_rows == 3 * len(files)
+    assert_same_rows(rows, parse_lines(archive).select(FEED.names))
 
 
 def test_the_least_copy_survives_in_any_order(spark):
@@ -78,10 +96,10 @@ def test_a_few_silver_columns_equal_those_of_the_full_table(spark, awkward_data,
 @pytest.mark.parametrize("name", ["daily_traffic", "status_durations", "eta_accuracy"])
 def test_queries_can_start_from_a_stored_silver_table(spark, awkward_data, tmp_path, name):
     data = Dataset(spark, awkward_data)
-    data.silver().write.parquet(str(tmp_path / "silver"))
-    without_reports = write_dataset(tmp_path / "data", ports=to_arrow(data.ports()).to_pylist())
-    with configured(spark, {SILVER_SETTING: str(tmp_path / "silver")}):
-        assert_same_rows(named_queries()[name](spark, without_reports), defined(name, awkward_data))
+    without_reports = write_dataset(tmp_path, ports=to_arrow(data.ports()).to_pylist())
+    write_silver(data.bronze(), f"{without_reports}/silver.parquet")
+    assert_same_rows(named_queries()[name](spark, without_reports), defined(name, awkward_data))
+    assert queries.bronze_to_silver(spark, without_reports).isEmpty()
 
 
 def without_unique_ids(fact):
@@ -118,6 +136,27 @@ def test_a_refresh_replaces_what_was_there(spark, tmp_path):
     assert all(spark.read.parquet(table.path).schema == table.schema for table in exports.values())
 
 
+def test_dimensions_and_fact_run_side_by_side_and_a_failed_table_keeps_its_old_rows(spark, tmp_path, monkeypatch):
+    lake, both_started = Lakehouse(str(tmp_path / "lake")), Barrier(2, timeout=120)
+    refresh(spark, raw_file(tmp_path, csv_line(report(0))), lake)
+
+    def change(name: str, alter):
+        model = gold.GOLD_MODEL[name]
+
+        def build(silver):
+            both_started.wait()
+            return alter(model.build(silver))
+
+        monkeypatch.setitem(gold.GOLD_MODEL, name, model._replace(build=build))
+
+    change("dim_time", lambda rows: rows.withColumn("time", F.raise_error("lost").cast("string")))
+    change(gold.FACT_TABLE, lambda rows: rows)
+    with pytest.raises(StageFailedError, match="dimensions"):
+        refresh(spark, raw_file(tmp_path, csv_line(report(0, 1)), csv_line(report(1, 2))), lake)
+    assert sizes(gold.gold_tables(spark, lake.gold_path)) == [1, 1, 2, 1, 2]
+    assert sizes(gold.exported_tables(spark, lake.gold_path)) == [1] * 5
+
+
 def test_a_refresh_goes_to_the_file_system_and_format_that_the_session_names(spark, awkward_data, tmp_path):
     settings = {
         "fs.viewfs.mounttable.bucket.link./lake": tmp_path.as_uri(),

@@ -9,9 +9,8 @@ from wakeline import schemas
 from wakeline.delivery_period import DeliveryPeriod
 from wakeline.plans.bronze import to_bronze
 from wakeline.plans.silver import read_silver, silver_columns, to_silver
-from wakeline.session import FORMAT_SETTING, SILVER_SETTING
 from wakeline.sources.line_archive import parse_lines
-from wakeline.storage.table import DEFAULT_FORMAT
+from wakeline.storage.files import Location
 from wakeline.tracks.fixes import to_fixes
 
 
@@ -19,8 +18,8 @@ from wakeline.tracks.fixes import to_fixes
 class Dataset:
     """The tables below `folder`, each a Parquet file or folder named `<table>.parquet`.
 
-    Silver rows are cleaned from the reports as they are needed, unless the session's
-    `spark.wakeline.silver` names a stored silver table to read instead.
+    If the folder also holds a stored table `silver`, analyses start from that instead of cleaning the
+    reports again. Jobs that build silver never do.
     """
 
     spark: SparkSession
@@ -71,9 +70,8 @@ class Dataset:
         return to_bronze(parse_lines(self.csv_lines()).select(schemas.FEED.names))
 
     def silver(self) -> DataFrame:
-        """The silver rows in full."""
-        stored = self._stored_silver()
-        return to_silver(self.bronze()) if stored is None else stored
+        """The silver rows in full, cleaned from the reports."""
+        return to_silver(self.bronze())
 
     def silver_with(self, *columns: str) -> DataFrame:
         """The key and the named columns of the silver rows."""
@@ -86,9 +84,8 @@ class Dataset:
         return to_fixes(self.loads() if stored is None else stored.select(*schemas.REPORT_KEY, *columns), columns)
 
     def _stored_silver(self) -> DataFrame | None:
-        path = self.spark.conf.get(SILVER_SETTING, None)
-        table_format = self.spark.conf.get(FORMAT_SETTING, DEFAULT_FORMAT)
-        return read_silver(self.spark, path, table_format) if path else None
+        stored = Location(self.spark, self.folder) / "silver.parquet"
+        return read_silver(self.spark, stored.uri) if stored.exists() else None
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -52,10 +52,21 @@ def exported_tables(spark: SparkSession, gold_path: str) -> dict[str, Table]:
 def write_gold(
     silver: DataFrame, gold_path: str, names: Sequence[str] = tuple(GOLD_MODEL), table_format: str = DEFAULT_FORMAT
 ) -> dict[str, Table]:
-    """Replace the named gold tables. Each scans `silver` for its own columns, so pass a stored table."""
+    """Replace the named gold tables side by side. Each scans `silver` for its own columns, so pass a stored table.
+
+    If one fails, the others are still written. Only the categories wait: where the ship types are
+    written too, they are taken from those few rows instead of from another scan.
+    """
     spark = silver.sparkSession
     tables = gold_tables(spark, gold_path, table_format)
-    run_together(spark, [partial(tables[name].overwrite, GOLD_MODEL[name].build(silver)) for name in names])
+    derived = {"dim_ship_type_category"}.intersection(names) if "dim_ship_type" in names else set()
+
+    def write(name: str, rows: DataFrame) -> None:
+        tables[name].overwrite(GOLD_MODEL[name].build(rows))
+        if name == "dim_ship_type" and derived:
+            write(*derived, tables[name].read().selectExpr("ship_type_code AS ship_type"))
+
+    run_together(spark, [partial(write, name, silver) for name in names if name not in derived])
     return {name: tables[name] for name in names}
 
 

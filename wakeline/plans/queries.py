@@ -14,7 +14,7 @@ from wakeline.plans.comparison import COMBINED_SILVER, combine_feeds
 from wakeline.plans.corrections import AMENDABLE, CorrectedSilver
 from wakeline.plans.fact import keyed_fact
 from wakeline.plans.refresh import Lakehouse, refresh, refresh_stages
-from wakeline.plans.silver import identified, to_silver
+from wakeline.plans.silver import identified, to_silver, write_silver
 from wakeline.schemas import REPORT_KEY, SILVER, VESSEL_DESCRIPTION
 from wakeline.session import FORMAT_SETTING, ROOT_SETTING
 from wakeline.sources.line_archive import restore_files
@@ -38,7 +38,7 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered reports, and return the stored silver table."""
-    return _stored_silver(spark, data_dir, _scratch_lake(spark)).read()
+    return _stored_silver(spark, data_dir, _scratch_lake(spark)).read().select(SILVER.names)
 
 
 def silver_to_gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +152,4 @@ def _raw_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, lake: Lakehouse) -> Table:
-    silver = Table(spark, lake.silver_path, SILVER)
-    silver.overwrite(Dataset(spark, data_dir).silver())
-    return silver
+    return write_silver(Dataset(spark, data_dir).bronze(), lake.silver_path)

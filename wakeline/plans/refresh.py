@@ -10,10 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import run_together
 from wakeline.plans import gold
 from wakeline.plans.bronze import build_bronze
-from wakeline.plans.silver import build_silver
-from wakeline.schemas import BRONZE, SILVER
+from wakeline.plans.silver import build_silver, silver_table
+from wakeline.schemas import BRONZE
 from wakeline.storage.files import Location
 from wakeline.storage.inventory import row_counts
 from wakeline.storage.table import DEFAULT_FORMAT, Table
@@ -23,6 +24,14 @@ RETRY_DELAY_SECONDS = 300.0
 log = logging.getLogger(__name__)
 
 
+class StageFailedError(RuntimeError):
+    """A stage of the refresh failed. `stage` names it, and the cause says why."""
+
+    def __init__(self, stage: str):
+        self.stage = stage
+        super().__init__(f"The {stage} stage failed")
+
+
 class Stage(NamedTuple):
     """One job of the refresh, and the tables that it replaces."""
 
@@ -72,7 +81,7 @@ def refresh_stages(spark: SparkSession, raw_path: str, lake: Lakehouse) -> list[
         Stage(
             "silver",
             partial(build_silver, spark, bronze, silver, table_format),
-            {"silver": Table(spark, silver, SILVER, table_format)},
+            {"silver": silver_table(spark, silver, table_format)},
         ),
         Stage(
             "dimensions",
@@ -93,10 +102,15 @@ def refresh_stages(spark: SparkSession, raw_path: str, lake: Lakehouse) -> list[
 
 
 def refresh(spark: SparkSession, raw_path: str, lake: Lakehouse) -> None:
-    """Rebuild bronze, silver, gold and the exports. Afterwards they hold only this feed's rows."""
-    for stage in refresh_stages(spark, raw_path, lake):
-        log.info("Running stage %s", stage.name)
-        stage.run()
+    """Rebuild bronze, silver, gold and the exports. Afterwards they hold only this feed's rows.
+
+    The dimensions and the fact are built side by side, and either finishes if the other fails. A
+    failure raises `StageFailedError` before anything that depends on the stage starts, and a table
+    whose write failed keeps its old rows.
+    """
+    bronze, silver, dimensions, fact, export = refresh_stages(spark, raw_path, lake)
+    for step in ([bronze], [silver], [dimensions, fact], [export]):
+        run_together(spark, [partial(_run, stage) for stage in step])
 
 
 class RefreshJournal:
@@ -159,6 +173,14 @@ def stage_summary(stages: Sequence[Stage], journal: RefreshJournal) -> DataFrame
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _run(stage: Stage) -> None:
+    log.info("Running stage %s", stage.name)
+    try:
+        stage.run()
+    except Exception as error:
+        raise StageFailedError(stage.name) from error
+
+
 def _attempt(stage: Stage, journal: RefreshJournal, retries: int, retry_delay: float) -> None:
     for retries_left in range(retries, -1, -1):
         journal.note_attempt(stage.name)

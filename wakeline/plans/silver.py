@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.text import clean_label
 from wakeline.functions.times import ETA_PATTERN, parse_utc, utc_date
 from wakeline.operators.dedup import first_per_key
-from wakeline.schemas import BRONZE, REPORT_DETAILS, REPORT_KEY, SILVER
+from wakeline.schemas import BRONZE, DATE, REPORT_DETAILS, REPORT_KEY, SILVER, declare
 from wakeline.storage.table import DEFAULT_FORMAT, Table
 
 LABELS = ("navigational_status", "ship_type", "cargo_type")
+DATED_SILVER = declare(SILVER, report_date=DATE)
 
 
 def identified(bronze: DataFrame) -> DataFrame:
@@ -62,10 +63,20 @@ def read_silver(spark: SparkSession, path: str, table_format: str = DEFAULT_FORM
     return Table(spark, path, SILVER, table_format).read_checked()
 
 
+def silver_table(spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> Table:
+    """The silver table of a refresh, stored by date so that readers can prune it and `compact` can take it."""
+    return Table(spark, path, DATED_SILVER, table_format, partition_by="report_date")
+
+
+def write_silver(bronze: DataFrame, silver_path: str, table_format: str = DEFAULT_FORMAT) -> Table:
+    """Replace the silver table with the cleaned `bronze` rows."""
+    silver = silver_table(bronze.sparkSession, silver_path, table_format)
+    silver.overwrite(with_report_date(to_silver(bronze)))
+    return silver
+
+
 def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, table_format: str = DEFAULT_FORMAT
 ) -> Table:
     """Replace the silver table with the cleaned contents of the bronze table."""
-    silver = Table(spark, silver_path, SILVER, table_format)
-    silver.overwrite(to_silver(Table(spark, bronze_path, BRONZE, table_format).read_checked()))
-    return silver
+    return write_silver(Table(spark, bronze_path, BRONZE, table_format).read_checked(), silver_path, table_format)

@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 
 from wakeline.storage.table import DEFAULT_FORMAT
 
-# Session settings that point the queries at a lakehouse, or at a stored silver table to start from.
+# Session settings that name the lakehouse which `object_store_refresh` writes.
 ROOT_SETTING = "spark.wakeline.root"
-SILVER_SETTING = "spark.wakeline.silver"
 FORMAT_SETTING = "spark.wakeline.format"
 
 # Defaults for the jobs' own sessions. Whatever is given to `spark-submit` takes precedence.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.plans.silver import clean, identified, with_report_date
-from wakeline.schemas import BRONZE, DATE, LONG, REPORT_DETAILS, REPORT_KEY, SILVER, STRING, declare
+from wakeline.plans.silver import DATED_SILVER, clean, identified, with_report_date
+from wakeline.schemas import BRONZE, LONG, REPORT_DETAILS, REPORT_KEY, STRING, declare
 from wakeline.storage.table import keep_layout
 from wakeline.streaming.job import StreamingJob, append_unseen
 
@@ -37,7 +37,7 @@ class BronzeStream(StreamingJob):
 class SilverStream(StreamingJob):
     """One clean row per report, from the first batch that brings it, however late the repeats come."""
 
-    schema = declare(SILVER, report_date=DATE)
+    schema = DATED_SILVER
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         append_unseen(self.table, with_report_date(clean(identified(batch))), REPORT_KEY, REPORT_DETAILS)
