@@ -1,11 +1,14 @@
 """Tables that take in loads one by one end up as if they had been built from all at once."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.failures import Crash, crashing_rewrites
+from tests.failures import Crash, crashing_rewrites, ruin_files
 from tests.made_up import bronze_of, day, frame, loads_of, moment, report
+from wakeline.concurrency import run_together
 from wakeline.dataset import Dataset
 from wakeline.plans.corrections import CorrectedSilver
 from wakeline.plans.incremental import CurrentVessels, FactLog, MergedSilver
@@ -17,6 +20,10 @@ def load(spark, number: int, *reports: dict):
     return loads_of(spark, [row | {"load_date": day(number)} for row in reports])
 
 
+def notice(number: int, kind: str, row: dict) -> dict:
+    return row | {"correction_id": number, "issued_at": moment(number), "correction_kind": kind}
+
+
 def stored(target, *columns: str) -> list:
     return sorted(target.table.read().select(*columns).collect())
 
@@ -52,6 +59,22 @@ def test_a_late_report_gets_a_new_id_and_a_repeat_gets_none(spark, tmp_path):
     assert first_files < set(facts.table.read().inputFiles())
 
 
+def test_ids_stay_gapless_when_loads_come_out_of_order(spark, tmp_path):
+    facts = FactLog(spark, str(tmp_path / "facts"))
+    for number in (5, 3, 6):
+        facts.take_in(load(spark, number, report(mmsi=number)))
+    assert stored(facts, "movement_id", "mmsi") == [(1, 5), (2, 3), (3, 6)]
+
+
+@pytest.mark.parametrize(("kind", "unrelated"), [(MergedSilver, "report_date"), (FactLog, "*/report_date")])
+def test_a_load_with_a_wrong_clock_opens_no_unrelated_date(spark, tmp_path, kind, unrelated):
+    target = kind(spark, str(tmp_path / "table"))
+    target.start(loads_of(spark, [report(number * 86_400) for number in (0, 1, 2)]))
+    ruin_files(target.table.path, f"{unrelated}={day(1)}")
+    target.take_in(load(spark, 3, report(-7_168 * 86_400), report(3 * 86_400), report(2 * 86_400)))
+    assert target.table.read().where(F.col("report_date") != day(1)).count() == 4
+
+
 def test_each_attribute_keeps_its_own_latest_value(spark, tmp_path):
     vessels = CurrentVessels(spark, str(tmp_path / "vessels"))
     vessels.start(load(spark, 1, report(10, name="OLD", length=10.0), report(30, name="NEW"), report(30, name="ANEW")))
@@ -60,9 +83,6 @@ def test_each_attribute_keeps_its_own_latest_value(spark, tmp_path):
 
 
 def test_amendments_give_the_same_result_in_any_order(spark, tmp_path):
-    def notice(number: int, kind: str, row: dict) -> dict:
-        return row | {"correction_id": number, "issued_at": moment(number), "correction_kind": kind}
-
     silver = CorrectedSilver(spark, str(tmp_path / "silver"), str(tmp_path / "unmatched"))
     reports = [report(mmsi=mmsi, draught=5.0, destination="HOME") for mmsi in (1, 2)] + [report(90_000, 3)]
     silver.start(to_silver(bronze_of(spark, reports)))
@@ -76,3 +96,30 @@ def test_amendments_give_the_same_result_in_any_order(spark, tmp_path):
     assert remaining == [(1, 5.0, "AWAY", 2), (2, 5.0, "AWAY", 4)]
     unmatched = silver.unmatched.read().select("correction_id", "timestamp")
     assert sorted(unmatched.collect()) == [(6, report()["timestamp"]), (7, "?")]
+
+
+def test_no_batching_repetition_or_stop_changes_what_notices_do(spark, tmp_path):
+    notices = [
+        notice(1, "retract", report(mmsi=1, draught=9.0)),
+        notice(2, "amend", report(mmsi=1, destination="AWAY")),
+        notice(3, "amend", report(mmsi=2, draught=6.0)),
+        notice(4, "retract", report(mmsi=2)),
+        notice(5, "retract", report(mmsi=9)),
+    ]
+
+    def outcome(batches: str, stop_after_moves: int | None = None) -> tuple:
+        folder = tmp_path / f"{batches}-{stop_after_moves}".replace(" ", "_")
+        silver = CorrectedSilver(spark, str(folder / "silver"), str(folder / "unmatched"))
+        silver.start(to_silver(bronze_of(spark, [report(mmsi=mmsi, draught=5.0) for mmsi in (1, 2, 3)])))
+        for numbers in batches.split():
+            batch = frame(spark, [notices[int(number) - 1] for number in numbers], CORRECTIONS)
+            if stop_after_moves is not None:
+                with crashing_rewrites(stop_after_moves), pytest.raises(Crash):
+                    silver.apply(batch)
+            silver.apply(batch)
+        unmatched = silver.unmatched.read().select("correction_id").collect()
+        return stored(silver, "mmsi", "draught", "destination", "correction_id"), unmatched
+
+    outcomes = run_together(spark, [partial(outcome, each) for each in ("12345 12345", "135 24", "245 13 4", "145 23 1")])
+    expected = ([(1, 5.0, "AWAY", 2), (3, 5.0, None, None)], [(5,)])
+    assert [*outcomes, outcome("145 23", stop_after_moves=1)] == [expected] * 5

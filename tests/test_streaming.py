@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import to_arrow
-from tests.failures import Crash, crashing_rewrites
-from tests.made_up import bronze_of, csv_line, frame, moment, report, write_parquet, zone
+from tests.failures import Crash, crashing_rewrites, ruin_files
+from tests.made_up import bronze_of, csv_line, day, frame, moment, report, write_parquet, zone
 from wakeline.schemas import LOADED_FEED, SEA_ZONES
 from wakeline.streaming.job import StreamingJob
 from wakeline.streaming.layers import BronzeStream, SilverStream
@@ -53,7 +53,7 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     landing.mkdir()
     (landing / "a 1+1.csv").write_text(f"header\n{csv_line(report())}\n\nheader\n")
     catch_up(job, tmp_path, landed_csv)
-    (landing / "b.csv").write_text(f"header\n{csv_line(report(mmsi=None))}\n")
+    (landing / "b.csv").write_text(f"\t\n{csv_line(report(mmsi=None))}\n\t\n")
     (landing / "c.csv").write_text("header\n")
     catch_up_with_replay(job, tmp_path, landed_csv)
     files = job.ingested_files().drop("first_time", "last_time")
@@ -105,10 +105,28 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
     ]
 
 
-def test_sessions_survive_a_stop_in_the_middle_of_a_batch(spark, tmp_path):
+@pytest.mark.parametrize("after_moves", [0, 1])
+def test_sessions_survive_a_stop_in_the_middle_of_a_batch(spark, tmp_path, after_moves):
     job = ReportingSessions(spark, str(tmp_path / "table"))
     job.take_in(bronze_of(spark, [report(0)]), 0)
-    with crashing_rewrites(), pytest.raises(Crash):
+    with crashing_rewrites(after_moves), pytest.raises(Crash):
         job.take_in(bronze_of(spark, [report(60)]), 1)
     job.take_in(bronze_of(spark, [report(60)]), 1)
     assert stored(job, "session_start", "session_end", "n_rows") == [(moment(0), moment(60), 2)]
+
+
+@pytest.mark.parametrize(("kind", "partition"), [(ReportingSessions, "end_date"), (HourlyTraffic, "report_date")])
+def test_a_batch_with_a_wrong_clock_opens_no_unrelated_date(spark, tmp_path, kind, partition):
+    job = kind(spark, str(tmp_path / "table"))
+    job.take_in(bronze_of(spark, [report(0), report(9 * DAY)]), 0)
+    ruin_files(str(tmp_path), f"table*/{partition}={day(0)}")
+    job.take_in(bronze_of(spark, [report(-7_168 * DAY), report(9 * DAY + 60)]), 1)
+    assert job.table.read().where(f"{partition} <> '{day(0)}'").count() == 2
+
+
+def test_only_the_hours_of_a_batch_are_counted_again(spark, tmp_path):
+    job = HourlyTraffic(spark, str(tmp_path / "table"))
+    job.take_in(bronze_of(spark, [report(0), report(3_600)]), 0)
+    job.table.overwrite(job.table.read().replace(1, 99, "n_reports"))
+    job.take_in(bronze_of(spark, [report(3_601)]), 1)
+    assert stored(job, "hour_start", "n_reports") == [(moment(0), 99), (moment(3_600), 2)]

@@ -9,11 +9,11 @@ from wakeline.operators.joins import broadcast_if_small, join_null_safe, shuffle
 from wakeline.plans.silver import with_report_date
 from wakeline.schemas import CORRECTIONS, DATE, LONG, REPORT_KEY, SILVER, declare
 from wakeline.storage.scratch import materialized
-from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
+from wakeline.storage.table import DEFAULT_FORMAT, Table, keep_layout, partition_values
 
 AMENDABLE = ("draught", "destination")
 
-# An amended row remembers its notice and the values it replaced, for the sake of later notices.
+# A corrected row remembers its notice and the values it replaced, for the sake of later notices.
 _AMENDMENT = declare(
     correction_id=LONG,
     issued_at=CORRECTIONS["issued_at"].dataType,
@@ -34,48 +34,70 @@ def latest_notices(notices: DataFrame) -> DataFrame:
     return first_per_key(notices, REPORT_KEY, [F.desc("issued_at"), F.desc("correction_id")])
 
 
-def corrected(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Stored rows less the retracted ones, and with each amendment in place of any earlier one."""
+def corrected(reports: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `reports` whose notice is newer than the one they carry, with that applied in its place.
+
+    A report that it withdraws stays among them, marked `is_retracted`.
+    """
     notice = F.struct("correction_kind", "issued_at", "correction_id", *AMENDABLE)
-    notices = latest.select(*REPORT_KEY, notice.alias("notice"))
-    is_outdated = F.expr("(notice.issued_at, notice.correction_id) <= (issued_at, correction_id)")
-    changes = {name: F.coalesce(f"notice.{name}", name) for name in ("correction_id", "issued_at")}
+    changes = {name: F.col(f"notice.{name}") for name in ("correction_id", "issued_at")}
+    changes["is_retracted"] = F.col("notice.correction_kind") == "retract"
     for name in AMENDABLE:
         reported = F.when(F.isnull("correction_id"), F.col(name)).otherwise(F.col(f"reported_{name}"))
-        changes[name] = F.when(F.isnull("notice"), F.col(name)).otherwise(F.coalesce(f"notice.{name}", reported))
-        changes[f"reported_{name}"] = F.when(F.isnotnull(changes["correction_id"]), reported)
+        changes |= {name: F.coalesce(f"notice.{name}", reported), f"reported_{name}": reported}
     return (
-        join_null_safe(stored, broadcast_if_small(notices), REPORT_KEY, "left")
-        .withColumn("notice", F.when(~is_outdated, F.col("notice")))
-        .where("notice.correction_kind IS DISTINCT FROM 'retract'")
+        join_null_safe(reports, shuffled(latest.select(*REPORT_KEY, notice.alias("notice"))), REPORT_KEY, "inner")
+        .where("correction_id IS NULL OR (notice.issued_at, notice.correction_id) > (issued_at, correction_id)")
         .withColumns(changes)
         .drop("notice")
     )
 
 
 class CorrectedSilver:
-    """Silver by report date, to which notices are applied in place.
+    """Silver by report date, to which notices are applied in place, in any order, batching and repetition.
 
-    Amendments may be applied in any order and any number of times; a retraction is final.
-    `unmatched` holds the notices of the last application whose report was not in the table: it has
-    not arrived yet, never existed, or had been retracted before.
+    `retracted`, at `<path>_retracted`, keeps each withdrawn report with its latest retraction, so that
+    a later amendment can bring it back. `unmatched` gathers the notices whose report has not arrived or
+    never existed; every application tries them again. One that stops halfway is simply repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, unmatched_path: str, table_format: str = DEFAULT_FORMAT):
-        self.table = Table(spark, path, CORRECTED_SILVER, table_format, partition_by="report_date")
+        self.table = Table(spark, path, CORRECTED_SILVER, table_format, "report_date")
+        self.retracted = Table(spark, f"{path.rstrip('/')}_retracted", CORRECTED_SILVER, table_format, "report_date")
         self.unmatched = Table(spark, unmatched_path, CORRECTIONS, table_format)
 
     def start(self, silver: DataFrame) -> None:
-        """Replace the table with uncorrected silver rows."""
+        """Replace the table with uncorrected silver rows. Unmatched notices stay, to be tried on these."""
         unamended = {field.name: F.lit(None).cast(field.dataType) for field in _AMENDMENT}
-        self.table.overwrite(with_report_date(silver).withColumns(unamended))
+        uncorrected = with_report_date(silver).withColumns(unamended)
+        self.table.overwrite(uncorrected)
+        if self.retracted.exists():
+            self.retracted.overwrite(uncorrected.limit(0))
 
     def apply(self, corrections: DataFrame) -> None:
-        """Update and delete reports, rewriting only the dates that a notice names."""
-        notices = read_notices(corrections)
-        with materialized(latest_notices(notices.dropna(subset=["mmsi", "timestamp"]))) as latest:
-            dates = partition_values(latest, "report_date")
-            stored = self.table.read_for_update(dates)
-            strays = join_null_safe(notices.distinct(), shuffled(stored.select(*REPORT_KEY)), REPORT_KEY, "anti")
-            self.unmatched.overwrite(strays.withColumn("timestamp", F.col("timestamp_text")).select(CORRECTIONS.names))
-            self.table.rewrite(corrected(stored, latest), dates)
+        """Update and delete reports, rewriting only the dates on which something changes."""
+        waiting = self.unmatched.read_for_update()
+        with materialized(read_notices(corrections.unionByName(waiting).distinct())) as notices:
+            latest = latest_notices(notices.dropna(subset=["mmsi", "timestamp"]))
+            with materialized(self._named_by(latest)) as named, materialized(corrected(named, latest)) as changed:
+                self._store(changed)
+                strays = join_null_safe(notices, shuffled(named.select(*REPORT_KEY)), REPORT_KEY, "anti")
+                strays = strays.withColumn("timestamp", F.col("timestamp_text"))
+                self.unmatched.overwrite(strays.select(CORRECTIONS.names))
+
+    def _named_by(self, notices: DataFrame) -> DataFrame:
+        """The reports that the notices name, from the table or else from among the retracted."""
+        dates = partition_values(notices, "report_date")
+        present = self.table.read_for_update(dates).withColumn("is_retracted", F.lit(False))
+        known = present.unionByName(self.retracted.read_for_update(dates).withColumn("is_retracted", F.lit(True)))
+        named = join_null_safe(known, broadcast_if_small(notices.select(*REPORT_KEY)), REPORT_KEY, "semi")
+        return first_per_key(named, REPORT_KEY, ["is_retracted"])
+
+    def _store(self, changed: DataFrame) -> None:
+        """A report is among the retracted before it leaves the table, so no stop can lose it."""
+        withdrawn = changed.where("is_retracted").drop("is_retracted")
+        self.retracted.merge(withdrawn, lambda stored, new: latest_notices(stored.unionByName(new)))
+        dates, keys = partition_values(changed, "report_date"), broadcast_if_small(changed.select(*REPORT_KEY))
+        untouched = join_null_safe(self.table.read_partitions(dates), keys, REPORT_KEY, "anti")
+        amended = changed.where("NOT is_retracted").drop("is_retracted").hint("rebalance", "report_date")
+        self.table.rewrite(untouched.unionByName(amended), dates, keep_layout)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import first_per_key, first_unseen
+from wakeline.operators.joins import broadcast_if_small, join_null_safe
 from wakeline.operators.ranking import number_rows
 from wakeline.plans.silver import deciding_details, identified, to_silver, with_report_date
 from wakeline.schemas import DATE, FACT, FEED, LONG, REPORT_KEY, SILVER, TIMESTAMP, VESSEL_DESCRIPTION, declare
+from wakeline.storage.files import Location
+from wakeline.storage.scratch import materialized
 from wakeline.storage.table import DEFAULT_FORMAT, Table, keep_layout, partition_values
 
 LOADED_SILVER = declare(SILVER, load_date=DATE, report_date=DATE)
@@ -39,9 +42,16 @@ class MergedSilver:
         self.table.overwrite(self._cleaned(loads))
 
     def take_in(self, load: DataFrame) -> None:
-        """Upsert a load, rewriting only the dates that it reports on. Loads may come in any order."""
-        dates = _report_dates(load)
-        self.table.rewrite(self._latest(self.table.read_for_update(dates), self._cleaned(load)), dates)
+        """Upsert a load, rewriting only the dates that it reports on. Loads may come in any order.
+
+        While the load's keys are few enough to broadcast, stored rows go from file to file without a shuffle.
+        """
+        with materialized(self._cleaned(load)) as changes:
+            dates = partition_values(changes, "report_date")
+            stored, keys = self.table.read_for_update(dates), broadcast_if_small(changes.select(*REPORT_KEY))
+            untouched, redelivered = (join_null_safe(stored, keys, REPORT_KEY, how) for how in ("anti", "semi"))
+            latest = self._latest(redelivered, changes).hint("rebalance", "report_date")
+            self.table.rewrite(untouched.unionByName(latest), dates, keep_layout)
 
     @staticmethod
     def _cleaned(loads: DataFrame) -> DataFrame:
@@ -54,12 +64,17 @@ class MergedSilver:
 
 
 class FactLog:
-    """A movement fact that only grows, numbered without gaps by load and report key."""
+    """A movement fact that only grows, numbered without gaps by load and report key.
+
+    It is stored by load and within that by report date, so a load opens only the dates that it reports on.
+    """
 
     _EARLIEST_COPY = ("load_date", *deciding_details(FACT.names))
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT):
-        self.table = Table(spark, path, FACT_LOG, table_format, partition_by="load_date")
+        self.table = Table(spark, path, FACT_LOG, table_format, "load_date", subpartition_by="report_date")
+        # A marker for each load that came after a newer one, and so may hold the highest id.
+        self._late_loads = Location(spark, path).beside(".late")
 
     def start(self, loads: DataFrame) -> None:
         """Replace the table with the reports of any number of loads, numbered from 1."""
@@ -69,15 +84,19 @@ class FactLog:
     def take_in(self, load: DataFrame) -> None:
         """Append the reports not yet stored, under ids above all stored ones.
 
-        They are added by way of `Table.merge`, which can be finished after a stop, because half of
-        an append would leave gaps. The files of other loads are not touched.
+        They are added by way of `Table.rewrite`, which takes effect whole or not at all, because half
+        of an append would leave gaps. The files of other loads are not touched.
         """
-        stored = self.table.read_for_update()
-        same_dates = stored.where(F.col("report_date").isin(_report_dates(load)))
+        same_dates = self.table.read_subpartitions_for_update(_report_dates(load))
         unseen = first_unseen(identified(load), same_dates, REPORT_KEY, self._EARLIEST_COPY)
-        new = self._numbered(unseen, after=stored.count())
-        if not new.isEmpty():
-            self.table.merge(new, DataFrame.unionByName)
+        newest, late = self.table.partitions()[-1:], self._late_loads.names()
+        (last_id,) = self.table.read_partitions({*newest, *late}).agg(F.max("movement_id")).first()
+        new = self._numbered(unseen, after=last_id or 0)
+        if loads := partition_values(new, "load_date"):
+            for load_date in set(loads).difference(late):
+                if newest and load_date < newest[0]:
+                    (self._late_loads / load_date).create()
+            self.table.rewrite(self.table.read_partitions(loads).unionByName(new), loads, keep_layout)
 
     @staticmethod
     def _numbered(reports: DataFrame, after: int) -> DataFrame:

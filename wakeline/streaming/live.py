@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.measures import has_position, is_valid
 from wakeline.functions.ship_types import ship_category
-from wakeline.functions.times import hour_start
-from wakeline.operators.dedup import first_per_key
+from wakeline.functions.times import HOUR_SECONDS, hour_start, time_slot
+from wakeline.operators.dedup import first_per_key, first_unseen
 from wakeline.operators.spatial import PolygonIndex
 from wakeline.plans.silver import identified, with_report_date
 from wakeline.schemas import DATE, DOUBLE, LONG, REPORT_KEY, STRING, TIMESTAMP, declare
 from wakeline.storage.scratch import materialized
-from wakeline.storage.table import DEFAULT_FORMAT, Table
-from wakeline.streaming.job import StreamingJob, append_unseen
+from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
+from wakeline.streaming.job import StreamingJob
 
-_COUNTED_REPORTS = declare(
-    timestamp=TIMESTAMP, mmsi=LONG, latitude=DOUBLE, longitude=DOUBLE, ship_type_category=STRING, report_date=DATE
-)
+_COUNTED_KEY = declare(timestamp=TIMESTAMP, mmsi=LONG, latitude=DOUBLE, longitude=DOUBLE, ship_type_category=STRING)
+
+# With the hour as a column, the statistics of a file let a scan skip the batches of other hours.
+_COUNTED_REPORTS = declare(_COUNTED_KEY, hour=LONG, report_date=DATE)
 
 
 class HourlyTraffic(StreamingJob):
     """Distinct reports and vessels per hour and category, revised when late reports come.
 
     Exact distinct counts cannot be added up. So the keys counted so far are kept in a second table,
-    `<path>_reports`, and the dates that a batch touches are counted again from it.
+    `<path>_reports`, and the hours that a batch touches are counted again from it.
     """
 
     schema = declare(hour_start=TIMESTAMP, ship_type_category=STRING, n_reports=LONG, n_vessels=LONG, report_date=DATE)
@@ -33,14 +34,22 @@ class HourlyTraffic(StreamingJob):
         self._counted = Table(spark, f"{path.rstrip('/')}_reports", _COUNTED_REPORTS, table_format, "report_date")
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        key = (*REPORT_KEY, "ship_type_category")
-        reports = identified(batch).withColumn("ship_type_category", ship_category()).select(*key)
-        dates = append_unseen(self._counted, with_report_date(reports), key)
-        self.table.overwrite_partitions(
-            self._counted.read_partitions(dates)
+        labels = {"ship_type_category": ship_category(), "hour": time_slot("timestamp", HOUR_SECONDS)}
+        reports = with_report_date(identified(batch)).withColumns(labels).select(_COUNTED_REPORTS.names)
+        with materialized(reports) as reports:
+            dates, hours = partition_values(reports, "report_date"), list(map(int, partition_values(reports, "hour")))
+
+            def counted() -> DataFrame:
+                return self._counted.read_for_update(dates).where(F.col("hour").isin(hours))
+
+            self._counted.append(first_unseen(reports, counted(), _COUNTED_KEY.names, order=()))
+        revised = (
+            counted()
             .groupBy("report_date", hour_start("timestamp").alias("hour_start"), "ship_type_category")
             .agg(F.count("*").alias("n_reports"), F.count_distinct("mmsi").alias("n_vessels"))
         )
+        other_hours = self.table.read_for_update(dates).where(~time_slot("hour_start", HOUR_SECONDS).isin(hours))
+        self.table.rewrite(other_hours.unionByName(revised), dates)
 
 
 class LatestPositions(StreamingJob):

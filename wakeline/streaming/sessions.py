@@ -1,13 +1,13 @@
 """Sessions of unbroken tracking, which late reports can extend and join."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import add_seconds, seconds_between, time_slot, utc_date
+from wakeline.functions.times import seconds_between, time_slot, utc_date
 from wakeline.plans.silver import identified
 from wakeline.schemas import DATE, LONG, TIMESTAMP, declare
 from wakeline.storage.scratch import materialized
-from wakeline.storage.table import partition_values
+from wakeline.storage.table import DEFAULT_FORMAT, Table, partition_values
 from wakeline.streaming.job import StreamingJob
 
 SESSION_GAP_SECONDS = 1_800
@@ -18,6 +18,9 @@ class ReportingSessions(StreamingJob):
 
     `n_rows` counts repeats, so a replayed batch would count again. Rewritten rows therefore carry
     the id of the batch, and a batch that finds its own id has been applied already.
+
+    `<path>_reach` has a row for each partition, with the first date that any of its sessions has
+    covered. From it a batch knows which partitions it can affect, without opening the others.
     """
 
     schema = declare(
@@ -25,6 +28,10 @@ class ReportingSessions(StreamingJob):
     )
     partition_by = "end_date"
 
+    def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT):
+        super().__init__(spark, path, table_format)
+        self._reach = Table(spark, f"{path.rstrip('/')}_reach", declare(end_date=DATE, first_date=DATE), table_format)
+
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         with materialized(session_pieces(batch)) as pieces:
             touched = self._dates_in_reach(pieces)
@@ -32,17 +39,23 @@ class ReportingSessions(StreamingJob):
             if touched and stored.where(F.col("batch_id") == batch_id).isEmpty():
                 sessions = join_sessions(stored.select(pieces.columns).unionByName(pieces))
                 marks = {"batch_id": F.lit(batch_id).cast(LONG), "end_date": utc_date("session_end")}
-                self.table.rewrite(sessions.withColumns(marks), touched)
+                with materialized(sessions.withColumns(marks)) as sessions:
+                    self._extend_reach(sessions)
+                    self.table.rewrite(sessions, touched)
+
+    def _extend_reach(self, sessions: DataFrame) -> None:
+        """This comes before the sessions are stored: too wide a reach is harmless, too narrow a one is not."""
+        reach = self._reach.read_for_update().union(sessions.select("end_date", utc_date("session_start")))
+        self._reach.overwrite(reach.groupBy("end_date").agg(F.min("first_date").alias("first_date")))
 
     def _dates_in_reach(self, pieces: DataFrame) -> set:
         """The pieces' own dates, and the end dates of the stored sessions that they could join."""
         dates = partition_values(pieces.withColumn("end_date", utc_date("session_end")), "end_date")
         if not dates:
             return set()
-        first = utc_date(add_seconds("session_start", -SESSION_GAP_SECONDS))
-        last = utc_date(add_seconds("session_end", SESSION_GAP_SECONDS))
-        recent = self.table.read_for_update().where(F.col("end_date") >= F.date_sub(F.lit(min(dates)), 1))
-        near = recent.where(F.exists(F.lit(dates).cast("array<date>"), lambda date: date.between(first, last)))
+        first, last = F.date_sub("first_date", 1), F.date_add("end_date", 1)
+        is_near = F.exists(F.lit(dates).cast("array<date>"), lambda date: date.between(first, last))
+        near = self._reach.read_for_update().where(is_near)
         return {*dates, *partition_values(near, "end_date")}
 
 
