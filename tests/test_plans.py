@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from tests.made_up import bronze_of, day, report
 from tests.settings import configured
 from wakeline.cli import named_queries
 from wakeline.operators.joins import Lookup
-from wakeline.plans import dimensions
+from wakeline.plans import dimensions, gold
 from wakeline.plans.fact import keyed_fact
-from wakeline.plans.silver import to_silver
+from wakeline.plans.silver import to_silver, write_silver
 from wakeline.schemas import BRONZE, SILVER
 
 
@@ -49,6 +50,24 @@ def test_track_queries_scan_and_parse_the_reports_once_without_python(spark, awk
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_legs_sort_the_fixes_once_and_take_the_ends_of_days_from_an_aggregate(spark, awkward_data, plan_of):
+    rows = named_queries()["track_legs"](spark, awkward_data)
+    rows.toArrow()
+    plan = plan_of(rows)
+    assert len(re.findall(r"Sort \[mmsi.*_slice.*timestamp", plan)) == plan.count("ReusedExchange") == 1
+
+
+def test_silver_is_pruned_by_date_and_the_categories_come_from_the_ship_types(spark, tmp_path, monkeypatch, plan_of):
+    silver = write_silver(bronze_of(spark, [report(0), report(86_400)]), str(tmp_path / "silver")).read()
+    assert re.search(rf"PartitionFilters: \[.*= {day(1)}", plan_of(silver.where(silver.report_date == day(1))))
+
+    model, sources = gold.GOLD_MODEL["dim_ship_type_category"], []
+    spying = model._replace(build=lambda rows: sources.extend(rows.inputFiles()) or model.build(rows))
+    monkeypatch.setitem(gold.GOLD_MODEL, "dim_ship_type_category", spying)
+    gold.write_gold(silver, str(tmp_path / "gold"), gold.DIMENSION_TABLES)
+    assert sources and all("/gold/dim_ship_type/" in file for file in sources)
+
+
 def test_only_a_lookup_measured_as_small_is_broadcast(spark, plan_of):
     def plan_with_texts_of(length: int) -> str:
         table = spark.range(1_000).selectExpr("id", f"array(struct(repeat('x', {length}))) AS texts")

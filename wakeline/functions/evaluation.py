@@ -1,6 +1,6 @@
 """Keeping the optimizer from repeating costly work."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,12 @@ def computed_once(costly: Column) -> Column:
     mention. It cannot push one below a generator, so the value is passed through one.
     """
     return F.explode(F.array(costly))
+
+
+def shuffled_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows` partitioned by `keys`, for several branches of one plan to share.
+
+    Spark reuses a shuffle only between branches that ask it for the same columns and rows. This filter
+    passes every row, but it needs all columns, and no other filter can be moved past it.
+    """
+    return rows.repartition(*keys).where((F.spark_partition_id() >= 0) | (F.hash(*rows.columns) == 0))

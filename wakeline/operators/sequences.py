@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.evaluation import shuffled_once
 from wakeline.functions.times import DAY_SECONDS, epoch_day
 from wakeline.operators.joins import shuffled
 from wakeline.storage.scratch import materialize
@@ -25,26 +26,24 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the structs `previous` and `next`, with `order` and `carry` of the key's adjacent rows.
 
-    `order` must be unique and not null within a key, and `slice_by` must not decrease along it.
+    Keys must not be null, `order` must be unique and not null within a key, and `slice_by` must not
+    decrease along it. The rows are sorted once; the slices' ends come from an aggregate.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
-    across_slices = Window.partitionBy(*keys).orderBy(order)
-    neighbour = F.struct(order, *carry)
     sliced = rows.withColumn("_slice", epoch_day(order) if slice_by is None else slice_by)
-    linked = sliced.repartition(*keys, "_slice").withColumns(
-        {
-            "previous": F.lag(neighbour).over(in_slice),
-            "next": F.lead(neighbour).over(in_slice),
-            "_is_end": F.isnull(F.lag(order).over(in_slice)) | F.isnull(F.lead(order).over(in_slice)),
-        }
+    sliced, fields = shuffled_once(sliced, *keys, "_slice"), [order, *carry]
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(order)
+    across_slices = Window.partitionBy(*keys).orderBy("_slice")
+    first, last = (F.struct(*(pick(name, order).alias(name) for name in fields)) for pick in (F.min_by, F.max_by))
+    beyond = sliced.groupBy(*keys, "_slice").agg(
+        F.lag(last).over(across_slices).alias("_before"), F.lead(first).over(across_slices).alias("_after")
     )
-    ends = linked.where("_is_end").withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(neighbour).over(across_slices)),
-            "next": F.coalesce("next", F.lead(neighbour).over(across_slices)),
-        }
+    within = {"previous": F.lag(F.struct(fields)).over(in_slice), "next": F.lead(F.struct(fields)).over(in_slice)}
+    return (
+        sliced.withColumns(within)
+        .join(shuffled(beyond), [*keys, "_slice"], "left")
+        .withColumns({"previous": F.coalesce("previous", "_before"), "next": F.coalesce("next", "_after")})
+        .select(*rows.drop(*within).columns, *within)
     )
-    return linked.where("NOT _is_end").unionByName(ends).drop("_slice", "_is_end")
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], carry: Sequence[str], continues: Column) -> DataFrame:
