@@ -107,3 +107,21 @@ def test_a_very_long_track_is_simplified_in_parts(spark):
     fixes = to_fixes(bronze_of(spark, reports))
     kept = to_pandas(simplify(fixes, fixes_per_part=15_000))
     assert len(kept) <= 1.2 * check_thinning(to_pandas(fixes), kept)
+
+
+@pytest.mark.parametrize(
+    ("latitude", "most_kept"),
+    [
+        ("0D", 2),
+        ("rand(1) / 1500", 2),
+        ("greatest(id - 77760, 0) / 1e5", 3),
+        ("greatest(0, 1 - abs(id - 100000) / 50000) / 1000", 5),
+        ("if(id % 60 < 30, id % 30, 30 - id % 30) * if(id < 18000, 1e-3, 0)", 610),
+    ],
+    ids=["moored", "swaying", "leaves at a cut", "drifts and returns", "ferries and then moors"],
+)
+def test_cuts_in_a_track_of_three_weeks_cost_no_fixes(spark, latitude, most_kept):
+    columns = ["1L AS mmsi", "timestamp_seconds(id * 10) AS timestamp", f"{latitude} AS latitude", "5D AS longitude"]
+    fixes = spark.range(21 * 8_640).selectExpr(*columns)
+    kept = to_pandas(simplify(fixes))
+    assert len(kept) <= min(most_kept, 1.5 * check_thinning(to_pandas(fixes), kept))

@@ -7,13 +7,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_NM
-from wakeline.functions.times import epoch_day
-from wakeline.operators.joins import Lookup
-from wakeline.storage.scratch import materialize
+from wakeline.functions.geo import EARTH_RADIUS_NM, distance_nm, interpolate, position
+from wakeline.functions.times import DAY_SECONDS, epoch_day
+from wakeline.operators.joins import Lookup, shuffled
+from wakeline.storage.scratch import LoopState, materialize
 from wakeline.tracks.fixes import FIX, MAX_LEG_SECONDS
 
 # Executors get this module's functions with the task, so they need not have the package installed.
@@ -21,74 +21,131 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIXES_PER_PART = 20_000
 
-# Splitting at the worst fix can peel off one fix at a time. Beyond this depth, spans are halved.
-_MAX_GREEDY_DEPTH = 256
+_KEPT = "mmsi long, part long, second long, latitude double, longitude double, is_anchor boolean, in_margin boolean"
 
 
 def simplify(fixes: DataFrame, tolerance_nm: float = 0.05, fixes_per_part: int = FIXES_PER_PART) -> DataFrame:
     """The fixes needed to place the vessel within `tolerance_nm` at the time of each dropped fix.
 
     This is Douglas-Peucker with the error measured at equal times. The fixes on both sides of a
-    silence always stay. A very long track is cut at midnights into parts of about `fixes_per_part`,
-    which bounds the memory of a task at the price of two kept fixes per cut.
+    silence always stay. To spread the work, a track is thinned in parts of about `fixes_per_part`,
+    cut at midnights, and a second pass takes out what was kept only because of a cut.
     """
-    dated = materialize(fixes.select(*FIX)).withColumn("day", epoch_day("timestamp"))
+    second = F.unix_seconds("timestamp").alias("second")
+    points = materialize(fixes.select("mmsi", epoch_day("timestamp").alias("day"), second, "latitude", "longitude"))
     fixes_so_far = F.sum("count").over(Window.partitionBy("mmsi").orderBy("day"))
     later_parts = (
-        dated.groupBy("mmsi", "day")
+        points.groupBy("mmsi", "day")
         .count()
         .select("mmsi", "day", F.floor((fixes_so_far - F.col("count")) / fixes_per_part).alias("part"))
         .where("part > 0")
     )
-    parts = (
+    kept = materialize(
         Lookup(materialize(later_parts), "mmsi", "day")
-        .join_to(dated, "left")
-        .selectExpr("mmsi", "coalesce(part, 0) AS part", "unix_seconds(timestamp) AS second", "latitude", "longitude")
+        .join_to(points, "left")
+        .selectExpr("mmsi", "coalesce(part, 0) AS part", "second", "latitude", "longitude")
         .repartition("mmsi", "part")
         .sortWithinPartitions("mmsi", "second")
+        .mapInPandas(partial(_thin_out, tolerance_nm=tolerance_nm), _KEPT)
+    )
+    mended = _mend_cuts(kept.where("in_margin"), points, tolerance_nm).select(kept.columns)
+    return kept.where("NOT in_margin").union(mended).withColumn("timestamp", F.timestamp_seconds("second")).select(*FIX)
+
+
+def _mend_cuts(margins: DataFrame, points: DataFrame, tolerance_nm: float) -> DataFrame:
+    """Those of the kept fixes near cuts that the whole track needs.
+
+    An *anchor* is a kept fix that stays for certain, and a part's *margins* reach from its ends to its
+    nearest anchors. Each span between two anchors that holds a cut is measured against all its original
+    fixes. If it is within the tolerance, the kept fixes in it go. If not, the one nearest to the worst
+    fix becomes an anchor, and both halves are looked at again.
+    """
+    in_order = Window.partitionBy("mmsi").orderBy("second")
+
+    def is_cut_towards(step: int) -> Column:
+        other = F.lag(F.struct("part", "second"), step).over(in_order)
+        return (other["part"] != F.col("part")) & (F.abs(other["second"] - F.col("second")) <= MAX_LEG_SECONDS)
+
+    def ends_part(step: int) -> Column:
+        return ~F.lag("part", step).over(in_order).eqNullSafe(F.col("part"))
+
+    marked = margins.withColumn("is_cut", F.coalesce(is_cut_towards(1) | is_cut_towards(-1), F.lit(False)))
+    ends_stretch = (ends_part(1) | ends_part(-1)) & ~F.col("is_cut")
+    state = LoopState(marked.withColumn("is_anchor", F.col("is_anchor") | ends_stretch))
+    while not state.rows.where("is_cut AND NOT is_anchor").isEmpty():
+        state.advance(_split_or_clear_spans(state.rows, points, tolerance_nm))
+    return state.rows
+
+
+def _split_or_clear_spans(margins: DataFrame, points: DataFrame, tolerance_nm: float) -> DataFrame:
+    anchor, track = F.when(F.col("is_anchor"), F.struct("second", "latitude", "longitude")), Window.partitionBy("mmsi")
+    ends = {
+        name: F.last(anchor, ignorenulls=True).over(track.orderBy(order))
+        for name, order in {"start": F.asc("second"), "end": F.desc("second")}.items()
+    }
+    between = margins.withColumns(ends).where("NOT is_anchor").withColumn("span", F.col("start.second"))
+    days = F.sequence(*(F.floor(F.col(f"{end}.second") / DAY_SECONDS) for end in ends))
+    span_days = between.where("is_cut").select("mmsi", "span", *ends).distinct().withColumn("day", F.explode(days))
+    expected = interpolate(position("start"), position("end"), F.expr("(second - span) / (end.second - span)"))
+    worst = (
+        points.join(shuffled(span_days), ["mmsi", "day"])
+        .where("second > span AND second < end.second")
+        .groupBy("mmsi", "span")
+        .agg(F.max(F.struct(distance_nm(position(), expected).alias("error"), "second")).alias("worst"))
+    )
+    nearest = Window.partitionBy("mmsi", "span").orderBy(F.expr("abs(second - worst.second)"), "second")
+    return (
+        between.join(shuffled(worst), ["mmsi", "span"], "left")
+        .where(F.isnull("worst") | (F.col("worst.error") > tolerance_nm))
+        .withColumn("is_anchor", F.isnull("worst") | (F.row_number().over(nearest) == 1))
+        .select(margins.columns)
+        .union(margins.where("is_anchor"))
     )
-    kept = parts.mapInPandas(partial(_thin_out, tolerance_nm=tolerance_nm), parts.schema)
-    return kept.withColumn("timestamp", F.timestamp_seconds("second")).select(*FIX)
 
 
 def _thin_out(batches: Iterator[pd.DataFrame], tolerance_nm: float) -> Iterator[pd.DataFrame]:
-    """Thin out sorted fixes batch by batch, holding back the last stretch until it is complete."""
+    """Thin out sorted fixes batch by batch, holding back the last part until it is complete."""
     unfinished = None
     for batch in batches:
         fixes = pd.concat([unfinished, batch], ignore_index=True)
-        last_start = np.flatnonzero(_stretch_starts(fixes))[-1]
+        last_start = np.flatnonzero(_part_starts(fixes))[-1]
         finished, unfinished = fixes.iloc[:last_start], fixes.iloc[last_start:]
         if last_start:
-            yield finished[_needed(finished, tolerance_nm)]
+            yield _needed(finished, tolerance_nm)
     if unfinished is not None:
-        yield unfinished[_needed(unfinished, tolerance_nm)]
+        yield _needed(unfinished, tolerance_nm)
 
 
-def _stretch_starts(fixes: pd.DataFrame) -> np.ndarray:
-    other_part = (np.diff(fixes["mmsi"]) != 0) | (np.diff(fixes["part"]) != 0)
-    return np.concatenate([[True], other_part | (np.diff(fixes["second"]) > MAX_LEG_SECONDS)])
+def _part_starts(fixes: pd.DataFrame) -> np.ndarray:
+    return np.concatenate([[True], (np.diff(fixes["mmsi"]) != 0) | (np.diff(fixes["part"]) != 0)])
 
 
-def _needed(fixes: pd.DataFrame, tolerance_nm: float) -> np.ndarray:
-    """Which fixes to keep. All spans of all stretches are split together, level by level."""
+def _needed(fixes: pd.DataFrame, tolerance_nm: float) -> pd.DataFrame:
+    """The fixes to keep. All spans of all parts are split together, level by level."""
     points = fixes[["second", "latitude", "longitude"]].to_numpy(dtype=float).T
-    keep = _stretch_starts(fixes)
-    keep |= np.roll(keep, -1)
+    starts_part = _part_starts(fixes)
+    ends_silence = (np.diff(points[0], prepend=0) > MAX_LEG_SECONDS) & ~starts_part
+    is_anchor = ends_silence | np.roll(ends_silence, -1)
+    keep = is_anchor | starts_part | np.roll(starts_part, -1)
 
     # No line passes within the tolerance of three fixes if the middle one is off by twice as much.
+    # Such a bend needs a fix wherever the track was cut, which makes that fix an anchor.
     inner = np.flatnonzero(~keep)
-    keep[inner] = _error_nm(points, inner, inner - 1, inner + 1) > 2 * tolerance_nm
+    keep[inner] = is_anchor[inner] = _error_nm(points, inner, inner - 1, inner + 1) > 2 * tolerance_nm
 
-    undecided, depth = np.flatnonzero(~keep), 0
+    undecided = np.flatnonzero(~keep)
     while len(undecided):
         kept = np.flatnonzero(keep)
         span = kept.searchsorted(undecided)
-        before, after = kept[span - 1], kept[span]
-        error = pd.Series(_error_nm(points, undecided, before, after))
-        worst = error[error > tolerance_nm].groupby(span[error > tolerance_nm]).idxmax().to_numpy(dtype=int)
-        keep[undecided[worst] if depth < _MAX_GREEDY_DEPTH else (before[worst] + after[worst]) // 2] = True
-        undecided, depth = undecided[np.isin(span, span[worst]) & ~keep[undecided]], depth + 1
-    return keep
+        error = _error_nm(points, undecided, kept[span - 1], kept[span])
+        is_off = error > tolerance_nm
+        worst = pd.Series(error)[is_off].groupby(span[is_off]).idxmax().to_numpy(dtype=int)
+        keep[undecided[worst]], is_anchor[undecided[worst]] = True, error[worst] > 2 * tolerance_nm
+        undecided = undecided[np.isin(span, span[worst]) & ~keep[undecided]]
+
+    anchors = pd.Series(is_anchor).groupby(starts_part.cumsum())
+    in_margin = (anchors.cumsum() == is_anchor) | (anchors.cumsum() == anchors.transform("sum"))
+    return fixes.assign(is_anchor=is_anchor, in_margin=in_margin.to_numpy())[keep]
 
 
 def _error_nm(points: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
