@@ -179,13 +179,10 @@ def test_shortest_paths_may_leave_a_region_and_return(spark):
     assert {(origin, node): length for origin, node, length in found.collect()} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("edges_in_one_task", [100, 0])
-def test_pagerank_solves_its_equations_in_one_task_or_many(spark, monkeypatch, edges_in_one_task):
-    monkeypatch.setattr(pagerank, "MAX_EDGES_IN_ONE_TASK", edges_in_one_task)
-    edges = [(1, 2, 3), (2, 1, 1), (2, 3, 5), (4, 1, 2)]
+def test_pagerank_solves_its_equations_with_cycles_and_dead_ends(spark):
+    edges = [(1, 2, 3), (2, 1, 1), (2, 3, 5), (4, 1, 2), (5, 6, 1), (6, 5, 1)]
     rows = spark.createDataFrame(edges, "source long, target long, weight long")
-    scores = dict(pagerank.pagerank(rows, damping=0.2, tolerance=1e-7).collect())
-    assert scores == pytest.approx(solve_pagerank(edges, damping=0.2))
+    assert dict(pagerank.pagerank(rows).collect()) == pytest.approx(solve_pagerank(edges), rel=1e-12)
 
 
 def test_edit_distance_join_finds_every_close_pair(spark):

@@ -12,7 +12,7 @@ from wakeline.dataset import Dataset
 from wakeline.ports import queries
 from wakeline.ports.calls import find_calls
 from wakeline.ports.routes import lanes
-from wakeline.ports.voyages import find_voyages
+from wakeline.ports.voyages import find_voyages, voyage_days
 from wakeline.schemas import PORTS
 from wakeline.tracks.fixes import to_fixes
 
@@ -65,6 +65,10 @@ def test_a_lane_follows_a_bend_across_longitude_180_and_ignores_a_stray(spark):
     assert list(lane.width_nm) == pytest.approx([0.9 / math.hypot(1, slope) for slope in slopes], abs=0.06)
     assert set(lane.n_voyages) == {41}
 
+    only_voyage = fixes.where("mmsi = 0")
+    lane = to_pandas(lanes(only_voyage, find_voyages(find_calls(only_voyage, ports)), ports))
+    assert list(lane.n_voyages) == [1] * 24
+
 
 def test_lanes_lie_on_the_globe_and_rest_on_real_voyages(spark, any_data):
     points = to_pandas(queries.shipping_lane_extraction(spark, any_data))
@@ -72,4 +76,12 @@ def test_lanes_lie_on_the_globe_and_rest_on_real_voyages(spark, any_data):
     points = points.merge(routes, "left", on=["from_port_id", "to_port_id"], suffixes=("", "_on_route"))
     assert points.empty == routes.empty
     assert points.eval("abs(latitude) <= 90 and abs(longitude) <= 180 and width_nm >= 0").all()
-    assert points.n_voyages.between(3, points.n_voyages_on_route).all()
+    assert points.n_voyages.between(1, points.n_voyages_on_route).all()
+
+
+def test_a_voyage_that_a_wrong_clock_stretches_over_years_has_only_the_days_with_fixes(spark):
+    calls = [(-7_168 * 86_400, 0.0), (0, 1.0)]
+    reports = [report(start + 300 * step, 1, 0.0, longitude) for start, longitude in calls for step in range(5)]
+    fixes = to_fixes(bronze_of(spark, [*reports, report(-3 * 86_400, 1, 0.0, 0.5)]))
+    voyages = find_voyages(find_calls(fixes, frame(spark, [port(1, 0.0, 0.0), port(2, 0.0, 1.0)], PORTS)))
+    assert voyage_days(fixes, voyages).count() == 3

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.settings import configured
-from wakeline.operators import joins
+from wakeline.operators import joins, shortest_paths, similarity
 from wakeline.plans.silver import to_silver
 from wakeline.schemas import BRONZE
 from wakeline.tracks.fixes import to_fixes, with_legs
@@ -44,3 +44,22 @@ def test_identical_rows_are_spread_over_tasks_by_a_lookup_too_large_to_broadcast
     monkeypatch.setattr(joins, "LOOKUPS_PER_TASK", 100)
     vessels = joins.Lookup(spark.range(100).toDF("mmsi"), "mmsi")
     assert largest_task_share(vessels.join_to(flood(spark, mmsi="8", second="0"))) < 0.4
+
+
+def test_the_chunks_of_one_huge_set_are_labelled_by_many_tasks(spark):
+    chunks = spark.range(N_ROWS).selectExpr("8 AS set_id", "id AS chunk")
+    assert largest_task_share(similarity._spread(chunks)) < 0.3
+
+
+def test_the_origins_of_one_region_are_followed_up_by_many_tasks(spark, monkeypatch):
+    cross_region = shortest_paths._cross_region
+
+    def cross_with_few_origins(labels, links):
+        if labels["origin"].nunique() > 30:
+            raise ValueError("One task got too many origins")
+        return cross_region(labels, links)
+
+    monkeypatch.setattr(shortest_paths, "_cross_region", cross_with_few_origins)
+    nodes = spark.range(100).selectExpr("id AS node", "0L AS region")
+    ring = nodes.selectExpr("*", "(node + 1) % 100 AS to_node", "0L AS to_region", "1D AS length")
+    assert shortest_paths.shortest_distances(ring, nodes).count() == 100 * 100

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import Lookup
-from wakeline.storage.scratch import materialize
+from wakeline.storage.scratch import LoopState
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,20 +27,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes whatever the shape, so even a long chain takes only
     logarithmically many passes. A hub is only ever aggregated or looked up, never gathered in a task.
     """
-    remaining = materialize(_tidy(edges))
-    merges = []
-    while not remaining.isEmpty():
-        merges.append(materialize(_choose_targets(remaining, seed=len(merges))))
-        remaining = materialize(_tidy(_contract(remaining, Lookup(merges[-1], "node"))))
+    remaining, merges = LoopState(_tidy(edges)), []
+    while not remaining.rows.isEmpty():
+        merges.append(LoopState(_choose_targets(remaining.rows, seed=len(merges))))
+        remaining.advance(_tidy(_contract(remaining.rows, Lookup(merges[-1].rows, "node"))))
     if not merges:
-        return remaining.toDF("node", "component")
+        return remaining.rows.toDF("node", "component")
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = Lookup(labels.toDF("target", "final"), "target").join_to(earlier, "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(final, target) AS target"))
-    least = labels.groupBy("target").agg(F.min("node").alias("component"))
-    return Lookup(least, "target").join_to(labels).select("node", "component")
+        followed = Lookup(labels.rows.toDF("target", "final"), "target").join_to(earlier.rows, "left")
+        labels.advance(followed.selectExpr("node", "coalesce(final, target) AS target"))
+        earlier.release()
+    least = labels.rows.groupBy("target").agg(F.min("node").alias("component"))
+    return Lookup(least, "target").join_to(labels.rows).select("node", "component")
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

@@ -1,21 +1,12 @@
-"""Weighted PageRank."""
+"""Weighted PageRank for networks with a bounded number of nodes, such as that between ports."""
 
 import math
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.joins import Lookup
-from wakeline.storage.scratch import materialize
-
-# Executors get this module's functions with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+from wakeline.storage.scratch import LoopState
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14) -> DataFrame:
@@ -24,32 +15,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14)
     A node without outgoing edges spreads its score evenly, just as the random jump does. Both only
     scale the solution, so it is enough to iterate `score = 1 + damping * received` and normalise.
 
-    Convergence takes some 200 steps. A network whose counted edges fit in a few megabytes, as that
-    between ports does, takes them in one task; a larger one takes a join for each.
+    That step is a table of shares, in which rows without a source hold the constant. Joining the table
+    with itself makes it two steps, so eight joins do the work of 256 steps. It fills up to one row for
+    each pair of connected nodes.
     """
     outgoing = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source")
     share = F.col("weight") * damping / F.col("outgoing")
-    shares = outgoing.join_to(edges).select("source", "target", share.alias("share"))
-    n_steps = math.ceil(math.log(tolerance, damping))
-    if edges.count() > MAX_EDGES_IN_ONE_TASK:
-        return _iterate_by_joins(materialize(shares), n_steps)
-    return shares.groupBy().applyInPandas(lambda rows: _iterate_in_memory(rows, n_steps), "node long, score double")
-
-
-def _iterate_by_joins(shares: DataFrame, n_steps: int) -> DataFrame:
-    base = materialize(shares.selectExpr("explode(array(source, target)) AS node", "1D AS score").distinct())
-    scores = base
-    for _ in range(n_steps):
-        senders = Lookup(scores.withColumnRenamed("node", "source"), "source")
-        received = senders.join_to(shares).selectExpr("target AS node", "score * share AS score")
-        scores = materialize(base.unionByName(received).groupBy("node").agg(F.sum("score").alias("score")))
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).first()[0])
-
-
-def _iterate_in_memory(shares: pd.DataFrame, n_steps: int) -> pd.DataFrame:
-    nodes = np.union1d(shares["source"], shares["target"])
-    sources, targets = nodes.searchsorted(shares["source"]), nodes.searchsorted(shares["target"])
-    scores = np.ones(len(nodes))
-    for _ in range(n_steps):
-        scores = 1 + np.bincount(targets, scores[sources] * shares["share"].to_numpy(), len(nodes))
-    return pd.DataFrame({"node": nodes, "score": scores / scores.sum()})
+    jumps = edges.selectExpr("NULL AS source", "explode(array(source, target)) AS target", "1D AS share").distinct()
+    steps = LoopState(outgoing.join_to(edges).select("source", "target", share.alias("share")).union(jumps))
+    for _ in range(math.ceil(math.log2(math.log(tolerance, damping)))):
+        steps.advance(_doubled(steps.rows))
+    scores = steps.rows.where("source IS NULL")
+    (total,) = scores.agg(F.sum("share")).first()
+    return scores.select(F.col("target").alias("node"), (F.col("share") / total).alias("score"))
+
+
+def _doubled(steps: DataFrame) -> DataFrame:
+    onward = Lookup(steps.selectExpr("source AS via", "target", "share AS onward_share"), "via")
+    return (
+        onward.join_to(steps.withColumnRenamed("target", "via"))
+        .selectExpr("source", "target", "share * onward_share AS share")
+        .union(steps.where("source IS NULL"))
+        .groupBy("source", "target")
+        .agg(F.sum("share").alias("share"))
+    )

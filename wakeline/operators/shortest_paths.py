@@ -1,6 +1,8 @@
 """Shortest paths from many origins over a graph that is cut into regions."""
 
 import sys
+from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -8,12 +10,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.storage.scratch import materialize
+from wakeline.storage.scratch import LoopState, materialize
 from wakeline.storage.table import partition_values
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The origins that have reached a region are dealt to so many tasks.
+ORIGIN_BUCKETS = 8
+
 _LABELS = "origin long, node long, region long, distance double, is_new boolean"
 
 # Two routes of equal length differ in their last bits; that is no improvement worth passing on.
@@ -26,22 +31,54 @@ def shortest_distances(links: DataFrame, origins: DataFrame) -> DataFrame:
     `links` are directed: `node`, `region`, `to_node`, `to_region`, `length`. `origins` have `node`
     and `region`. Regions must be bounded in number and in nodes, as the tiles of a map are. In each
     step, tasks carry all new distances right across their regions, and a shuffle hands them on over
-    the borders. So the number of steps follows the borders that a route crosses, not its links.
+    the borders. So the number of steps follows the borders that a route crosses, not its links. A step
+    reads and writes only the regions with new distances, and their neighbours.
     """
-    links = materialize(links)
-    labels = materialize(
+    links, neighbours = materialize(links), defaultdict(set)
+    for region, to_region in links.select("region", "to_region").distinct().collect():
+        neighbours[region].add(to_region)
+    links = links.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(ORIGIN_BUCKETS - 1))))
+    labels = _RegionalLabels(
         origins.distinct().selectExpr("node AS origin", "node", "region", "0D AS distance", "true AS is_new")
     )
-    while regions := partition_values(labels.where("is_new"), "region"):
-        is_active = F.col("region").isin(regions)
+    while active := _regions_of(labels.latest.where("is_new")):
+        touched = active.union(*(neighbours[region] for region in active))
         found = (
-            labels.where(is_active)
-            .groupBy("region")
-            .cogroup(links.where(is_active).groupBy("region"))
+            labels.of(active)
+            .withColumn("bucket", F.pmod(F.hash("origin"), ORIGIN_BUCKETS))
+            .groupBy("region", "bucket")
+            .cogroup(links.where(F.col("region").isin(active)).groupBy("region", "bucket"))
             .applyInPandas(_cross_region, _LABELS)
         )
-        labels = materialize(_best_labels(labels, found))
-    return labels.select("origin", "node", "distance")
+        labels.replace(touched, _best_labels(labels.of(touched), found))
+    return labels.of(None).select("origin", "node", "distance")
+
+
+class _RegionalLabels:
+    """Labels in several written tables, each of which is current for some regions and goes once it is for none."""
+
+    def __init__(self, labels: DataFrame):
+        first = LoopState(labels)
+        self.latest, self._tables = first.rows, [(first, _regions_of(first.rows))]
+
+    def of(self, regions: set[int] | None) -> DataFrame:
+        """The labels of `regions`, or of all for `None`."""
+        wanted = [(table, own if regions is None else own & regions) for table, own in self._tables]
+        return reduce(DataFrame.unionByName, (table.rows.where(F.col("region").isin(own)) for table, own in wanted))
+
+    def replace(self, regions: set[int], labels: DataFrame) -> None:
+        """Make `labels` those of `regions`."""
+        table, older = LoopState(labels), self._tables
+        self.latest, self._tables = table.rows, [(table, regions)]
+        for earlier, own in older:
+            if own - regions:
+                self._tables.append((earlier, own - regions))
+            else:
+                earlier.release()
+
+
+def _regions_of(labels: DataFrame) -> set[int]:
+    return set(map(int, partition_values(labels, "region")))
 
 
 def _best_labels(known: DataFrame, found: DataFrame) -> DataFrame:

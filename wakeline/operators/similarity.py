@@ -9,7 +9,7 @@ those neighbours avoids the all-pairs buckets of banded LSH, which swell when ma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.joins import shuffled
+from wakeline.operators.joins import Lookup, shuffled
 from wakeline.operators.ranking import number_rows
 from wakeline.storage.scratch import materialize
 
@@ -26,7 +26,7 @@ def most_similar(chunks: DataFrame, min_size: int, min_similarity: float, n_tree
     chunks = materialize(chunks)
     sizes = chunks.groupBy("set_id").agg(F.sum(F.size("items")).alias("n_items"))
     sizes = sizes.where(F.col("n_items") >= min_size)
-    pairs = _neighbours_in_trees(_spread(chunks).join(shuffled(sizes), "set_id"), n_trees).where(
+    pairs = _neighbours_in_trees(_spread(Lookup(materialize(sizes), "set_id").join_to(chunks)), n_trees).where(
         F.least("a.n_items", "b.n_items") >= F.greatest("a.n_items", "b.n_items") * min_similarity
     )
     both_ways = F.expr("inline(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))")
@@ -42,7 +42,7 @@ def most_similar(chunks: DataFrame, min_size: int, min_similarity: float, n_tree
 
 def _spread(chunks: DataFrame) -> DataFrame:
     """Labelling is heavy work on few bytes, so the number of tasks is fixed before Spark can merge them."""
-    return chunks.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id")
+    return chunks.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id", "chunk")
 
 
 def _neighbours_in_trees(chunks: DataFrame, n_trees: int) -> DataFrame:

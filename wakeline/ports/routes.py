@@ -45,14 +45,13 @@ def route_distances(fixes: DataFrame, ports: DataFrame, region_side: int = REGIO
     )
 
 
-def lanes(
-    fixes: DataFrame, voyages: DataFrame, ports: DataFrame, n_points: int = 24, min_voyages: int = 3
-) -> DataFrame:
+def lanes(fixes: DataFrame, voyages: DataFrame, ports: DataFrame, n_points: int = 24) -> DataFrame:
     """The centre line and width of the lane from each port to each other, as numbered points.
 
     A lane is cut by gates at even steps of progress from origin to destination, and every voyage
     gives one position per gate: where it first passed. So slow and talkative vessels weigh no more
     than others. The centre is the median of those positions, and `width_nm` holds nine in ten of them.
+    Every gate that was passed at all is returned, and `n_voyages` says how well it is supported.
     """
     for end, column in zip(("origin", "goal"), ROUTE):
         places = ports.select(F.col("port_id").alias(column), F.struct("latitude", "longitude").alias(end))
@@ -67,7 +66,7 @@ def lanes(
     )
     centres = passings.groupBy(gate).agg(middle.alias("centre"), F.count("*").alias("n_voyages"))
     return (
-        Lookup(materialize(centres.where(F.col("n_voyages") >= min_voyages)), *gate)
+        Lookup(materialize(centres), *gate)
         .join_to(passings)
         .groupBy(*gate, "centre", "n_voyages")
         .agg((_quantile(distance_nm(position("centre"), position()), 0.9) * 2).alias("width_nm"))

@@ -31,16 +31,27 @@ def voyage_legs(fixes: DataFrame, voyages: DataFrame) -> DataFrame:
     The join is by vessel and day, so that a fix meets only the few voyages of its own day, and the
     legs are formed without another shuffle. `previous` has all the columns of the leg's first fix.
     """
-    by_day = voyages.withColumn("day", F.explode(F.sequence(epoch_day("departure"), epoch_day("arrival"))))
     under_way = (
         fixes.withColumn("day", epoch_day("timestamp"))
-        .join(shuffled(by_day), ["mmsi", "day"])
+        .join(shuffled(voyage_days(fixes, voyages)), ["mmsi", "day"])
         .where("timestamp BETWEEN departure AND arrival")
     )
     details = fixes.drop(*FIX).columns
     return with_legs(under_way, details, slice_by=F.col("day")).where("timestamp > departure").drop("day")
 
 
+def voyage_days(fixes: DataFrame, voyages: DataFrame) -> DataFrame:
+    """Each voyage once for every `day` of it on which its vessel has a fix, however many years it seems to take.
+
+    Only a voyage with a whole day inside it meets the vessel's days, and a day lies inside one at most.
+    """
+    first, last = epoch_day("departure"), epoch_day("arrival")
+    heard = fixes.select("mmsi", epoch_day("timestamp").alias("day")).distinct()
+    inside = voyages.where(last - first > 1).join(shuffled(heard), "mmsi")
+    ends = voyages.withColumn("day", F.explode(F.array_distinct(F.array(first, last))))
+    return ends.unionByName(inside.where(F.col("day").between(first + 1, last - 1)))
+
+
 def measure_voyages(voyages: DataFrame, fixes: DataFrame) -> DataFrame:
     """Each voyage with the distance and time over which it was tracked, and its deepest draught."""
     sailed = is_sailed()
