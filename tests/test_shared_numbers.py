@@ -59,3 +59,20 @@ def test_motion_alone_recovers_the_boats_whose_names_are_withheld(spark, large_d
     tracks = to_pandas(tracks.dropna(subset="callsign"))
     assert agreement(tracks, "track_id", "callsign") >= 0.95
     assert tracks.groupby("track_id").track_id.transform("size").median() >= 30
+
+
+def test_stray_spikes_split_nothing_but_a_quiet_second_boat_does(spark):
+    def reports(mmsi: int, far_longitude) -> list[dict]:
+        longitudes = (far_longitude(step) if step % 10 == 5 else 0.0 for step in range(60))
+        return [report(60 * step, mmsi, 0.0, longitude, sog=0.0) for step, longitude in enumerate(longitudes)]
+
+    silver = to_silver(bronze_of(spark, reports(1, lambda step: step / 5) + reports(2, lambda step: 3.0)))
+    tracks = split_shared_numbers(silver).groupBy("mmsi").agg(F.count_distinct("track_id"))
+    assert dict(tracks.collect()) == {1: 1, 2: 2}
+
+
+def test_there_is_about_one_track_for_each_callsign_of_a_shared_number(spark, large_data):
+    tracks = shared_mmsi_split(spark, large_data).where("evidence <> 'mmsi'")
+    tracks = to_pandas(tracks.join(Dataset(spark, large_data).silver_with("callsign"), list(REPORT_KEY)))
+    counts = tracks.groupby("mmsi")[["track_id", "callsign"]].nunique()
+    assert counts.eval("callsign > 1 and callsign <= track_id <= 1.1 * callsign").all()

@@ -1,5 +1,7 @@
 """Telling apart the boats that send one and the same mmsi, such as a factory setting."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from wakeline.functions.evaluation import computed_once
 from wakeline.functions.geo import distance_nm, position, travel
 from wakeline.functions.measures import has_position, valid_or_null
 from wakeline.functions.text import strip_padding
-from wakeline.functions.times import HOUR_SECONDS, seconds_between
+from wakeline.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between, time_slot
 from wakeline.operators.components import connected_components
 from wakeline.operators.dedup import first_per_key
-from wakeline.operators.joins import Lookup
+from wakeline.operators.joins import Lookup, shuffled
 from wakeline.operators.proximity import nearby_pairs
 from wakeline.operators.sequences import with_neighbours
 from wakeline.schemas import REPORT_KEY
@@ -29,6 +31,13 @@ LINK_SECONDS = 900
 MISS_ALLOWANCE_NM = 0.25
 MISS_SHARE = 0.75
 
+# A link that costs no more than this is taken without a wider search. It is also the reach of a berth.
+CLOSE_NM = 0.1
+STILL_KNOTS = 0.5
+
+# Of a trusted identity, one report in so many seconds is enough to say where the boat is heading.
+GUIDE_SECONDS = 60
+
 
 def split_shared_numbers(silver: DataFrame) -> DataFrame:
     """Give every positioned report a `track_id` that stands for one boat, and say by what `evidence`.
@@ -37,7 +46,7 @@ def split_shared_numbers(silver: DataFrame) -> DataFrame:
     * `identity`: the number is shared, but the reports with this callsign, or else with this name,
       make one possible track.
     * `motion`: the identity is missing or shared too. The report joins the track that was heading
-      for its position, or starts a new one.
+      for its position or that lay still there within a day, or else starts a new one.
     """
     reports = materialize(
         silver.where(has_position()).select(
@@ -88,17 +97,34 @@ def _with_identity(reports: DataFrame) -> DataFrame:
 
 
 def _shared_senders(reports: DataFrame, sender: list[str]) -> Lookup:
-    """Marks as `is_shared` the senders that jump too often to be one boat, or swap callsigns as they jump."""
+    """Marks as `is_shared` the senders that jump too often to be one boat, or swap callsigns as they jump.
+
+    The two jumps of a stray spike do not count: one that has no other spike beside it in time or near it
+    in space is a bad position, and no sign of a second boat.
+    """
     details = ["latitude", "longitude", "callsign"]
-    per_second = first_per_key(reports, ["timestamp", *sender], details)
+    per_second = first_per_key(reports, ["timestamp", *sender], details).select(*sender, "timestamp", *details)
     is_jump = knots_between("previous", None) > MAX_KNOTS
+    returns = (knots_between(None, "next") > MAX_KNOTS) & (knots_between("previous", "next") <= MAX_KNOTS)
+    marks = {
+        "time_before": F.col("previous.timestamp"),
+        "is_jump": is_jump,
+        "is_swap": is_jump & F.expr("callsign <> previous.callsign"),
+        "is_spike": is_jump & returns,
+    }
+    steps = materialize(with_neighbours(per_second, sender, details).withColumns(marks).drop("previous", "next"))
+    nearest_spike = F.least(*(distance_nm(position(), position(other)) for other in ("previous", "next")))
+    is_in_a_row = F.expr("previous.timestamp = time_before OR next.time_before = timestamp")
+    has_company = is_in_a_row | (nearest_spike <= LINK_NM)
+    spikes = with_neighbours(steps.where("is_spike"), sender, ["latitude", "longitude", "time_before"])
+    strays = spikes.where(~has_company.eqNullSafe(True)).select(*sender, F.lit(True).alias("is_stray"))
     shared = (
-        with_neighbours(per_second, sender, details)
+        steps.unionByName(strays, allowMissingColumns=True)
         .groupBy(sender)
         .agg(
-            F.count("*").alias("n_seconds"),
-            F.count_if(is_jump).alias("n_jumps"),
-            F.count_if(is_jump & F.expr("callsign <> previous.callsign")).alias("n_swaps"),
+            F.count("timestamp").alias("n_seconds"),
+            (F.count_if("is_jump") - 2 * F.count_if("is_stray")).alias("n_jumps"),
+            F.count_if("is_swap").alias("n_swaps"),
         )
         .where(f"n_jumps >= greatest({MIN_JUMPS}, n_seconds * {MIN_JUMP_SHARE}) OR n_swaps >= {MIN_SWAPS}")
         .select(*sender, F.lit(True).alias("is_shared"))
@@ -111,21 +137,55 @@ def _motion_links(reports: DataFrame) -> DataFrame:
 
     That is an earlier loose report or any with a trusted identity. With one link each and none
     leading back, the links form trees, so two trusted identities are never joined.
+
+    A report first meets only those in the narrow strip along its own course, so crowded waters cost
+    little. Only if none of them fits closely does it look all around, and last for a trusted boat in its berth.
     """
+
+    def guides(rows: DataFrame, every_seconds: int) -> DataFrame:
+        slotted = rows.withColumn("slot", time_slot("timestamp", every_seconds))
+        return first_per_key(slotted, ["node", "slot"], ["timestamp", "latitude", "longitude"]).drop("slot")
+
+    def unlinked(links: list[DataFrame]) -> DataFrame:
+        return materialize(loose.join(shuffled(reduce(DataFrame.union, links).selectExpr("a AS node")), "node", "anti"))
+
+    loose = reports.where("is_loose").withColumn("own", F.struct("latitude", "longitude"))
+    moving, is_still = materialize(guides(reports, GUIDE_SECONDS)), F.col("sog") < STILL_KNOTS
+    close_seconds = round(LINK_SECONDS * CLOSE_NM / MISS_ALLOWANCE_NM)
+    close = _best_guides(_along_course(loose, close_seconds), moving, 2 * CLOSE_NM, close_seconds, moves=True)
+    links = [materialize(close.where(F.col("cost") <= CLOSE_NM))]
+    links.append(materialize(_best_guides(unlinked(links), moving, LINK_NM, LINK_SECONDS, moves=True)))
+    berthed = guides(reports.where(is_still & ~F.col("is_loose")), HOUR_SECONDS)
+    links.append(_best_guides(unlinked(links).where(is_still), berthed, CLOSE_NM, DAY_SECONDS, moves=False))
+    return reduce(DataFrame.union, links).select("a", "b")
+
+
+def _along_course(reports: DataFrame, seconds: int) -> DataFrame:
+    """Each report once for every step of the way that it makes in `seconds`, ahead and astern."""
+    step_nm = 2 * CLOSE_NM
+    n_steps = F.coalesce(F.when(F.isnotnull("cog"), F.round(F.col("sog") * seconds / HOUR_SECONDS / step_nm)), F.lit(0))
+    place = travel(position(), F.coalesce("cog", F.lit(0.0)), F.col("step") * step_nm)
+    steps = F.explode(F.sequence(-n_steps.cast("int"), n_steps.cast("int")))
+    return reports.withColumn("step", steps).withColumns(place._asdict()).drop("step")
+
+
+def _best_guides(loose: DataFrame, guides: DataFrame, max_nm: float, max_seconds: int, moves: bool) -> DataFrame:
+    """For each loose node `a`, the guide `b` of least `cost`: by how much it misses, and how stale it is."""
     may_follow = F.expr(
         """a.mmsi = b.mmsi AND (b.timestamp < a.timestamp OR NOT b.is_loose)
         AND (a.callsign = b.callsign) IS NOT FALSE AND (a.name = b.name) IS NOT FALSE"""
     )
-    seconds = seconds_between("b.timestamp", "a.timestamp")
+    seconds = seconds_between("b.timestamp", "a.timestamp") if moves else F.lit(0)
     run = F.coalesce("b.sog", "a.sog", F.lit(0.0)) * seconds / HOUR_SECONDS
     expected = travel(position("b"), F.coalesce("b.cog", "a.cog"), run)
-    miss = F.coalesce(distance_nm(position(), position("a")), F.abs(F.col("distance_nm") - F.abs(run)))
+    without_course = F.abs(distance_nm(position("b"), position("a.own")) - F.abs(run))
     staleness = F.abs(seconds) / LINK_SECONDS * MISS_ALLOWANCE_NM
     return (
-        nearby_pairs(reports.where("is_loose"), reports, LINK_NM, LINK_SECONDS, may_follow, cell_reaches=2)
+        nearby_pairs(loose, guides, max_nm, max_seconds, may_follow, cell_reaches=2)
         .withColumns(expected._asdict())
-        .withColumn("miss", computed_once(miss))
+        .withColumn("miss", computed_once(F.coalesce(distance_nm(position(), position("a.own")), without_course)))
         .where(F.col("miss") <= F.abs(run) * MISS_SHARE + MISS_ALLOWANCE_NM)
         .groupBy(F.col("a.node").alias("a"))
-        .agg(F.min(F.struct((F.col("miss") + staleness).alias("cost"), "b.node"))["node"].alias("b"))
+        .agg(F.min(F.struct((F.col("miss") + staleness).alias("cost"), "b.node")).alias("best"))
+        .selectExpr("a", "best.node AS b", "best.cost")
     )
