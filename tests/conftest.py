@@ -12,6 +12,13 @@ from wakeline.session import build_session
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def supplied_data(name: str) -> str:
+    """A dataset folder below `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving time, on which no result may depend."""
@@ -36,13 +43,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """Three weeks of traffic of some 140 vessels."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Enough vessels to measure a model on those held out."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return supplied_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,12 @@ from wakeline.operators.joins import shuffled
 from wakeline.plans.silver import identified, with_report_date
 from wakeline.schemas import REPORT_KEY
 
+# With fewer recaptures than this, a capture-recapture estimate is badly biased (Robson and Regier, 1964).
+MIN_OVERLAP = 7
+
+# The normal quantile of a 95% interval.
+_Z = 1.96
+
 
 def audit_value_ranges(silver: DataFrame) -> DataFrame:
     """Per day and measured field, how many values are missing, marked unavailable, valid or impossible."""
@@ -64,8 +70,11 @@ def audit_coverage(main: DataFrame, second: DataFrame, cells_per_degree: int = 4
     """Per cell, the vessel-hours that each network heard, and an estimate of all there really were.
 
     The two networks are taken as independent samples of the same traffic: the less they overlap, the
-    more both have missed. That is Chapman's capture-recapture estimate.
+    more both have missed. That is Chapman's capture-recapture estimate. It and `main_coverage` are null
+    where fewer than `MIN_OVERLAP` vessel-hours were heard by both. `coverage_low` and `coverage_high`
+    are Wilson's 95% interval for the share that the main network hears: 0 to 1 where nothing is known.
     """
+    estimate = F.expr("(n_main + 1) / (n_both + 1) * (n_second + 1) - 1")
     heard = (
         main.select(*REPORT_KEY, F.lit(True).alias("by_main"))
         .unionByName(second.select(*REPORT_KEY, F.lit(False).alias("by_main")))
@@ -82,11 +91,19 @@ def audit_coverage(main: DataFrame, second: DataFrame, cells_per_degree: int = 4
             F.count_if("by_second").alias("n_second"),
             F.count_if(F.expr("by_main AND by_second")).alias("n_both"),
         )
-        .withColumn("est_vessel_hours", F.expr("(n_main + 1) / (n_both + 1) * (n_second + 1) - 1"))
+        .withColumn("est_vessel_hours", F.when(F.col("n_both") >= MIN_OVERLAP, estimate))
         .withColumn("main_coverage", F.expr("n_main / est_vessel_hours"))
+        .withColumns({"coverage_low": _coverage_bound(-1), "coverage_high": _coverage_bound(1)})
     )
 
 
+def _coverage_bound(side: int) -> Column:
+    n_both, n_second = F.col("n_both"), F.col("n_second")
+    variance = n_both * (1 - n_both / F.greatest(n_second, F.lit(1)))
+    bound = (n_both + _Z**2 / 2 + side * _Z * F.sqrt(variance + _Z**2 / 4)) / (n_second + _Z**2)
+    return F.least(F.greatest(bound, F.lit(0.0)), F.lit(1.0))
+
+
 def audit_links(links: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """For each shared column and its child and parent table: null keys, orphans and repeated keys.
 
