@@ -141,10 +141,12 @@ class _Outline:
     def _marked_furniture(self) -> set[Element]:
         """A wrapper such as `<div class="with-sidebar">` is named like furniture, but has headline and text."""
         prose, headlines = self._totals(self._weighed()), self._headlines(self._blocks)
+        n_good = self._totals((block, 1) for block, label in zip(self._blocks, self.labels) if label == GOOD)
         in_article = self._within({element for element in self._elements if element.tag == "article"})
 
         def is_wrapper(element: Element) -> bool:
-            return element.tag == "main" or headlines[element] > 0 and 2 * prose[element] > prose[self._elements[0]]
+            has_text = 2 * prose[element] > prose[self._elements[0]] or element.tag != "header" and n_good[element] > 0
+            return element.tag == "main" or headlines[element] > 0 and has_text
 
         # An article within an article is a reader's comment or a teaser.
         return {
