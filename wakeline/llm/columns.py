@@ -7,17 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.evaluation import computed_once
+from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import text_slices
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A column name that `rows` does not have, in any case."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """`rows` with each field of the struct `result` as a column, in place of any of the same name."""
     name = unused_name(rows, "result")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wakeline.functions.evaluation import computed_once
+from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import find_sorted, owners_of, run_starts
-from wakeline.llm.columns import over_texts, unused_name, with_fields
+from wakeline.llm.columns import over_texts, with_fields
 from wakeline.llm.suffix_automaton import ROOT, SuffixAutomaton
 from wakeline.llm.words import WordRule, Words
 from wakeline.storage.scratch import materialize

@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import list_array, owners_of, struct_array, weighted_slices
-from wakeline.llm.columns import over_texts, unused_name, with_fields
+from wakeline.llm.columns import over_texts, with_fields
 from wakeline.llm.set_families import Family, form_families, index_entries, overlaps, sketches
 from wakeline.llm.shingles import Similarity
 from wakeline.llm.skip_lists import matching_entries

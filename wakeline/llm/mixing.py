@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.columns import hash_fraction, unused_name, word_count
+from wakeline.functions.names import unused_name
+from wakeline.llm.columns import hash_fraction, word_count
 from wakeline.operators.joins import Lookup, shuffled
 from wakeline.operators.ranking import number_rows
 from wakeline.storage.scratch import materialize

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import places_in
-from wakeline.llm.columns import hash_fraction, unused_name, word_count
+from wakeline.llm.columns import hash_fraction, word_count
 from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialize
 
