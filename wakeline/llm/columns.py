@@ -40,3 +40,9 @@ def word_count(name: str) -> Column:
 def hash_fraction(*values: Column | str) -> Column:
     """A number from 0 up to 1 that looks random, but is the same whenever `values` are."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+
+
+def bounded_sample(rows: DataFrame, n_rows: int, limit: int, *keys: str) -> DataFrame:
+    """At most `limit` of the `n_rows` rows, picked by the hash of `keys`. Few others ever leave their task."""
+    draw = hash_fraction(*keys)
+    return rows.where(draw * n_rows < 2 * limit).orderBy(draw).limit(limit)

@@ -30,7 +30,7 @@ from wakeline.llm.annuli import (
     squared_norms,
 )
 from wakeline.llm.arrays import owners_of, places_in, run_starts
-from wakeline.llm.columns import hash_fraction
+from wakeline.llm.columns import bounded_sample
 from wakeline.operators.joins import join_splitting_crowds, shuffled
 from wakeline.storage.scratch import materialize
 
@@ -129,8 +129,7 @@ class PivotIndex:
 def _choose_pivots(vectors: DataFrame, max_pivots: int) -> np.ndarray:
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_pivots = min(math.ceil(n_rows / VECTORS_PER_PIVOT), max_pivots)
-    n_sampled, draw = n_pivots * SAMPLE_PER_PIVOT, hash_fraction("vec_id", "vector")
-    sample = vectors.where(draw * n_rows < 2 * n_sampled).orderBy(draw).limit(n_sampled).toArrow()
+    sample = bounded_sample(vectors, n_rows, n_pivots * SAMPLE_PER_PIVOT, "vec_id", "vector").toArrow()
     sample = _matrix(sample["vector"].combine_chunks(), width or 0).astype(np.float64)
     if not len(sample):
         return np.zeros((1, width or 0))

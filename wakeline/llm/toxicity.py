@@ -4,16 +4,17 @@ Terms are found by Levenshtein automata in a trie (`fuzzy_trie`) and weighed by
 a quotation counts for little (`lexicon`). A logistic curve turns a text's total into a probability.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import struct_array
-from wakeline.llm.columns import over_texts, readable, with_fields
+from wakeline.llm.columns import bounded_sample, over_texts, readable, with_fields
 from wakeline.llm.lexicon import Hits, Lexicon, split_words
 from wakeline.llm.lexicon_learning import learn_lexicon
 from wakeline.llm.logistic import SparseRows, fit_logistic, probabilities
@@ -58,11 +59,13 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows_per_lab
     no usable row every score is 0.5.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
-    picked = labels.withColumn("place", place).where(F.col("place") <= max_rows_per_label).drop("place")
+    n_labelled = Counter(dict(labels.groupBy("toxic").count().collect()))
+    clean, toxic = (
+        bounded_sample(labels.where(F.col("toxic") == label), n_labelled[label], max_rows_per_label, "doc_id")
+        for label in (False, True)
+    )
     texts = documents.where(F.isnotnull("text")).select("doc_id", readable("text").alias("text"))
-    n_labelled = dict(labels.groupBy("toxic").count().collect())
-    with materialized(picked) as picked:
+    with materialized(clean.union(toxic)) as picked:
         examples = Lookup(picked, "doc_id").join_to(texts).groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         with materialized(examples) as examples:
             lexicon = learn_lexicon(examples)
