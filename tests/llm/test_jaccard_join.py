@@ -60,12 +60,14 @@ def test_skipping_loses_no_pair_of_entries(entries):
 
 @given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=12))
 def test_answers_derived_from_leaders_are_the_true_overlaps(sets):
-    numbers = np.arange(len(sets))
-    families = list(form_families(numbers, numbers, [np.array(sorted(own)) for own in sets], Similarity(percent=60)))
+    numbers, similarity = np.arange(len(sets)), Similarity(percent=60)
+    families = list(form_families(numbers, numbers, [np.array(sorted(own)) for own in sets], similarity))
     assert sorted(np.concatenate([family.set_ids for family in families])) == list(numbers)
     for a in families:
         for b in families:
             assert overlaps(a, b).tolist() == [[len(sets[i] & sets[j]) for j in b.set_ids] for i in a.set_ids]
+            if np.array_equal(a.leader, b.leader) and a.closeness(similarity).any() and b.closeness(similarity).any():
+                assert similarity.links(overlaps(a, b), a.sizes[:, None], b.sizes).all()
 
 
 @pytest.mark.parametrize(("similarity", "is_split"), [(Similarity(4, 85), False), (Similarity(5, 80), True)])
@@ -114,9 +116,11 @@ def test_one_document_of_each_group_stays(spark, monkeypatch, broadcast_limit):
     assert sorted((row["doc_id"], row["text"]) for row in kept) == [rows[1], *rows[-3:]]
 
 
-def test_a_large_group_of_near_copies_never_becomes_all_its_pairs(spark):
+def test_a_large_group_of_very_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    for name, size in {"FAMILY_SETS": 50, "LIST_PIECE": 8}.items():
+        monkeypatch.setattr(jaccard_join, name, size)
     text, n_copies = " ".join(babble(random.Random(4), 120)), 3_000
     documents = table(spark, ((number, f"{text} {number}") for number in range(n_copies)))
-    _, _, candidates = jaccard_join._prepare(documents, Similarity())
-    assert candidates.count() < n_copies / 10
+    _, _, families = jaccard_join._prepare(documents, Similarity())
+    assert jaccard_join._candidates(families, Similarity()).count() < 3 * families.count() < n_copies / 10
     assert link_documents(documents).select("component_id", "n_links").distinct().collect() == [(0, n_copies - 1)]

@@ -8,7 +8,9 @@
 5. Within each family and each such pair, the members' overlaps are derived from the leaders'.
 
 Families and lists are cut to a bounded size, so no group of copies and no common passage meets in one
-task. Links between sets are folded into counts and spanning edges where they are found.
+task. Links between sets are folded into counts and spanning edges where they are found. The sets close
+to one leader form a *clique*, whose links are counted without being visited, so a group of very near
+copies takes linear work. Copies near the threshold must be compared, though only as families.
 
 Shingles are compared by their 64-bit hashes. Each row is a document, whatever its `doc_id`, so repeated
 rows are exact copies. A null text, or one without words, has the empty set and is linked with nothing.
@@ -46,6 +48,8 @@ WITNESS_FACTOR = 1.4
 
 Batches = Iterator[pa.RecordBatch]
 
+_PAIRS_AT_ONCE = 300_000
+_ENTRY = ["shingle", "size", "reach", "family_id", "circle"]
 _PROFILE = "struct<digest: binary, size: long, sketches: array<long>, witnesses: array<long>>"
 _FAMILY = f"struct<{', '.join(f'{field}: array<long>' for field in Family._fields)}>"
 
@@ -60,8 +64,8 @@ def link_documents(documents: DataFrame, similarity: Similarity = Similarity())
 
     A null id is the least only where there is no other.
     """
-    members, sets, candidates = _prepare(documents, similarity)
-    grouped = Lookup(_grouped_sets(sets, candidates, similarity), "digest").join_to(members, "left")
+    members, sets, families = _prepare(documents, similarity)
+    grouped = Lookup(_grouped_sets(sets, families, similarity), "digest").join_to(members, "left")
     is_alone = F.isnull("n_links")
     return grouped.select(
         "doc_id",
@@ -74,7 +78,8 @@ def link_documents(documents: DataFrame, similarity: Similarity = Similarity())
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between two different sets, once: their `class_id`s as `class_a` and `class_b`, and `jaccard`."""
-    _, sets, candidates = _prepare(documents, similarity)
+    _, sets, families = _prepare(documents, similarity)
+    candidates = _candidates(families.withColumn("clique", F.lit(None).cast("binary")), similarity)
     pairs = materialize(candidates.mapInArrow(partial(_list_links, similarity), "a long, b long, jaccard double"))
     classes = Lookup(sets.select("set_id", "first.doc_id"), "set_id")
     for end in "ab":
@@ -85,8 +90,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `documents`, unchanged, for each component: that with the least id, and of several such, one."""
-    members, sets, candidates = _prepare(documents, similarity)
-    grouped = Lookup(_grouped_sets(sets, candidates, similarity), "digest").join_to(members)
+    members, sets, families = _prepare(documents, similarity)
+    grouped = Lookup(_grouped_sets(sets, families, similarity), "digest").join_to(members)
     key, is_kept, place = (unused_name(documents, stem) for stem in ("row_key", "is_kept", "place"))
     verdicts = materialize(
         grouped.groupBy(F.col("row_key").alias(key), (F.col("row_key") == F.col("keeper.row_key")).alias(is_kept))
@@ -105,7 +110,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _prepare(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents' narrow rows, their distinct sets, and the pairs of families `a` and `b` to compare."""
+    """The documents' narrow rows, their distinct sets, and the families of the sets that may have a link."""
     texts = documents.select("doc_id", _row_key().alias("row_key"), F.col("text").cast("string"))
     profiles = with_fields(texts, over_texts(partial(_profile, similarity), _PROFILE, F.col("text"))).drop("text")
     with materialized(profiles.withColumn("row_id", F.monotonically_increasing_id())) as profiles:
@@ -120,8 +125,7 @@ def _prepare(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
             )
         )
         suspects = materialize(_without_loners(sets, profiles, similarity))
-    families = materialize(_families(texts, suspects, similarity))
-    return members, sets, _candidates(families, similarity)
+    return members, sets, materialize(_families(texts, suspects, similarity))
 
 
 def _without_loners(sets: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -136,53 +140,81 @@ def _without_loners(sets: DataFrame, profiles: DataFrame, similarity: Similarity
 def _families(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set goes to the most popular of its sketches, so that near copies meet although they differ in some."""
     votes = suspects.select("set_id", "n_copies", "size", "first.row_key", F.explode("sketches").alias("sketch"))
-    load = F.greatest(F.count("*") / FAMILY_SETS, F.sum("size") / FAMILY_SHINGLES)
-    tallies = votes.groupBy("sketch").agg(F.count("*").alias("n_votes"), F.ceil(load).alias("n_parts"))
-    choice = F.max(F.struct("n_votes", "sketch", "n_parts"))
-    places = materialize(
-        votes.join(shuffled(materialize(tallies.where("n_votes > 1"))), "sketch", "left")
-        .groupBy("row_key", "set_id", "n_copies")
-        .agg(F.xxhash64(choice["sketch"], F.pmod(F.xxhash64("row_key"), choice["n_parts"])).alias("place"))
+    tallies = materialize(votes.groupBy("sketch").count().where("count > 1"))
+    chosen = materialize(
+        votes.join(shuffled(tallies), "sketch", "left")
+        .groupBy("row_key", "set_id", "n_copies", "size")
+        .agg(F.max(F.struct("count", "sketch"))["sketch"].alias("sketch"))
     )
+    load = F.greatest(F.count("*") / FAMILY_SETS, F.sum("size") / FAMILY_SHINGLES)
+    crowds = materialize(chosen.groupBy("sketch").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1"))
+    place = F.xxhash64("sketch", F.pmod(F.xxhash64("row_key"), "n_parts")).alias("place")
+    places = Lookup(crowds, "sketch").join_to(chosen, "left").select("row_key", "set_id", "n_copies", place)
     gathered = Lookup(places, "row_key").join_to(texts).groupBy("place")
-    gathered = gathered.agg(F.collect_set(F.struct("set_id", "n_copies", "text")).alias("sets"))
-    return gathered.select("sets").mapInArrow(partial(_gather, similarity), f"family_id long, family {_FAMILY}")
+    gathered = gathered.agg(F.collect_set(F.struct("set_id", "n_copies", "text")).alias("sets")).select("sets")
+    return gathered.mapInArrow(partial(_gather, similarity), f"family_id long, clique binary, family {_FAMILY}")
 
 
 def _candidates(families: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of families `a` and `b` that may hold a link outside a clique. A family may pair with itself."""
     held = families.select("family_id", F.explode(F.array_union("family.leader", "family.changes")).alias("shingle"))
     counts = materialize(held.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     shared = held.join(shuffled(counts), "shingle").groupBy("family_id").agg(rarest_first.alias("shared"))
-    entries = families.join(shuffled(shared), "family_id").mapInArrow(
-        partial(_index, similarity), "shingle long, size long, reach long, family_id long"
-    )
+    circle = F.when(F.isnull("clique"), F.xxhash64("family_id")).otherwise(F.xxhash64("clique")).alias("circle")
+    entries = families.select("family_id", circle, "family").join(shuffled(shared), "family_id")
+    entries = entries.mapInArrow(partial(_index, similarity), ", ".join(f"{name} long" for name in _ENTRY))
     pairs = materialize(_list_tiles(materialize(entries)).mapInArrow(_probe, "id_a long, id_b long").distinct())
     for end in "ab":
-        pairs = join_splitting_crowds(pairs, families.toDF(f"id_{end}", end), [f"id_{end}"], PAIRS_PER_TASK)
-    within = families.where(F.size("family.set_ids") > 1).selectExpr("family AS a", "family AS b")
+        named = families.selectExpr(f"family_id AS id_{end}", f"family AS {end}")
+        pairs = join_splitting_crowds(pairs, named, [f"id_{end}"], PAIRS_PER_TASK)
+    within = families.where("clique IS NULL AND size(family.set_ids) > 1").selectExpr("family AS a", "family AS b")
     return pairs.select("a", "b").union(within)
 
 
 def _list_tiles(entries: DataFrame) -> DataFrame:
-    """The inverted lists. A long one is cut into pieces, and every two pieces, or one by itself, are a tile."""
-    lengths = entries.groupBy("shingle").agg(F.ceil(F.count("*") / LIST_PIECE).alias("n_pieces"))
-    n_pieces = F.coalesce("n_pieces", F.lit(1))
+    """The inverted lists. A long one is cut into pieces, and every two pieces, or one by itself, are a tile.
+
+    Entries of one `circle`, a clique or else a family, need not meet. So a long list's largest circle
+    gets the last pieces to itself, and those make tiles only with the first `n_mixed`.
+    """
+    circles = entries.groupBy("shingle", "circle").count().groupBy("shingle")
+    long_lists = circles.agg(
+        F.sum("count").alias("length"),
+        F.max_by("circle", "count").alias("largest"),
+        F.ceil(F.max("count") / LIST_PIECE).alias("n_apart"),
+        F.ceil((F.sum("count") - F.max("count")) / LIST_PIECE).alias("n_mixed"),
+    ).where(F.col("length") > LIST_PIECE)
+    is_apart, dealt = F.col("circle") == F.col("largest"), F.xxhash64("family_id")
+    n_mixed, n_apart = F.coalesce("n_mixed", F.lit(1)), F.coalesce("n_apart", F.lit(0))
+    n_tiles = F.when(is_apart, n_mixed).otherwise(n_mixed + n_apart)
     return (
-        Lookup(materialize(lengths.where("n_pieces > 1")), "shingle")
+        Lookup(materialize(long_lists), "shingle")
         .join_to(entries, "left")
-        .withColumn("piece", F.pmod(F.xxhash64("family_id"), n_pieces))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        .withColumn("piece", F.when(is_apart, n_mixed + F.pmod(dealt, n_apart)).otherwise(F.pmod(dealt, n_mixed)))
+        .withColumn("other", F.explode(F.when(n_tiles > 0, F.sequence(F.lit(0), n_tiles - 1))))
         .groupBy("shingle", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
-        .agg(F.collect_list(F.struct("family_id", "size", "reach", "piece")).alias("entries"))
+        .agg(F.collect_list(F.struct("family_id", "circle", "size", "reach", "piece")).alias("entries"))
         .where(F.size("entries") > 1)
         .select("entries", (F.col("low") == F.col("high")).alias("is_one_piece"))
     )
 
 
-def _grouped_sets(sets: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _clique_links(families: DataFrame) -> DataFrame:
+    """The links within cliques, in the form that `_fold_links` gives the others."""
+    members = families.where("clique IS NOT NULL").selectExpr(
+        "clique", "inline(arrays_zip(family.set_ids, family.n_copies)) AS (a, n_copies)"
+    )
+    totals = members.groupBy("clique").agg(F.min("a").alias("b"), F.sum("n_copies").alias("n_documents"))
+    linked = Lookup(materialize(totals), "clique").join_to(members)
+    return linked.selectExpr("a", "b", "n_documents - n_copies AS n_linked").where("n_linked > 0")
+
+
+def _grouped_sets(sets: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets with copies or links: `n_links` of each document, and the `first` of the set and `keeper` of all."""
-    folded = materialize(candidates.mapInArrow(partial(_fold_links, similarity), "a long, b long, n_linked long"))
+    fold = partial(_fold_links, similarity)
+    compared = _candidates(families, similarity).mapInArrow(fold, "a long, b long, n_linked long")
+    folded = materialize(compared.union(_clique_links(families)))
     counts = folded.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_linked").alias("n_linked"))
     components = connected_components(folded.select("a", "b")).toDF("set_id", "component")
     grouped = materialize(
@@ -204,11 +236,15 @@ def _row_hash() -> Column:
     return F.xxhash64(F.to_json(F.struct("*")))
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(shingles.tobytes())
+
+
 def _profile(similarity: Similarity, texts: pa.Array) -> pa.Array:
     sets = similarity.sets_of(texts)
     last_witness = min(int(WITNESS_FACTOR * (100 - similarity.percent) / 100 * 2**64), 2**64 - 1) - 2**63
     return struct_array(
-        digest=pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]),
+        digest=pa.array([_digest(shingles) for shingles in sets]),
         size=np.array([len(shingles) for shingles in sets]),
         sketches=list_array([sketches(shingles) for shingles in sets]),
         witnesses=list_array([shingles[: shingles.searchsorted(last_witness)] for shingles in sets]),
@@ -225,26 +261,29 @@ def _gather(similarity: Similarity, batches: Batches) -> Batches:
             families += form_families(set_ids, gathered.field("n_copies").to_numpy()[firsts], sets, similarity)
         fields = {name: list_array(parts) for name, parts in zip(Family._fields, zip(*families))}
         family_ids = np.array([family.set_ids[0] for family in families])
-        yield pa.record_batch({"family_id": family_ids, "family": struct_array(**fields)})
+        cliques = [_digest(family.leader) if family.closeness(similarity).all() else None for family in families]
+        yield pa.record_batch(
+            {"family_id": family_ids, "clique": pa.array(cliques, pa.binary()), "family": struct_array(**fields)}
+        )
 
 
 def _index(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
-        entries = []
-        for family, shared in zip(Family.each_of(batch["family"]), batch["shared"]):
-            shingles, sizes, reaches = index_entries(family, shared.values.to_numpy(), similarity)
-            entries.append((shingles, sizes, reaches, np.full(len(shingles), family.set_ids[0])))
-        yield pa.record_batch(list(map(np.concatenate, zip(*entries))), ["shingle", "size", "reach", "family_id"])
+        families = zip(Family.each_of(batch["family"]), batch["shared"])
+        entries = [index_entries(family, shared.values.to_numpy(), similarity) for family, shared in families]
+        owners = batch.select(["family_id", "circle"]).take(owners_of([len(shingles) for shingles, _, _ in entries]))
+        yield pa.record_batch([*map(np.concatenate, zip(*entries)), *owners.columns], _ENTRY)
 
 
 def _probe(batches: Batches) -> Batches:
     for batch in batches:
         lengths = batch["entries"].value_lengths().to_numpy()
-        for part in weighted_slices(lengths.astype(np.int64) ** 2, 1_000_000):
-            family_ids, sizes, reaches, pieces = (each.to_numpy() for each in batch["entries"][part].flatten().flatten())
-            tiles = owners_of(lengths[part])
+        for part in weighted_slices(lengths.astype(np.int64) ** 2, _PAIRS_AT_ONCE):
+            entries, tiles = batch["entries"][part].flatten(), owners_of(lengths[part])
+            family_ids, circles, sizes, reaches, pieces = (field.to_numpy() for field in entries.flatten())
             a, b = matching_entries(tiles, sizes, reaches)
-            is_due = (pieces[a] != pieces[b]) | batch["is_one_piece"][part].to_numpy(zero_copy_only=False)[tiles[a]]
+            is_one_piece = batch["is_one_piece"][part].to_numpy(zero_copy_only=False)
+            is_due = (circles[a] != circles[b]) & ((pieces[a] != pieces[b]) | is_one_piece[tiles[a]])
             a, b = family_ids[a[is_due]], family_ids[b[is_due]]
             pairs = pa.table({"id_a": np.minimum(a, b), "id_b": np.maximum(a, b)})
             yield from pairs.group_by(["id_a", "id_b"], use_threads=False).aggregate([]).to_batches()

@@ -2,6 +2,10 @@
 
 A family is indexed once, and only its leader is intersected with other sets in full. Each member's
 answers follow from the leader's, corrected for the few shingles that it adds or lacks.
+
+The leader is the set of shingles that most members have, so the many families of one large group of
+near copies arrive at the same leader. Sets that are *close* to one leader are all linked with each other,
+whatever they changed, and need not be compared at all.
 """
 
 from collections.abc import Iterator
@@ -38,6 +42,11 @@ class Family(NamedTuple):
         for row in range(len(column)):
             yield cls(*(values[offsets[row] : offsets[row + 1]] for values, offsets in fields))
 
+    def closeness(self, similarity: Similarity) -> np.ndarray:
+        """Whether each member is close to the leader."""
+        n_added = (self.n_changes + self.sizes - len(self.leader)) // 2
+        return similarity.is_close(len(self.leader), self.n_changes - n_added, n_added)
+
     def members(self) -> Iterator[np.ndarray]:
         """Each member's shingles."""
         for changes in np.split(self.changes, bounds_of(self.n_changes)[1:-1]):
@@ -55,29 +64,34 @@ def sketches(shingles: np.ndarray) -> np.ndarray:
 def form_families(
     set_ids: np.ndarray, n_copies: np.ndarray, sets: list[np.ndarray], similarity: Similarity
 ) -> Iterator[Family]:
-    """Families that hold each of `sets` once. The most typical set leads those that resemble it, and so on."""
+    """Families that hold each of `sets` once: the most typical set with those that resemble it, and so on.
+
+    In each, either all members are close to the leader or none is.
+    """
     sizes = np.array([len(shingles) for shingles in sets])
     resemblance = Similarity(percent=max(2 * similarity.percent - 100, 50))
 
-    def family(leader: int, members: np.ndarray) -> Family:
-        changes = [np.setxor1d(sets[leader], sets[member], assume_unique=True) for member in members]
+    def family(leader: np.ndarray, members: np.ndarray) -> Family:
+        changes = [np.setxor1d(leader, sets[member], assume_unique=True) for member in members]
         n_changes = np.array([len(changed) for changed in changes])
-        own = (values[members] for values in (set_ids, n_copies, sizes))
-        return Family(*own, sets[leader], np.concatenate(changes), n_changes)
+        return Family(set_ids[members], n_copies[members], sizes[members], leader, np.concatenate(changes), n_changes)
 
     left = np.arange(len(sets))
     while len(left) > 1:
         shingles, owners = np.concatenate([sets[member] for member in left]), owners_of(sizes[left])
-        _, kinds, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
-        leader = left[np.argmax(np.bincount(owners, 2 * n_holders[kinds] - len(left)) / sizes[left])]
-        overlaps = np.bincount(owners, find_sorted(shingles, sets[leader]) >= 0)
-        follows = resemblance.links(overlaps, sizes[left], sizes[leader])
+        distinct, kinds, n_holders = np.unique(shingles, return_inverse=True, return_counts=True)
+        typical = left[np.argmax(np.bincount(owners, n_holders[kinds]) / sizes[left])]
+        follows = resemblance.links(
+            np.bincount(owners, find_sorted(shingles, sets[typical]) >= 0), sizes[left], sizes[typical]
+        )
         if follows.sum() == 1:
             break
-        yield family(leader, left[follows])
-        left = left[~follows]
+        members, left = left[follows], left[~follows]
+        leader = distinct[2 * np.bincount(kinds, follows[owners]) > len(members)]
+        is_close = family(leader, members).closeness(similarity)
+        yield from (family(leader, members[side]) for side in (is_close, ~is_close) if side.any())
     for alone in left:
-        yield family(alone, np.array([alone]))
+        yield family(sets[alone], np.array([alone]))
 
 
 def index_entries(
@@ -98,8 +112,8 @@ def index_entries(
     ranks, sizes, reaches = map(np.concatenate, zip(*entries))
     order = np.argsort(ranks)
     starts = run_starts(ranks[order])
-    least_sizes, greatest_reaches = np.minimum.reduceat(sizes[order], starts), np.maximum.reduceat(reaches[order], starts)
-    return shared[ranks[order][starts]], least_sizes, greatest_reaches
+    least_sizes = np.minimum.reduceat(sizes[order], starts)
+    return shared[ranks[order][starts]], least_sizes, np.maximum.reduceat(reaches[order], starts)
 
 
 def overlaps(a: Family, b: Family) -> np.ndarray:

@@ -39,6 +39,10 @@ class Similarity:
         """Whether sets of these sizes with this many shingles in common are linked."""
         return 100 * overlap >= self.percent * (size_a + size_b - overlap)
 
+    def is_close(self, size: int, n_lacking: np.ndarray, n_added: np.ndarray) -> np.ndarray:
+        """Whether a variant of a set of `size` uses at most half the tolerance, so that any two such are linked."""
+        return 2 * (100 * n_lacking + self.percent * n_added) <= (100 - self.percent) * size
+
     def slack(self, size: int) -> int:
         """How many of a set's shingles a linked set can lack."""
         return size * (100 - self.percent) // 100
