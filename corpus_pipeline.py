@@ -14,7 +14,7 @@ from wakeline.llm.mixing import mix_sources, weights_in_turn
 from wakeline.llm.queries import MIX_RULES, N_SHARDS, OVERLAP_LIMITS, SOURCE_WEIGHTS, read_table
 from wakeline.llm.sharding import assign_shards
 from wakeline.llm.shingles import Similarity
-from wakeline.storage.scratch import materialize
+from wakeline.storage.scratch import LoopState
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -56,7 +56,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages, applied to the folder's `documents`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    (_, first), *later = STAGES
+    docs = LoopState(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for _, stage in later:
+        docs.advance(stage(spark, docs.rows, sf_dir))
+    return docs.rows

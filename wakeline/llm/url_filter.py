@@ -49,7 +49,7 @@ class UrlModel:
         return pa.array(np.concatenate(scores))
 
 
-def fit_url_model(labelled: DataFrame, max_rows: int = 20_000, penalty: float = 0.01) -> UrlModel:
+def fit_url_model(labelled: DataFrame, max_rows: int = 20_000, penalty: float = 0.3) -> UrlModel:
     """Learn from at most `max_rows` distinct rows of `labelled` (`url`, boolean `blocked`), picked by hash.
 
     Rows with a null are left out, and both labels count equally however many rows they have. Without
