@@ -102,6 +102,13 @@ def test_queries_can_start_from_a_stored_silver_table(spark, awkward_data, tmp_p
     assert queries.bronze_to_silver(spark, without_reports).isEmpty()
 
 
+def test_daily_traffic_reads_stored_gold(spark, awkward_data, tmp_path):
+    silver = write_silver(Dataset(spark, awkward_data).bronze(), str(tmp_path / "silver"))
+    for build in (gold.build_dimensions, gold.build_keyed_fact):
+        build(spark, silver.path, str(tmp_path / "gold"))
+    assert_same_rows(named_queries()["daily_traffic"](spark, str(tmp_path)), defined("daily_traffic", awkward_data))
+
+
 def without_unique_ids(fact):
     assert fact.select("movement_id").dropna().distinct().count() == fact.count()
     return fact.drop("movement_id")

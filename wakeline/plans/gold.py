@@ -41,6 +41,11 @@ def gold_tables(spark: SparkSession, gold_path: str, table_format: str = DEFAULT
     return {name: Table(spark, (folder / name).uri, model.schema, table_format) for name, model in GOLD_MODEL.items()}
 
 
+def keyed_fact_table(spark: SparkSession, gold_path: str, table_format: str = DEFAULT_FORMAT) -> Table:
+    """The optional fact that carries dimension keys. It lies beside the five and is not exported."""
+    return Table(spark, (Location(spark, gold_path) / KEYED_FACT_TABLE).uri, schemas.KEYED_FACT, table_format)
+
+
 def exported_tables(spark: SparkSession, gold_path: str) -> dict[str, Table]:
     """The plain Parquet copies, which lie beside their tables as `<name>.parquet`."""
     return {
@@ -87,8 +92,8 @@ def build_fact(spark: SparkSession, silver_path: str, gold_path: str, table_form
 def build_keyed_fact(
     spark: SparkSession, silver_path: str, gold_path: str, table_format: str = DEFAULT_FORMAT
 ) -> Table:
-    """Replace the optional fact that carries dimension keys. It lies beside the five and is not exported."""
-    table = Table(spark, (Location(spark, gold_path) / KEYED_FACT_TABLE).uri, schemas.KEYED_FACT, table_format)
+    """Replace the keyed fact with that of the stored silver table."""
+    table = keyed_fact_table(spark, gold_path, table_format)
     table.overwrite(fact.keyed_fact(read_silver(spark, silver_path, table_format)))
     return table
 

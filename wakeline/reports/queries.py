@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.dataset import Dataset
-from wakeline.plans import dimensions
+from wakeline.plans import dimensions, gold
 from wakeline.plans.fact import with_dimension_keys
 from wakeline.reports import breakdowns, daily, maps, senders
 from wakeline.storage.scratch import materialize, scratch_folder
@@ -11,7 +11,14 @@ from wakeline.storage.table import Table
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports, vessels and top speed per day and ship category, from the gold model."""
+    """Reports, vessels and top speed per day and ship category, from the gold model.
+
+    That is read from the folder's `gold` if the keyed fact is stored there, and else made from the reports.
+    """
+    fact, stored = gold.keyed_fact_table(spark, f"{data_dir}/gold"), gold.gold_tables(spark, f"{data_dir}/gold")
+    if fact.exists():
+        tables = (fact, stored["dim_time"], stored["dim_ship_type"], stored["dim_ship_type_category"])
+        return daily.traffic_by_category(*(table.read_checked() for table in tables))
     reports = Dataset(spark, data_dir).silver_with("sog", "imo", "name", "ship_type")
     silver = materialize(reports.drop("latitude", "longitude"))
     return daily.traffic_by_category(
