@@ -120,6 +120,7 @@ def test_no_batching_repetition_or_stop_changes_what_notices_do(spark, tmp_path)
         unmatched = silver.unmatched.read().select("correction_id").collect()
         return stored(silver, "mmsi", "draught", "destination", "correction_id"), unmatched
 
-    outcomes = run_together(spark, [partial(outcome, each) for each in ("12345 12345", "135 24", "245 13 4", "145 23 1")])
+    batchings = ["12345 12345", "135 24", "245 13 4", "145 23 1"]
+    outcomes = run_together(spark, [partial(outcome, batches) for batches in batchings])
     expected = ([(1, 5.0, "AWAY", 2), (3, 5.0, None, None)], [(5,)])
     assert [*outcomes, outcome("145 23", stop_after_moves=1)] == [expected] * 5

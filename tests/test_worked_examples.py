@@ -44,7 +44,8 @@ def test_coverage_recovers_a_planted_hearing_rate_and_claims_none_without_eviden
 
 
 def test_waits_outside_add_up_for_the_call_that_soon_follows(spark, tmp_path):
-    twice = [*lying(1, 0.2, 0, 1), report(HOUR + 600, 1, 0.0, 0.15, sog=9.0), *lying(1, 0.1, 2, 4), *lying(1, 0.0, 5, 6)]
+    shifting = report(HOUR + 600, 1, 0.0, 0.15, sog=9.0)
+    twice = [*lying(1, 0.2, 0, 1), shifting, *lying(1, 0.1, 2, 4), *lying(1, 0.0, 5, 6)]
     once, too_early = [*lying(2, 0.2, 0, 1), *lying(2, 0.0, 7, 8)], [*lying(3, 0.2, 0, 1), *lying(3, 0.0, 7.5, 9)]
     folder = write_dataset(tmp_path, ais_reports=twice + once + too_early, ports=[port(7, 0.0, 0.0)])
     assert port_waiting_times(spark, folder).collect() == [(7, day(0), 3, 2, 2 * HOUR, 3 * HOUR)]

@@ -98,7 +98,7 @@ def _best_labels(known: DataFrame, found: DataFrame) -> DataFrame:
 def _cross_region(labels: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     """Follow up the new distances of one region, and return all that this improves."""
     if labels.empty or links.empty:
-        return labels.iloc[:0]
+        return labels.iloc[:0].drop(columns="bucket")
     region = labels["region"].iloc[0]
     nodes = np.unique(np.concatenate([labels["node"], links["node"], links["to_node"]]))
     tails, heads = nodes.searchsorted(links["node"]), nodes.searchsorted(links["to_node"])
