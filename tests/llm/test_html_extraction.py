@@ -9,7 +9,7 @@ from wakeline.llm.html_extraction import BlockRules, extract_main_text
 
 main_text = BlockRules().main_text
 
-FIRST = "The harbour was closed for the winter, and the boats that had not left were pulled up on the beach. " * 3 + "So."
+FIRST = "The harbour was closed for the winter, and the boats that had not left were pulled up the beach. " * 3 + "So."
 SECOND = "It is not known when the ice will break, but the pilots say that they have seen it last to May. " * 3 + "Yes."
 CHATTER = "This is the best thing that I have read in a long time, and I will send it to all of my friends. " * 3
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
@@ -21,11 +21,13 @@ LAYOUTS = {
         <footer>Filed under weather</footer><article><p>{CHATTER}</article></article></main><aside>{CHATTER}</aside>""",
     "named": f"""<div class="page with-sidebar"><div id=cookieNotice>{CHATTER}</div><div class=post>{BODY}</div>
         <div class="side-bar sidebar"><p>{CHATTER}</div></div><div id="comments"><p>{CHATTER}</div>""",
-    "many comments": f"""<div class="has-sidebar"><div>{BODY}</div></div><div class=comments>{f"<p>{CHATTER}" * 30}""",
+    "many comments": f"""<div class="sidebar-layout"><div>{BODY}</div></div><div class=comments>{f"<p>{CHATTER}" * 30}""",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><p>Kim wrote:<p>{CHATTER}</div><div>© Site</div>",
     "table": f"<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>© Site</table></form>",
     "teasers": f"<div>{BODY}</div><article><h2>Next</h2><p>Spring is on its way.</article>",
     "own header": f"<article>{BODY.replace('<h1>Ice</h1>', '<header><h1>Ice</h1><p>3 May</header>')}</article>",
+    "themed": f"""<header><h1>Site</h1></header><article class="post tag-ads has-comments">
+        {BODY.replace("<h1>Ice</h1>", "<div class=entry-header><h1>Ice</h1>3 May</div>")}</article>""",
     "interrupted": f"""<article>{BODY.replace("<p>Brr.", "<div class=ad>Buy</div><p>Brr.<form>Mail <input></form>")}
         <h3>More</h3><ul>{LINKS}</ul></article>""",
 }
@@ -38,7 +40,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_on_a_flat_page_short_blocks_follow_their_decided_neighbours():
-    keywords, medium = "boats ice harbour winter beach pilots " * 6, FIRST[:98].strip()
+    keywords, medium = "boats ice harbour winter beach pilots " * 6, FIRST.partition(".")[0]
     blocks = ["<a href=/>Home</a>", "Welcome", FIRST, "Brr.", SECOND, medium, "Top", keywords, medium, "© Site"]
     assert main_text("<p>".join(blocks)).split("\n") == [FIRST, "Brr.", SECOND, medium]
 
@@ -57,7 +59,8 @@ def test_broken_markup_never_fails(pieces):
 
 def test_odd_rows_have_their_stated_results(spark):
     deep = "<article>" + "<div>" * 30_000 + "<p>é𝄞" * 30_000 + "&#" + "9" * 5_000
-    rows = [(1, None, None), (2, None, ""), (3, None, f"<ul>{LINKS}"), (4, None, deep), *[(5, None, f"<main>{BODY}")] * 2]
+    rows = [(1, None, None), (2, None, ""), (3, None, f"<ul>{LINKS}"), (4, None, deep)]
+    rows += [(5, None, f"<main>{BODY}")] * 2
     found = without_clashing_columns(extract_main_text(with_clashing_columns(table(spark, rows, PAGES))))
     texts = ["", "", "", "\n".join(["é𝄞"] * 30_000) + "�", ARTICLE, ARTICLE]
     assert [(row["text"], row["n_chars"]) for row in sorted(found, key=lambda row: row["page_id"])] == [

@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A class such as `has-comments` or `tag-ads` says something about an element, but not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
@@ -132,7 +134,7 @@ class _Cutter:
 def _element(tag: str, attribute_text: str, parent: Element, is_block: bool) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     classes, role = attributes.get("class", ""), attributes.get("role", "")
-    names = _NAME_WORD.findall(f"{classes} {role} {attributes.get('id', '')}")
+    names = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", f"{classes} {role} {attributes.get('id', '')}"))
     is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(map(str.lower, names))
     is_hidden = tag in UNREAD_TAGS or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return Element(
