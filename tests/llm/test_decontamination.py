@@ -48,7 +48,7 @@ def test_odd_rows_have_their_stated_results(spark):
     long_text = "word " * 700_000 + QUESTION.replace("W", "w").replace(" ", " -\n")
     rows = [(1, None), (2, ""), (3, long_text), (4, "No"), (4, "name"), (None, "No name."), (None, "No name.")]
     found = without_clashing_columns(find_overlaps(with_clashing_columns(table(spark, rows)), items))
-    summary = [(row["doc_id"] or 0, row["n_words"], row["n_hit"], row["longest_match"], row["item_ids"]) for row in found]
+    summary = [(row["doc_id"] or 0, *map(row.get, ["n_words", "n_hit", "longest_match", "item_ids"])) for row in found]
     assert sorted(summary) == [
         *[(0, 2, 2, 2, [])] * 2,
         (1, 0, 0, 0, []),

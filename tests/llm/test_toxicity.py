@@ -28,7 +28,10 @@ def scored(*texts: str) -> list[dict]:
     return MODEL.score(pa.array(texts)).to_pylist()
 
 
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)), st.lists(st.text("abéz", max_size=8)))
+@given(
+    max_edits=st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)),
+    words=st.lists(st.text("abéz", max_size=8)),
+)
 def test_the_automata_find_exactly_the_terms_within_their_edits(max_edits, words):
     expected = [
         (number, term_number, edit_distance(word, term))
@@ -86,9 +89,9 @@ def test_a_learned_lexicon_catches_unseen_misspellings_and_ignores_copied_text(s
 def test_odd_rows_have_their_stated_results(spark):
     rows = [(1, None), (2, ""), (3, "kind words"), (4, "word " * 700_000 + "nitwit"), *[(None, "you nitwit")] * 2]
     found = without_clashing_columns(score_toxicity(with_clashing_columns(table(spark, rows)), MODEL))
-    by_id = {row["doc_id"]: row for row in found}
+    scores = {row["doc_id"]: row["score"] for row in found}
     assert len(found) == len(rows)
-    assert 0 < by_id[1]["score"] == by_id[2]["score"] == by_id[3]["score"] < by_id[4]["score"] < by_id[None]["score"] < 1
+    assert 0 < scores[1] == scores[2] == scores[3] < scores[4] < scores[None] < 1
 
 
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 0)], 0, 0.1), ([(1, 0), (1, 1)], 0.9, 1)])

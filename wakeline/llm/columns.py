@@ -1,14 +1,10 @@
-"""Column helpers that leave a caller's other columns alone, whatever they are named."""
+"""Helpers made of built-in functions, which the operators share."""
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.evaluation import computed_once
 from wakeline.functions.names import unused_name
-from wakeline.llm.arrays import text_slices
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
@@ -18,15 +14,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
-def over_texts(function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column) -> Column:
-    """`function` applied to Arrow arrays of `text` and `others`, a few megabytes of whole texts at a time."""
-
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in text_slices(columns[0])])
-
-    return F.arrow_udf(in_slices, result_type)(text, *others)
-
-
 def readable(name: str) -> Column:
     """The text column `name`, with null as empty and invalid UTF-8 as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))

@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from wakeline.functions.evaluation import computed_once
 from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import find_sorted, owners_of, run_starts
-from wakeline.llm.columns import over_texts, with_fields
+from wakeline.llm.columns import with_fields
 from wakeline.llm.suffix_automaton import ROOT, SuffixAutomaton
+from wakeline.llm.text_udf import over_texts
 from wakeline.llm.words import WordRule, Words
 from wakeline.storage.scratch import materialize
 
@@ -165,7 +166,7 @@ class _ItemIndex:
             for after, (state, length) in enumerate(matches, start - words.bounds[text] + 1):
                 for window in self._windows_ending(state, length):
                     windows_by_text.setdefault(text, set()).add(window)
-                    found["spans"].append({"start": after - self._window_lengths[window], "end": after})
+                    _add_span(found["spans"], after - self._window_lengths[window], after)
                     found["longest_match"] = max(found["longest_match"], length)
         for text, windows in windows_by_text.items():
             found = findings[text]
@@ -207,13 +208,18 @@ class _ItemIndex:
         return first.astype(np.int64) * len(self._vocabulary) + second
 
 
+def _add_span(spans: list[dict], start: int, end: int) -> None:
+    """Append a span, or widen the last one if the two touch."""
+    if spans and start <= spans[-1]["end"] and end >= spans[-1]["start"]:
+        spans[-1] = {"start": min(start, spans[-1]["start"]), "end": max(end, spans[-1]["end"])}
+    else:
+        spans.append({"start": start, "end": end})
+
+
 def _merged(spans: list[dict]) -> list[dict]:
     merged = []
     for span in sorted(spans, key=lambda span: span["start"]):
-        if merged and span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
+        _add_span(merged, **span)
     return merged
 
 

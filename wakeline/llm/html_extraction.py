@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.columns import over_texts, readable
+from wakeline.llm.columns import readable
 from wakeline.llm.html_blocks import Block, Element, cut_blocks
+from wakeline.llm.text_udf import over_texts
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -123,8 +124,8 @@ class _Outline:
 
     def is_furniture(self, block: Block) -> bool:
         """Whether the page marks the block as no part of its article. The article's own headline is a part."""
-        around = block.element.parent
-        if block.element.tag in HEADINGS and around.tag == "header" and around in self._in_content:
+        tag, around = block.element.tag, block.element.parent
+        if tag in HEADINGS and "header" in f"{around.tag} {around.classes}" and around in self._in_content:
             return around.parent in self._furniture
         return block.element in self._furniture
 
@@ -139,7 +140,7 @@ class _Outline:
         return article
 
     def _marked_furniture(self) -> set[Element]:
-        """A wrapper such as `<div class="with-sidebar">` is named like furniture, but has headline and text."""
+        """A wrapper such as `<div class="sidebar-layout">` is named like furniture, but has headline and text."""
         prose, headlines = self._totals(self._weighed()), self._headlines(self._blocks)
         n_good = self._totals((block, 1) for block, label in zip(self._blocks, self.labels) if label == GOOD)
         in_article = self._within({element for element in self._elements if element.tag == "article"})

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import list_array, owners_of, struct_array, weighted_slices
-from wakeline.llm.columns import over_texts, with_fields
+from wakeline.llm.columns import with_fields
 from wakeline.llm.set_families import Family, form_families, index_entries, overlaps, sketches
 from wakeline.llm.shingles import Similarity
 from wakeline.llm.skip_lists import matching_entries
+from wakeline.llm.text_udf import over_texts
 from wakeline.operators.components import connected_components
 from wakeline.operators.joins import Lookup, join_splitting_crowds, shuffled
 from wakeline.storage.scratch import materialize, materialized

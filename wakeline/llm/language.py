@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.evaluation import computed_once
 from wakeline.functions.names import unused_name
 from wakeline.llm.arrays import bounds_of, code_points, owners_of, places_in, struct_array
-from wakeline.llm.columns import hash_fraction, over_texts, readable, with_fields
+from wakeline.llm.columns import hash_fraction, readable, with_fields
+from wakeline.llm.text_udf import over_texts
 
 UNDETERMINED = "und"
 

@@ -37,7 +37,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 1000, max_harmless: int
     of both labels the lexicon is empty.
     """
     uses = examples.select("text", "toxic").mapInArrow(_uses, "word string, toxic boolean, neighbours long").distinct()
-    counts = uses.groupBy("word").agg(F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean"))
+    counts = uses.groupBy("word").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
     with materialized(counts) as vocabulary:
         n_words, n_toxic, n_clean = vocabulary.agg(F.count("*"), F.sum("n_toxic"), F.sum("n_clean")).first()
         if not (n_toxic and n_clean):

@@ -37,7 +37,7 @@ def notice_templates() -> dict[str, list[str]]:
     """The wordings of each licence's notice."""
     names = dict(NAMES)
     for variant in CC_VARIANTS:
-        spelled_out = "-".join(CC_CONDITIONS[condition] for condition in variant.split("-"))
-        names[f"CC-{variant}-4.0"] = [f"CC {variant} 4.0", f"a Creative Commons {spelled_out} 4.0 International License"]
+        in_words = "-".join(CC_CONDITIONS[condition] for condition in variant.split("-"))
+        names[f"CC-{variant}-4.0"] = [f"CC {variant} 4.0", f"a Creative Commons {in_words} 4.0 International License"]
     named = {key: [f"{opening} {name}" for name in known for opening in OPENINGS] for key, known in names.items()}
     return named | OTHER_NOTICES

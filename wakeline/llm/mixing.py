@@ -4,7 +4,6 @@ Only each document's source, size and hash are gathered. The documents themselve
 there are too many sources to broadcast a row for each.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,13 +29,13 @@ class MixRules:
     """
 
     scale: float = 1.0
-    max_epochs: float = math.inf
+    max_epochs: float = 4.0
     seed: int = 0
     draws: int = 16
 
     def __post_init__(self):
-        if self.scale < 0 or self.max_epochs <= 0 or self.draws < 1:
-            raise ValueError("scale must not be negative, and max_epochs and draws must be positive")
+        if self.scale < 0 or not 0 < self.max_epochs <= 1e6 or self.draws < 1:
+            raise ValueError("scale must not be negative, draws must be positive, and max_epochs up to a million")
 
 
 def mix_sources(
@@ -95,7 +94,7 @@ def _with_plan(documents: DataFrame, weights: DataFrame, rules: MixRules, size:
 def _rates(sizes: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:
     weights = weights.groupBy(_source_key().alias("key")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     totals = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
-    ceiling = F.when(F.col("source_size") > 0, F.col("source_size") * float(rules.max_epochs)).otherwise(0.0)
+    ceiling = F.col("source_size") * float(rules.max_epochs)
     weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
     sources = materialize(
         totals.join(shuffled(weights), "key", "left").withColumns({"weight": weight, "ceiling": ceiling})

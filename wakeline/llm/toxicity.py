@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import struct_array
-from wakeline.llm.columns import bounded_sample, over_texts, readable, with_fields
+from wakeline.llm.columns import bounded_sample, readable, with_fields
 from wakeline.llm.lexicon import Hits, Lexicon, split_words
 from wakeline.llm.lexicon_learning import learn_lexicon
 from wakeline.llm.logistic import SparseRows, fit_logistic, probabilities
+from wakeline.llm.text_udf import over_texts
 from wakeline.llm.words import Words
 from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialized
