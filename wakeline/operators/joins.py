@@ -62,24 +62,30 @@ class Lookup:
         self._table, self._keys = table, list(keys)
         self._is_small = (measure_bytes(table) if max_bytes is None else max_bytes) <= BROADCAST_LIMIT_BYTES
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` with the table's columns, by an `inner` or `left` join."""
+    def join_to(self, rows: DataFrame, how: str = "inner", same_keys: DataFrame | None = None) -> DataFrame:
+        """`rows` with the table's columns, by an `inner` or `left` join. See `join_splitting_crowds`."""
         if self._is_small:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        return join_splitting_crowds(rows, self._table, self._keys, LOOKUPS_PER_TASK, how)
+        return join_splitting_crowds(rows, self._table, self._keys, LOOKUPS_PER_TASK, how, same_keys)
 
 
 def join_splitting_crowds(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowd: int, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    crowd: int,
+    how: str = "inner",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """An `inner` or `left` join in which no task gets over about `crowd` left rows of one key.
 
     The left rows of a crowded key are salted and its right rows repeated for each salt. Spark's own
     skew handling goes by bytes, so it misses a key that is small to read but has many matches, and
-    it leaves alone a join that directly follows an aggregation. `left` is read twice.
+    it leaves alone a join that directly follows an aggregation. `left` is read twice, unless its keys
+    can be counted in a narrower table, `same_keys`.
     """
     keys, n_salts, salt = list(keys), unused_name(left, "_n_salts"), unused_name(left, "_salt")
-    sizes = left.groupBy(keys).agg(F.ceil(F.count("*") / crowd).alias(n_salts))
+    sizes = (left if same_keys is None else same_keys).groupBy(keys).agg(F.ceil(F.count("*") / crowd).alias(n_salts))
     crowds = materialize(sizes.where(F.col(n_salts) > 1))
     if crowds.isEmpty():
         return left.join(shuffled(right), keys, how)

@@ -100,15 +100,17 @@ class Table:
 
         Reading under the declared schema would quietly fill a missing column with nulls.
         """
-        declared = self.read()
+        if not self.exists():
+            raise MissingTableError(f"No table at {self.path}")
+        parts = []
         for root, folders in self._sources(None).items():
-            # A partitioned table without rows has no file that could disagree.
+            # A partitioned table without rows has no file to take a schema from.
             if any(not name.startswith("_") for name in folders[0].iter_names()):
-                stored = self._open(root, folders, schema=None).schema
-                relevant = StructType([field for field in stored if field.name in self.schema.names])
+                parts.append(self._open(root, folders, schema=None))
+                relevant = StructType([field for field in parts[-1].schema if field.name in self.schema.names])
                 if faults := schema_faults(relevant, self.schema):
                     raise SchemaMismatchError(self.path, faults)
-        return declared
+        return self._united(parts)
 
     def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
         """The rows of `partitions`, or all rows for `None`. A table not yet written has no rows."""
@@ -215,8 +217,10 @@ class Table:
         return self.spark.read.load([folder.uri for folder in folders], self.table_format, schema, basePath=root)
 
     def _load(self, sources: dict[str, list[Location]]) -> DataFrame:
-        parts = [self._open(root, folders, self.schema).select(self.schema.names) for root, folders in sources.items()]
-        return reduce(DataFrame.union, parts) if parts else self._no_rows()
+        return self._united([self._open(root, folders, self.schema) for root, folders in sources.items()])
+
+    def _united(self, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, [part.select(self.schema.names) for part in parts] or [self._no_rows()])
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).drop("id").to(self.schema)
