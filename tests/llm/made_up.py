@@ -19,7 +19,7 @@ EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()
 TABLES = {"documents": DOCUMENTS, "benchmark": BENCHMARK, "labels": LABELS, "pages": PAGES, "embeddings": EMBEDDINGS}
 
 # Names that the operators use along the way, and some that are awkward to quote.
-CLASHING_NAMES = "result Findings plan copy source_key group_key n_cells item cell rank piece row_key is_kept".split()
+CLASHING_NAMES = "result Findings plan copy source_key group_key before item cell rank piece row_key is_kept".split()
 CLASHING_NAMES += ["place", "prediction", "count", "digest", "_salt", "_n_salts", "a.b", "c`d"]
 
 

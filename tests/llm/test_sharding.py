@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from tests.llm.made_up import table, with_clashing_columns, without_clashing_columns
+from wakeline.llm import sharding
 from wakeline.llm.sharding import assign_shards, pack, write_shards
 
 
@@ -41,6 +42,14 @@ def test_bytes_tokens_and_rows_are_all_balanced_and_copies_stay_together(spark):
     assert found.equals(assigned(table(spark, rows[::-1]).repartition(5), 8))
 
 
+def test_cutting_items_into_more_cells_moves_no_document(spark, monkeypatch):
+    documents = table(spark, varied_rows(2_000) + [(-number, "a copy") for number in range(1, 300)])
+    whole = assigned(documents, 2)
+    monkeypatch.setattr(sharding, "BYTES_PER_CELL", 500)
+    cut = assigned(documents, 2)
+    assert dict(zip(cut.doc_id, cut.shard)) == dict(zip(whole.doc_id, whole.shard))
+
+
 def test_a_group_too_large_for_a_shard_is_spread_even_if_its_rows_are_identical(spark):
     copies = [(number, "a copy " * 30) for number in range(-900, 0)] + [(None, "the same row " * 16)] * 900
     found = assigned(table(spark, varied_rows(1_000) + copies), 10)

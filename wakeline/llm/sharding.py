@@ -3,6 +3,7 @@
 This is vector bin packing by the dot-product rule (Panigrahy et al., 2011). Documents with equal texts
 form a group. Packing is sequential, so Spark first reduces the corpus to a number of items that depends
 on the shard count alone: each heavy group is an item, and the light ones are hashed into bundles.
+To number its rows, an item is cut into cells of bounded size, one task each.
 """
 
 import math
@@ -10,22 +11,23 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.names import unused_name
-from wakeline.llm.arrays import places_in
+from wakeline.llm.arrays import owners_of, places_in
 from wakeline.llm.columns import hash_fraction, word_count
 from wakeline.operators.joins import Lookup
 from wakeline.storage.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
 BUNDLES_PER_SHARD = 64
+BYTES_PER_CELL = 128 * 1024 * 1024
 
 # What is balanced, and how much each counts in the dot product. Bytes lead, as they decide file sizes.
 DIMENSIONS = {"bytes": 1.0, "tokens": 0.5, "rows": 0.05}
 
-_PLACEMENT = ["cell", "first_rank", "rows", "shard", "first_slot"]
+_PIECE = ["first_rank", "rows", "shard", "first_slot"]
 
 
 def assign_shards(documents: DataFrame, n_shards: int, tokens: Column | None = None) -> DataFrame:
@@ -34,47 +36,52 @@ def assign_shards(documents: DataFrame, n_shards: int, tokens: Column | None = N
     Also adds, or replaces, `size`: the text's UTF-8 bytes plus `ROW_OVERHEAD_BYTES`. `tokens` defaults
     to the number of words. A group shares a shard unless it has more bytes than a shard should hold;
     then it is spread, even if its rows are identical. Null texts are a group without bytes or tokens of
-    text. Ties go to the lower shard, so reruns agree. With too few groups, the last shards stay empty.
+    text. Ties go to the lower shard, so reruns agree. With too few groups, the last shards stay empty,
+    and with none, all do. A single text is never cut, so one longer than a shard's share overfills its shard.
 
-    At most `5 * BUNDLES_PER_SHARD * n_shards` rows of totals are collected, at any corpus size.
+    At most `4 * BUNDLES_PER_SHARD * n_shards` rows of totals are collected, at any corpus size.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES).cast("long")
     tokens = word_count("text") if tokens is None else F.coalesce(tokens.cast("long"), F.lit(0))
-    group, member, n_bundles = F.xxhash64("text", size), F.xxhash64("doc_id"), n_shards * BUNDLES_PER_SHARD
+    group, member, n_bundles = F.xxhash64("text", size), F.xxhash64("doc_id", "text"), n_shards * BUNDLES_PER_SHARD
+    key, item, cell, rank, before, piece = (
+        unused_name(documents, stem) for stem in ("group_key", "item", "cell", "rank", "before", "piece")
+    )
     measures = documents.select(group, member, size, tokens, F.lit(1).cast("long"))
-    measures = materialize(measures.toDF("group", "member", *DIMENSIONS))
-    heavy = materialize(_heavy_groups(measures, n_bundles))
-
-    def with_cells(rows: DataFrame, group: Column, member: Column, item: str, cell: str) -> DataFrame:
-        """A cell is the part of an item that one task numbers: only groups of very many rows have several."""
-        key, n_cells = unused_name(rows, "group_key"), unused_name(rows, "n_cells")
-        known = Lookup(heavy.toDF(key, n_cells), key, max_bytes=16 * len(DIMENSIONS) * n_bundles)
-        # The root gives bundles of all sizes, and the smallest level the shards at the end.
+    measures = materialize(measures.toDF(key, "member", *DIMENSIONS))
+    totals = measures.agg(*_sums()).first()
+    heavy = materialize(_heavy_groups(measures, key, totals, n_bundles)).withColumnRenamed("n_cells", cell)
+    cells_per_bundle = math.ceil(2 * (totals["bytes"] or 1) / n_bundles / BYTES_PER_CELL)
+
+    def with_cells(rows: DataFrame, member: Column) -> DataFrame:
+        # The root gives bundles of all sizes up to twice the mean, and the smallest level the shards at the end.
         bundle = F.floor(F.sqrt(hash_fraction(key)) * n_bundles)
-        return (
-            known.join_to(rows.withColumn(key, group), "left")
-            .withColumn(item, F.when(F.isnull(n_cells), bundle).otherwise(F.col(key)))
-            .withColumn(cell, F.xxhash64(item, F.pmod(member, F.col(n_cells))))
-            .drop(key, n_cells)
-        )
-
-    cells = with_cells(measures, F.col("group"), F.col("member"), "item", "cell").groupBy("item", "cell")
-    placement = _place(cells.agg(*_sums()).toArrow().to_pandas(), n_shards)
-
-    item, cell, rank, name = (unused_name(documents, stem) for stem in ("item", "cell", "rank", "piece"))
-    pieces = documents.sparkSession.createDataFrame(pa.Table.from_pandas(placement, preserve_index=False))
-    pieces = pieces.select(F.col("cell").alias(cell), F.struct(*_PLACEMENT).alias(name))
-    ranked = with_cells(documents.withColumn("size", size), group, member, item, cell)
-    ranked = ranked.withColumn(rank, F.row_number().over(Window.partitionBy(cell).orderBy(member, group)) - 1)
-    piece, offset = F.col(name), F.col(rank) - F.col(name)["first_rank"]
+        place = {
+            item: F.when(F.isnull(cell), bundle).otherwise(F.col(key)),
+            cell: F.pmod(member, F.coalesce(cell, F.lit(cells_per_bundle))),
+        }
+        return Lookup(heavy, key, max_bytes=16 * len(DIMENSIONS) * n_bundles).join_to(rows, "left").withColumns(place)
+
+    cells = with_cells(measures, F.col("member")).groupBy(item, cell).agg(*_sums())
+    rows_before = F.sum("rows").over(Window.partitionBy(item).orderBy(cell)) - F.col("rows")
+    cells = materialize(cells.withColumn(before, rows_before))
+    placed = _place(cells.groupBy(F.col(item).alias("item")).agg(*_sums()).toArrow().to_pandas(), n_shards)
+    pieces = documents.sparkSession.createDataFrame(pa.Table.from_pandas(placed, preserve_index=False))
+    pieces = pieces.select(F.col("item").alias(item), F.struct(_PIECE).alias(piece))
+
+    in_cell = F.row_number().over(Window.partitionBy(item, cell).orderBy(member)) - 1
+    ranked = with_cells(documents.withColumns({"size": size, key: group}), member)
+    # Cells are bounded already, so the documents need not be counted for crowded keys.
+    ranked = Lookup(cells.select(item, cell, before), item, cell).join_to(ranked, same_keys=cells)
+    offset = F.col(rank) - F.col(piece)["first_rank"]
     return (
-        Lookup(pieces, cell, max_bytes=64 * len(placement))
-        .join_to(ranked)
-        .where((offset >= 0) & (offset < piece["rows"]))
-        .withColumns({"shard": piece["shard"].cast("int"), "slot": piece["first_slot"] + offset})
-        .drop(item, cell, rank, name)
+        Lookup(pieces, item, max_bytes=64 * len(placed))
+        .join_to(ranked.withColumn(rank, F.col(before) + in_cell))
+        .where((offset >= 0) & (offset < F.col(piece)["rows"]))
+        .withColumns({"shard": F.col(piece)["shard"].cast("int"), "slot": F.col(piece)["first_slot"] + offset})
+        .drop(key, item, cell, rank, before, piece)
     )
 
 
@@ -97,31 +104,27 @@ def pack(demands: np.ndarray, n_bins: int, importance: np.ndarray) -> np.ndarray
     return bins
 
 
-def _heavy_groups(measures: DataFrame, n_bundles: int) -> DataFrame:
-    """The groups that outweigh an average bundle: in each dimension, fewer than `n_bundles` can."""
-    totals = measures.agg(*_sums()).first()
+def _heavy_groups(measures: DataFrame, key: str, totals: Row, n_bundles: int) -> DataFrame:
+    """The groups that outweigh an average bundle, with their `n_cells`. In each dimension, under `n_bundles` can."""
     bundles = {name: F.col(name) / (totals[name] or 1) * n_bundles for name in DIMENSIONS}
-    groups = measures.groupBy("group").agg(*_sums())
-    return groups.where(F.greatest(*bundles.values()) > 1).select("group", F.ceil(bundles["rows"]).alias("n_cells"))
+    n_cells = F.ceil(F.greatest(bundles["rows"], F.col("bytes") / BYTES_PER_CELL))
+    groups = measures.groupBy(key).agg(*_sums())
+    return groups.where(F.greatest(*bundles.values()) > 1).select(key, n_cells.alias("n_cells"))
 
 
-def _place(cells: pd.DataFrame, n_shards: int) -> pd.DataFrame:
-    """Pack the items, and say which ranks of which cell go to which slots of which shard."""
-    cells = cells.sort_values(["item", "cell"], ignore_index=True)
-    capacity = math.ceil(cells["bytes"].sum() / n_shards)
-    is_oversized = cells.groupby("item")["bytes"].transform("sum") > capacity
-    n_pieces = np.ceil(cells["bytes"] * BUNDLES_PER_SHARD / capacity).clip(upper=cells["rows"])
-    n_pieces = n_pieces.where(is_oversized, 1).to_numpy(np.int64)
+def _place(items: pd.DataFrame, n_shards: int) -> pd.DataFrame:
+    """Pack the items, the oversized in pieces, and say which ranks of each go to which slots of which shard."""
+    items, capacity = items.sort_values("item"), math.ceil(items["bytes"].sum() / n_shards)
+    n_pieces = np.ceil(items["bytes"] * BUNDLES_PER_SHARD / capacity).clip(upper=items["rows"])
+    n_pieces = n_pieces.where(items["bytes"] > capacity, 1).to_numpy(np.int64)
 
-    pieces = cells.assign(n_pieces=n_pieces, is_loose=is_oversized).loc[cells.index.repeat(n_pieces)]
-    pieces = pieces.reset_index(drop=True)
+    pieces = items.assign(n_pieces=n_pieces).iloc[owners_of(n_pieces)].reset_index(drop=True)
     first_rank, end_rank = ((places_in(n_pieces) + step) * pieces["rows"] // pieces["n_pieces"] for step in (0, 1))
     demands = pieces[list(DIMENSIONS)].mul((end_rank - first_rank) / pieces["rows"], axis=0)
-    units = (pieces["is_loose"] | ~pieces["item"].duplicated()).cumsum().to_numpy() - 1
-    shards = pack(demands.groupby(units).sum().to_numpy(), n_shards, np.array(list(DIMENSIONS.values())))
+    shards = pack(demands.to_numpy(), n_shards, np.array(list(DIMENSIONS.values())))
 
-    pieces = pieces.assign(first_rank=first_rank, rows=end_rank - first_rank, shard=shards[units])
-    return pieces.assign(first_slot=pieces.groupby("shard")["rows"].cumsum() - pieces["rows"])[_PLACEMENT]
+    pieces = pieces.assign(first_rank=first_rank, rows=end_rank - first_rank, shard=shards)
+    return pieces.assign(first_slot=pieces.groupby("shard")["rows"].cumsum() - pieces["rows"])[["item", *_PIECE]]
 
 
 def _sums() -> list[Column]:
