@@ -21,7 +21,8 @@ LAYOUTS = {
         <footer>Filed under weather</footer><article><p>{CHATTER}</article></article></main><aside>{CHATTER}</aside>""",
     "named": f"""<div class="page with-sidebar"><div id=cookieNotice>{CHATTER}</div><div class=post>{BODY}</div>
         <div class="side-bar sidebar"><p>{CHATTER}</div></div><div id="comments"><p>{CHATTER}</div>""",
-    "many comments": f"""<div class="sidebar-layout"><div>{BODY}</div></div><div class=comments>{f"<p>{CHATTER}" * 30}""",
+    "many comments": f"""<div class="sidebar-layout"><div>{BODY}</div></div>
+        <div class=comments>{f"<p>{CHATTER}" * 30}""",
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><p>Kim wrote:<p>{CHATTER}</div><div>© Site</div>",
     "table": f"<form><table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>© Site</table></form>",
     "teasers": f"<div>{BODY}</div><article><h2>Next</h2><p>Spring is on its way.</article>",

@@ -79,6 +79,7 @@ def find_overlaps(documents: DataFrame, items: DataFrame, limits: OverlapLimits
 
     A null or empty text has no words, and an item without words no window. An item without an id
     hits words but is not listed. Repeated items count once; repeated documents each keep their row.
+    Texts of any length are scanned whole. No documents give no rows, and no items no hits.
     """
     findings = unused_name(documents, "findings")
     scanned = _scan(documents, items, limits, findings)

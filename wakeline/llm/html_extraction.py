@@ -82,8 +82,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. A null or empty page, or one without an article, gives the empty text. Broken
-    markup is read as far as it goes. Each row is read by itself, so repeated rows stay repeated and
-    nothing is shuffled.
+    markup is read as far as it goes, and of two equally likely articles the first is taken. Each row is
+    read by itself, so repeated rows stay repeated, no rows give no rows, and nothing is shuffled.
     """
 
     def main_texts(batch: pa.Array) -> pa.Array:

@@ -14,6 +14,7 @@ copies takes linear work. Copies near the threshold must be compared, though onl
 
 Shingles are compared by their 64-bit hashes. Each row is a document, whatever its `doc_id`, so repeated
 rows are exact copies. A null text, or one without words, has the empty set and is linked with nothing.
+Texts of any length count whole, a similarity exactly at the threshold links, and no rows give no rows.
 """
 
 from collections.abc import Iterator
@@ -100,7 +101,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         .where(~F.col(is_kept) | (F.col("count") > 1))
         .drop("count")
     )
-    judged = Lookup(verdicts, key).join_to(documents.withColumn(key, _row_key()), "left")
+    row_keys = members.select(F.col("row_key").alias(key))
+    judged = Lookup(verdicts, key).join_to(documents.withColumn(key, _row_key()), "left", same_keys=row_keys)
     kept = judged.where(F.isnull(is_kept))
     if not verdicts.where(F.col(is_kept)).isEmpty():
         # Rows to keep that are repeated, id and all, cannot be told apart until they meet.
@@ -126,7 +128,10 @@ def _prepare(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
             )
         )
         suspects = materialize(_without_loners(sets, profiles, similarity))
-    return members, sets, materialize(_families(texts, suspects, similarity))
+    placed = Lookup(_places(suspects), "row_key").join_to(texts, same_keys=members)
+    gathered = placed.groupBy("place").agg(F.collect_set(F.struct("set_id", "n_copies", "text")).alias("sets"))
+    families = gathered.mapInArrow(partial(_gather, similarity), f"family_id long, clique binary, family {_FAMILY}")
+    return members, sets, materialize(families)
 
 
 def _without_loners(sets: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,7 +143,7 @@ def _without_loners(sets: DataFrame, profiles: DataFrame, similarity: Similarity
     return sets.join(shuffled(own), ["set_id", "n_copies"], "left").where(may_link)
 
 
-def _families(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _places(suspects: DataFrame) -> DataFrame:
     """Each set goes to the most popular of its sketches, so that near copies meet although they differ in some."""
     votes = suspects.select("set_id", "n_copies", "size", "first.row_key", F.explode("sketches").alias("sketch"))
     tallies = materialize(votes.groupBy("sketch").count().where("count > 1"))
@@ -150,10 +155,7 @@ def _families(texts: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     load = F.greatest(F.count("*") / FAMILY_SETS, F.sum("size") / FAMILY_SHINGLES)
     crowds = materialize(chosen.groupBy("sketch").agg(F.ceil(load).alias("n_parts")).where("n_parts > 1"))
     place = F.xxhash64("sketch", F.pmod(F.xxhash64("row_key"), "n_parts")).alias("place")
-    places = Lookup(crowds, "sketch").join_to(chosen, "left").select("row_key", "set_id", "n_copies", place)
-    gathered = Lookup(places, "row_key").join_to(texts).groupBy("place")
-    gathered = gathered.agg(F.collect_set(F.struct("set_id", "n_copies", "text")).alias("sets")).select("sets")
-    return gathered.mapInArrow(partial(_gather, similarity), f"family_id long, clique binary, family {_FAMILY}")
+    return Lookup(crowds, "sketch").join_to(chosen, "left").select("row_key", "set_id", "n_copies", place)
 
 
 def _candidates(families: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,6 +163,7 @@ def _candidates(families: DataFrame, similarity: Similarity) -> DataFrame:
     held = families.select("family_id", F.explode(F.array_union("family.leader", "family.changes")).alias("shingle"))
     counts = materialize(held.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    # Both sides are written tables, so adaptive execution splits the rows of a very common shingle.
     shared = held.join(shuffled(counts), "shingle").groupBy("family_id").agg(rarest_first.alias("shared"))
     circle = F.when(F.isnull("clique"), F.xxhash64("family_id")).otherwise(F.xxhash64("clique")).alias("circle")
     entries = families.select("family_id", circle, "family").join(shuffled(shared), "family_id")

@@ -7,14 +7,13 @@ regression per language tells it from the rest, over Nyström landmarks (William
 Presence says ever less as a text grows, so a text is cut into passages and all of them are averaged.
 """
 
-import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.evaluation import computed_once
@@ -147,7 +146,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only `text` is read, and all of it. One that is null or has no letter is `UNDETERMINED` with the
     score 0, as is every text if the model knows no language. Ties go to the first language by name.
-    Each row is judged by itself, so repeated rows stay repeated.
+    Each row is judged by itself, so repeated rows stay repeated and no rows give no rows.
     """
     return with_fields(documents, over_texts(model.predict, _PREDICTION, readable("text")))
 
@@ -164,16 +163,15 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     return predicted.where((F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)).drop(name)
 
 
-def _sample_passages(labelled: DataFrame, max_passages: int, length: int) -> list:
-    labelled = labelled.select("doc_id", readable("text").alias("text"), F.col("lang").cast("string")).dropna(
-        subset="lang"
-    )
+def _sample_passages(labelled: DataFrame, max_passages: int, length: int) -> list[Row]:
+    language = F.col("lang").cast("string")
+    labelled = labelled.where(F.isnotnull(language)).select("doc_id", readable("text").alias("text"), language)
     counts = dict(labelled.groupBy("lang").count().limit(max_passages + 1).collect())
     if len(counts) > max_passages:
         raise ValueError("There are more languages than max_passages")
     if not counts:
         return []
-    quota = math.floor(max_passages / len(counts))
+    quota = max_passages // len(counts)
     # Twice the quota of documents is plenty to pick from, and spares cutting up all the others.
     rates = F.map_from_arrays(F.lit(list(counts)), F.lit([2 * quota / count for count in counts.values()]))
     passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{length}}}"), 0))

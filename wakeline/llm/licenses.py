@@ -36,7 +36,7 @@ def scan_licenses(
 
     Ties go to the longer template, then to the first name. Without a match, as for a null or empty
     text, `licenses` is empty and the others are null. A template of under two words matches nothing.
-    Each row is scanned by itself, so repeated rows stay repeated.
+    Each row is scanned by itself, so repeated rows stay repeated and no rows give no rows.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

@@ -88,7 +88,8 @@ def _with_plan(documents: DataFrame, weights: DataFrame, rules: MixRules, size:
     plans = rates.join(shuffled(_nearest_draws(sizes, rates, rules)), "key").select(
         F.col("key").alias(key), F.struct("source_size", "target", "rate", "draw").alias(name)
     )
-    return Lookup(materialize(plans), key).join_to(documents.withColumn(key, _source_key()), "left").drop(key)
+    keyed, same_keys = documents.withColumn(key, _source_key()), sizes.withColumnRenamed("key", key)
+    return Lookup(materialize(plans), key).join_to(keyed, "left", same_keys).drop(key)
 
 
 def _rates(sizes: DataFrame, weights: DataFrame, rules: MixRules) -> DataFrame:

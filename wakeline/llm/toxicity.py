@@ -83,7 +83,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Also adds, or replaces, `n_hits`, `n_quoted` and the distinct `terms` that were found. A null or empty
     text gets the score of any text without a hit. Each row is scored by itself, so repeated rows stay
-    repeated and nothing is shuffled.
+    repeated, no rows give no rows, and nothing is shuffled.
     """
     return with_fields(documents, over_texts(model.score, _SCORED, readable("text")))
 

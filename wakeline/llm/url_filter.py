@@ -71,7 +71,8 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
     `rule` is the host and path of the longest rule that fits, which gives the verdict. Of equally long
     ones the longer host wins, and then blocking. Where none fits, `rule` is null and the URL is blocked
     if its score exceeds `threshold`. Rules are meant as a short list of overrides: they travel in the
-    plan, and each URL tries them all. Each row is judged by itself, so nothing is shuffled.
+    plan, and each URL tries them all. Each row is judged by itself and whole, so repeated rows stay
+    repeated, no rows give no rows, and nothing is shuffled.
     """
 
     def block_scores(hosts: pa.Array, paths: pa.Array) -> pa.Array:
