@@ -4,6 +4,9 @@ A stage takes the session, what its predecessor kept, and the dataset folder. Ea
 the shared folder and read again, so a lost executor never costs more than the stage that was running.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from wakeline.llm.jaccard_join import drop_near_duplicates
 from wakeline.llm.language import fit_language_model, keep_identified
 from wakeline.llm.mixing import mix_sources, weights_in_turn
 from wakeline.llm.queries import MIX_RULES, N_SHARDS, OVERLAP_LIMITS, SOURCE_WEIGHTS, read_table
-from wakeline.llm.sharding import assign_shards
+from wakeline.llm.sharding import assign_shards, write_shards
 from wakeline.llm.shingles import Similarity
+from wakeline.session import ObjectStore, build_session
 from wakeline.storage.scratch import LoopState
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -61,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in later:
         docs.advance(stage(spark, docs.rows, sf_dir))
     return docs.rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, metavar="URI", help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, metavar="URI", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session("corpus pipeline", ObjectStore.from_environment()), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm.made_up import babble, edited, table, with_clashing_columns, without_clashing_columns
-from wakeline.llm.licenses import scan_licenses
+from wakeline.llm.licenses import read_templates, scan_licenses
 
 
 def dice(a: list[str], b: list[str]) -> float:
@@ -43,6 +43,15 @@ def test_notices_are_found_as_sentences_lines_and_wrapped_paragraphs(spark, caps
     assert not any(step in plan for step in ("Python", "Pandas", "InArrow", "Join"))
 
 
+def test_a_full_text_from_a_folder_is_found_however_it_is_laid_out(spark, tmp_path):
+    # This licence is made up for the test.
+    words = babble(random.Random(2), 3_000)
+    (tmp_path / "Made-Up-1.0.txt").write_text(" ".join(words))
+    laid_out = "Copyright 2020 Nobody\n\n" + "".join(word.upper() + " .\n\n"[: 1 + len(word) % 5] for word in words)
+    (row,) = scan_licenses(table(spark, [(1, laid_out)]), read_templates(spark, str(tmp_path))).collect()
+    assert (row.license, row.dice) == ("Made-Up-1.0", pytest.approx(1, abs=0.001))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     templates = {"B": ["free for all"], "A": ["Free for all!"], "C": ["free for some of us"], "D": ["free", ""]}
     rows = [(1, None), (2, ""), (3, "free"), (4, "Some word.\n" * 200_000 + "free for all")]

@@ -35,6 +35,10 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert set(sharded.shard) == set(range(N_SHARDS))
 
 
-@pytest.mark.parametrize(("dataset", "doc_ids"), [("odd_corpus", {1}), ("empty_corpus", set())])
-def test_the_whole_pipeline_survives_odd_and_empty_tables(spark, request, dataset, doc_ids):
-    assert {row.doc_id for row in corpus_pipeline.run(spark, request.getfixturevalue(dataset)).collect()} == doc_ids
+def test_the_command_line_turns_odd_tables_into_shards(spark, odd_corpus, tmp_path):
+    corpus_pipeline.main(["--data", odd_corpus, "--output", str(tmp_path / "shards")])
+    assert {(row.doc_id, row.slot) for row in spark.read.parquet(str(tmp_path / "shards")).collect()} == {(1, 0)}
+
+
+def test_empty_tables_give_no_rows(spark, empty_corpus):
+    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

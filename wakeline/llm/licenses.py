@@ -26,8 +26,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row of `documents` (`text`), with the licences that it states.
 
-    `templates` gives the wordings of each licence, full texts or notices; the default is
-    `notice_templates()`. The whole text and each of its paragraphs, lines and sentences is lower-cased,
+    `templates` gives the wordings of each licence, by default `notice_templates()`; `read_templates`
+    loads full texts. The whole text and each of its paragraphs, lines and sentences is lower-cased,
     stripped of punctuation, and given the template with which its set of word bigrams has the highest
     Dice coefficient, if that reaches `min_dice`. Adds, or replaces, these columns:
 
@@ -82,11 +82,23 @@ def scan_licenses(
     return with_fields(documents, _given(matches, summary))
 
 
+def read_templates(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Templates from a folder of full licence texts, each in a UTF-8 file named `<licence>.txt`."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt")
+    _check_size(files.agg(F.sum("length")).first()[0] or 0)
+    named = files.select(F.regexp_extract("path", r"([^/]+)\.txt$", 1), F.col("content").cast("string"))
+    return {name: [text] for name, text in named.collect()}
+
+
+def _check_size(n_bytes: int) -> None:
+    if n_bytes > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"Scan for at most {MAX_TEMPLATE_BYTES} bytes of templates at a time")
+
+
 def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
     """Each wording's bigrams, by the very expression that the documents go through."""
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
-    if sum(len(wording["text"].encode()) for wording in wordings) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"Scan for at most {MAX_TEMPLATE_BYTES} bytes of templates at a time")
+    _check_size(sum(len(wording["text"].encode()) for wording in wordings))
     listed = F.inline(_literal(wordings, "array<struct<license: string, text: string>>"))
     rows = spark.range(1, numPartitions=1).select(listed).select("license", _bigrams(F.col("text")).alias("bigrams"))
     return [row.asDict() for row in rows.collect() if row.bigrams]
