@@ -94,12 +94,14 @@ def pack(demands: np.ndarray, n_bins: int, importance: np.ndarray) -> np.ndarray
     """The bin for each row of `demands`, whose columns are the dimensions to balance.
 
     Every bin can hold an equal share of each dimension. Largest first, an item goes where the dot
-    product of its demand and the bin's residual capacity is highest.
+    product of its demand and the bin's residual capacity is highest, among the bins that have room for
+    it in the first dimension, or else the most room.
     """
     shares = demands * n_bins / np.maximum(demands.sum(axis=0), 1)
     residual, bins = np.ones((n_bins, demands.shape[1])), np.zeros(len(demands), np.int64)
     for item in np.argsort(-(shares @ importance), kind="stable"):
-        bins[item] = np.argmax(residual @ (shares[item] * importance))
+        has_room = residual[:, 0] >= min(shares[item, 0], residual[:, 0].max())
+        bins[item] = np.argmax(np.where(has_room, residual @ (shares[item] * importance), -np.inf))
         residual[bins[item]] -= shares[item]
     return bins
 

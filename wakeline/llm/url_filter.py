@@ -66,7 +66,8 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
     """Each row of `pages` (`url`), with `host`, `path`, `rule`, `verdict` and `block_score` added or replaced.
 
     The host follows the first `://` up to a `/`, `?` or `#`, with A-Z lower-cased, and the path follows
-    that up to a `?` or `#`. Both are empty for a null and for a URL without `://`.
+    that up to a `?` or `#`. Both are empty for a null and for a URL without `://`, which has no n-grams
+    and so gets the score of the intercept alone.
 
     `rule` is the host and path of the longest rule that fits, which gives the verdict. Of equally long
     ones the longer host wins, and then blocking. Where none fits, `rule` is null and the URL is blocked
