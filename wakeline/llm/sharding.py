@@ -100,7 +100,8 @@ def pack(demands: np.ndarray, n_bins: int, importance: np.ndarray) -> np.ndarray
     shares = demands * n_bins / np.maximum(demands.sum(axis=0), 1)
     residual, bins = np.ones((n_bins, demands.shape[1])), np.zeros(len(demands), np.int64)
     for item in np.argsort(-(shares @ importance), kind="stable"):
-        has_room = residual[:, 0] >= min(shares[item, 0], residual[:, 0].max())
+        room = residual[:, 0].clip(min=0)
+        has_room = room >= min(shares[item, 0], room.max())
         bins[item] = np.argmax(np.where(has_room, residual @ (shares[item] * importance), -np.inf))
         residual[bins[item]] -= shares[item]
     return bins
