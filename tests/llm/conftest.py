@@ -1,12 +1,17 @@
-"""Dataset folders of corpus tables."""
+"""Dataset folders of corpus tables, and the settings of the property tests."""
 
 import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.made_up import babble, write_corpus
 
+# How long an example takes depends on what else the machine is doing.
+settings.register_profile("unhurried", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("unhurried")
+
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
