@@ -1,10 +1,12 @@
 """The scan finds what comparing every passage with every template finds."""
 
 import random
+from itertools import product
 
 import pytest
 
 from tests.llm.made_up import babble, edited, table, with_clashing_columns, without_clashing_columns
+from wakeline.llm.license_texts import standard_texts
 from wakeline.llm.licenses import read_templates, scan_licenses
 
 
@@ -13,6 +15,16 @@ def dice(a: list[str], b: list[str]) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def passages(text: list[str], wordings: list[list[str]]) -> list[list[str]]:
+    """The whole of a one-line text, and its stretches that begin and end as one of the wordings does."""
+    found = [text]
+    for words, start in product(wordings, range(len(text))):
+        stretches = [text[start : start + length] for length in range(2, 2 * len(words) - 1)]
+        alike = [stretch for stretch in stretches if (stretch[:2], stretch[-2:]) == (words[:2], words[-2:])]
+        found += sorted(alike, key=lambda stretch: abs(len(stretch) - len(words)))[:1]
+    return found
+
+
 @pytest.mark.parametrize("min_dice", [0.6, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
     # These licences are made up for the test.
@@ -23,7 +35,8 @@ def test_pruning_loses_no_match(spark, min_dice):
     templates = {name: [" ".join(words)] for name, words in wordings.items()}
     found = scan_licenses(table(spark, enumerate(map(" ".join, texts))), templates, min_dice).collect()
     for row in found:
-        best = max((dice(texts[row.doc_id], words), name) for name, words in wordings.items())
+        compared = product(passages(texts[row.doc_id], list(wordings.values())), wordings.items())
+        best = max((dice(passage, words), name) for passage, (name, words) in compared)
         assert (row.dice, row.license) == (best if best[0] >= min_dice else (None, None))
     assert 0 < sum(row.license is None for row in found) < len(texts) == len(found)
 
@@ -43,6 +56,29 @@ def test_notices_are_found_as_sentences_lines_and_wrapped_paragraphs(spark, caps
     assert not any(step in plan for step in ("Python", "Pandas", "InArrow", "Join"))
 
 
+def test_a_notice_is_found_inside_a_longer_sentence_and_quoted_as_written(spark):
+    expected = {
+        "İzmir's 𝒜 map, (Licensed  under CC BY-SA 4.0) by its makers": ("CC-BY-SA-4.0", "Licensed  under CC BY-SA 4.0"),
+        "© 2020 Nobody Ltd | all rights reserved | contact": ("LicenseRef-AllRightsReserved", "all rights reserved"),
+        "This work is licensed under the GPL": (None, None),
+        "Our bar is licensed under the laws of the town, and reserved for all": (None, None),
+    }
+    found = scan_licenses(table(spark, enumerate(expected))).collect()
+    assert {row.text: (row.license, row.evidence) for row in found} == expected
+
+
+def test_each_standard_text_is_found_in_a_long_file_and_not_taken_for_its_relatives(spark):
+    # The file around the licences is made up for the test.
+    code = " ".join(babble(random.Random(3), 2_000))
+    names, texts = zip(*standard_texts().items())
+    headers = [text.replace("COPYRIGHT HOLDER", "GOOD PEOPLE OF NOWHERE").replace("\n", "\n * ") for text in texts]
+    files = [f"{code}\n\n/* (c) 2020 Nobody\n * {header}\n */\n{code}" for header in headers]
+    *each, together = scan_licenses(table(spark, enumerate([*files, "\n".join(files)]))).orderBy("doc_id").collect()
+    assert [row.licenses for row in each] == [[name] for name in names]
+    assert min(row.dice for row in each) > 0.95
+    assert together.licenses == sorted(names)
+
+
 def test_a_full_text_from_a_folder_is_found_however_it_is_laid_out(spark, tmp_path):
     # This licence is made up for the test.
     words = babble(random.Random(2), 3_000)

@@ -16,7 +16,6 @@ NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "Unlicense": ["the Unlicense"],
 }
 
 # The conditions of the Creative Commons licences, and the combinations of them that exist.
@@ -26,8 +25,9 @@ CC_VARIANTS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 # What a notice says before the licence's name.
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
-# Notices that name no licence.
+# Notices that name no licence, or in one word, which a long opening would outweigh.
 OTHER_NOTICES = {
+    "Unlicense": [f"{opening} the Unlicense" for opening in OPENINGS if len(opening.split()) == 2],
     "LicenseRef-AllRightsReserved": ["All rights reserved"],
     "LicenseRef-PublicDomain": ["This work is in the public domain", "Released into the public domain"],
 }

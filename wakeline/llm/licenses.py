@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columns import with_fields
 from wakeline.llm.license_notices import notice_templates
+from wakeline.llm.license_texts import standard_texts
 
 # Templates travel to every executor as part of the plan, so there may be only so much of them.
 MAX_TEMPLATE_BYTES = 16 * 1024 * 1024
 
 # Where paragraphs, lines and sentences end.
 _PASSAGE_BREAKS = [r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s"]
+_WORD = r"[\p{L}\p{N}]+"
 _ROUNDING = 1e-9
 
 
@@ -26,12 +28,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row of `documents` (`text`), with the licences that it states.
 
-    `templates` gives the wordings of each licence, by default `notice_templates()`; `read_templates`
-    loads full texts. The whole text and each of its paragraphs, lines and sentences is lower-cased,
-    stripped of punctuation, and given the template with which its set of word bigrams has the highest
-    Dice coefficient, if that reaches `min_dice`. Adds, or replaces, these columns:
+    `templates` gives the wordings of each licence, by default `common_templates()`; `read_templates`
+    loads others. A text's *passages* are the whole, its paragraphs, lines and sentences, and the
+    stretches that begin and end as a template does, so a licence is also found inside a long file or
+    sentence. Each is lower-cased, stripped of punctuation, and given the template with which its set of
+    word bigrams has the highest Dice coefficient, if that reaches `min_dice`. Adds, or replaces, these columns:
 
-    * `licenses`, all that were found, sorted;
+    * `licenses`, all that were found, sorted. A mere part of another licence's better match is no find;
     * `license` and `dice` of the best match, and `evidence`, its passage as written.
 
     Ties go to the longer template, then to the first name. Without a match, as for a null or empty
@@ -40,7 +43,7 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    prepared = _prepare(documents.sparkSession, notice_templates() if templates is None else templates)
+    prepared = _prepare(documents.sparkSession, common_templates() if templates is None else templates)
     # Two sets reach `min_dice` only if their overlap, and so each of them, is this share of the other.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
     known = _literal(prepared, "array<struct<license: string, bigrams: array<string>>>")
@@ -49,37 +52,21 @@ def scan_licenses(
     def has_anchor(text: Column) -> Column:
         return F.exists(_words(text), lambda word: word.isin(anchors))
 
-    def best_match(passage: Column, bigrams: Column) -> Column:
-        def has_fitting_size(template: Column) -> Column:
-            sizes = F.size(bigrams), F.size(template["bigrams"])
-            return F.least(*sizes) >= F.greatest(*sizes) * least_share
+    def best_match(rivals: Column) -> Column:
+        return F.array_min(F.transform(rivals, lambda passage: _nearest_template(passage, known, least_share)))
 
-        def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            return F.struct(
-                (-2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))).alias("negated_dice"),
-                (-F.size(template["bigrams"])).alias("negated_size"),
-                template["license"].alias("license"),
-                passage.alias("evidence"),
-            )
+    text = F.col("text").cast("string")
+    parts = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_BREAKS)))
+    unrivalled = F.transform(F.filter(parts, has_anchor), lambda passage: F.array(passage))
+    suspects = F.when(has_anchor(text), F.concat(unrivalled, _stretches(text, prepared))).otherwise(F.array())
+    matches = F.filter(F.transform(suspects, best_match), lambda match: -match["negated_dice"] >= min_dice - _ROUNDING)
+    return with_fields(documents, _given(matches, _summary))
 
-        return F.array_min(F.transform(F.filter(known, has_fitting_size), compared))
 
-    def summary(matches: Column) -> Column:
-        best = F.array_min(matches)
-        return F.struct(
-            best["license"].alias("license"),
-            (-best["negated_dice"]).alias("dice"),
-            best["evidence"].alias("evidence"),
-            F.array_sort(F.array_distinct(matches["license"])).alias("licenses"),
-        )
-
-    text = F.col("text").cast("string")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_BREAKS)))
-    suspects = F.when(has_anchor(text), F.filter(passages, has_anchor)).otherwise(F.array())
-    nearest = F.transform(suspects, lambda passage: _given(_bigrams(passage), lambda own: best_match(passage, own)))
-    matches = F.filter(nearest, lambda match: -match["negated_dice"] >= min_dice - _ROUNDING)
-    return with_fields(documents, _given(matches, summary))
+def common_templates() -> dict[str, list[str]]:
+    """The notices of the common licences, and the texts or headers of those that files carry in full."""
+    templates = notice_templates()
+    return templates | {name: [*templates.get(name, ()), text] for name, text in standard_texts().items()}
 
 
 def read_templates(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -96,12 +83,16 @@ def _check_size(n_bytes: int) -> None:
 
 
 def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
-    """Each wording's bigrams, by the very expression that the documents go through."""
+    """Each wording's distinct `bigrams` and its `outline`, by the very expression that the documents go through."""
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
     _check_size(sum(len(wording["text"].encode()) for wording in wordings))
     listed = F.inline(_literal(wordings, "array<struct<license: string, text: string>>"))
-    rows = spark.range(1, numPartitions=1).select(listed).select("license", _bigrams(F.col("text")).alias("bigrams"))
-    return [row.asDict() for row in rows.collect() if row.bigrams]
+    rows = spark.range(1, numPartitions=1).select(listed).select("license", _bigrams(F.col("text")))
+    return [
+        {"license": name, "bigrams": sorted(set(bigrams)), "outline": (bigrams[0], bigrams[-1], len(bigrams) - 1)}
+        for name, bigrams in rows.collect()
+        if bigrams
+    ]
 
 
 def _anchors(bigrams: list[str], least_share: float) -> list[str]:
@@ -113,14 +104,88 @@ def _anchors(bigrams: list[str], least_share: float) -> list[str]:
     return longer_words[: len(bigrams) - math.ceil(least_share * len(bigrams)) + 1]
 
 
+def _stretches(text: Column, prepared: list[dict]) -> Column:
+    """For each place where a template's first bigram occurs, the passages from there to such a template's last.
+
+    They are rivals, of which only the best can match. Where the last bigram occurs more than once, the
+    passage is the one nearest to the template in length.
+    """
+    distinct = sorted({template["outline"] for template in prepared})
+    outlines = [{"first": first, "last": last, "distance": distance} for first, last, distance in distinct]
+    openings = sorted({outline["first"] for outline in outlines})
+    known = _literal(outlines, "array<struct<first: string, last: string, distance: int>>")
+
+    def among(bigrams: Column, written: Column) -> Column:
+        def stretch(start: Column, outline: Column) -> Column:
+            usual = outline["distance"]
+            ends = F.filter(F.sequence(F.lit(0), 2 * usual), lambda end: F.get(bigrams, start + end) == outline["last"])
+            nearest = F.array_min(F.transform(ends, lambda end: F.array(F.abs(end - usual), end)))[1]
+            return F.regexp_substr(F.array_join(F.slice(written, start + 1, nearest + 2), ""), F.lit(f"(?s){_WORD}.*"))
+
+        def rivals(start: Column) -> Column:
+            opened = F.filter(known, lambda outline: outline["first"] == bigrams[start])
+            return F.array_distinct(F.array_compact(F.transform(opened, lambda outline: stretch(start, outline))))
+
+        starts = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(openings), place))
+        return F.transform(F.array_compact(starts), rivals)
+
+    # Each word as written, with all that stands between it and the word before.
+    pieces = F.regexp_extract_all(text, F.lit(r"\G[^\p{L}\p{N}]*+" + _WORD), 0)
+    return _given(_bigrams(text), lambda bigrams: _given(pieces, lambda written: among(bigrams, written)))
+
+
+def _nearest_template(passage: Column, templates: Column, least_share: float) -> Column:
+    """The passage's best match among the templates of a fitting size, as a struct that sorts the best first."""
+
+    def nearest(bigrams: Column) -> Column:
+        def has_fitting_size(template: Column) -> Column:
+            sizes = F.size(bigrams), F.size(template["bigrams"])
+            return F.least(*sizes) >= F.greatest(*sizes) * least_share
+
+        def compared(template: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            return F.struct(
+                (-2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))).alias("negated_dice"),
+                (-F.size(template["bigrams"])).alias("negated_size"),
+                template["license"].alias("license"),
+                passage.alias("evidence"),
+            )
+
+        return F.array_min(F.transform(F.filter(templates, has_fitting_size), compared))
+
+    return _given(F.array_distinct(_bigrams(passage)), nearest)
+
+
+def _summary(matches: Column) -> Column:
+    def best_of(name: Column) -> Column:
+        best = F.array_min(F.filter(matches, lambda match: match["license"] == name))
+        return _given(best, lambda match: match.withField("words", F.array_join(_words(match["evidence"]), " ")))
+
+    def found(bests: Column) -> Column:
+        def is_a_part(own: Column) -> Column:
+            return F.exists(bests, lambda other: (other < own) & other["words"].contains(own["words"]))
+
+        best = F.array_min(bests)
+        return F.struct(
+            best["license"].alias("license"),
+            (-best["negated_dice"]).alias("dice"),
+            best["evidence"].alias("evidence"),
+            F.filter(bests, lambda own: ~is_a_part(own))["license"].alias("licenses"),
+        )
+
+    return _given(F.transform(F.array_sort(F.array_distinct(matches["license"])), best_of), found)
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # The lower case of İ ends in a combining mark, which would cut its word in two.
+    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    return F.regexp_extract_all(F.replace(lowered, F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
 
 
 def _bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         joined = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
-        return F.array_distinct(F.array_compact(joined))
+        return F.array_compact(joined)
 
     return _given(_words(text), pairs)
 
