@@ -8,6 +8,7 @@ import pandas as pd
 from tests.llm.made_up import table, with_clashing_columns, without_clashing_columns
 from wakeline.llm import sharding
 from wakeline.llm.sharding import assign_shards, pack, write_shards
+from wakeline.storage.scratch import materialize
 
 
 def varied_rows(n_rows: int) -> list[tuple[int, str]]:
@@ -73,3 +74,12 @@ def test_written_shards_give_every_row_back_in_slot_order(spark, tmp_path):
     assert len(files) == 3
     assert all(list(file.slot) == list(range(len(file))) for file in files)
     assert sorted(row for file in files for row in zip(file.doc_id, file.text)) == rows
+
+
+def test_a_large_shard_is_written_by_several_tasks_and_stays_in_slot_order(spark, tmp_path):
+    placed = materialize(assign_shards(table(spark, varied_rows(1_000)), 2))
+    write_shards(placed, str(tmp_path / "shards"), file_bytes=20_000)
+    for shard, n_rows in placed.groupBy("shard").count().collect():
+        files = [pd.read_parquet(file) for file in sorted(tmp_path.glob(f"shards/shard={shard}/part-*"))]
+        assert max(file["size"].sum() for file in files) < 40_000
+        assert list(pd.concat(files).slot) == list(range(n_rows))

@@ -85,9 +85,15 @@ def assign_shards(documents: DataFrame, n_shards: int, tokens: Column | None = N
     )
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Store the result of `assign_shards` in the new folder `path`, one Parquet file per shard in slot order."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, file_bytes: int = 512 * 1024 * 1024) -> None:
+    """Store the result of `assign_shards` in the new folder `path`, a subfolder of Parquet files per shard.
+
+    Taken by name, a shard's files hold its rows in slot order. Each task writes about `file_bytes` of
+    `size`, however few the shards are. `assigned` is read three times, so give a stored table.
+    """
+    n_tasks = math.ceil((assigned.agg(F.sum("size")).first()[0] or 1) / file_bytes)
+    in_order = assigned.repartitionByRange(n_tasks, "shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def pack(demands: np.ndarray, n_bins: int, importance: np.ndarray) -> np.ndarray:
