@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.decontamination import remove_overlaps
+from wakeline.llm.decontamination import GAP, remove_overlaps
 from wakeline.llm.jaccard_join import drop_near_duplicates
 from wakeline.llm.language import fit_language_model, keep_identified
 from wakeline.llm.mixing import mix_sources, weights_in_turn
@@ -36,7 +36,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of benchmark items, and drop the documents that are mostly such passages."""
     cleaned = remove_overlaps(docs, read_table(spark, sf_dir, "benchmark"), OVERLAP_LIMITS)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    recounted = F.when(F.col("text").contains(GAP), F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", recounted)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
