@@ -35,6 +35,13 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert set(sharded.shard) == set(range(N_SHARDS))
 
 
+def test_decontamination_recounts_only_the_texts_that_it_cuts(spark, tmp_path):
+    rows = [(1, "kalo mine suta", "aa", "s", None), (2, "kalo mine ripo", "aa", "s", 99), (3, None, "aa", "s", 0)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, "ripo")])
+    cleaned = corpus_pipeline.decontaminate(spark, read_table(spark, folder, "documents"), folder)
+    assert dict(cleaned.select("doc_id", "n_chars").collect()) == {1: None, 2: len(f"kalo mine {GAP}"), 3: 0}
+
+
 def test_the_command_line_turns_odd_tables_into_shards(spark, odd_corpus, tmp_path):
     corpus_pipeline.main(["--data", odd_corpus, "--output", str(tmp_path / "shards")])
     assert {(row.doc_id, row.slot) for row in spark.read.parquet(str(tmp_path / "shards")).collect()} == {(1, 0)}
