@@ -6,6 +6,7 @@ The scan is one projection of built-in functions, so nothing is shuffled and no
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ MAX_TEMPLATE_BYTES = 16 * 1024 * 1024
 # Where paragraphs, lines and sentences end.
 _PASSAGE_BREAKS = [r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s"]
 _WORD = r"[\p{L}\p{N}]+"
+_SEPARATOR = r"[^\p{L}\p{N}]"
 _ROUNDING = 1e-9
 
 
@@ -47,10 +49,11 @@ def scan_licenses(
     # Two sets reach `min_dice` only if their overlap, and so each of them, is this share of the other.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
     known = _literal(prepared, "array<struct<license: string, bigrams: array<string>>>")
-    anchors = sorted({word for template in prepared for word in _anchors(template["bigrams"], least_share)})
+    anchors = sorted({bigram for template in prepared for bigram in _anchors(template["bigrams"], least_share)})
+    any_anchor = "(?<![a-z])" + _any_of(anchors).replace(" ", f"{_SEPARATOR}++")
 
     def has_anchor(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(anchors))
+        return _lowered(text).rlike(any_anchor)
 
     def best_match(rivals: Column) -> Column:
         return F.array_min(F.transform(rivals, lambda passage: _nearest_template(passage, known, least_share)))
@@ -96,12 +99,19 @@ def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> lis
 
 
 def _anchors(bigrams: list[str], least_share: float) -> list[str]:
-    """Words of which a passage needs at least one to match: it cannot do without all of so many bigrams.
+    """Bigrams of which a passage needs at least one to match: it cannot do without all of so many.
 
-    Long words are chosen because they are rare.
+    Long ones are chosen because they are rare.
     """
-    longer_words = sorted((max(bigram.split(" "), key=len) for bigram in bigrams), key=len, reverse=True)
-    return longer_words[: len(bigrams) - math.ceil(least_share * len(bigrams)) + 1]
+    return sorted(bigrams, key=len, reverse=True)[: len(bigrams) - math.ceil(least_share * len(bigrams)) + 1]
+
+
+def _any_of(phrases: list[str], n_letters: int = 3) -> str:
+    """A pattern for any of the sorted `phrases`. It branches on their first letters, so that few are ever tried."""
+    if n_letters:
+        alike = groupby(phrases, key=lambda phrase: phrase[0])
+        phrases = [first + _any_of([phrase[1:] for phrase in group], n_letters - 1) for first, group in alike]
+    return f"(?:{'|'.join(phrases)})"
 
 
 def _stretches(text: Column, prepared: list[dict]) -> Column:
@@ -130,7 +140,7 @@ def _stretches(text: Column, prepared: list[dict]) -> Column:
         return F.transform(F.array_compact(starts), rivals)
 
     # Each word as written, with all that stands between it and the word before.
-    pieces = F.regexp_extract_all(text, F.lit(r"\G[^\p{L}\p{N}]*+" + _WORD), 0)
+    pieces = F.regexp_extract_all(text, F.lit(rf"\G{_SEPARATOR}*+{_WORD}"), 0)
     return _given(_bigrams(text), lambda bigrams: _given(pieces, lambda written: among(bigrams, written)))
 
 
@@ -176,10 +186,13 @@ def _summary(matches: Column) -> Column:
     return _given(F.transform(F.array_sort(F.array_distinct(matches["license"])), best_of), found)
 
 
-def _words(text: Column) -> Column:
+def _lowered(text: Column) -> Column:
     # The lower case of İ ends in a combining mark, which would cut its word in two.
-    lowered = F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
-    return F.regexp_extract_all(F.replace(lowered, F.lit("licenc"), F.lit("licens")), F.lit(_WORD), 0)
+    return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("licenc"), F.lit("licens"))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_lowered(text), F.lit(_WORD), 0)
 
 
 def _bigrams(text: Column) -> Column:
