@@ -8,8 +8,8 @@ cells are dropped. Files, streams and the line archive are all read by `parse_da
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def parse_files(text: DataFrame) -> DataFrame:
     function can tell a file's first line. So one number per line, and none of the text, passes through Python.
     """
     file_if_first_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
-    is_header = F.arrow_udf(_starts_file, "boolean").asNondeterministic()(F.coalesce(file_if_first_split, F.lit(0)))
+    is_header = F.arrow_udf(_starts_file, "boolean").asNondeterministic()(file_if_first_split)
     lines = text.withColumn("is_header", is_header).where("NOT is_header").drop("is_header")
     return parse_data_lines(lines.withColumnRenamed("value", "line_text"))
 
@@ -58,8 +58,8 @@ def parse_data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _starts_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    last = 0
-    for batch in batches:
-        files = np.concatenate([[last], batch.to_numpy()])
-        yield pa.array((files[1:] != 0) & (files[1:] != files[:-1]))
-        last = files[-1]
+    last = pa.nulls(1, pa.int64())
+    for files in batches:
+        shifted = pa.concat_arrays([last, files])
+        yield pc.coalesce(pc.not_equal(files, shifted[:-1]), files.is_valid())
+        last = shifted[-1:]
