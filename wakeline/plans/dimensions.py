@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.keys import date_id, hash_key, vessel_id
 from wakeline.functions.ship_types import ship_category
-from wakeline.functions.times import utc_clock
+from wakeline.functions.times import DAY_SECONDS, utc_clock, utc_date
 from wakeline.schemas import VESSEL_DESCRIPTION
 
 
@@ -41,21 +41,27 @@ def dim_vessel(silver: DataFrame) -> DataFrame:
 
 def dim_time(silver: DataFrame) -> DataFrame:
     """Every second at which a report was made, with its UTC calendar fields and labels."""
-    clock = utc_clock("timestamp")
-    label = clock.cast("string")
     return (
         silver.select("timestamp")
         .distinct()
-        .select(
-            F.col("timestamp").alias("base_date_time"),
-            date_id("timestamp").alias("date_id"),
-            F.year(clock).alias("year"),
-            F.month(clock).alias("month"),
-            F.day(clock).alias("day"),
-            F.hour(clock).alias("hour"),
-            F.minute(clock).alias("minute"),
-            F.second(clock).alias("second"),
-            F.substring_index(label, " ", 1).alias("date"),
-            F.substring_index(label, " ", -1).alias("time"),
+        .withColumns(
+            {
+                "date": utc_date("timestamp"),
+                "seconds": F.pmod(F.unix_seconds("timestamp"), DAY_SECONDS),
+                "label": utc_clock("timestamp").cast("string"),
+                "date_id": date_id("timestamp"),
+            }
+        )
+        .selectExpr(
+            "timestamp AS base_date_time",
+            "date_id",
+            "year(date) AS year",
+            "month(date) AS month",
+            "day(date) AS day",
+            "int(seconds DIV 3600) AS hour",
+            "int(seconds DIV 60 % 60) AS minute",
+            "int(seconds % 60) AS second",
+            "substring_index(label, ' ', 1) AS date",
+            "substring_index(label, ' ', -1) AS time",
         )
     )
