@@ -1,7 +1,7 @@
 """The scan finds what comparing every passage with every template finds."""
 
 import random
-from itertools import product
+import re
 
 import pytest
 
@@ -10,19 +10,16 @@ from wakeline.llm.license_texts import standard_texts
 from wakeline.llm.licenses import read_templates, scan_licenses
 
 
-def dice(a: list[str], b: list[str]) -> float:
-    a, b = set(zip(a, a[1:])), set(zip(b, b[1:]))
-    return 2 * len(a & b) / (len(a) + len(b))
-
-
-def passages(text: list[str], wordings: list[list[str]]) -> list[list[str]]:
-    """The whole of a one-line text, and its stretches that begin and end as one of the wordings does."""
-    found = [text]
-    for words, start in product(wordings, range(len(text))):
-        stretches = [text[start : start + length] for length in range(2, 2 * len(words) - 1)]
-        alike = [stretch for stretch in stretches if (stretch[:2], stretch[-2:]) == (words[:2], words[-2:])]
-        found += sorted(alike, key=lambda stretch: abs(len(stretch) - len(words)))[:1]
-    return found
+def best_dice(text: list[str], words: list[str]) -> float:
+    """The highest Dice coefficient of `words` with any stretch of `text` at all."""
+    bigrams, wanted, best = list(zip(text, text[1:])), set(zip(words, words[1:])), 0.0
+    for start in range(len(bigrams)):
+        held, n_shared = set(), 0
+        for bigram in bigrams[start:]:
+            n_shared += bigram in wanted and bigram not in held
+            held.add(bigram)
+            best = max(best, 2 * n_shared / (len(held) + len(wanted)))
+    return best
 
 
 @pytest.mark.parametrize("min_dice", [0.6, 0.8, 1.0])
@@ -32,11 +29,12 @@ def test_pruning_loses_no_match(spark, min_dice):
     wordings = {f"L{n_words}": babble(chance, n_words) for n_words in (6, 11, 12, 30, 200)}
     texts = [edited(chance, words, chance.randint(0, len(words) // 3)) for words in [*wordings.values()] * 40]
     texts += [words[cut:] for words in wordings.values() for cut in range(1, 6)]
+    texts += [babble(chance, 20) + text[1:-1] + babble(chance, 20) for text in texts[:100]]
+    texts += [words[:3] + words[3:5] * 150 + words[5:] + words[:4] for words in wordings.values()]
     templates = {name: [" ".join(words)] for name, words in wordings.items()}
     found = scan_licenses(table(spark, enumerate(map(" ".join, texts))), templates, min_dice).collect()
     for row in found:
-        compared = product(passages(texts[row.doc_id], list(wordings.values())), wordings.items())
-        best = max((dice(passage, words), name) for passage, (name, words) in compared)
+        best = max((best_dice(texts[row.doc_id], words), name) for name, words in wordings.items())
         assert (row.dice, row.license) == (best if best[0] >= min_dice else (None, None))
     assert 0 < sum(row.license is None for row in found) < len(texts) == len(found)
 
@@ -79,6 +77,30 @@ def test_each_standard_text_is_found_in_a_long_file_and_not_taken_for_its_relati
     assert together.licenses == sorted(names)
 
 
+def test_a_licence_with_other_first_or_last_words_is_found_in_a_long_file(spark):
+    opening = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.
+    The ASF licenses this file to You"""
+    headers = [("Apache-2.0", standard_texts()["Apache-2.0"].replace("Licensed", opening, 1))]
+    # The changed words and the file around the licences are made up for the test.
+    headers += [(name, re.sub(r"^\w+|\w+\W*$", "other", text)) for name, text in standard_texts().items()]
+    code = " ".join(babble(random.Random(4), 300))
+    files = [f"{code}\n\n# " + header.replace("\n", "\n# ") + f"\n\n{code}" for _, header in headers]
+    found = scan_licenses(table(spark, enumerate(files))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [[name] for name, _ in headers]
+    for row in found:
+        text, words = (re.findall(r"[^\W_]+", it.lower()) for it in (row.text, standard_texts()[row.license]))
+        assert row.dice == best_dice(text, words)
+
+
+def test_a_stretch_matches_a_notice_only_if_it_names_the_licence(spark):
+    expected = {
+        "Our maps are all available under the MIT License to those who ask": ["MIT"],
+        "We hear that this work is in the museum of the town": [],
+        "Note that this work is licensed under the Unlicense by its makers": ["Unlicense"],
+    }
+    assert dict(scan_licenses(table(spark, enumerate(expected))).select("text", "licenses").collect()) == expected
+
+
 def test_a_full_text_from_a_folder_is_found_however_it_is_laid_out(spark, tmp_path):
     # This licence is made up for the test.
     words = babble(random.Random(2), 3_000)

@@ -32,6 +32,9 @@ OTHER_NOTICES = {
     "LicenseRef-PublicDomain": ["This work is in the public domain", "Released into the public domain"],
 }
 
+# Words after a licence's name that do not tell it from any other.
+NAME_SUFFIXES = frozenset({"license", "international", "universal"})
+
 
 def notice_templates() -> dict[str, list[str]]:
     """The wordings of each licence's notice."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.columns import with_fields
-from wakeline.llm.license_notices import notice_templates
+from wakeline.llm.license_notices import NAME_SUFFIXES, notice_templates
 from wakeline.llm.license_texts import standard_texts
 
 # Templates travel to every executor as part of the plan, so there may be only so much of them.
@@ -32,9 +32,11 @@ def scan_licenses(
 
     `templates` gives the wordings of each licence, by default `common_templates()`; `read_templates`
     loads others. A text's *passages* are the whole, its paragraphs, lines and sentences, and the
-    stretches that begin and end as a template does, so a licence is also found inside a long file or
-    sentence. Each is lower-cased, stripped of punctuation, and given the template with which its set of
-    word bigrams has the highest Dice coefficient, if that reaches `min_dice`. Adds, or replaces, these columns:
+    stretches of words that fit a template best, wherever they begin and end, so a licence is also found
+    inside a long file or sentence. A stretch fits a common notice only with the end of the licence's name:
+    "This work is licensed under the" is most of several notices, but states none. Each passage is
+    lower-cased, stripped of punctuation, and given the template with which its set of word bigrams has
+    the highest Dice coefficient, if that reaches `min_dice`. Adds, or replaces, these columns:
 
     * `licenses`, all that were found, sorted. A mere part of another licence's better match is no find;
     * `license` and `dice` of the best match, and `evidence`, its passage as written.
@@ -48,21 +50,20 @@ def scan_licenses(
     prepared = _prepare(documents.sparkSession, common_templates() if templates is None else templates)
     # Two sets reach `min_dice` only if their overlap, and so each of them, is this share of the other.
     least_share = min_dice / (2 - min_dice) - _ROUNDING
-    known = _literal(prepared, "array<struct<license: string, bigrams: array<string>>>")
+    known = _literal(prepared, "array<struct<license: string, bigrams: array<string>, name_end: string>>")
+    vocabulary = _literal(sorted({bigram for template in prepared for bigram in template["bigrams"]}), "array<string>")
     anchors = sorted({bigram for template in prepared for bigram in _anchors(template["bigrams"], least_share)})
     any_anchor = "(?<![a-z])" + _any_of(anchors).replace(" ", f"{_SEPARATOR}++")
 
     def has_anchor(text: Column) -> Column:
         return _lowered(text).rlike(any_anchor)
 
-    def best_match(rivals: Column) -> Column:
-        return F.array_min(F.transform(rivals, lambda passage: _nearest_template(passage, known, least_share)))
-
     text = F.col("text").cast("string")
     parts = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_BREAKS)))
-    unrivalled = F.transform(F.filter(parts, has_anchor), lambda passage: F.array(passage))
-    suspects = F.when(has_anchor(text), F.concat(unrivalled, _stretches(text, prepared))).otherwise(F.array())
-    matches = F.filter(F.transform(suspects, best_match), lambda match: -match["negated_dice"] >= min_dice - _ROUNDING)
+    stretches = _stretches(text, known, vocabulary, min_dice, least_share)
+    suspects = F.when(has_anchor(text), F.array_union(F.filter(parts, has_anchor), stretches)).otherwise(F.array())
+    nearest = F.transform(suspects, lambda passage: _nearest_template(passage, known, least_share))
+    matches = F.filter(nearest, lambda match: -match["negated_dice"] >= min_dice - _ROUNDING)
     return with_fields(documents, _given(matches, _summary))
 
 
@@ -86,18 +87,24 @@ def _check_size(n_bytes: int) -> None:
 
 
 def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
-    """Each wording's distinct `bigrams` and its `outline`, by the very expression that the documents go through."""
+    """Each wording's distinct `bigrams` and any `name_end`, by the very expression that the documents go through."""
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
     _check_size(sum(len(wording["text"].encode()) for wording in wordings))
     listed = F.inline(_literal(wordings, "array<struct<license: string, text: string>>"))
-    rows = spark.range(1, numPartitions=1).select(listed).select("license", _bigrams(F.col("text")))
+    rows = spark.range(1, numPartitions=1).select(listed).select("license", "text", _bigrams(F.col("text")))
+    notices = {text for texts in notice_templates().values() for text in texts}
     return [
-        {"license": name, "bigrams": sorted(set(bigrams)), "outline": (bigrams[0], bigrams[-1], len(bigrams) - 1)}
-        for name, bigrams in rows.collect()
+        {"license": name, "bigrams": sorted(set(bigrams)), "name_end": _name_end(bigrams) if text in notices else None}
+        for name, text, bigrams in rows.collect()
         if bigrams
     ]
 
 
+def _name_end(bigrams: list[str]) -> str:
+    """The bigram of a notice that completes the licence's name."""
+    return next(bigram for bigram in reversed(bigrams) if bigram.split()[1] not in NAME_SUFFIXES)
+
+
 def _anchors(bigrams: list[str], least_share: float) -> list[str]:
     """Bigrams of which a passage needs at least one to match: it cannot do without all of so many.
 
@@ -114,34 +121,111 @@ def _any_of(phrases: list[str], n_letters: int = 3) -> str:
     return f"(?:{'|'.join(phrases)})"
 
 
-def _stretches(text: Column, prepared: list[dict]) -> Column:
-    """For each place where a template's first bigram occurs, the passages from there to such a template's last.
+def _stretches(text: Column, templates: Column, vocabulary: Column, min_dice: float, least_share: float) -> Column:
+    """The `_best_spans` of each template in `text`, as written. `vocabulary` has the bigrams of all templates."""
+    # Each word as written, with all that stands between it and the word before.
+    pieces = F.regexp_extract_all(text, F.lit(rf"\G{_SEPARATOR}*+{_WORD}"), 0)
+
+    def among(bigrams: Column, present: Column) -> Column:
+        def may_match(template: Column) -> Column:
+            shared = F.size(F.array_intersect(template["bigrams"], present))
+            is_named = template["name_end"].isNull() | F.array_contains(present, template["name_end"])
+            return is_named & (shared >= F.size(template["bigrams"]) * least_share)
+
+        def spans(candidates: Column, linked: Column) -> Column:
+            def of_template(template: Column, earlier: Column) -> Column:
+                hits = F.filter(linked, lambda link: F.array_contains(template["bigrams"], link["bigram"]))
+                return _given(hits, lambda hits: _best_spans(template, hits, earlier, min_dice, least_share))
+
+            return _given(linked["earlier"], lambda places: F.transform(candidates, lambda it: of_template(it, places)))
+
+        def quoted(span: Column, written: Column) -> Column:
+            words = F.slice(written, span["start"] + 1, span["end"] - span["start"] + 2)
+            return F.regexp_substr(F.array_join(words, ""), F.lit(f"(?s){_WORD}.*"))
+
+        def passages(candidates: Column) -> Column:
+            found = F.flatten(_given(_linked(bigrams), lambda linked: spans(candidates, linked)))
+            quotes = _given(pieces, lambda written: F.transform(found, lambda span: quoted(span, written)))
+            return F.when(F.size(candidates) > 0, quotes).otherwise(F.array())
+
+        return _given(F.filter(templates, may_match), passages)
+
+    def of_bigrams(bigrams: Column) -> Column:
+        return _given(F.array_intersect(vocabulary, bigrams), lambda present: among(bigrams, present))
+
+    return _given(_bigrams(text), of_bigrams)
+
+
+def _linked(bigrams: Column) -> Column:
+    """Each `bigram` with its `place`, and the nearest `earlier` and `later` place of the same, or one off the text."""
+
+    def links(ordered: Column) -> Column:
+        def link(own: Column, rank: Column) -> Column:
+            def place_of(other: Column, beyond: Column) -> Column:
+                return F.when(other["bigram"] == own["bigram"], other["place"]).otherwise(beyond)
 
-    They are rivals, of which only the best can match. Where the last bigram occurs more than once, the
-    passage is the one nearest to the template in length.
+            return F.struct(
+                own["place"].alias("place"),
+                own["bigram"].alias("bigram"),
+                place_of(F.get(ordered, rank - 1), F.lit(-1)).alias("earlier"),
+                place_of(F.get(ordered, rank + 1), F.size(ordered)).alias("later"),
+            )
+
+        return F.sort_array(F.transform(ordered, link))
+
+    placed = F.transform(bigrams, lambda bigram, place: F.struct(bigram.alias("bigram"), place.alias("place")))
+    return _given(F.sort_array(placed), links)
+
+
+def _best_spans(template: Column, hits: Column, earlier: Column, min_dice: float, least_share: float) -> Column:
+    """The spans of bigrams that reach `min_dice`: the best from each `start`, and of those the best to each `end`.
+
+    `hits` are the `_linked` bigrams that the template has too, and `earlier` is that field of all bigrams.
+    A span loses nothing by shedding an outer bigram that is no hit, or a first one that it holds again. So
+    only spans from a hit to a hit before its repeat are scored, which keeps repetitive texts linear.
     """
-    distinct = sorted({template["outline"] for template in prepared})
-    outlines = [{"first": first, "last": last, "distance": distance} for first, last, distance in distinct]
-    openings = sorted({outline["first"] for outline in outlines})
-    known = _literal(outlines, "array<struct<first: string, last: string, distance: int>>")
+    size = F.size(template["bigrams"])
 
-    def among(bigrams: Column, written: Column) -> Column:
-        def stretch(start: Column, outline: Column) -> Column:
-            usual = outline["distance"]
-            ends = F.filter(F.sequence(F.lit(0), 2 * usual), lambda end: F.get(bigrams, start + end) == outline["last"])
-            nearest = F.array_min(F.transform(ends, lambda end: F.array(F.abs(end - usual), end)))[1]
-            return F.regexp_substr(F.array_join(F.slice(written, start + 1, nearest + 2), ""), F.lit(f"(?s){_WORD}.*"))
+    def state(*values: Column) -> Column:
+        names = ["place", "n_distinct", "n_shared", "is_named", "dice", "end"]
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
 
-        def rivals(start: Column) -> Column:
-            opened = F.filter(known, lambda outline: outline["first"] == bigrams[start])
-            return F.array_distinct(F.array_compact(F.transform(opened, lambda outline: stretch(start, outline))))
+    def best_from(first: Column, rank: Column) -> Column:
+        start = first["place"]
 
-        starts = F.transform(bigrams, lambda bigram, place: F.when(bigram.isin(openings), place))
-        return F.transform(F.array_compact(starts), rivals)
+        def extended(span: Column, hit: Column) -> Column:
+            n_shared = span["n_shared"] + 1
+            is_named = span["is_named"] | hit["bigram"].eqNullSafe(template["name_end"])
 
-    # Each word as written, with all that stands between it and the word before.
-    pieces = F.regexp_extract_all(text, F.lit(rf"\G{_SEPARATOR}*+{_WORD}"), 0)
-    return _given(_bigrams(text), lambda bigrams: _given(pieces, lambda written: among(bigrams, written)))
+            def scored(n_distinct: Column) -> Column:
+                dice = F.when(is_named, 2 * n_shared / (n_distinct + size)).otherwise(0.0)
+                end = F.when(dice > span["dice"], hit["place"]).otherwise(span["end"])
+                return state(hit["place"], n_distinct, n_shared, is_named, F.greatest(dice, span["dice"]), end)
+
+            added = F.slice(earlier, span["place"] + 2, hit["place"] - span["place"])
+            n_distinct = span["n_distinct"] + F.size(F.filter(added, lambda place: place < start))
+            return F.when(span["n_distinct"] * least_share > size, span).otherwise(_given(n_distinct, scored))
+
+        def result(span: Column) -> Column:
+            return F.struct(span["end"].alias("end"), (-span["dice"]).alias("negated_dice"), start.alias("start"))
+
+        following = F.slice(hits, rank + 1, first["later"] - start)
+        ends = F.filter(following, lambda hit: (hit["place"] < first["later"]) & (hit["earlier"] < start))
+        empty = state(start - 1, F.lit(0), F.lit(0), template["name_end"].isNull(), F.lit(0.0), start)
+
+        def best_of(ends: Column) -> Column:
+            return F.when(F.size(ends) >= size * least_share, F.aggregate(ends, empty, extended, result))
+
+        # Every span from here gains by a hit just before it, unless it holds that bigram already.
+        before = F.get(hits, rank - 1)
+        is_outdone = (before["place"] == start - 1) & (before["later"] >= first["later"])
+        return F.when(is_outdone, None).otherwise(_given(ends, best_of))
+
+    def best_to_each_end(ordered: Column) -> Column:
+        return F.filter(ordered, lambda span, rank: ~span["end"].eqNullSafe(F.get(ordered, rank - 1)["end"]))
+
+    spans = F.filter(F.transform(hits, best_from), lambda span: -span["negated_dice"] >= min_dice - _ROUNDING)
+    return _given(F.sort_array(spans), best_to_each_end)
 
 
 def _nearest_template(passage: Column, templates: Column, least_share: float) -> Column:
