@@ -40,6 +40,14 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_good_blocks_outside_the_marked_article_are_kept_unless_they_are_furniture(tag):
+    lead, sequel = FIRST.replace("harbour", "canal"), SECOND.replace("pilots", "fishers")
+    page = f"""<ul>{LINKS}</ul><p>{lead}</p><{tag}>{BODY}</{tag}><article><h2>Thaw</h2><p>{sequel}</article>
+        <aside>{CHATTER}</aside><div>© Site</div>"""
+    assert main_text(page) == "\n".join([lead, ARTICLE, "Thaw", sequel])
+
+
 def test_on_a_flat_page_short_blocks_follow_their_decided_neighbours():
     keywords, medium = "boats ice harbour winter beach pilots " * 6, FIRST.partition(".")[0]
     blocks = ["<a href=/>Home</a>", "Welcome", FIRST, "Brr.", SECOND, medium, "Top", keywords, medium, "© Site"]

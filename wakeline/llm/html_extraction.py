@@ -2,8 +2,10 @@
 
 The first pass labels each block by its length, link density and stop-word density. The second gives
 the blocks left undecided the label of their nearest decided neighbours. Where a page's structure shows
-which element holds the article, all outside it is boilerplate, and blocks inside it get the benefit of
-the doubt: an article keeps its one-word paragraphs, its tables and its text in other languages.
+which element holds the article, blocks inside it get the benefit of the doubt: an article keeps its
+one-word paragraphs, its tables and its text in other languages. Outside an element that is marked as
+content, the two passes decide on all but furniture. Where the article is only inferred from where the
+prose is, all outside it is boilerplate, since nothing else tells it from unmarked comments.
 """
 
 from collections import Counter
@@ -55,12 +57,14 @@ class BlockRules:
         """The blocks of `page` that belong to its article, a line each."""
         blocks, elements = cut_blocks(page)
         outline = _Outline(blocks, elements, [self._label(block, in_article=False) for block in blocks])
-        article = outline.article_blocks()
-        if article:
-            labels = [self._label(block, in_article=True) for block in article]
-            return "\n".join(block.text for block in _settled(article, labels, in_article=True))
         labels = [BAD if outline.is_furniture(block) else label for block, label in zip(blocks, outline.labels)]
-        return "\n".join(block.text for block in _settled(blocks, labels, in_article=False))
+        article, is_marked = outline.article_blocks()
+        kept = _settled(article, [self._label(block, in_article=True) for block in article], in_article=True)
+        if is_marked or not article:
+            inside = set(map(id, article))
+            kept += [block for block in _settled(blocks, labels, in_article=False) if id(block) not in inside]
+        kept_ids = set(map(id, kept))
+        return "\n".join(block.text for block in blocks if id(block) in kept_ids)
 
     def _label(self, block: Block, in_article: bool) -> str:
         """The first pass, which sees no neighbours."""
@@ -82,7 +86,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. A null or empty page, or one without an article, gives the empty text. Broken
-    markup is read as far as it goes, and of two equally likely articles the first is taken. Each row is
+    markup is read as far as it goes, and good blocks beside a marked article are kept too. Each row is
     read by itself, so repeated rows stay repeated, no rows give no rows, and nothing is shuffled.
     """
 
@@ -129,15 +133,16 @@ class _Outline:
             return around.parent in self._furniture
         return block.element in self._furniture
 
-    def article_blocks(self) -> list[Block]:
-        """The blocks, other than furniture, in the article's elements, after its headline. None if it has none."""
+    def article_blocks(self) -> tuple[list[Block], bool]:
+        """Any blocks but furniture in the article's elements, after its headline, and whether the page marks them."""
         own = [(block, weight) for block, weight in self._weighed() if not self.is_furniture(block)]
-        inside = self._within(self._article_elements(own))
+        elements = self._article_elements(own)
+        inside = self._within(elements)
         places = [place for place, (block, _) in enumerate(own) if block.element in inside]
         article = [own[place][0] for place in places]
         if article and not any(block.element.tag == "h1" for block in article):
-            return [block for block, _ in own[: places[0]][-1:] if block.element.tag == "h1"] + article
-        return article
+            article = [block for block, _ in own[: places[0]][-1:] if block.element.tag == "h1"] + article
+        return article, any(element.is_content for element in elements)
 
     def _marked_furniture(self) -> set[Element]:
         """A wrapper such as `<div class="sidebar-layout">` is named like furniture, but has headline and text."""
