@@ -1,6 +1,7 @@
 """Terms are caught however they are spelled, and quotation counts for little. The insults are made up for the tests."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.made_up import LABELS, babble, table, with_clashing_columns, without_clashing_columns
 from wakeline.llm.fuzzy_trie import FuzzyTrie
 from wakeline.llm.lexicon import Lexicon
+from wakeline.llm.lexicon_learning import learn_lexicon
 from wakeline.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 MODEL = ToxicityModel(Lexicon({"nitwit": (1, 0.9), "blockhead": (1, 0.9, 0.6), "dölt": (1, 0.9)}, harmless=["bölt"]))
@@ -100,3 +102,15 @@ def test_without_both_labels_all_texts_score_alike(spark, labels, low, high):
     model = fit_toxicity_model(documents, table(spark, labels, LABELS))
     ((score,),) = score_toxicity(documents, model).select("score").distinct().collect()
     assert low <= score <= high
+
+
+def test_every_convincing_term_and_harmless_neighbour_is_learned(spark):
+    # These terms and their neighbours are made up for the test.
+    chance = random.Random(5)
+    terms = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(1_100)]
+    neighbours = [term + letter for term in terms for letter in string.ascii_lowercase[:19]]
+    rows = [(" ".join(f"{term} {use}" for use in range(20)), True) for term in terms]
+    rows += [(f" {use} ".join(neighbours), False) for use in range(3)]
+    model = ToxicityModel(learn_lexicon(spark.createDataFrame(rows, "text string, toxic boolean")))
+    abusive, harmless = model.score(pa.array([" ".join(terms), " ".join(neighbours)])).to_pylist()
+    assert (abusive["terms"], harmless["terms"]) == (sorted(terms), [])

@@ -29,12 +29,12 @@ PRIOR_WEIGHTS = (1.0, 0.9, 0.6)
 MIN_WEIGHT = 0.3
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = 1000, max_harmless: int = 20_000) -> Lexicon:
+def learn_lexicon(examples: DataFrame) -> Lexicon:
     """The lexicon that sets apart the rows of `examples` (`text`, boolean `toxic`), neither of which may be null.
 
-    The candidates are the `max_terms` words that lean most clearly to toxic texts. One becomes a term if
-    its uses, with those of its variants, are too lopsided for chance among so many words. Without rows
-    of both labels the lexicon is empty.
+    Every repeated word that leans to toxic texts is a candidate. One becomes a term if its uses, with
+    those of its variants, are too lopsided for chance among so many words. The candidates are held in
+    memory, so `examples` should be a bounded sample. Without rows of both labels the lexicon is empty.
     """
     uses = examples.select("text", "toxic").mapInArrow(_uses, "word string, toxic boolean, neighbours long").distinct()
     counts = uses.groupBy("word").agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
@@ -45,18 +45,16 @@ def learn_lexicon(examples: DataFrame, max_terms: int = 1000, max_harmless: int
         odds = n_toxic / n_clean
         leans = F.col("n_toxic") >= MIN_LIFT * odds * F.col("n_clean")
         candidates = vocabulary.where(leans & (F.col("n_toxic") > 1) & (F.length("word") <= MAX_TERM_LENGTH))
-        candidates = candidates.orderBy(_surprise(odds).desc(), "word").limit(max_terms)
         trie = FuzzyTrie({row.word: tolerated_edits(row.word) for row in candidates.collect()})
         schema = "word string, n_toxic long, n_clean long, term string, edits long"
         with materialized(vocabulary.mapInArrow(partial(_variants, trie), schema)) as variants:
             is_harmless = ~leans & (F.col("n_clean") > 2)
             terms = _confirmed(variants.where(~is_harmless), leans & (_surprise(odds) >= math.log(n_words)))
             variants = variants.where(F.col("term").isin(terms))
-            harmless = variants.where(is_harmless).select("word", "n_clean").distinct()
-            harmless = harmless.orderBy(F.desc("n_clean"), "word").limit(max_harmless)
+            harmless = variants.where(is_harmless).select("word").distinct()
             is_other_term = (F.col("edits") > 0) & F.col("word").isin(terms)
             weights = _weights(variants.where(~is_harmless & ~is_other_term), terms, odds)
-            return Lexicon(weights, [row.word for row in harmless.collect()])
+            return Lexicon(weights, sorted(row.word for row in harmless.collect()))
 
 
 def _surprise(odds: float) -> Column:
