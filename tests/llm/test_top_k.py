@@ -47,8 +47,22 @@ def test_annuli_beyond_the_bound_are_never_multiplied(monkeypatch):
     assert len(searched) <= 3
 
 
+def test_a_very_long_vector_is_a_query_and_an_answer(spark):
+    rows = [(0, [2.0**60, 1.0]), (1, [3.0, 1.0]), (2, [-2.0, 5.0])]
+    high, low = 3 * 2**60 + 1, -(2**61) + 5
+    expected = [(0, 1, 1, high), (0, 2, 2, low), (1, 1, 0, high), (1, 2, 2, -1), (2, 1, 1, -1), (2, 2, 0, low)]
+    assert search(spark, rows, "true", 2) == expected
+
+
+@pytest.mark.parametrize("component", [2.0**32, 1e30])
+def test_scores_that_could_overflow_are_an_error(spark, component):
+    with pytest.raises(Exception, match="overflow a long"):
+        search(spark, [(0, [component]), (1, [2.0**31])], "true", 1)
+
+
 def test_odd_rows_have_their_stated_results(spark):
-    unusable = [(0, None), (1, [1.0, None]), (2, [math.nan, 1.0]), (3, [math.inf, 1.0]), (4, [1e30]), (None, [9.0])]
+    unusable = [(0, None), (1, [1.0, None]), (2, [math.nan, 1.0]), (3, [math.inf, 1.0]), (None, [9.0])]
+    unusable += [(4, [1e30, math.nan])]
     rows = [*unusable, (10, [2.9, -0.1]), (10, [2.9, -0.1]), (11, [3.0]), (12, []), (13, [1.0, 2.0]), (13, [1.0, 2.0])]
     answers = [(10, 1, 11, 6), (10, 2, 12, 0), (10, 3, 13, 0), (10, 4, 13, 0)]
     assert search(spark, rows, "vec_id % 10 = 0", 5) == sorted(answers * 2)

@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ BLOCKS_PER_TASK = 1000
 
 Batches = Iterator[pa.RecordBatch]
 
+# The largest long, less more than rounding can take from a product of norms.
+_MAX_SCORE = 2.0**63 * (1 - 1e-9)
 _LLOYD_STEPS = 5
 _ROWS_PER_PRODUCT = 1024
 _SEGMENT = "pivot long, inner double, outer double, max_norm double, data binary"
@@ -50,25 +53,30 @@ _SEGMENT = "pivot long, inner double, outer double, max_norm double, data binary
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id`, and as `vector` the whole numbers `floor(scale * x)` for the components of `embedding`.
 
-    Rows take no part if their id or embedding is null, if a component is null or not finite, or if the
-    vector is so long (2 ** 31) that its scores might not fit a long.
+    Rows take no part if their id or embedding is null, or if a component is null or not finite. In any
+    other row, a whole number that does not fit a long is an error.
     """
 
+    def is_finite(component):
+        return F.abs(component.cast("double")) < math.inf
+
     def scaled(component):
         value = component.cast("double") * scale
-        return F.when(F.abs(value) < 2**31, F.floor(value))
+        overflow = F.raise_error(F.lit("A component would overflow a long; use a smaller scale"))
+        return F.when(F.abs(value) < 2.0**63, F.floor(value)).otherwise(overflow)
 
-    vectors = embeddings.select(F.col("vec_id").cast("long"), computed_once(F.transform("embedding", scaled)))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-    return vectors.toDF("vec_id", "vector").where(F.isnotnull("vec_id") & (squared_norm < 2.0**62))
+    usable = embeddings.where(F.isnotnull("vec_id") & F.forall("embedding", is_finite))
+    vectors = usable.select(F.col("vec_id").cast("long"), computed_once(F.transform("embedding", scaled)))
+    return vectors.toDF("vec_id", "vector")
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and a table with a row for each segment."""
+    """The pivots, a table with a row for each segment, and the two largest norms by id."""
 
     pivots: np.ndarray
     segments: DataFrame
+    largest_norms: dict[int, float]
 
     @classmethod
     def build(cls, vectors: DataFrame, max_pivots: int = 1024) -> "PivotIndex":
@@ -79,17 +87,22 @@ class PivotIndex:
         """
         vectors = materialize(vectors.select("vec_id", "vector"))
         pivots = _choose_pivots(vectors, max_pivots)
-        return cls(pivots, _segments(vectors, pivots, VECTORS_PER_SEGMENT))
+        return cls(pivots, _segments(vectors, pivots, VECTORS_PER_SEGMENT), _largest_norms(vectors))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` highest inner products for each row of `queries`: `query_id`, `rank`, `vec_id` and `score`.
 
         Ties go to the smaller id, and rows with the query's own id are never among its answers. With
         fewer than `k` other rows it gets them all, so an empty index gives nothing. Repeated rows each
-        count, as answers and as queries.
+        count, as answers and as queries. Raises `OverflowError` if the norms of a query and a row with
+        another id are so large that their score might not fit a long.
         """
         if k < 1:
             raise ValueError("k must be positive")
+        pairs = product(_largest_norms(queries).items(), self.largest_norms.items())
+        for (query_id, query_norm), (vec_id, norm) in pairs:
+            if query_id != vec_id and query_norm * norm > _MAX_SCORE:
+                raise OverflowError(f"The score of {query_id} and {vec_id} could overflow a long; use a smaller scale")
         blocks = _segments(queries.select("vec_id", "vector"), self.pivots, QUERIES_PER_BLOCK)
         middle = ((F.col("inner") + F.col("outer")) / 2).alias("middle")
         homes = self._with_segments(blocks.select(F.col("segment_id").alias("block_id"), "pivot", middle))
@@ -126,6 +139,13 @@ class PivotIndex:
         return join_splitting_crowds(visits, data, ["segment_id"], BLOCKS_PER_TASK, how)
 
 
+def _largest_norms(vectors: DataFrame) -> dict[int, float]:
+    """Two ids are enough: whichever id a vector has, one of them is another."""
+    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
+    norms = vectors.groupBy("vec_id").agg(F.max(F.sqrt(squared_norm)).alias("norm"))
+    return dict(norms.orderBy(F.desc("norm"), "vec_id").limit(2).collect())
+
+
 def _choose_pivots(vectors: DataFrame, max_pivots: int) -> np.ndarray:
     n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_pivots = min(math.ceil(n_rows / VECTORS_PER_PIVOT), max_pivots)
