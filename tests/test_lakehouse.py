@@ -32,6 +32,7 @@ from wakeline.sources.feed_csv import read_feed
 from wakeline.sources.line_archive import parse_lines, restore_files
 from wakeline.storage.releases import Releases
 from wakeline.storage.table import MissingTableError, SchemaMismatchError
+from wakeline.streaming.sources import restored_csv
 
 
 def raw_file(folder: Path, *lines: str) -> str:
@@ -64,6 +65,20 @@ def test_archived_files_come_back_line_for_line(spark, tmp_path):
     assert file.read_text(encoding="utf-8").splitlines() == ["head", *lines]
 
 
+def test_a_file_is_restored_in_ranges_and_only_the_first_has_a_header(spark, tmp_path):
+    numbers = [1, 2, 50_000, 50_001, 50_002, 500_007]
+    lines = ["head", *(csv_line(report(mmsi=number)) for number in numbers[1:])]
+    folder = tmp_path / "raw"
+    restore_files(spark.createDataFrame([("a.csv", *line) for line in zip(numbers, lines)], CSV_LINES), str(folder))
+    parts = [file.read_text(encoding="utf-8").splitlines() for file in sorted(folder.rglob("part-*.txt"))]
+    assert parts == [lines[:3], lines[3:5], lines[5:]]
+    assert sorted(row.mmsi for row in read_feed(spark, str(folder)).collect()) == numbers[1:]
+    stream = restored_csv(spark, str(folder), files_per_batch=2).writeStream.trigger(availableNow=True)
+    stream.start(str(tmp_path / "rows"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "rows")).select("file_name", "mmsi")
+    assert sorted(streamed.collect()) == [("a.csv", number) for number in numbers[1:]]
+
+
 @pytest.mark.parametrize("split_bytes", ["128m", "100"])
 def test_line_1_is_the_header_and_blank_lines_are_skipped_in_files_and_archive_alike(spark, tmp_path, split_bytes):
     lines = [csv_line(report(1)), "\t", csv_line(report(2)), " \x01", "", csv_line(report(3))]

@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Cells may be double-quoted, with quotes inside them doubled.
 CSV_DIALECT = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 
+# A file in a folder `line_range=<number>` continues another and has no header, unless the number is 0.
+LINE_RANGE = "line_range"
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The reports of one CSV file, or of all files below a folder."""
@@ -35,7 +38,9 @@ def parse_files(text: DataFrame) -> DataFrame:
     Spark's CSV reader would take the first report for the header where line 1 is blank, and no built-in
     function can tell a file's first line. So one number per line, and none of the text, passes through Python.
     """
-    file_if_first_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    path = F.col("_metadata.file_path")
+    continues = path.rlike(f"/{LINE_RANGE}=[1-9][0-9]*/[^/]+$")
+    file_if_first_split = F.when((F.col("_metadata.file_block_start") == 0) & ~continues, F.xxhash64(path))
     is_header = F.arrow_udf(_starts_file, "boolean").asNondeterministic()(file_if_first_split)
     lines = text.withColumn("is_header", is_header).where("NOT is_header").drop("is_header")
     return parse_data_lines(lines.withColumnRenamed("value", "line_text"))

@@ -1,8 +1,11 @@
 """The line archive: delivered CSV files kept as a table of `file_name`, `line_no` and `line_text`."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wakeline.sources.feed_csv import parse_data_lines
+from wakeline.sources.feed_csv import LINE_RANGE, parse_data_lines
+
+LINES_PER_RANGE = 50_000
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -11,12 +14,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Add archived files to a folder, each line for line as one file in `folder/file_name=<name>/`."""
+    """Add archived files to a folder, line for line, in `folder/file_name=<name>/line_range=<number>/`.
+
+    Each range of `LINES_PER_RANGE` line numbers is one file, so many tasks share a large file. The
+    ranges are numbered from 0, and only that one has the header.
+    """
     (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
+        lines.withColumn(LINE_RANGE, F.expr(f"(line_no - 1) div {LINES_PER_RANGE}"))
+        .repartition("file_name", LINE_RANGE)
+        .sortWithinPartitions("file_name", LINE_RANGE, "line_no")
+        .select("file_name", LINE_RANGE, "line_text")
         .write.mode("append")
-        .partitionBy("file_name")
+        .partitionBy("file_name", LINE_RANGE)
         .text(folder)
     )

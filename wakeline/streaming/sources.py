@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wakeline.plans.bronze import to_bronze
-from wakeline.schemas import FEED, LOADED_FEED, STRING, declare
+from wakeline.schemas import FEED, LOADED_FEED, LONG, STRING, declare
 from wakeline.sources.feed_csv import parse_files
 
 
@@ -24,7 +24,7 @@ def landed_csv(spark: SparkSession, folder: str, files_per_batch: int | None = N
 
 def restored_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The reports of files that `restore_files` puts back, each with its archived `file_name`."""
-    text = _reader(spark, declare(value=STRING, file_name=STRING), files_per_batch).text(folder)
+    text = _reader(spark, declare(value=STRING, file_name=STRING, line_range=LONG), files_per_batch).text(folder)
     return _named_reports(text).fillna({"file_name": ""})
 
 
