@@ -1,6 +1,6 @@
 """Laying many loads out at once, as they would lie had they been appended day by day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.dedup import first_per_key
@@ -8,18 +8,41 @@ from wakeline.plans.incremental import LOADED_SILVER
 from wakeline.plans.silver import identified, to_silver, with_report_date
 from wakeline.schemas import REPORT_DETAILS, REPORT_KEY
 from wakeline.storage.compaction import tasks_per_value
-from wakeline.storage.table import Table
+from wakeline.storage.scratch import materialized
+from wakeline.storage.table import Table, keep_layout
 
 ROWS_PER_TASK = 500_000
 
+# Ranges of these columns hold all copies of their reports, and few dates.
+_RANGE_KEY = ("timestamp", "mmsi")
+
+# Reports are counted in this many slices of that key, to find a value of it that would flood its range.
+_N_SLICES = 256
+
 
 def store_silver_by_load(loads: DataFrame, path: str) -> Table:
-    """Store silver by report date, each row in a file of the first load that delivered its report."""
-    sizes = loads.groupBy(F.col("load_date").cast("string")).agg(F.ceil(F.count("*") / ROWS_PER_TASK))
+    """Store silver by report date, each row in a file of the first load that delivered its report.
+
+    One shuffle into ranges of time brings the copies together. A date's rows that came with the usual delay
+    are all of one load, so they are written from there. Only the others are shuffled again, by load.
+    A flood from one vessel in one second skips the ranges, and loses its copies before it is shuffled.
+    """
+    reports = with_report_date(identified(loads))
+    key_slice, delay = F.pmod(F.hash(*_RANGE_KEY), _N_SLICES), F.datediff("load_date", "report_date")
+    with materialized(reports.groupBy("load_date", key_slice.alias("slice"), delay.alias("delay")).count()) as counts:
+        n_rows, usual_delay = _size_and_usual_delay(counts)
+        flooded = _flooded_slices(counts, n_rows)
+        n_tasks = _tasks_per_load(counts, ~F.col("delay").eqNullSafe(usual_delay) | F.col("slice").isin(flooded))
+
+    in_flood, is_usual = key_slice.isin(flooded), delay.eqNullSafe(usual_delay)
+    # A range's task holds its rows twice: sorted by key, and sorted for writing.
+    n_ranges = 2 * n_rows // ROWS_PER_TASK + 1
+    ranged = _with_first_load(reports.where(~in_flood).repartitionByRange(n_ranges, *_RANGE_KEY))
+    floods = _with_first_load(first_per_key(reports.where(in_flood), [*REPORT_KEY, "load_date"], REPORT_DETAILS))
+    by_load = tasks_per_value("load_date", n_tasks, REPORT_KEY)
+    others = by_load(ranged.where(~is_usual).unionByName(floods))
     table = Table(loads.sparkSession, path, LOADED_SILVER, partition_by="report_date")
-    per_load = first_per_key(identified(loads), [*REPORT_KEY, "load_date"], REPORT_DETAILS)
-    silver = to_silver(per_load.withColumn("load_date", F.min("load_date").over(Window.partitionBy(*REPORT_KEY))))
-    table.overwrite(with_report_date(silver), tasks_per_value("load_date", dict(sizes.collect()), REPORT_KEY))
+    table.overwrite(ranged.where(is_usual).unionByName(others), keep_layout)
     return table
 
 
@@ -37,3 +60,29 @@ def date_contents(silver: DataFrame) -> DataFrame:
             F.max("last").alias("last_time"),
         )
     )
+
+
+def _with_first_load(reports: DataFrame) -> DataFrame:
+    """The silver rows, each with the earliest load of any of its copies."""
+    # Ordered as `to_silver` orders them, so that one sort serves both.
+    copies = Window.partitionBy(*REPORT_KEY).orderBy(*map(F.asc_nulls_last, REPORT_DETAILS))
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return to_silver(reports.withColumn("load_date", F.min("load_date").over(all_copies)))
+
+
+def _size_and_usual_delay(counts: DataFrame) -> tuple[int, int]:
+    delays = counts.groupBy("delay").agg(F.sum("count").alias("n_rows"))
+    n_rows, usual_delay = delays.agg(F.sum("n_rows"), F.max_by("delay", F.struct("n_rows", "delay"))).first()
+    return n_rows or 0, usual_delay or 0
+
+
+def _flooded_slices(counts: DataFrame, n_rows: int) -> list[int]:
+    """The slices that exceed an even share by more rows than a task should get."""
+    slices = counts.groupBy("slice").agg(F.sum("count").alias("n_rows"))
+    return [row.slice for row in slices.where(F.col("n_rows") > n_rows / _N_SLICES + ROWS_PER_TASK).collect()]
+
+
+def _tasks_per_load(counts: DataFrame, is_dealt: Column) -> dict[str, int]:
+    """Enough tasks for the rows of each load that are dealt out by load, and one at least."""
+    n_tasks = F.floor(F.sum(F.when(is_dealt, F.col("count")).otherwise(0)) / ROWS_PER_TASK) + 1
+    return dict(counts.groupBy(F.col("load_date").cast("string")).agg(n_tasks).collect())

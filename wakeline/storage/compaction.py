@@ -13,12 +13,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def files_per_partition(table: Table) -> DataFrame:
     """Each partition's `n_files`, `n_bytes` and `largest_file`, from the listing alone: no file is opened."""
-    listing = table.spark.read.format("binaryFile").load(table.path, recursiveFileLookup=True)
-    value = F.regexp_extract("path", f"/{table.partition_by}=([^/]+)/[^/]+$", 1)
-    partition = value.cast(table.schema[table.partition_by].dataType).alias(table.partition_by)
-    return listing.groupBy(partition).agg(
-        F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"), F.max("length").alias("largest_file")
-    )
+    return _listing(table).drop("names")
 
 
 def tasks_per_value(column: str, n_tasks: Mapping[str, int], spread_by: Sequence[str]) -> Layout:
@@ -43,15 +38,40 @@ def tasks_per_value(column: str, n_tasks: Mapping[str, int], spread_by: Sequence
 def compact(table: Table, key: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the partitions with more files than their size calls for, or one of twice the target; return them.
 
-    `key` identifies a row. No row changes, and readers get all of them even if this stops halfway.
+    Small files are merged whole, without a shuffle. Only where a file is too large for that to give even sizes
+    are the partition's rows dealt out by `key`, which identifies a row. No row changes, and readers get all of
+    them even if this stops halfway.
     """
     if table.table_format not in PLAIN_FORMATS:
         raise ValueError(f"Tables in {table.table_format} format are compacted by their own command")
     table.recover()
     wanted = F.greatest(F.ceil(F.col("n_bytes") / target_bytes), F.lit(1))
-    uneven = files_per_partition(table).where((F.col("n_files") > wanted) | (F.col("largest_file") > 2 * target_bytes))
-    n_files = dict(uneven.select(F.col(table.partition_by).cast("string"), wanted).collect())
-    if n_files:
-        layout = tasks_per_value(table.partition_by, n_files, key)
-        table.rewrite(table.read_for_update(n_files), n_files, layout)
-    return sorted(n_files)
+    uneven = _listing(table).where((F.col("n_files") > wanted) | (F.col("largest_file") > 2 * target_bytes))
+    due = dict(
+        uneven.select(F.col(table.partition_by).cast("string"), F.struct(wanted, "largest_file", "names")).collect()
+    )
+
+    def evened(partition: str) -> DataFrame:
+        n_files, largest_file, names = due[partition]
+        if n_files == 1 or largest_file <= target_bytes / 2:
+            # Dealt in turn by size, the groups differ by no more than the largest file.
+            return table.read_file_groups(partition, [names[first::n_files] for first in range(n_files)])
+        return tasks_per_value(table.partition_by, {partition: n_files}, key)(table.read_partitions([partition]))
+
+    if due:
+        table.rewrite_each(evened, due)
+    return sorted(due)
+
+
+def _listing(table: Table) -> DataFrame:
+    """`files_per_partition`, with the `names` of the files from the smallest to the largest."""
+    listing = table.spark.read.format("binaryFile").load(table.path, recursiveFileLookup=True)
+    value = F.regexp_extract("path", f"/{table.partition_by}=([^/]+)/[^/]+$", 1)
+    partition = value.cast(table.schema[table.partition_by].dataType).alias(table.partition_by)
+    file = F.struct("length", F.substring_index("path", "/", -1).alias("name"))
+    return listing.groupBy(partition).agg(
+        F.count("*").alias("n_files"),
+        F.sum("length").alias("n_bytes"),
+        F.max("length").alias("largest_file"),
+        F.sort_array(F.collect_list(file))["name"].alias("names"),
+    )

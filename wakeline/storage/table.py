@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.concurrency import run_together
 from wakeline.storage.files import Location
 from wakeline.storage.staging import Change
 
@@ -16,6 +17,9 @@ DEFAULT_FORMAT = "parquet"
 # Formats that are mere folders of files. Others carry their schema with them, and replace rows safely themselves.
 PLAIN_FORMATS = ("parquet", "orc")
 
+# Write options that keep a partition's folder free of anything but data files.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Arranges rows in tasks before a partitioned write. Each task writes one file per partition.
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -136,6 +140,13 @@ class Table:
         pattern = self._folder / self._folder_name("*") / f"{self.subpartition_by}={{{','.join(values)}}}"
         return self._load({self.path: [pattern]} if values and pattern.matches_anything() else {})
 
+    def read_file_groups(self, partition: str, groups: Iterable[Collection[str]]) -> DataFrame:
+        """The rows of the named files of a plain table's partition, with one task for each group of names."""
+        folder = self._folder / self._folder_name(partition)
+        parts = [self._open(self.path, [folder / name for name in names], self.schema).coalesce(1) for names in groups]
+        # Without the empty part, Spark would run a union of nothing but single tasks as one task.
+        return self._united([*parts, self._no_rows()])
+
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the table."""
         writer = self._writer(rows, layout)
@@ -173,6 +184,22 @@ class Table:
             condition = " OR ".join(f"{self.partition_by} = '{value}'" for value in partitions) or "false"
             self._writer(rows, layout).save(self.path, mode="overwrite", replaceWhere=condition)
 
+    def rewrite_each(self, rows_of: Callable[[str], DataFrame], partitions: Collection[str]) -> None:
+        """Replace each of `partitions` by `rows_of(partition)` in one change, with a file for each task.
+
+        For plain tables without subpartitions. Each partition is written straight to its folder by a job of
+        its own, which spares the sort that a partitioned write makes of all rows.
+        """
+
+        def write(partition: str, root: Location) -> None:
+            rows = self._checked(rows_of(partition)).drop(self.partition_by)
+            rows.write.save((root / self._folder_name(partition)).uri, self.table_format, **_NO_SUCCESS_MARKER)
+
+        self.recover()
+        with Change.begin(self._folder) as change:
+            run_together(self.spark, [partial(write, partition, change.rows) for partition in partitions])
+            change.commit([self._folder_name(partition) for partition in partitions])
+
     def recover(self) -> None:
         """Complete a change that stopped while its folders were being moved."""
         if change := self._unfinished():
@@ -235,12 +262,15 @@ class Table:
             change.commit(*([self._folder_name(value) for value in values] for values in (filled, due - set(filled))))
         return filled
 
-    def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
-        """What every write begins with: check the rows, finish any earlier change, and lay the rows out."""
+    def _checked(self, rows: DataFrame) -> DataFrame:
         if faults := schema_faults(rows.schema, self.schema):
             raise SchemaMismatchError(self.path, faults)
+        return rows.select(self.schema.names)
+
+    def _writer(self, rows: DataFrame, layout: Layout | None = None) -> DataFrameWriter:
+        """What a write begins with: check the rows, finish any earlier change, and lay the rows out."""
+        rows = self._checked(rows)
         self.recover()
-        rows = rows.select(self.schema.names)
         levels = [name for name in (self.partition_by, self.subpartition_by) if name]
         if not levels:
             return rows.write.format(self.table_format)
